@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.session import shuffle_partitions
 from nightledger.storage.scratch import materialize
+from nightledger.storage.sizes import fits_broadcast, reads_only_tiny_tables
 
 SALT = "_salt"
 # The share of rows that is counted to find hot keys. It steers placement only, never a result.
@@ -20,23 +21,6 @@ PROBE_SETTING = "spark.nightledger.skew.probeFraction"
 _SHARES_PER_PARTITION = 4
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's own size check will let it broadcast the DataFrame."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= _broadcast_limit(frame.sparkSession)
-
-
-def _has_small_input(frame: DataFrame) -> bool:
-    """Whether all that the DataFrame reads would be light work even for a single task."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size())]
-    return max(sizes) <= _broadcast_limit(frame.sparkSession)
-
-
 class HotKeys:
     """The keys that hold more than a fair share of ``rows``, and how many ways to split each.
 
@@ -46,7 +30,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self._ways = None if _has_small_input(rows) else self._measure(rows)
+        self._ways = None if reads_only_tiny_tables(rows) else self._measure(rows)
 
     def __bool__(self) -> bool:
         return self._ways is not None
@@ -103,9 +87,10 @@ def lookup_join(
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
     profile = rows if profile is None else profile
-    if _has_small_input(profile) or _fits_broadcast(lookup) or not (hot := HotKeys(profile, keys)):
-        return rows.join(lookup, keys, how)
-    return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)
+    can_skew = not (reads_only_tiny_tables(profile) or fits_broadcast(lookup))
+    if can_skew and (hot := HotKeys(profile, keys)):
+        return hot.scatter(rows).join(hot.replicate(lookup), [*keys, SALT], how).drop(SALT)
+    return rows.join(lookup, keys, how)
 
 
 def expand_join(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:

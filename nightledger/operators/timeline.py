@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import slot
 from nightledger.operators.skew import lookup_join
+from nightledger.storage.scratch import measured
 
 # A slice of this many look-back periods repeats one row in that many.
 _PERIODS_PER_SLICE = 6
@@ -50,24 +51,21 @@ def trailing_counts(events: DataFrame, key: str, time: str, period: timedelta) -
 def last_seen_elsewhere(
     events: DataFrame, key: str, time: str, place: str, period: timedelta
 ) -> DataFrame:
-    """The instants at which a key had been in another place within the period, latest ``other_dt``.
+    """Where and when a key appeared within the period after being elsewhere, last at ``other_dt``.
 
-    Places are never null. An instant with several places is its own ``other_dt``.
+    Places are never null. Two places at one instant report each other.
     """
-    instants = events.groupBy(key, time).agg(
-        F.when(F.min(place) == F.max(place), F.min(place)).alias("_only_place")
-    )
-    here = F.col("_only_place")
-    timeline = Window.partitionBy(key, "_slice").orderBy(time)
-    moved = ~here.eqNullSafe(F.lag(here).over(timeline))
-    before_move = F.when(moved, F.lag(time).over(timeline))
-    before_stay = F.max("_before_move").over(timeline)
+    timeline = Window.partitionBy(key, "_slice").orderBy(time, place)
+    now = F.col(time)
+    # Either the next row is another place at the same instant, or the row before this stay counts.
+    tied = F.when(F.lead(time).over(timeline) == now, now)
+    left_at = F.when(F.lag(place).over(timeline) != F.col(place), F.lag(time).over(timeline))
     return (
-        _sliced(instants, time, period)
-        .withColumn("_before_move", before_move)
-        .withColumn("other_dt", F.when(here.isNull(), F.col(time)).otherwise(before_stay))
-        .where(F.col("_own") & (F.col(time) - F.col("other_dt") <= F.lit(period)))
-        .select(key, time, "other_dt")
+        _sliced(events.select(key, time, place).distinct(), time, period)
+        .withColumns({"_tied": tied, "_left_at": left_at})
+        .withColumn("other_dt", F.coalesce("_tied", F.max("_left_at").over(timeline)))
+        .where(F.col("_own") & (now - F.col("other_dt") <= F.lit(period)))
+        .select(key, time, place, "other_dt")
     )
 
 
@@ -116,4 +114,4 @@ def as_of_day(
         .where("_asked")
         .select(key, row_day, "_version.*")
     )
-    return lookup_join(rows, answers, [key, row_day], "left")
+    return lookup_join(rows, measured(answers), [key, row_day], "left")

@@ -12,7 +12,7 @@ from nightledger.operators.skew import lookup_join
 from nightledger.plans.links import accounts, cards, screened_clients, terminal_cities
 from nightledger.schemas import TRANSACTIONS, Table
 from nightledger.site import rehearsal_warehouse
-from nightledger.storage.scratch import materialize
+from nightledger.storage.scratch import measured
 from nightledger.storage.warehouse import Release, Warehouse
 
 WIDE_TRANSACTIONS = Table(
@@ -37,7 +37,7 @@ def enrich(tables: Release, operations: DataFrame) -> DataFrame:
     owners = screened_clients(tables).select("client_id", *passport)
     owned_accounts = lookup_join(accounts(tables), owners, "client_id", "left")
     chains = lookup_join(best_cards, owned_accounts, "account_num", "left", profile=cards(tables))
-    linked = lookup_join(operations, materialize(chains), "card_num", "left")
+    linked = lookup_join(operations, measured(chains), "card_num", "left")
     placed = lookup_join(linked, terminal_cities(tables), "terminal", "left", profile=operations)
     return placed.withColumn("blacklisted", F.col("listed_since").isNotNull())
 
@@ -45,11 +45,7 @@ def enrich(tables: Release, operations: DataFrame) -> DataFrame:
 def publish_wide_table(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
     """Write the wide table for all history, or anew for some days."""
     with warehouse.change() as draft:
-        wide = enrich(draft, draft.read(TRANSACTIONS, days))
-        if days is None:
-            draft.replace(WIDE_TRANSACTIONS, wide, gather=False)
-        else:
-            draft.replace_days(WIDE_TRANSACTIONS, wide, days)
+        draft.replace_days(WIDE_TRANSACTIONS, enrich(draft, draft.read(TRANSACTIONS, days)), days)
 
 
 def transactions_enriched(spark: SparkSession, location: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import day, next_run
@@ -18,6 +18,7 @@ from nightledger.sources.feeds import (
     inventory,
     transaction_lines,
 )
+from nightledger.storage.scratch import materialize, measured
 
 
 def drop_discover(spark: SparkSession, location: str) -> DataFrame:
@@ -69,28 +70,36 @@ def drop_calendar(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("feed", "file_date")
         .agg(F.count("*").alias("n_files"), F.max("arrived_at").alias("last_arrival"))
     )
-    calendar = (
-        delivered.groupBy("feed")
-        .agg(F.sequence(F.min("file_date"), F.max("file_date")).alias("days"))
-        .select("feed", F.explode("days").alias("file_date"))
-    )
+    # Each delivered day also stands for the days up to the feed's next delivery.
+    next_delivery = F.lead("file_date").over(Window.partitionBy("feed").orderBy("file_date"))
+    is_delivered = F.col("later") == 0
     status = (
-        F.when(F.col("n_files") == 0, "missing")
+        F.when(~is_delivered, "missing")
         .when(F.col("last_arrival") > next_run("file_date"), "late")
         .otherwise("on_time")
     )
-    days = calendar.join(delivered, ["feed", "file_date"], "left").fillna({"n_files": 0})
-    return days.withColumn("status", status)
+    return (
+        delivered.withColumn("gap", F.zeroifnull(F.datediff(next_delivery, "file_date") - 1))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "gap")))
+        .select(
+            "feed",
+            F.date_add("file_date", "later").alias("file_date"),
+            F.when(is_delivered, F.col("n_files")).otherwise(0).alias("n_files"),
+            F.when(is_delivered, F.col("last_arrival")).alias("last_arrival"),
+            status.alias("status"),
+        )
+    )
 
 
 def file_control_totals(spark: SparkSession, location: str) -> DataFrame:
     """Reconcile each transaction file: its lines, amount, period, late rows and known ids."""
     rows = drop_rows(spark, location)
-    lines = transaction_lines(rows).drop("raw_line", "arrived_at")
+    checked = ("file_name", "file_date", "trans_id", "trans_date", "amt", "reason")
+    lines = materialize(transaction_lines(rows).select(*checked))
     stored_ids = open_tables(spark, location).read(TRANSACTIONS).select("trans_id")
     # The facts dwarf the files, so they are narrowed to the waiting ids before being deduplicated.
     known = lookup_join(stored_ids, lines.select("trans_id").distinct(), "trans_id", "left_semi")
-    known = known.distinct().withColumn("is_known", F.lit(True))
+    known = measured(known.distinct().withColumn("is_known", F.lit(True)))
     accepted = F.isnull("reason")
     figures = (
         lookup_join(lines, known, "trans_id", "left")

@@ -88,22 +88,20 @@ def record_field_changes(warehouse: Warehouse, bank: Bank, dimension: Dimension)
         f"{dimension.key} string, column_name string, change_kind string, "
         "old_value string, new_value string",
     )
-    fields = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col("old")[name].cast("string").alias("old_value"),
-            F.col("new")[name].cast("string").alias("new_value"),
-        )
-        for name in (dimension.key, *dimension.attributes)
-    )
+    names = [dimension.key, *dimension.attributes]
+
+    def values(side: str) -> Column:
+        return F.array(*(F.col(side)[name].cast("string") for name in names))[F.col("position")]
+
     with warehouse.change() as draft:
         changes = (
             preview(draft, bank, dimension, read_marks(draft.read(MARKS))[dimension])
             .where(_WILL_APPLY)
-            .select(dimension.key, F.col("action").alias("change_kind"), F.inline(F.array(*fields)))
+            .select("*", F.posexplode(F.lit(names)).alias("position", "column_name"))
+            .withColumns({"old_value": values("old"), "new_value": values("new")})
             .where("old_value IS DISTINCT FROM new_value")
         )
-        return draft.append(audit, changes)
+        return draft.append(audit, changes.withColumnRenamed("action", "change_kind"))
 
 
 def clients_change_feed(spark: SparkSession, location: str) -> DataFrame:

@@ -27,7 +27,7 @@ from nightledger.plans.links import (
 )
 from nightledger.schemas import BLACKLIST, TRANSACTIONS
 from nightledger.site import open_tables
-from nightledger.storage.scratch import materialize
+from nightledger.storage.scratch import measured
 from nightledger.storage.warehouse import Release
 
 REASONS = ("expired_passport", "ended_contract", "blacklisted")
@@ -41,7 +41,7 @@ def flagged_payments(tables: Release, columns: Sequence[str], per: Sequence[str]
     """
     operations = tables.read(TRANSACTIONS)
     dates = ("passport_valid_to", "valid_to", "listed_since")
-    risks = materialize(
+    risks = measured(
         at_risk(cardholders(tables, screened_clients(tables)), operations, any_rule)
         .groupBy("card_num", *per)
         .agg(*(F.min(name).alias(name) for name in dates))
@@ -118,7 +118,7 @@ def fraud_blacklist_effective(spark: SparkSession, location: str) -> DataFrame:
     """The payments made when the client's passport was already blacklisted, and for how long."""
     tables = open_tables(spark, location)
     holders = cardholders(tables, screened_clients(tables).where(blacklisted()))
-    listed = materialize(holders.select("card_num", "client_id", "passport_num", "listed_since"))
+    listed = measured(holders.select("card_num", "client_id", "passport_num", "listed_since"))
     payments = tables.read(TRANSACTIONS).where(is_payment())
     return (
         lookup_join(payments.select("card_num", "trans_id", "trans_date"), listed, "card_num")

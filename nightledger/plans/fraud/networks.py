@@ -87,16 +87,24 @@ def client_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 def terminal_risk_propagation(
     spark: SparkSession, location: str, steps: int = 10, restart: float = 0.15
 ) -> DataFrame:
-    """Each terminal's risk, spread from blacklisted clients' cards through shared terminals."""
+    """Each terminal's risk, spread from blacklisted clients' cards through shared terminals.
+
+    Cards and terminals are numbered first, so that the many steps join and group on integers.
+    """
     tables = open_tables(spark, location)
     holders = cardholders(tables, screened_clients(tables).where(blacklisted()))
-    listed = materialize(holders.select("card_num", F.lit(1)).toDF("member", "base").distinct())
-    uses = tables.read(TRANSACTIONS).select("card_num", "terminal").toDF("member", "hub").dropna()
-    visits = lookup_join(uses.distinct(), listed, "member", "left", profile=uses)
-    visits = materialize(visits.fillna({"base": 0}))
+    listed = holders.select("card_num", F.lit(1).alias("base")).distinct()
+    uses = materialize(tables.read(TRANSACTIONS).select("card_num", "terminal").dropna().distinct())
+    used_cards = uses.select("card_num").distinct().join(listed, "card_num", "left").fillna(0)
+    number = F.monotonically_increasing_id()
+    members = materialize(used_cards.withColumn("member", number))
+    hubs = materialize(uses.select("terminal").distinct().withColumn("hub", number))
+    numbered = lookup_join(lookup_join(uses, members, "card_num"), hubs, "terminal", profile=uses)
+    visits = materialize(numbered.select("member", "hub", "base"))
     return (
         visits.groupBy("hub")
-        .agg(F.count("*"), F.sum("base"))
+        .agg(F.count("*").alias("n_cards"), F.sum("base").alias("n_listed_cards"))
         .join(diffuse(visits, steps, restart), "hub")
-        .toDF("terminal", "n_cards", "n_listed_cards", "risk")
+        .join(hubs, "hub")
+        .select("terminal", "n_cards", "n_listed_cards", F.col("score").alias("risk"))
     )

@@ -18,10 +18,12 @@ from nightledger.operators.timeline import last_seen_elsewhere, trailing_counts
 from nightledger.plans.links import with_city
 from nightledger.schemas import TRANSACTIONS
 from nightledger.site import open_tables
+from nightledger.storage.scratch import measured
+from nightledger.storage.warehouse import Release
 
 
-def _card_operations(spark: SparkSession, location: str) -> DataFrame:
-    return open_tables(spark, location).read(TRANSACTIONS).where("card_num IS NOT NULL")
+def _card_operations(tables: Release) -> DataFrame:
+    return tables.read(TRANSACTIONS).where("card_num IS NOT NULL")
 
 
 def fraud_city_hop(
@@ -29,11 +31,12 @@ def fraud_city_hop(
 ) -> DataFrame:
     """Operations made within the period after the same card was used in another city."""
     operation = ("card_num", "trans_id", "trans_date")
-    operations = _card_operations(spark, location).select(*operation, "terminal")
-    placed = with_city(open_tables(spark, location), operations, "inner").drop("terminal")
+    tables = open_tables(spark, location)
+    operations = _card_operations(tables).select(*operation, "terminal")
+    placed = with_city(tables, operations, "inner").drop("terminal")
     hops = last_seen_elsewhere(placed, "card_num", "trans_date", "city", period)
     return (
-        lookup_join(placed, hops, ["card_num", "trans_date"], profile=operations)
+        lookup_join(placed, measured(hops), ["card_num", "trans_date", "city"])
         .select(*operation, "city", "other_dt")
         .distinct()
     )
@@ -49,7 +52,7 @@ def _near_failures(operations: DataFrame, failures: int, period: timedelta) -> D
     around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
     votes = slotted.where(is_failed()).select("card_num", around.alias("slot"))
     troubled = votes.groupBy("card_num", "slot").count().where(F.col("count") >= failures)
-    return lookup_join(slotted, troubled, ["card_num", "slot"], "left_semi").drop("slot")
+    return lookup_join(slotted, measured(troubled), ["card_num", "slot"], "left_semi").drop("slot")
 
 
 def fraud_amount_guessing(
@@ -67,7 +70,7 @@ def fraud_amount_guessing(
         return reduce(and_, steps, (last["oper_result"] == SUCCESS) & is_quick)
 
     order = ("trans_date", "trans_id", "amt", "oper_result")
-    attempts = _card_operations(spark, location).select("card_num", *order).dropna()
+    attempts = _card_operations(open_tables(spark, location)).select("card_num", *order).dropna()
     candidates = _near_failures(attempts, failures, period).distinct()
     first, last = F.col("series")[0], F.col("series")[failures]
     return find_series(candidates, "card_num", order, failures + 1, is_guessing).select(
@@ -77,6 +80,21 @@ def fraud_amount_guessing(
     )
 
 
+def _near_busy_days(operations: DataFrame, limit: int, period: timedelta) -> DataFrame:
+    """Keep the days on which a card can reach the limit at all, and the day before each."""
+    made_at = F.col("trans_date")
+    counts_on = F.explode(F.array_distinct(F.array(day(made_at), day(made_at + F.lit(period)))))
+    needed = (
+        operations.select("card_num", counts_on.alias("day"))
+        .groupBy("card_num", "day")
+        .count()
+        .where(F.col("count") >= limit)
+        .select("card_num", F.explode(F.array("day", F.date_sub("day", 1))).alias("day"))
+    )
+    dated = operations.withColumn("day", day(made_at))
+    return lookup_join(dated, measured(needed), ["card_num", "day"], "left_semi").drop("day")
+
+
 def card_velocity(
     spark: SparkSession, location: str, limit: int = 5, period: timedelta = timedelta(minutes=10)
 ) -> DataFrame:
@@ -84,10 +102,11 @@ def card_velocity(
 
     Of equal peaks the earliest is reported.
     """
-    operations = _card_operations(spark, location).select("card_num", "trans_id", "trans_date")
+    operations = _card_operations(open_tables(spark, location))
+    busy = _near_busy_days(operations.select("card_num", "trans_id", "trans_date"), limit, period)
     highest_first = F.struct((-F.col("n_trailing")).alias("negated"), "trans_date")
     return (
-        trailing_counts(operations.distinct(), "card_num", "trans_date", period)
+        trailing_counts(busy.distinct(), "card_num", "trans_date", period)
         .groupBy("card_num", day("trans_date").alias("trans_day"))
         .agg(F.min(highest_first).alias("peak"), F.sum("n_events").alias("n_operations"))
         .select(
@@ -106,11 +125,11 @@ def amount_outliers(
 ) -> DataFrame:
     """Payments of more than ``factor`` times the exact median of a card with enough payments."""
     payments = (
-        _card_operations(spark, location)
+        _card_operations(open_tables(spark, location))
         .where(is_payment() & (F.col("amt") > 0))
         .select("card_num", "trans_id", "trans_date", "amt")
     )
     usual = lower_median(payments, "card_num", "amt").toDF("card_num", "median_amt", "n_payments")
     established = usual.where(F.col("n_payments") >= min_payments)
     is_outlier = F.col("amt") > F.col("median_amt") * factor
-    return lookup_join(payments, established, "card_num").where(is_outlier)
+    return lookup_join(payments, measured(established), "card_num").where(is_outlier)

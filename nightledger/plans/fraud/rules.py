@@ -19,7 +19,7 @@ from nightledger.functions.text import NAME_PARTS, full_name
 from nightledger.operators.skew import lookup_join
 from nightledger.plans.links import cardholders, clients, holdings, latest_time, screened_clients
 from nightledger.schemas import TRANSACTIONS
-from nightledger.storage.scratch import materialize
+from nightledger.storage.scratch import materialize, measured
 from nightledger.storage.warehouse import Release
 
 # The event types under which the mart lists the rules' findings.
@@ -106,7 +106,7 @@ def passport_findings(tables: Release) -> DataFrame:
 def contract_findings(tables: Release) -> DataFrame:
     """The mart rows of rule 2. A payment stored twice is reported twice."""
     operations = tables.read(TRANSACTIONS)
-    watched = materialize(at_risk(cardholders(tables, clients(tables)), operations, contract_ended))
+    watched = measured(at_risk(cardholders(tables, clients(tables)), operations, contract_ended))
     return _report(_breaches(operations, watched, contract_ended), CONTRACT_EVENT)
 
 

@@ -19,8 +19,7 @@ RECOVERED_ENTRIES = Table(
 
 def append_blacklist(draft: Draft, rows: DataFrame) -> None:
     """Each file repeats all earlier entries, so only those of its own day are appended."""
-    draft.replace(STAGED_BLACKLIST, blacklist_rows(rows).where("entry_dt = file_date"))
-    draft.append_table(BLACKLIST, STAGED_BLACKLIST)
+    draft.append(BLACKLIST, blacklist_rows(rows).where("entry_dt = file_date"), STAGED_BLACKLIST)
 
 
 def load_blacklist(site: Site) -> None:

@@ -22,6 +22,7 @@ from nightledger.site import blank_warehouse, drop_rows, rehearsal_warehouse
 from nightledger.sources.bank import Bank, BankExport
 from nightledger.sources.feeds import terminal_rows, transaction_lines, well_formed
 from nightledger.storage.incremental import days_of
+from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Warehouse
 
 TERMINAL_HISTORY = Table(
@@ -108,5 +109,5 @@ def transactions_terminal_asof(spark: SparkSession, location: str) -> DataFrame:
         "terminal_city",
         "terminal_address",
     )
-    placed = as_of_day(lines, places, "terminal", "trans_day", "snapshot_date")
+    placed = as_of_day(materialize(lines), places, "terminal", "trans_day", "snapshot_date")
     return placed.select(*line, "snapshot_date", "terminal_city", "terminal_address")

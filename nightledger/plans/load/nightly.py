@@ -41,6 +41,8 @@ BACKFILL_LOG = Table(
     "terminals_mark timestamp_ntz, n_findings bigint, n_mart bigint",
 )
 
+Report = Callable[[Draft], DataFrame]
+
 
 class MalformedInput(ValueError):
     """A strict run met malformed transaction lines, and changed nothing."""
@@ -61,27 +63,29 @@ def create_warehouse(warehouse: Warehouse) -> None:
         draft.replace(MARKS, small_frame(draft.spark, unset, MARKS.ddl))
 
 
-def load_inputs(draft: Draft, rows: DataFrame, bank: Bank | None) -> None:
-    """Write the night's facts, dimensions and marks. The tables load side by side.
+def _write_night(draft: Draft, rows: DataFrame, bank: Bank | None, report: Report) -> DataFrame:
+    """Write the night's facts, dimensions, marks and report; returns what the report returns.
 
-    Without a ``bank`` only the files are loaded.
+    Without a ``bank`` only the files are loaded. Tables load side by side, and the terminals and
+    marks, which no rule reads, alongside the report.
     """
     if not draft.has(MARKS):
         raise LookupError("the warehouse has no marks: create it, or adopt existing tables, first")
     marks = read_marks(draft.read(MARKS))
-    merges = {TERMINALS: partial(merge_terminals, draft, rows, marks[TERMINALS])}
-    for dimension in BANK_DIMENSIONS if bank else ():
-        merges[dimension] = partial(merge_source, draft, bank, dimension, marks[dimension])
-    appends = [partial(append_transactions, draft, rows), partial(append_blacklist, draft, rows)]
+    sourced = BANK_DIMENSIONS if bank else ()
+    loads = [partial(merge_source, draft, bank, each, marks[each]) for each in sourced]
+    loads += [partial(append_transactions, draft, rows), partial(append_blacklist, draft, rows)]
     if draft.has(DAILY_TOTALS):
-        appends.append(partial(fold_files, draft, rows))
-    staged = together(draft.spark, [*merges.values(), *appends])
-    move_marks(draft, dict(zip(merges, staged)))
+        loads.append(partial(fold_files, draft, rows))
+    staged = dict(zip(sourced, together(draft.spark, loads)))
+
+    def finish_dimensions() -> None:
+        move_marks(draft, staged | {TERMINALS: merge_terminals(draft, rows, marks[TERMINALS])})
+
+    return together(draft.spark, [partial(report, draft), finish_dimensions])[0]
 
 
-def run_nightly(
-    site: Site, strict: bool = False, report: Callable[[Draft], DataFrame] = append_findings
-) -> None:
+def run_nightly(site: Site, strict: bool = False, report: Report = append_findings) -> None:
     """Load the waiting files and the bank's changes, and report over the updated warehouse.
 
     Malformed lines are quarantined, unless the run is ``strict``: then they raise
@@ -91,8 +95,7 @@ def run_nightly(
     with consuming(site) as (draft, rows):
         if strict and (bad_lines := malformed(transaction_lines(rows)).count()):
             raise MalformedInput(bad_lines)
-        load_inputs(draft, rows, site.bank)
-        report(draft)
+        _write_night(draft, rows, site.bank, report)
 
 
 def _row_count(rows: DataFrame) -> Column:
@@ -118,8 +121,7 @@ def run_backfill(site: Site) -> None:
         of_day = F.coalesce("file_date", F.lit(days[-1])) == business_day
         with site.warehouse.change() as draft:
             bank = site.bank if business_day == days[0] else None
-            load_inputs(draft, claim(draft, delivered, of_day), bank)
-            findings = append_findings(draft)
+            findings = _write_night(draft, claim(draft, delivered, of_day), bank, append_findings)
             entry = small_frame(draft.spark, [(business_day,)], "file_date date").withColumns(
                 {
                     "n_transactions": _row_count(draft.read(TRANSACTIONS)),

@@ -47,8 +47,7 @@ def refresh_totals(site: Site) -> None:
     with site.warehouse.change() as draft:
         if not draft.has(DAILY_TOTALS):
             _count_in(draft, draft.read(TRANSACTIONS), from_files=False)
-            if draft.has(LOAD_LEDGER):
-                draft.append_table(TOTALS_LEDGER, LOAD_LEDGER)
+            draft.copy(LOAD_LEDGER, TOTALS_LEDGER)
         fold_files(draft, site.drop.rows())
 
 

@@ -29,10 +29,9 @@ QUARANTINE = Table("quarantine", "file_name string, row_no bigint, raw_line stri
 def append_transactions(draft: Draft, rows: DataFrame) -> None:
     """Stage and append the well-formed lines, repeats included, and quarantine the others."""
     lines = transaction_lines(rows)
-    stage = partial(draft.replace, STAGED_TRANSACTIONS, well_formed(lines))
+    append = partial(draft.append, TRANSACTIONS, well_formed(lines), STAGED_TRANSACTIONS)
     set_aside = partial(draft.append, QUARANTINE, malformed(lines))
-    together(draft.spark, [stage, set_aside])
-    draft.append_table(TRANSACTIONS, STAGED_TRANSACTIONS)
+    together(draft.spark, [append, set_aside])
 
 
 def load_transactions(site: Site) -> None:
@@ -48,32 +47,23 @@ def upsert_transactions(site: Site) -> None:
     """
     with consuming(site, TRANSACTION_FEED.owns_file()) as (draft, rows):
         lines = transaction_lines(rows)
-        draft.append(QUARANTINE, malformed(lines))
         delivery = ["arrived_at", "file_name", "row_no"]
-        latest = latest_per_key(well_formed(lines), ["trans_id"], delivery)
-        winners = materialize(TRANSACTIONS.conform(latest))
-        ids = winners.select("trans_id")
-
-        def merged(stored: DataFrame) -> DataFrame:
-            return lookup_join(stored, ids, "trans_id", "left_anti").unionByName(winners)
-
+        latest = TRANSACTIONS.conform(latest_per_key(well_formed(lines), ["trans_id"], delivery))
+        set_aside = partial(draft.append, QUARANTINE, malformed(lines))
+        winners, _ = together(draft.spark, [partial(materialize, latest), set_aside])
+        ids, days = winners.select("trans_id"), None
         if draft.is_divided(TRANSACTIONS):
             dated = draft.read(TRANSACTIONS).select("trans_id", "trans_date")
             replaced = lookup_join(dated, ids, "trans_id", "left_semi")
             days = days_of(replaced.union(winners.select(*dated.columns)), "trans_date")
-            draft.replace_days(TRANSACTIONS, merged(draft.read(TRANSACTIONS, days)), days)
-        else:
-            draft.replace(TRANSACTIONS, merged(draft.read(TRANSACTIONS)))
+        kept = lookup_join(draft.read(TRANSACTIONS, days), ids, "trans_id", "left_anti")
+        draft.replace_days(TRANSACTIONS, kept.unionByName(winners), days)
 
 
 def compact_transactions(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
     """Rewrite the facts, or some days of them, into one folder per day without exact repeats."""
     with warehouse.change() as draft:
-        distinct = draft.read(TRANSACTIONS, days).distinct()
-        if days is None:
-            draft.replace(TRANSACTIONS, distinct)
-        else:
-            draft.replace_days(TRANSACTIONS, distinct, days)
+        draft.replace_days(TRANSACTIONS, draft.read(TRANSACTIONS, days).distinct(), days)
 
 
 def transactions_load(spark: SparkSession, location: str) -> DataFrame:

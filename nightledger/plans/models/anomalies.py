@@ -17,13 +17,18 @@ from nightledger.operators.skew import lookup_join
 from nightledger.plans.links import with_city
 from nightledger.schemas import TRANSACTIONS, Table
 from nightledger.site import rehearsal_warehouse
-from nightledger.storage.scratch import materialize
+from nightledger.storage.scratch import measured
 from nightledger.storage.warehouse import Release, Warehouse
 
 _QUARTERS = tuple(f"n_quarter_{quarter}" for quarter in range(4))
 _SUMS = ("n", "amount_sum", "amount_squares", *_QUARTERS)
 _SUM_COLUMNS = ", ".join(f"{name} double" for name in _SUMS)
 PLACE_HABITS = Table("place_habits", f"card_num string, place string, {_SUM_COLUMNS}")
+PAYMENT_SCORES = Table(
+    "payment_scores",
+    "trans_id bigint, trans_date timestamp_ntz, card_num string, amt decimal(18,2), "
+    "terminal string, city string, score double, reason string",
+)
 
 # The bank-wide habits count as this many payments of each card.
 _PRIOR_PAYMENTS = 4.0
@@ -85,7 +90,7 @@ def score_payments(tables: Release) -> DataFrame:
     bank = {name: overall[name] / n_payments for name in _SUMS}
     places = habits.groupBy("place").agg((F.sum("n") / n_payments).alias("place_share"))
     visits = habits.select("card_num", "place", F.col("n").alias("n_here"))
-    profiles = materialize(
+    profiles = measured(
         lookup_join(visits, places, "place").join(habits.groupBy("card_num").agg(*sums), "card_num")
     )
     quarter = F.col("quarter")
@@ -101,15 +106,26 @@ def score_payments(tables: Release) -> DataFrame:
     return (
         lookup_join(_payments(tables), profiles, ["card_num", "place"])
         .withColumns({f"{name}_surprise": surprise for name, surprise in surprises.items()})
-        .select(*payment, F.bround(sum(parts.values()), 4).alias("score"), reason.alias("reason"))
+        .select(*payment, F.bround(sum(parts.values()), 3).alias("score"), reason.alias("reason"))
     )
 
 
+def rank_payments(warehouse: Warehouse) -> DataFrame:
+    """Publish the scores, and return them with a ``rank`` from 1 for the most surprising.
+
+    Equal scores share a rank, so ranks come from a count per score and no payment is sorted.
+    """
+    with warehouse.change() as draft:
+        scores = draft.replace(PAYMENT_SCORES, score_payments(draft))
+    counts = scores.groupBy(F.lit(0).alias("all"), "score").count()
+    ranks = running_total(counts, "all", [F.desc("score")], F.col("count")).select(
+        "score", F.expr("running - count + 1").alias("rank")
+    )
+    return lookup_join(scores, measured(ranks), "score").select(*scores.columns, "rank")
+
+
 def payment_anomaly_model(spark: SparkSession, location: str) -> DataFrame:
-    """Every positive card payment with its surprise, and its ``day_rank`` in its day's worklist."""
+    """Every positive card payment, ranked by how unusual its amount, hour and place are."""
     warehouse = rehearsal_warehouse(spark, location)
     learn_habits(warehouse)
-    scored = score_payments(warehouse.current())
-    dated = scored.withColumn("trans_day", F.col("trans_date").cast("date"))
-    ranked = running_total(dated, "trans_day", [F.desc("score"), *scored.columns], F.lit(1))
-    return ranked.select(*scored.columns, F.col("running").alias("day_rank"))
+    return rank_payments(warehouse)

@@ -15,11 +15,19 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_DEFAULTS = {
+    "spark.app.name": "nightledger",
+    "spark.ui.enabled": "false",
+    # One nightly run overflows the default cache, so a backfill would compile everything each day.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts are the deployment's choice."""
-    defaults = {"spark.app.name": "nightledger", "spark.ui.enabled": "false"}
-    return SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.config(map=_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

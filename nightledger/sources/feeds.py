@@ -1,12 +1,14 @@
 """The three file feeds: how their files are named, and what their rows mean.
 
 Everything here takes *drop rows* (``schemas.DROP_ROWS``): one row per text line or sheet row. The
-row parsers are plain projections, so they serve batches and streams alike.
+row parsers are plain projections, so they serve batches and streams alike. Their expressions are
+large and needed by every batch, so each is built once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +36,17 @@ class Feed:
     def is_text(self) -> bool:
         return self.extension == ".txt"
 
+    @cache
     def owns_file(self, suffix: str = "") -> Column:
         name = F.col("file_name")
         return name.startswith(self.prefix) & name.endswith(self.extension + suffix)
 
+    @cache
     def owns_row(self) -> Column:
         sheet = F.col("sheet_name")
         return self.owns_file() & (sheet.isNull() if self.is_text else sheet == self.name)
 
+    @cache
     def file_date(self) -> Column:
         return parse_day_first(F.substring("file_name", len(self.prefix) + 1, 8))
 
@@ -67,6 +72,7 @@ TERMINAL_FEED = Feed(
 FEEDS = (TRANSACTION_FEED, BLACKLIST_FEED, TERMINAL_FEED)
 
 
+@cache
 def feed_name() -> Column:
     """The feed that ``file_name`` belongs to; null for a stray file."""
     return F.coalesce(*(F.when(feed.owns_file(), feed.name) for feed in FEEDS))
@@ -105,32 +111,41 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def transaction_lines(rows: DataFrame) -> DataFrame:
-    """Every non-empty line of the transaction files, with its fields bound by position and typed.
-
-    ``reason`` names the first check that the line fails, and is null if it is well formed.
-    """
-    names = TRANSACTIONS.columns
-    text = {name: item("fields", position) for position, name in enumerate(names)}
+@cache
+def _typed_fields() -> Column:
+    """A line's ``fields`` as a struct of fact columns; a field that doesn't parse is null."""
+    text = {name: item("fields", position) for position, name in enumerate(TRANSACTIONS.columns)}
     is_id = full_match(text["trans_id"], "[0-9]{1,18}")
     typed = text | {
         "trans_id": F.when(is_id, text["trans_id"].try_cast("bigint")),
         "trans_date": parse_time(text["trans_date"]),
         "amt": parse_amount(text["amt"]),
     }
-    reason = (
-        F.when(F.size("fields") != len(names), "field_count")
-        .when(F.isnull("typed.trans_id"), "trans_id")
-        .when(F.isnull("typed.trans_date"), "trans_date")
-        .when(F.isnull("typed.amt") & text["amt"].isNotNull(), "amt")
-    )
+    return F.struct(*(value.alias(name) for name, value in typed.items()))
+
+
+_FIRST_FAULT = """
+    CASE
+        WHEN size(fields) != 7 THEN 'field_count'
+        WHEN typed.trans_id IS NULL THEN 'trans_id'
+        WHEN typed.trans_date IS NULL THEN 'trans_date'
+        WHEN typed.amt IS NULL AND fields[2] != '' THEN 'amt'
+    END
+"""
+
+
+def transaction_lines(rows: DataFrame) -> DataFrame:
+    """Every non-empty line of the transaction files, with its fields bound by position and typed.
+
+    ``reason`` names the first check that the line fails, and is null if it is well formed.
+    """
     origin = ("file_name", "file_date", "row_no", "arrived_at", "raw_line")
     return (
         _data_rows(rows, TRANSACTION_FEED)
-        .where(F.col("raw_line") != "")
+        .where("raw_line != ''")
         .withColumn("fields", _once(TRANSACTION_FEED.fields()))
-        .withColumn("typed", _once(F.struct(*(typed[name].alias(name) for name in names))))
-        .select(*origin, "typed.*", reason.alias("reason"))
+        .withColumn("typed", _once(_typed_fields()))
+        .selectExpr(*origin, "typed.*", f"{_FIRST_FAULT} AS reason")
     )
 
 
@@ -155,11 +170,12 @@ def blacklist_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def terminal_columns() -> list[Column]:
+@cache
+def terminal_columns() -> tuple[Column, ...]:
     """A terminal row's ``cells`` as dimension columns, created at midnight of its ``file_date``."""
     names = [TERMINALS.key, *TERMINALS.attributes]
     cells = [item("cells", position).alias(name) for position, name in enumerate(names)]
-    return [*cells, midnight("file_date").alias("create_dt"), instant(None).alias("update_dt")]
+    return *cells, midnight("file_date").alias("create_dt"), instant(None).alias("update_dt")
 
 
 def terminal_rows(rows: DataFrame) -> DataFrame:

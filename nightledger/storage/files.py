@@ -27,10 +27,15 @@ class Files:
     def names(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in order."""
+        found = self._system.globStatus(self._path(pattern)) or ()
+        return [entry.getPath().toString() for entry in found]
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest path that matches a glob pattern, if any does."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+        found = self._system.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().toString() if found else None
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import day
 from nightledger.schemas import Table
+from nightledger.storage.sizes import reads_within_one_split
 from nightledger.storage.warehouse import Draft
 
+# Small appends are gathered into days once they fill a split or this many files.
+_MAX_UNDIVIDED_FILES = 256
+
 
 def days_of(rows: DataFrame, column: str) -> list[date | None]:
     """The distinct calendar days of a column. The calendar bounds their number."""
@@ -22,6 +26,9 @@ def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Append each distinct row that the table lacks, nulls alike, and return those rows."""
     unseen = table.conform(rows).distinct()
     if draft.has(table):
+        loose = draft.undivided(table)
+        if not reads_within_one_split(loose) or len(loose.inputFiles()) > _MAX_UNDIVIDED_FILES:
+            draft.divide(table)
         stored = draft.read(table, days_of(rows, table.day_of))
         same = [unseen[name].eqNullSafe(stored[name]) for name in table.columns]
         unseen = unseen.join(stored, same, "left_anti")
@@ -30,14 +37,7 @@ def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
 
 def add_up(draft: Draft, table: Table, increments: DataFrame, keys: Sequence[str]) -> None:
     """Add increments to a table of sums. Every column that is not a key is summed."""
-
-    def summed(rows: DataFrame) -> DataFrame:
-        measures = (name for name in table.columns if name not in keys)
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
-
-    increments = increments.select(*table.columns)
-    if draft.has(table):
-        days = days_of(increments, table.day_of)
-        draft.replace_days(table, summed(draft.read(table, days).unionByName(increments)), days)
-    else:
-        draft.replace(table, summed(increments))
+    days = days_of(increments, table.day_of) if draft.has(table) else None
+    sums = (F.sum(name).alias(name) for name in table.columns if name not in keys)
+    both = draft.read(table, days).union(increments.select(*table.columns))
+    draft.replace_days(table, both.groupBy(*keys).agg(*sums), days)

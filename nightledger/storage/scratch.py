@@ -16,6 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.storage.files import OwnFolder
+from nightledger.storage.sizes import fits_broadcast
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -56,6 +57,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup whose size Spark knows well enough to choose between broadcast and shuffle.
+
+    Estimates after joins and selective filters are far too high, and by the time adaptive
+    execution finds out, the other side has been shuffled. Writing the lookup first costs less.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch made inside the block when it ends, so long-lived jobs pile none up."""

@@ -25,11 +25,14 @@ from nightledger.schemas import Table
 from nightledger.session import small_frame
 from nightledger.storage.files import Files, OwnFolder
 from nightledger.storage.scratch import scratch_scope
+from nightledger.storage.sizes import reads_within_one_split
 
 # A table's folders by the day they hold: an ISO date, or one of the two labels below.
 Folders = dict[str, list[str]]
 ANY_DAY = "any"
 NO_DAY = "none"
+# Calendar days, None standing for the rows without one.
+Days = Collection[date | None]
 
 _publishing = Lock()
 
@@ -38,7 +41,7 @@ class PublishConflict(RuntimeError):
     """Another job changed the same table first. Nothing was published; run the job again."""
 
 
-def _labels(days: Collection[date | None]) -> set[str]:
+def _labels(days: Days) -> set[str]:
     return {NO_DAY if each is None else each.isoformat() for each in days}
 
 
@@ -69,7 +72,7 @@ class Release:
         labels = self.tables.get(table.name, {}).keys() - {ANY_DAY, NO_DAY}
         return sorted(map(date.fromisoformat, labels))
 
-    def read(self, table: Table, days: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
         """The table, or only some of its days. A table that was never written is empty."""
         folders = self.tables.get(table.name, {})
         if days is None:
@@ -78,6 +81,10 @@ class Release:
         rows = self._scan(table, {label: folders[label] for label in wanted & folders.keys()})
         return rows if self.is_divided(table) else rows.where(on_days(table.day_of, days))
 
+    def undivided(self, table: Table) -> DataFrame:
+        """The rows that every read of a day has to look through: adopted ones and small loads."""
+        return self._scan(table, {ANY_DAY: self.tables.get(table.name, {}).get(ANY_DAY, [])})
+
     def _scan(self, table: Table, folders: Folders) -> DataFrame:
         paths = sorted(path for paths in folders.values() for path in paths)
         if not paths:
@@ -99,50 +106,71 @@ class Draft(Release):
     def create(self, table: Table) -> None:
         self.tables.setdefault(table.name, {})
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as written."""
-        written = self._write(table, rows, gather=True)
+    def append(self, table: Table, rows: DataFrame, staging: Table | None = None) -> DataFrame:
+        """Add rows to a table, and return them as written. They also become all of ``staging``.
+
+        A small load is kept whole rather than being split into a tiny file per day.
+        """
+        by_day = table.day_of is not None and not reads_within_one_split(rows)
+        written = self._write_days(table, rows) if by_day else self._write_whole(table, rows)
         self._add(table, written)
+        if staging:
+            self.tables[staging.name] = written
         return self._scan(table, written)
 
-    def append_table(self, table: Table, staging: Table) -> None:
-        """Add the rows of a staging table of the same layout, without copying them."""
-        self._add(table, self.tables[staging.name])
-
-    def replace(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written.
+    def copy(self, source: Table, target: Table) -> None:
+        """Make ``target`` hold what ``source`` holds now. They share the files."""
+        self.tables[target.name] = deepcopy(self.tables.get(source.name, {}))
 
-        ``gather`` shuffles each day's rows into files of a good size. A bulk rewrite whose tasks
-        fill such files anyway can go without.
-        """
-        self.tables[table.name] = self._write(table, rows, gather)
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written."""
+        write = self._write_days if table.day_of else self._write_whole
+        self.tables[table.name] = write(table, rows)
         return self.read(table)
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date | None]) -> None:
-        """Replace some days by those of ``rows`` that fall on them; other days keep their files."""
-        if not self.is_divided(table):
-            raise ValueError(f"{table.name} is not divided by day")
-        self.create(table)
-        if days:
-            written = self._write(table, rows.where(on_days(table.day_of, days)), gather=True)
+    def replace_days(self, table: Table, rows: DataFrame, days: Days | None) -> None:
+        """Replace some days, or all, by those of ``rows`` that fall on them.
+
+        The folders of other days stay as they are.
+        """
+        if days is None:
+            self.tables[table.name] = self._write_days(table, rows)
+        elif days:
+            self.divide(table)
             for label in _labels(days):
                 self.tables[table.name].pop(label, None)
-            self._add(table, written)
+            self._add(table, self._write_days(table, rows.where(on_days(table.day_of, days))))
+
+    def divide(self, table: Table) -> None:
+        """Rewrite the rows that are not yet in the folder of their day, if there are any."""
+        self.create(table)
+        if not self.is_divided(table):
+            self._add(table, self._write_days(table, self.undivided(table)))
+            del self.tables[table.name][ANY_DAY]
 
     def _add(self, table: Table, folders: Folders) -> None:
         self.create(table)
         for label, paths in folders.items():
             self.tables[table.name].setdefault(label, []).extend(paths)
 
-    def _write(self, table: Table, rows: DataFrame, gather: bool) -> Folders:
-        path = f"{self.folder.path}/{table.name}-{uuid4().hex[:8]}"
-        rows = table.conform(rows)
-        if table.day_of is None:
-            rows.write.parquet(path)
-            return {ANY_DAY: [path]}
-        rows = rows.withColumn("day", F.coalesce(day(table.day_of).cast("string"), F.lit(NO_DAY)))
-        # Rebalancing, unlike repartitioning, splits a large day over many tasks.
-        (rows.hint("rebalance", "day") if gather else rows).write.partitionBy("day").parquet(path)
+    def _new_path(self, table: Table) -> str:
+        return f"{self.folder.path}/{table.name}-{uuid4().hex[:8]}"
+
+    def _write_whole(self, table: Table, rows: DataFrame) -> Folders:
+        path = self._new_path(table)
+        table.conform(rows).write.parquet(path)
+        return {ANY_DAY: [path]}
+
+    def _write_days(self, table: Table, rows: DataFrame) -> Folders:
+        path = self._new_path(table)
+        label = F.coalesce(day(table.day_of).cast("string"), F.lit(NO_DAY))
+        labelled = table.conform(rows).withColumn("day", label)
+        if reads_within_one_split(rows):
+            gathered = labelled.repartition(self.spark.sparkContext.defaultParallelism, "day")
+        else:
+            # Rebalancing, unlike repartitioning, splits a large day over many tasks.
+            gathered = labelled.hint("rebalance", "day")
+        gathered.write.partitionBy("day").parquet(path)
         names = (name for name in self.folder.names(path) if name.startswith("day="))
         return {name.removeprefix("day="): [f"{path}/{name}"] for name in names}
 
@@ -166,9 +194,9 @@ class Warehouse:
     def current(self) -> Release:
         """The latest release, or an empty one numbered 0 if nothing was ever published."""
         path = self._files.last_match(f"{self.root}/releases/*.json")
-        return Release(self.spark, **(json.loads(self._files.read_text(path)) if path else {}))
+        return self._open(path) if path else Release(self.spark)
 
-    def read(self, table: Table, days: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
         return self.current().read(table, days)
 
     def adopt(self, source: Release) -> None:
@@ -201,6 +229,24 @@ class Warehouse:
             raise
         self.publish(draft)
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The folders that none of the last ``keep`` releases needs, for an operator to delete.
+
+        Ask only while no job runs: its unpublished folders look like those of a crashed one.
+        """
+        kept = map(self._open, self._files.matches(f"{self.root}/releases/*.json")[-keep:])
+        tables = (folders for release in kept for folders in release.tables.values())
+        needed = {path for folders in tables for paths in folders.values() for path in paths}
+        partly_needed = {path.rpartition("/day=")[0] for path in needed}
+        candidates = []
+        for folder in self._files.matches(f"{self.root}/data/*/*"):
+            is_shared = folder in partly_needed
+            candidates += self._files.matches(f"{folder}/day=*") if is_shared else [folder]
+        return [folder for folder in candidates if folder not in needed]
+
+    def _open(self, path: str) -> Release:
+        return Release(self.spark, **json.loads(self._files.read_text(path)))
+
     def _record(self, number: int, tables: dict[str, Folders], notes: dict[str, int]) -> None:
         text = json.dumps({"number": number, "tables": tables, "notes": notes}, indent=1)
         self._files.create_text(f"{self.root}/releases", f"{number:010d}.json", text)
