@@ -18,7 +18,8 @@ from nightledger.storage.sizes import fits_broadcast, reads_only_tiny_tables
 SALT = "_salt"
 # The share of rows that is counted to find hot keys. It steers placement only, never a result.
 PROBE_SETTING = "spark.nightledger.skew.probeFraction"
-_SHARES_PER_PARTITION = 4
+# Salts are hashed to partitions, which evens out only if each partition gets several.
+_SHARES_PER_PARTITION = 8
 
 
 class HotKeys:
@@ -59,7 +60,7 @@ class HotKeys:
         """
         if not self:
             return rows.withColumn(SALT, F.lit(0))
-        noise = F.hash(*rows.columns, F.spark_partition_id())
+        noise = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
         return self._with_ways(rows).select(*rows.columns, F.pmod(noise, "_ways").alias(SALT))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -96,4 +97,4 @@ def lookup_join(
 def expand_join(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """``parents.join(children, on, "left")`` for children that may crowd on one parent."""
     childless = parents.join(children.select(on).distinct(), on, "left_anti")
-    return lookup_join(children, parents, on).unionByName(childless, allowMissingColumns=True)
+    return childless.unionByName(lookup_join(children, parents, on), allowMissingColumns=True)

@@ -13,7 +13,7 @@ from nightledger.operators.marks import SOURCE_SYSTEM, read_marks
 from nightledger.plans.fraud.mart import MART_CHANGES, append_findings, refresh_findings
 from nightledger.plans.load.blacklist import append_blacklist
 from nightledger.plans.load.dimensions import merge_source, merge_terminals
-from nightledger.plans.load.intake import LOAD_LEDGER, claim, consuming, waiting_files
+from nightledger.plans.load.intake import LOAD_LEDGER, claim, waiting_files
 from nightledger.plans.load.staging import move_marks
 from nightledger.plans.load.totals import DAILY_TOTALS, fold_files
 from nightledger.plans.load.transactions import append_transactions
@@ -32,6 +32,7 @@ from nightledger.session import small_frame, together
 from nightledger.site import Site, blank_warehouse, rehearsal
 from nightledger.sources.bank import Bank
 from nightledger.sources.feeds import malformed, transaction_lines
+from nightledger.storage.incremental import days_of
 from nightledger.storage.warehouse import Draft, Release, Warehouse
 
 CONTENT_TABLES = (TRANSACTIONS, BLACKLIST, *(each.table for each in DIMENSIONS), FRAUD_MART)
@@ -40,6 +41,8 @@ BACKFILL_LOG = Table(
     "file_date date, n_transactions bigint, n_blacklist bigint, n_terminals bigint, "
     "terminals_mark timestamp_ntz, n_findings bigint, n_mart bigint",
 )
+# The release note that is set from a run's publication until its files are archived.
+_UNFINISHED = "nightly_unfinished"
 
 Report = Callable[[Draft], DataFrame]
 
@@ -71,6 +74,7 @@ def _write_night(draft: Draft, rows: DataFrame, bank: Bank | None, report: Repor
     """
     if not draft.has(MARKS):
         raise LookupError("the warehouse has no marks: create it, or adopt existing tables, first")
+    draft.notes[_UNFINISHED] = 1
     marks = read_marks(draft.read(MARKS))
     sourced = BANK_DIMENSIONS if bank else ()
     loads = [partial(merge_source, draft, bank, each, marks[each]) for each in sourced]
@@ -85,17 +89,34 @@ def _write_night(draft: Draft, rows: DataFrame, bank: Bank | None, report: Repor
     return together(draft.spark, [partial(report, draft), finish_dimensions])[0]
 
 
+def _finish(site: Site) -> bool:
+    """Archive the files of a run that has published; tells whether there was such a run."""
+    published = site.warehouse.current()
+    if not published.notes.get(_UNFINISHED):
+        return False
+    site.drop.archive(published.read(LOAD_LEDGER))
+    site.warehouse.note(_UNFINISHED, 0)
+    return True
+
+
 def run_nightly(site: Site, strict: bool = False, report: Report = append_findings) -> None:
     """Load the waiting files and the bank's changes, and report over the updated warehouse.
 
     Malformed lines are quarantined, unless the run is ``strict``: then they raise
     ``MalformedInput``. ``report`` is ``append_findings``, which adds the findings of all history
-    again, or ``refresh_findings``, which keeps one copy. After a failure, just run it again.
+    again, or ``refresh_findings``, which keeps one copy.
+
+    After a failure, just run it again. If the failed run had already published and no file has
+    come since, only its archiving is completed, so its findings are not appended a second time.
     """
-    with consuming(site) as (draft, rows):
+    if _finish(site) and waiting_files(site.warehouse.current(), site.drop.rows()).isEmpty():
+        return
+    with site.warehouse.change() as draft:
+        rows = claim(draft, site.drop.rows())
         if strict and (bad_lines := malformed(transaction_lines(rows)).count()):
             raise MalformedInput(bad_lines)
         _write_night(draft, rows, site.bank, report)
+    _finish(site)
 
 
 def _row_count(rows: DataFrame) -> Column:
@@ -114,9 +135,10 @@ def run_backfill(site: Site) -> None:
     so the first run takes all their changes. An interrupted backfill resumes by itself, because
     the files of published days no longer wait.
     """
+    _finish(site)
     delivered = site.drop.rows()
     waiting = waiting_files(site.warehouse.current(), delivered).dropna(subset="file_date")
-    days = sorted(row.file_date for row in waiting.select("file_date").distinct().collect())
+    days = sorted(days_of(waiting, "file_date"))
     for business_day in days:
         of_day = F.coalesce("file_date", F.lit(days[-1])) == business_day
         with site.warehouse.change() as draft:
@@ -133,7 +155,7 @@ def run_backfill(site: Site) -> None:
                 }
             )
             draft.append(BACKFILL_LOG, entry)
-        site.drop.archive(draft.read(LOAD_LEDGER))
+        _finish(site)
 
 
 def describe(release: Release) -> DataFrame:

@@ -56,7 +56,9 @@ def fit_segments(draft: Draft, features: DataFrame, n_segments: int) -> None:
     centres = [[0.0] * len(FEATURES)]
     if n_cards:
         points = features.select(array_to_vector(F.array(*_scaled(scale))).alias("features"))
-        starts = (KMeans(k=n_segments, seed=seed, maxIter=40, tol=0.005) for seed in range(_STARTS))
+        # The row solver, unlike the default, copes with fewer distinct points than segments.
+        settings = {"k": n_segments, "solver": "row", "maxIter": 40, "tol": 0.005}
+        starts = (KMeans(seed=seed, **settings) for seed in range(_STARTS))
         models = together(draft.spark, (partial(start.fit, points) for start in starts))
         best = min(models, key=lambda model: model.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())

@@ -217,6 +217,12 @@ class Warehouse:
                 _carry_over(draft.base.notes, draft.notes, latest.notes),
             )
 
+    def note(self, name: str, value: int) -> None:
+        """Publish a note on its own."""
+        with _publishing:
+            latest = self.current()
+            self._record(latest.number + 1, latest.tables, latest.notes | {name: value})
+
     @contextmanager
     def change(self) -> Iterator[Draft]:
         """A draft that is published if the block succeeds and removed if it raises."""

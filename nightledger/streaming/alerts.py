@@ -5,7 +5,7 @@ They link cards to clients once, when they start; restart them after a nightly r
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +36,7 @@ ALERTS = Table(
     "passport string, phone string",
     day_of="event_dt",
 )
-MATCHES = Table(
-    "blacklist_matches", f"{BLACKLIST.ddl}, trans_id bigint, trans_date timestamp_ntz"
-)
+MATCHES = Table("blacklist_matches", f"{BLACKLIST.ddl}, trans_id bigint, trans_date timestamp_ntz")
 SEEN_ENTRIES = Table("seen_entries", BLACKLIST.ddl)
 SEEN_PAYMENTS = Table(
     "seen_payments",
@@ -77,21 +75,15 @@ def raise_alerts(tables: Release) -> StreamJob:
     return StreamJob("fraud_alerts", prepare, apply)
 
 
-def _matching(entries: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each entry is spread over the days it covers, which makes the range join an equi-join."""
-    covered = F.explode(F.sequence(F.date_sub("entry_dt", LOOK_BACK_DAYS), "entry_dt"))
-    matches = lookup_join(
-        payments.withColumn("day", day("trans_date")),
-        entries.withColumn("day", covered),
-        ["passport_num", "day"],
-    )
-    return MATCHES.conform(matches)
+def _by_covered_day(entries: DataFrame) -> DataFrame:
+    """Each entry once per ``day`` that it covers, which makes the range join an equi-join."""
+    back = F.explode(F.sequence(F.lit(0), F.lit(LOOK_BACK_DAYS)))
+    return entries.withColumn("back", back).withColumn("day", F.date_sub("entry_dt", "back"))
 
 
-def _covered_days(entries: DataFrame, candidates: list[date]) -> list[date]:
-    entry_days = set(days_of(entries, "entry_dt")) if candidates else set()
-    ahead = [timedelta(days=n) for n in range(LOOK_BACK_DAYS + 1)]
-    return [each for each in candidates if any(entry - each in ahead for entry in entry_days)]
+def _matching(entries: DataFrame, payments: DataFrame) -> DataFrame:
+    dated = payments.withColumn("day", day("trans_date"))
+    return MATCHES.conform(lookup_join(dated, _by_covered_day(entries), ["passport_num", "day"]))
 
 
 def both_sides(entries: DataFrame, operations: DataFrame) -> DataFrame:
@@ -115,10 +107,11 @@ def match_blacklist(tables: Release) -> StreamJob:
         store_entries = partial(draft.append, SEEN_ENTRIES, entries)
         store_payments = partial(append_unseen, draft, SEEN_PAYMENTS, linked)
         new_entries, new_payments = together(draft.spark, [store_entries, store_payments])
-        reached = _covered_days(new_entries, before.days(SEEN_PAYMENTS))
-        for_new_payments = _matching(draft.read(SEEN_ENTRIES), new_payments)
-        for_new_entries = _matching(new_entries, before.read(SEEN_PAYMENTS, reached))
-        draft.append(MATCHES, for_new_payments.union(for_new_entries))
+        matches = _matching(draft.read(SEEN_ENTRIES), new_payments)
+        if before.has(SEEN_PAYMENTS):
+            earlier = before.read(SEEN_PAYMENTS, days_of(_by_covered_day(new_entries), "day"))
+            matches = matches.union(_matching(new_entries, earlier))
+        draft.append(MATCHES, matches)
 
     return StreamJob("blacklist_matches", lambda arrivals: arrivals, apply)
 
