@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,19 +43,19 @@ def advance(marks: DataFrame, staged: Mapping[Dimension, DataFrame]) -> DataFram
 
     A mark without staged rows keeps its value, and no mark row is added.
     """
-    changes = (
-        rows.select(F.lit(dimension.name).alias("table_name"), change_time().alias("changed"))
-        for dimension, rows in staged.items()
-    )
-    newest = (
-        reduce(DataFrame.union, changes)
-        .groupBy(F.lit(SOURCE_SYSTEM).alias("table_db"), "table_name")
-        .agg(F.max("changed").alias("newest"), F.count("*").alias("n_staged"))
-    )
-    return marks.join(newest, ["table_db", "table_name"], "left").select(
-        "table_db",
-        "table_name",
-        F.col("last_update_dt").alias("previous_dt"),
-        F.coalesce("newest", "last_update_dt").alias("last_update_dt"),
-        F.zeroifnull("n_staged").alias("n_staged"),
+    entries = marks.withColumn("is_mark", F.lit(True))
+    for dimension, rows in staged.items():
+        changes = rows.select(F.lit(SOURCE_SYSTEM), F.lit(dimension.name), change_time())
+        named = changes.toDF("table_db", "table_name", "changed")
+        entries = entries.unionByName(named, allowMissingColumns=True)
+    return (
+        entries.groupBy("table_db", "table_name")
+        .agg(
+            F.max("last_update_dt").alias("previous_dt"),
+            F.coalesce(F.max("changed"), F.max("last_update_dt")).alias("last_update_dt"),
+            F.count("changed").alias("n_staged"),
+            F.bool_or("is_mark").alias("is_mark"),
+        )
+        .where("is_mark")
+        .drop("is_mark")
     )

@@ -94,7 +94,12 @@ def lookup_join(
     return rows.join(lookup, keys, how)
 
 
+def childless(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
+    """The parents, whose keys are distinct, that no child points to. Children may crowd."""
+    return parents.join(children.select(on).distinct(), on, "left_anti")
+
+
 def expand_join(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """``parents.join(children, on, "left")`` for children that may crowd on one parent."""
-    childless = parents.join(children.select(on).distinct(), on, "left_anti")
-    return childless.unionByName(lookup_join(children, parents, on), allowMissingColumns=True)
+    lonely = lookup_join(parents, children.select(on).distinct(), on, "left_anti")
+    return lonely.unionByName(lookup_join(children, parents, on), allowMissingColumns=True)

@@ -61,7 +61,7 @@ def dimension_merge_stats(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dimension_changes(spark: SparkSession, location: str) -> DataFrame:
-    """Each key that the next bank-fed merges will insert, update or delete, for copies to follow."""
+    """Each key that the next bank-fed merges insert, update or delete, for replicas to follow."""
 
     def changes(dimension: Dimension, rows: DataFrame) -> DataFrame:
         kind = F.col("action").alias("change_kind")

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.skew import expand_join, lookup_join
+from nightledger.operators.skew import childless, lookup_join
 from nightledger.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS
 from nightledger.storage.warehouse import Release
 
@@ -55,8 +55,13 @@ def cardholders(tables: Release, owners: DataFrame) -> DataFrame:
 
 def holdings(tables: Release, owners: DataFrame) -> DataFrame:
     """``cardholders``, plus a row ending in nulls for each owner or account with nothing below."""
-    owned_accounts = expand_join(owners, accounts(tables), "client_id")
-    return expand_join(owned_accounts, cards(tables), "account_num")
+    all_accounts, all_cards = accounts(tables), cards(tables)
+    owned_accounts = lookup_join(all_accounts, owners, "client_id")
+    return (
+        lookup_join(all_cards, owned_accounts, "account_num")
+        .unionByName(childless(owned_accounts, all_cards, "account_num"), allowMissingColumns=True)
+        .unionByName(childless(owners, all_accounts, "client_id"), allowMissingColumns=True)
+    )
 
 
 def terminal_cities(tables: Release) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,7 @@ from nightledger.schemas import (
 from nightledger.session import small_frame, together
 from nightledger.site import Site, blank_warehouse, rehearsal
 from nightledger.sources.bank import Bank
-from nightledger.sources.feeds import malformed, transaction_lines
+from nightledger.sources.feeds import is_of_day, malformed, transaction_lines
 from nightledger.storage.incremental import days_of
 from nightledger.storage.warehouse import Draft, Release, Warehouse
 
@@ -60,8 +61,7 @@ def create_warehouse(warehouse: Warehouse) -> None:
     with warehouse.change() as draft:
         if draft.tables:
             raise FileExistsError(f"{warehouse.root} already holds a warehouse")
-        for table in CONTENT_TABLES:
-            draft.create(table)
+        together(draft.spark, (partial(draft.create, table) for table in CONTENT_TABLES))
         unset = [(SOURCE_SYSTEM, dimension.name, None) for dimension in DIMENSIONS]
         draft.replace(MARKS, small_frame(draft.spark, unset, MARKS.ddl))
 
@@ -119,8 +119,8 @@ def run_nightly(site: Site, strict: bool = False, report: Report = append_findin
     _finish(site)
 
 
-def _row_count(rows: DataFrame) -> Column:
-    return rows.agg(F.count("*")).scalar()
+def _row_count(release: Release, table: Table) -> Column:
+    return release.read(table).agg(F.count("*")).scalar()
 
 
 def _mark(release: Release, dimension: Dimension) -> Column:
@@ -128,6 +128,19 @@ def _mark(release: Release, dimension: Dimension) -> Column:
     return release.read(MARKS).where(own).select("last_update_dt").scalar()
 
 
+def _log_entry(release: Release, business_day: date, findings: DataFrame) -> DataFrame:
+    return findings.agg(F.count("*").alias("n_findings")).withColumns(
+        {
+            "file_date": F.lit(business_day),
+            "n_transactions": _row_count(release, TRANSACTIONS),
+            "n_blacklist": _row_count(release, BLACKLIST),
+            "n_terminals": _row_count(release, TERMINALS.table),
+            "terminals_mark": _mark(release, TERMINALS),
+            "n_mart": _row_count(release, FRAUD_MART),
+        }
+    )
+
+
 def run_backfill(site: Site) -> None:
     """Replay missed nights: one published run per waiting file date, oldest first.
 
@@ -139,22 +152,12 @@ def run_backfill(site: Site) -> None:
     delivered = site.drop.rows()
     waiting = waiting_files(site.warehouse.current(), delivered).dropna(subset="file_date")
     days = sorted(days_of(waiting, "file_date"))
-    for business_day in days:
-        of_day = F.coalesce("file_date", F.lit(days[-1])) == business_day
+    for day in days:
+        offered = delivered if day == days[-1] else delivered.where(is_of_day(day))
+        bank = site.bank if day == days[0] else None
         with site.warehouse.change() as draft:
-            bank = site.bank if business_day == days[0] else None
-            findings = _write_night(draft, claim(draft, delivered, of_day), bank, append_findings)
-            entry = small_frame(draft.spark, [(business_day,)], "file_date date").withColumns(
-                {
-                    "n_transactions": _row_count(draft.read(TRANSACTIONS)),
-                    "n_blacklist": _row_count(draft.read(BLACKLIST)),
-                    "n_terminals": _row_count(draft.read(TERMINALS.table)),
-                    "terminals_mark": _mark(draft, TERMINALS),
-                    "n_findings": _row_count(findings),
-                    "n_mart": _row_count(draft.read(FRAUD_MART)),
-                }
-            )
-            draft.append(BACKFILL_LOG, entry)
+            findings = _write_night(draft, claim(draft, offered), bank, append_findings)
+            draft.append(BACKFILL_LOG, _log_entry(draft, day, findings))
         _finish(site)
 
 

@@ -52,7 +52,7 @@ def upsert_transactions(site: Site) -> None:
         set_aside = partial(draft.append, QUARANTINE, malformed(lines))
         winners, _ = together(draft.spark, [partial(materialize, latest), set_aside])
         ids, days = winners.select("trans_id"), None
-        if draft.is_divided(TRANSACTIONS):
+        if draft.days(TRANSACTIONS):
             dated = draft.read(TRANSACTIONS).select("trans_id", "trans_date")
             replaced = lookup_join(dated, ids, "trans_id", "left_semi")
             days = days_of(replaced.union(winners.select(*dated.columns)), "trans_date")

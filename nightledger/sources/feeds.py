@@ -8,7 +8,9 @@ large and needed by every batch, so each is built once.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from datetime import date
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +80,12 @@ def feed_name() -> Column:
     return F.coalesce(*(F.when(feed.owns_file(), feed.name) for feed in FEEDS))
 
 
+def is_of_day(file_date: date) -> Column:
+    """Whether ``file_name`` starts as a feed's files of that date do. A scan can skip by this."""
+    stamp = f"{file_date:%d%m}{file_date.year:04d}"
+    return reduce(or_, (F.col("file_name").startswith(feed.prefix + stamp) for feed in FEEDS))
+
+
 def inventory(rows: DataFrame) -> DataFrame:
     """One row per file: ``feed``, ``file_date``, ``n_rows``, ``arrived_at`` and ``loadable``.
 

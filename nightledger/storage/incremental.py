@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import day
 from nightledger.schemas import Table
 from nightledger.storage.sizes import reads_within_one_split
-from nightledger.storage.warehouse import Draft
+from nightledger.storage.warehouse import ANY_DAY, Draft
 
-# Small appends are gathered into days once they fill a split or this many files.
-_MAX_UNDIVIDED_FILES = 256
+# Small loads are gathered once they fill a split, or there are this many.
+MAX_SMALL_LOADS = 32
 
 
 def days_of(rows: DataFrame, column: str) -> list[date | None]:
@@ -22,17 +22,25 @@ def days_of(rows: DataFrame, column: str) -> list[date | None]:
     return [row[0] for row in rows.select(day(column)).distinct().collect()]
 
 
+def append_batch(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    """Append one of very many loads, first gathering the small ones that have piled up."""
+    piled_up = len(draft.tables.get(table.name, {}).get(ANY_DAY, ()))
+    if table.day_of is None:
+        if piled_up >= MAX_SMALL_LOADS:
+            draft.replace(table, draft.read(table))
+    elif piled_up >= MAX_SMALL_LOADS or not reads_within_one_split(draft.undivided(table)):
+        draft.divide(table)
+    return draft.append(table, rows)
+
+
 def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Append each distinct row that the table lacks, nulls alike, and return those rows."""
     unseen = table.conform(rows).distinct()
     if draft.has(table):
-        loose = draft.undivided(table)
-        if not reads_within_one_split(loose) or len(loose.inputFiles()) > _MAX_UNDIVIDED_FILES:
-            draft.divide(table)
         stored = draft.read(table, days_of(rows, table.day_of))
         same = [unseen[name].eqNullSafe(stored[name]) for name in table.columns]
         unseen = unseen.join(stored, same, "left_anti")
-    return draft.append(table, unseen)
+    return append_batch(draft, table, unseen)
 
 
 def add_up(draft: Draft, table: Table, increments: DataFrame, keys: Sequence[str]) -> None:

@@ -104,7 +104,9 @@ class Draft(Release):
         self.folder = folder
 
     def create(self, table: Table) -> None:
-        self.tables.setdefault(table.name, {})
+        """Write a table without rows, unless it exists."""
+        if not self.has(table):
+            self._add(table, self._write_whole(table, self.read(table)))
 
     def append(self, table: Table, rows: DataFrame, staging: Table | None = None) -> DataFrame:
         """Add rows to a table, and return them as written. They also become all of ``staging``.
@@ -131,27 +133,26 @@ class Draft(Release):
     def replace_days(self, table: Table, rows: DataFrame, days: Days | None) -> None:
         """Replace some days, or all, by those of ``rows`` that fall on them.
 
-        The folders of other days stay as they are.
+        The folders of other days stay as they are. Undivided rows are divided on the way.
         """
         if days is None:
             self.tables[table.name] = self._write_days(table, rows)
         elif days:
-            self.divide(table)
-            for label in _labels(days):
-                self.tables[table.name].pop(label, None)
-            self._add(table, self._write_days(table, rows.where(on_days(table.day_of, days))))
+            is_replaced = on_days(table.day_of, days)
+            others = self.undivided(table).where(~is_replaced.eqNullSafe(True))
+            written = self._write_days(table, table.conform(rows).where(is_replaced).union(others))
+            self._add(table, written, instead_of=_labels(days) | {ANY_DAY})
 
     def divide(self, table: Table) -> None:
-        """Rewrite the rows that are not yet in the folder of their day, if there are any."""
-        self.create(table)
-        if not self.is_divided(table):
-            self._add(table, self._write_days(table, self.undivided(table)))
-            del self.tables[table.name][ANY_DAY]
-
-    def _add(self, table: Table, folders: Folders) -> None:
-        self.create(table)
-        for label, paths in folders.items():
-            self.tables[table.name].setdefault(label, []).extend(paths)
+        """Rewrite the rows that are not yet in the folder of their day."""
+        self._add(table, self._write_days(table, self.undivided(table)), instead_of=[ANY_DAY])
+
+    def _add(self, table: Table, written: Folders, instead_of: Iterable[str] = ()) -> None:
+        folders = self.tables.setdefault(table.name, {})
+        for label in instead_of:
+            folders.pop(label, None)
+        for label, paths in written.items():
+            folders.setdefault(label, []).extend(paths)
 
     def _new_path(self, table: Table) -> str:
         return f"{self.folder.path}/{table.name}-{uuid4().hex[:8]}"

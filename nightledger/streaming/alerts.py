@@ -5,7 +5,6 @@ They link cards to clients once, when they start; restart them after a nightly r
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from nightledger.schemas import BLACKLIST, TRANSACTIONS, Table
 from nightledger.session import together
 from nightledger.site import blank_warehouse, open_tables
 from nightledger.sources.feeds import transaction_lines, well_formed
-from nightledger.storage.incremental import append_unseen, days_of
+from nightledger.storage.incremental import append_batch, append_unseen, days_of
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Release
 from nightledger.streaming.runner import StreamJob, catch_up_with_drop, follow_table, start
@@ -36,7 +35,11 @@ ALERTS = Table(
     "passport string, phone string",
     day_of="event_dt",
 )
-MATCHES = Table("blacklist_matches", f"{BLACKLIST.ddl}, trans_id bigint, trans_date timestamp_ntz")
+MATCHES = Table(
+    "blacklist_matches",
+    f"{BLACKLIST.ddl}, trans_id bigint, trans_date timestamp_ntz",
+    day_of="trans_date",
+)
 SEEN_ENTRIES = Table("seen_entries", BLACKLIST.ddl)
 SEEN_PAYMENTS = Table(
     "seen_payments",
@@ -104,20 +107,20 @@ def match_blacklist(tables: Release) -> StreamJob:
         entries = BLACKLIST.conform(arrivals).dropna().subtract(before.read(SEEN_ENTRIES))
         payments = arrivals.where("entry_dt IS NULL").drop(*BLACKLIST.columns)
         linked = lookup_join(payments, passports.dropna(), "card_num")
-        store_entries = partial(draft.append, SEEN_ENTRIES, entries)
+        store_entries = partial(append_batch, draft, SEEN_ENTRIES, entries)
         store_payments = partial(append_unseen, draft, SEEN_PAYMENTS, linked)
         new_entries, new_payments = together(draft.spark, [store_entries, store_payments])
         matches = _matching(draft.read(SEEN_ENTRIES), new_payments)
         if before.has(SEEN_PAYMENTS):
             earlier = before.read(SEEN_PAYMENTS, days_of(_by_covered_day(new_entries), "day"))
             matches = matches.union(_matching(new_entries, earlier))
-        draft.append(MATCHES, matches)
+        append_batch(draft, MATCHES, matches)
 
     return StreamJob("blacklist_matches", lambda arrivals: arrivals, apply)
 
 
 def stream_fraud_alerts(spark: SparkSession, location: str) -> DataFrame:
-    """The alerts of both fraud rules for the arriving transaction files; a resent line alerts once."""
+    """Both fraud rules' alerts for the arriving transaction files; a resent line alerts once."""
     warehouse = blank_warehouse(spark)
     catch_up_with_drop(raise_alerts(open_tables(spark, location)), location, warehouse)
     return warehouse.read(ALERTS)

@@ -21,12 +21,15 @@ from nightledger.sources.feeds import (
     transaction_lines,
     well_formed,
 )
-from nightledger.storage.incremental import append_unseen
+from nightledger.storage.incremental import append_batch, append_unseen
+from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft
 from nightledger.streaming.runner import StreamJob, catch_up, catch_up_with_drop
 
 INGESTED_TRANSACTIONS = Table(
-    "ingested_transactions", f"file_name string, row_no bigint, {TRANSACTIONS.ddl}"
+    "ingested_transactions",
+    f"file_name string, row_no bigint, {TRANSACTIONS.ddl}",
+    day_of="trans_date",
 )
 INGEST_QUARANTINE = Table("ingest_quarantine", QUARANTINE.ddl)
 DISTINCT_TRANSACTIONS = Table("distinct_transactions", TRANSACTIONS.ddl, TRANSACTIONS.day_of)
@@ -45,8 +48,8 @@ CLIENT_CLOCKS = Table("client_clocks", "client_id string, changed timestamp_ntz"
 
 
 def _append_lines(draft: Draft, lines: DataFrame) -> None:
-    append = partial(draft.append, INGESTED_TRANSACTIONS, well_formed(lines))
-    set_aside = partial(draft.append, INGEST_QUARANTINE, malformed(lines))
+    append = partial(append_batch, draft, INGESTED_TRANSACTIONS, well_formed(lines))
+    set_aside = partial(append_batch, draft, INGEST_QUARANTINE, malformed(lines))
     together(draft.spark, [append, set_aside])
 
 
@@ -89,27 +92,25 @@ def _merge_sightings(draft: Draft, sightings: DataFrame) -> None:
     draft.replace(CURRENT_TERMINALS, merged)
 
 
-def _merge_clients(draft: Draft, records: DataFrame) -> None:
-    def newest(*frames: DataFrame) -> DataFrame:
-        first, second = (frame.select(*CLIENT_CLOCKS.columns) for frame in frames)
-        return first.union(second).groupBy("client_id").agg(F.max("changed").alias("changed"))
+def _dated(records: DataFrame) -> DataFrame:
+    return records.withColumn("changed", change_time())
 
+
+def _merge_clients(draft: Draft, records: DataFrame) -> None:
+    """Only the batch's clients are looked up, so a small batch never shuffles the dimension."""
     stored, clocks = draft.read(CLIENTS.table), draft.read(CLIENT_CLOCKS)
-    known = newest(stored.withColumn("changed", change_time()), clocks).toDF("client_id", "known")
-    fresh = (
-        latest_per_key(records, ["client_id"], ["changed"])
-        .join(known, "client_id", "left")
-        .where("(changed < known) IS NOT TRUE")
-    )
-    merged = upsert(stored, CLIENTS.table.conform(fresh), CLIENTS)
-    writes = {CLIENTS.table: merged, CLIENT_CLOCKS: newest(clocks, records)}
+    latest = latest_per_key(records, ["client_id"], ["changed"])
+    known = CLIENT_CLOCKS.conform(_dated(stored)).union(clocks).toDF("client_id", "known")
+    stale = known.join(latest, "client_id").where("changed < known").select("client_id")
+    fresh = CLIENTS.table.conform(latest.join(stale, "client_id", "left_anti"))
+    ticks = clocks.union(CLIENT_CLOCKS.conform(records))
+    writes = {
+        CLIENTS.table: upsert(stored, materialize(fresh), CLIENTS),
+        CLIENT_CLOCKS: ticks.groupBy("client_id").agg(F.max("changed").alias("changed")),
+    }
     together(draft.spark, (partial(draft.replace, *write) for write in writes.items()))
 
 
-def _dated(records: DataFrame) -> DataFrame:
-    return records.withColumn("changed", change_time())
-
-
 INGEST_TRANSACTIONS = StreamJob("ingest_transactions", transaction_lines, _append_lines)
 INGEST_BLACKLIST = StreamJob("ingest_blacklist", _listings, _merge_listings)
 UPSERT_TERMINALS = StreamJob("upsert_terminals", _sightings, _merge_sightings)

@@ -71,7 +71,7 @@ def start(
 def start_on_folder(
     job: StreamJob, folder: DropFolder, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """``start`` a job on real files. The stream finds new names, and each batch reads those files."""
+    """``start`` a job on real files. The stream finds new names; each batch reads those files."""
 
     def apply(draft: Draft, names: DataFrame) -> None:
         job.apply(draft, job.prepare(folder.rows([name for (name,) in names.collect()])))

@@ -78,7 +78,8 @@ def _guessing(card, start, seconds):
 def _line(operation):
     trans_id, when, amount, *texts = operation
     written = "" if amount is None else str(amount).replace(".", ",")
-    return ";".join([str(trans_id), f"{when:%Y-%m-%d %H:%M:%S}", written, *(t or "" for t in texts)])
+    fields = [str(trans_id), f"{when:%Y-%m-%d %H:%M:%S}", written, *texts]
+    return ";".join(field or "" for field in fields)
 
 
 def _stored_and_source(random, keys, attributes):
@@ -100,7 +101,8 @@ def _drop_rows(random, operations):
 
     def entry():
         dates = [None, "", "10.03.2024", "2024-02-30", "2024-03-10 00:00:00", *map(str, DAYS * 3)]
-        return [random.choice(dates), random.choice([*PASSPORTS, ""])][: random.choice([1, 2, 2, 2])]
+        cells = [random.choice(dates), random.choice([*PASSPORTS, ""])]
+        return cells[: random.choice([1, 2, 2, 2])]
 
     def lines():
         return [_line(random.choice([_operation(random), stored])) for stored in operations[:40]]
@@ -151,7 +153,8 @@ def awkward_tables(seed=1):
     twins = [(f"twin{n}", "Doe", None, None, None, "P0") for n in range(2)]
     operations = [_operation(random) for _ in range(600)]
     operations += random.choices(operations, k=40) + operations[:1] * 60
-    operations += _guessing("c0", "2024-03-10 11:50", 1200) + _guessing("c2", "2024-03-10 12:00", 1201)
+    operations += _guessing("c0", "2024-03-10 11:50", 1200)
+    operations += _guessing("c2", "2024-03-10 12:00", 1201)
     listed = [*PASSPORTS[:2], *PASSPORTS[4:10]] * 2
     entry_days = [*DAYS, date(2024, 3, 17), date(2023, 1, 1)]
     return {

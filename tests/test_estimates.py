@@ -23,7 +23,8 @@ def location(request):
 def placed(location, columns, condition):
     cities = statement("terminal_cities")
     source = f"fact_transactions LEFT JOIN ({cities}) USING (terminal)"
-    return database(location).execute(f"SELECT {columns} FROM {source} WHERE {condition}").fetchall()
+    query = f"SELECT {columns} FROM {source} WHERE {condition}"
+    return database(location).execute(query).fetchall()
 
 
 def test_active_cards_are_within_five_percent(spark, location):

@@ -41,7 +41,7 @@ def test_decline_scores_rank_and_are_calibrated(declines, operations, week_start
     assert abs(scores.score.mean() - scores.failed.mean()) <= 0.03
 
 
-def test_decline_scores_ignore_the_weeks_results(spark, declines, operations, week_starts, tmp_path):
+def test_scores_ignore_the_weeks_results(spark, declines, operations, week_starts, tmp_path):
     all_failed = [
         (*row[:5], row[5] and "REJECT", row[6]) if row[1].date() >= week_starts else row
         for row in operations
@@ -87,8 +87,9 @@ def test_forecast_beats_last_week_without_seeing_this_one(
     assert sum(abs(row.n_actual - row.forecast) for row in forecast) <= 0.9 * naive_error
 
     surge = operations + [row for row in operations if row[1].date() >= week_starts]
-    again = models.terminal_volume_forecast(spark, write_location(tmp_path, fact_transactions=surge))
-    assert [row[3] for row in sorted(again.collect())] == pytest.approx([row[3] for row in forecast])
+    location = write_location(tmp_path, fact_transactions=surge)
+    again = sorted(models.terminal_volume_forecast(spark, location).collect())
+    assert [row.forecast for row in again] == pytest.approx([row.forecast for row in forecast])
 
 
 def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):

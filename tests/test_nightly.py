@@ -10,7 +10,7 @@ from nightledger.plans.load import daily_backfill
 from nightledger.plans.load.nightly import BACKFILL_LOG, create_warehouse, run_backfill, run_nightly
 from nightledger.plans.load.totals import DAILY_TOTALS, refresh_totals
 from nightledger.plans.load.transactions import QUARANTINE
-from nightledger.schemas import CLIENTS, FRAUD_MART, MARKS, TERMINALS, TRANSACTIONS
+from nightledger.schemas import CLIENTS, DIMENSIONS, FRAUD_MART, MARKS, TERMINALS, TRANSACTIONS
 from nightledger.site import Site
 from nightledger.sources.bank import BankExport
 from nightledger.sources.drop import DropFolder
@@ -169,7 +169,7 @@ def replay_in_sql(location):
     loads = {
         "fact_transactions": statement("transactions_load"),
         "fact_blacklist": statement("blacklist_load"),
-        **{f"dim_{n}": statement(f"{n}_cycle") for n in ("terminals", "cards", "accounts", "clients")},
+        **{each.table.name: statement(f"{each.name.lower()}_cycle") for each in DIMENSIONS},
         "load_marks": f"SELECT {', '.join(MARKS.columns)} FROM ({statement('marks_advance')})",
     }
     n_mart = 0

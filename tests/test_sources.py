@@ -1,4 +1,4 @@
-"""Real text files, workbooks and an in-process database. Damaged inputs are made up for the tests."""
+"""Real text files, workbooks and an in-process database. The damaged inputs are made up."""
 
 import html
 import re
@@ -27,7 +27,7 @@ from tests.support import at, bag, sheet_xml, workbook, write_location
 def test_lines_are_numbered_across_the_splits_of_a_large_file(stressed, tmp_path):
     name = "transactions_a b+%20ж[1].txt"
     lines = [f"line {n}" if n % 7 else "" for n in range(1, 4000)]
-    (tmp_path / name).write_bytes(("﻿" + "\r\n".join(lines)).encode())
+    (tmp_path / name).write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     assert stressed.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
     rows = DropFolder(stressed, str(tmp_path), str(tmp_path / "archive")).rows()
     expected = [(name, *numbered) for numbered in enumerate(lines, 1)]
@@ -81,7 +81,8 @@ def test_decoder_reports_any_damage_as_an_unreadable_workbook():
 
 
 def test_archive_scans_type_cells_and_list_rejects(spark, tmp_path):
-    entries = [["date"], [45352.75, 12], ["2024-02-29", " P"], [], ["45352"], [None, None, "x"], [1e9]]
+    entries = [["date"], [45352.75, 12], ["2024-02-29", " P"], [], ["45352"]]
+    entries += [[None, None, "beyond"], [1e9]]
     terminals = [["id"], ["T1", None, "Omsk", 5], [None, "", None, None, "beyond"]]
     blacklist = workbook({"cover": "", "blacklist": sheet_xml(entries)})
     files = {
@@ -120,7 +121,8 @@ def cells_by_pattern(content, sheet):
     rows = {}
     for number in re.findall(rf'name="{sheet}" sheetId="(\d)"', parts["xl/workbook.xml"]):
         markup = parts[f"xl/worksheets/sheet{number}.xml"]
-        for letter, row, kind, body in re.findall(r'<c r="(\D)(\d+)"([^>/]*)>(.*?)</c>', markup, re.S):
+        cells = re.findall(r'<c r="(\D)(\d+)"([^>/]*)>(.*?)</c>', markup, re.S)
+        for letter, row, kind, body in cells:
             if text := plain(strings[int(plain(body))] if 't="s"' in kind else body):
                 rows.setdefault(int(row), {})[letter] = text
     return rows

@@ -10,7 +10,13 @@ from nightledger.session import small_frame
 from nightledger.site import blank_warehouse, open_tables, rehearsal_warehouse
 from nightledger.storage.warehouse import Warehouse
 from nightledger.streaming import alerts, ingest, monitors
-from nightledger.streaming.runner import apply_once, catch_up, catch_up_with_drop, follow_table, start
+from nightledger.streaming.runner import (
+    apply_once,
+    catch_up,
+    catch_up_with_drop,
+    follow_table,
+    start,
+)
 from tests.awkward import awkward_tables
 from tests.support import HEADER, bag, client, payment, stated, write_table
 
@@ -24,7 +30,11 @@ CASES = {
     "stream_blacklist_ingest": (ingest.INGEST_BLACKLIST, DROP_ROWS, ingest.CURRENT_BLACKLIST),
     "stream_clients_upsert": (ingest.UPSERT_CLIENTS, CLIENTS.source, CLIENTS.table),
     "stream_transactions_dedup": (ingest.DEDUPLICATE, TRANSACTIONS, ingest.DISTINCT_TRANSACTIONS),
-    "stream_terminal_hourly": (monitors.COUNT_TERMINAL_HOURS, TRANSACTIONS, monitors.TERMINAL_HOURS),
+    "stream_terminal_hourly": (
+        monitors.COUNT_TERMINAL_HOURS,
+        TRANSACTIONS,
+        monitors.TERMINAL_HOURS,
+    ),
 }
 
 
@@ -71,10 +81,11 @@ def test_late_failures_join_bursts(stressed, awkward, tmp_path):
 
 def test_burst_grows_across_midnight_without_rewriting_older_days(spark):
     warehouse, job = blank_warehouse(spark), monitors.TRACK_BURSTS
-    folders = []
-    for number, times in enumerate((["2024-03-01 12:00", "2024-03-04 23:50"], ["2024-03-05 00:10"])):
+    batches, folders = (["2024-03-01 12:00", "2024-03-04 23:50"], ["2024-03-05 00:10"]), []
+    for number, times in enumerate(batches):
         failed = [payment(1, when, result="REJECT") for when in times]
-        apply_once(job, warehouse, job.prepare(small_frame(spark, failed, TRANSACTIONS.ddl)), number)
+        batch = job.prepare(small_frame(spark, failed, TRANSACTIONS.ddl))
+        apply_once(job, warehouse, batch, number)
         folders.append(warehouse.current().tables[monitors.BURSTS.name]["2024-03-01"])
     assert sorted(row.n_failures for row in warehouse.read(monitors.BURSTS).collect()) == [1, 2]
     assert folders[0] == folders[1]

@@ -6,6 +6,7 @@ import pytest
 
 from nightledger.schemas import Table
 from nightledger.session import small_frame
+from nightledger.storage import incremental
 from nightledger.storage.scratch import materialize, scratch_scope
 from nightledger.storage.warehouse import PublishConflict, Warehouse
 from tests.support import bag
@@ -79,6 +80,16 @@ def test_small_load_stays_whole_until_one_of_its_days_is_replaced(warehouse, eve
     assert bag(warehouse.read(EVENTS)) == bag([(TUESDAY, 2), (None, 3)])
 
 
+@pytest.mark.parametrize("table", [EVENTS, OTHER])
+def test_small_batches_are_gathered_before_they_pile_up(warehouse, events, monkeypatch, table):
+    monkeypatch.setattr(incremental, "MAX_SMALL_LOADS", 3)
+    with warehouse.change() as draft:
+        for n in range(5):
+            incremental.append_batch(draft, table, events((MONDAY, n)))
+    assert sum(map(len, draft.tables[table.name].values())) == 3
+    assert bag(warehouse.read(table)) == bag((MONDAY, n) for n in range(5))
+
+
 def test_staging_holds_only_the_latest_load(warehouse, events):
     for n in (1, 2):
         with warehouse.change() as draft:
