@@ -1,16 +1,72 @@
-"""Every query by name."""
+"""Every query, job and stream by name."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger import streaming
 from nightledger.plans import analytics, audit, fraud, load, models
+from nightledger.plans.analytics import enrichment, screening, turnover
+from nightledger.plans.audit import merges
+from nightledger.plans.load import (
+    blacklist,
+    dimensions,
+    history,
+    intake,
+    staging,
+    totals,
+    transactions,
+)
+from nightledger.plans.models import anomalies, decline, segments
+from nightledger.schemas import BANK_DIMENSIONS
+from nightledger.site import Site
+from nightledger.storage.warehouse import Release
+from nightledger.streaming import alerts, ingest, monitors
+from nightledger.streaming.runner import StreamJob, from_files
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: getattr(package, name)
     for package in (load, fraud, audit, analytics, models, streaming)
     for name in package.__all__
 }
+
+
+def _per_bank_dimension(job: Callable[..., object], site: Site, *more: object) -> None:
+    for dimension in BANK_DIMENSIONS:
+        job(site.warehouse, site.bank, dimension, *more)
+
+
+JOBS: dict[str, Callable[[Site], object]] = {
+    "land-files": intake.sweep_drop,
+    "load-transactions": transactions.load_transactions,
+    "upsert-transactions": transactions.upsert_transactions,
+    "load-blacklist": blacklist.load_blacklist,
+    "recover-blacklist": blacklist.recover_entries,
+    "load-terminals": dimensions.cycle_terminals,
+    "extract-bank": lambda site: staging.extract_sources(site.warehouse, site.bank),
+    "load-bank": lambda site: _per_bank_dimension(dimensions.cycle_source, site),
+    "resync-bank": lambda site: _per_bank_dimension(dimensions.resync, site),
+    "audit-trail": lambda site: _per_bank_dimension(merges.record_field_changes, site),
+    "history": lambda site: _per_bank_dimension(history.record_history, site, datetime.now()),
+    "daily-totals": totals.refresh_totals,
+    "wide-table": lambda site: enrichment.publish_wide_table(site.warehouse),
+    "card-sketches": lambda site: turnover.sketch_active_cards(site.warehouse),
+    "blacklist-digest": lambda site: screening.publish_digest(site.warehouse),
+    "decline-model": lambda site: decline.train_and_score(site.warehouse),
+    "card-segments": lambda site: segments.segment_cards(site.warehouse),
+    "payment-anomalies": lambda site: anomalies.rank_payments(site.warehouse),
+}
+
+# The streams on drop rows, each built for the tables that are published when it starts.
+STREAMS: dict[str, Callable[[Release], StreamJob]] = {
+    "transactions": lambda _: ingest.INGEST_TRANSACTIONS,
+    "distinct-transactions": lambda _: from_files(ingest.DEDUPLICATE),
+    "blacklist": lambda _: ingest.INGEST_BLACKLIST,
+    "terminals": lambda _: ingest.UPSERT_TERMINALS,
+    "terminal-hours": lambda _: from_files(monitors.COUNT_TERMINAL_HOURS),
+    "decline-bursts": lambda _: from_files(monitors.TRACK_BURSTS),
+    "fraud-alerts": alerts.raise_alerts,
+}

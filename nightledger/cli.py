@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,12 +12,13 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from nightledger.catalog import QUERIES
+from nightledger.catalog import JOBS, QUERIES, STREAMS
 from nightledger.plans.fraud.mart import append_findings, refresh_findings, report_day
 from nightledger.plans.load.nightly import (
     MalformedInput,
     create_warehouse,
     describe,
+    report_loaded_days,
     run_backfill,
     run_nightly,
 )
@@ -26,8 +28,9 @@ from nightledger.site import Site, open_tables
 from nightledger.sources.bank import BankDatabase, BankExport
 from nightledger.sources.drop import DropFolder
 from nightledger.storage.warehouse import Warehouse
+from nightledger.streaming.runner import start_on_folder
 
-_MART_MODES = {"append": append_findings, "refresh": refresh_findings}
+_MART_MODES = {"append": append_findings, "refresh": refresh_findings, "days": report_loaded_days}
 
 
 def _site(spark: SparkSession, args: Namespace) -> Site:
@@ -42,7 +45,10 @@ def _create(spark: SparkSession, args: Namespace) -> None:
     """Set up a warehouse, empty or from existing tables."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.adopt:
-        warehouse.adopt(open_tables(spark, args.adopt))
+        existing = open_tables(spark, args.adopt)
+        # Describing the tables first makes a wrong path fail before anything is published.
+        describe(existing).show(truncate=False)
+        warehouse.adopt(existing)
     else:
         create_warehouse(warehouse)
 
@@ -57,6 +63,18 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     run_backfill(_site(spark, args))
 
 
+def _job(spark: SparkSession, args: Namespace) -> None:
+    """Run one load, repair or derived table on its own."""
+    JOBS[args.name](_site(spark, args))
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Follow the drop folder between the nightly runs."""
+    warehouse, folder = Warehouse(spark, args.warehouse), DropFolder(spark, args.drop, args.archive)
+    job = STREAMS[args.name](warehouse.current())
+    start_on_folder(job, folder, warehouse, args.every).awaitTermination()
+
+
 def _report_day(spark: SparkSession, args: Namespace) -> None:
     """Produce or redo one day's fraud report."""
     report_day(Warehouse(spark, args.warehouse), args.day)
@@ -98,9 +116,10 @@ def _parser() -> ArgumentParser:
 
     stored = ArgumentParser(add_help=False)
     stored.add_argument("warehouse", help="the warehouse's root folder")
-    inputs = ArgumentParser(add_help=False)
-    inputs.add_argument("--drop", required=True, help="the folder that files are delivered to")
-    inputs.add_argument("--archive", required=True, help="the folder that loaded files move to")
+    files = ArgumentParser(add_help=False)
+    files.add_argument("--drop", required=True, help="the folder that files are delivered to")
+    files.add_argument("--archive", required=True, help="the folder that loaded files move to")
+    inputs = ArgumentParser(add_help=False, parents=[files])
     bank = inputs.add_mutually_exclusive_group(required=True)
     bank.add_argument("--bank-export", help="a folder with the bank's tables as Parquet")
     bank.add_argument("--bank-database", type=Path, help="a JSON file of connection settings")
@@ -110,6 +129,10 @@ def _parser() -> ArgumentParser:
     run.add_argument("--strict", action="store_true", help="refuse malformed transaction lines")
     run.add_argument("--mart", choices=_MART_MODES, default="append")
     command("backfill", _backfill, stored, inputs)
+    command("job", _job, stored, inputs).add_argument("name", choices=JOBS)
+    stream = command("stream", _stream, stored, files)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
     command("report-day", _report_day, stored).add_argument("day", type=date.fromisoformat)
     command("compact", _compact, stored).add_argument("days", nargs="*", type=date.fromisoformat)
     command("status", _status, stored)
@@ -129,6 +152,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("nightledger").setLevel(logging.INFO)
     try:
         args.action(build_session(), args)
     except MalformedInput as refusal:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import DAWN, instant
 from nightledger.schemas import DIMENSIONS, Dimension
 
+# The marks table is shared with other systems; the loads use the rows of this one.
 SOURCE_SYSTEM = "BANK"
 
+_log = logging.getLogger(__name__)
+
 
 def change_time() -> Column:
     """When a row last changed. An update date decides even if it precedes the creation date."""
@@ -24,6 +28,8 @@ def read_marks(marks: DataFrame) -> dict[Dimension, datetime | None]:
     names = [dimension.name for dimension in DIMENSIONS]
     own = marks.where((F.col("table_db") == SOURCE_SYSTEM) & F.col("table_name").isin(names))
     found = {row.table_name: row.last_update_dt or DAWN for row in own.collect()}
+    if missing := [name for name in names if name not in found]:
+        _log.warning("no mark for %s: none of their rows will be staged", ", ".join(missing))
     return {dimension: found.get(dimension.name) for dimension in DIMENSIONS}
 
 

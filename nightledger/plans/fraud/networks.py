@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from nightledger.operators.skew import lookup_join
 from nightledger.plans.fraud.rules import blacklisted
 from nightledger.plans.links import cardholders, clients, screened_clients
 from nightledger.schemas import TRANSACTIONS
+from nightledger.session import together
 from nightledger.site import open_tables
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Release
@@ -84,6 +87,11 @@ def client_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _numbered(column: str, nodes: DataFrame) -> DataFrame:
+    """Give each row a number of its own. Written at once, because it depends on the row order."""
+    return materialize(nodes.withColumn(column, F.monotonically_increasing_id()))
+
+
 def terminal_risk_propagation(
     spark: SparkSession, location: str, steps: int = 10, restart: float = 0.15
 ) -> DataFrame:
@@ -96,9 +104,8 @@ def terminal_risk_propagation(
     listed = holders.select("card_num", F.lit(1).alias("base")).distinct()
     uses = materialize(tables.read(TRANSACTIONS).select("card_num", "terminal").dropna().distinct())
     used_cards = uses.select("card_num").distinct().join(listed, "card_num", "left").fillna(0)
-    number = F.monotonically_increasing_id()
-    members = materialize(used_cards.withColumn("member", number))
-    hubs = materialize(uses.select("terminal").distinct().withColumn("hub", number))
+    nodes = {"member": used_cards, "hub": uses.select("terminal").distinct()}
+    members, hubs = together(spark, (partial(_numbered, *each) for each in nodes.items()))
     numbered = lookup_join(lookup_join(uses, members, "card_num"), hubs, "terminal", profile=uses)
     visits = materialize(numbered.select("member", "hub", "base"))
     return (

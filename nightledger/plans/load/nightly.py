@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.marks import SOURCE_SYSTEM, read_marks
 from nightledger.plans.fraud.mart import MART_CHANGES, append_findings, refresh_findings
+from nightledger.plans.fraud.rules import findings
 from nightledger.plans.load.blacklist import append_blacklist
 from nightledger.plans.load.dimensions import merge_source, merge_terminals
 from nightledger.plans.load.intake import LOAD_LEDGER, claim, waiting_files
 from nightledger.plans.load.staging import move_marks
 from nightledger.plans.load.totals import DAILY_TOTALS, fold_files
-from nightledger.plans.load.transactions import append_transactions
+from nightledger.plans.load.transactions import STAGED_TRANSACTIONS, append_transactions
 from nightledger.schemas import (
     BANK_DIMENSIONS,
     BLACKLIST,
@@ -66,6 +67,17 @@ def create_warehouse(warehouse: Warehouse) -> None:
         draft.replace(MARKS, small_frame(draft.spark, unset, MARKS.ddl))
 
 
+def report_loaded_days(draft: Draft) -> DataFrame:
+    """Redo the reports of the days that the night's files have operations for, and of no others.
+
+    Its cost follows the load rather than the history. In return, a new blacklist entry or a changed
+    client does not reach back into other days.
+    """
+    days = days_of(draft.read(STAGED_TRANSACTIONS), "trans_date")
+    draft.replace_days(FRAUD_MART, findings(draft, days), days)
+    return draft.read(FRAUD_MART, days)
+
+
 def _write_night(draft: Draft, rows: DataFrame, bank: Bank | None, report: Report) -> DataFrame:
     """Write the night's facts, dimensions, marks and report; returns what the report returns.
 
@@ -104,7 +116,7 @@ def run_nightly(site: Site, strict: bool = False, report: Report = append_findin
 
     Malformed lines are quarantined, unless the run is ``strict``: then they raise
     ``MalformedInput``. ``report`` is ``append_findings``, which adds the findings of all history
-    again, or ``refresh_findings``, which keeps one copy.
+    again, ``refresh_findings``, which keeps one copy of them, or ``report_loaded_days``.
 
     After a failure, just run it again. If the failed run had already published and no file has
     come since, only its archiving is completed, so its findings are not appended a second time.
@@ -128,8 +140,8 @@ def _mark(release: Release, dimension: Dimension) -> Column:
     return release.read(MARKS).where(own).select("last_update_dt").scalar()
 
 
-def _log_entry(release: Release, business_day: date, findings: DataFrame) -> DataFrame:
-    return findings.agg(F.count("*").alias("n_findings")).withColumns(
+def _log_entry(release: Release, business_day: date, appended: DataFrame) -> DataFrame:
+    return appended.agg(F.count("*").alias("n_findings")).withColumns(
         {
             "file_date": F.lit(business_day),
             "n_transactions": _row_count(release, TRANSACTIONS),
@@ -156,8 +168,8 @@ def run_backfill(site: Site) -> None:
         offered = delivered if day == days[-1] else delivered.where(is_of_day(day))
         bank = site.bank if day == days[0] else None
         with site.warehouse.change() as draft:
-            findings = _write_night(draft, claim(draft, offered), bank, append_findings)
-            draft.append(BACKFILL_LOG, _log_entry(draft, day, findings))
+            appended = _write_night(draft, claim(draft, offered), bank, append_findings)
+            draft.append(BACKFILL_LOG, _log_entry(draft, day, appended))
         _finish(site)
 
 

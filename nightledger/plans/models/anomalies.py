@@ -52,17 +52,21 @@ def _payments(tables: Release) -> DataFrame:
     return with_city(tables, payments).withColumns(derived)
 
 
-def learn_habits(warehouse: Warehouse) -> None:
+def learn_habits(draft: Draft) -> None:
     """Store the sums that describe each card's payments in each place."""
-    with warehouse.change() as draft:
-        amount = F.col("log_amount")
-        quarters = (F.count_if(F.col("quarter") == n) for n in range(len(_QUARTERS)))
-        sums = (
-            _payments(draft)
-            .groupBy("card_num", "place")
-            .agg(F.count("*"), F.sum(amount), F.sum(amount * amount), *quarters)
+    amount = F.col("log_amount")
+    quarters = (F.count_if(F.col("quarter") == n).alias(name) for n, name in enumerate(_QUARTERS))
+    sums = (
+        _payments(draft)
+        .groupBy("card_num", "place")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(amount).alias("amount_sum"),
+            F.sum(amount * amount).alias("amount_squares"),
+            *quarters,
         )
-        draft.replace(PLACE_HABITS, sums.toDF(*PLACE_HABITS.columns))
+    )
+    draft.replace(PLACE_HABITS, sums)
 
 
 def _rarity(own_count: Column, bank_share: Column) -> Column:
@@ -111,11 +115,12 @@ def score_payments(tables: Release) -> DataFrame:
 
 
 def rank_payments(warehouse: Warehouse) -> DataFrame:
-    """Publish the scores, and return them with a ``rank`` from 1 for the most surprising.
+    """Publish habits and scores, and return the scores with ``rank`` 1 for the most surprising.
 
     Equal scores share a rank, so ranks come from a count per score and no payment is sorted.
     """
     with warehouse.change() as draft:
+        learn_habits(draft)
         scores = draft.replace(PAYMENT_SCORES, score_payments(draft))
     counts = scores.groupBy(F.lit(0).alias("all"), "score").count()
     ranks = running_total(counts, "all", [F.desc("score")], F.col("count")).select(
@@ -126,6 +131,4 @@ def rank_payments(warehouse: Warehouse) -> DataFrame:
 
 def payment_anomaly_model(spark: SparkSession, location: str) -> DataFrame:
     """Every positive card payment, ranked by how unusual its amount, hour and place are."""
-    warehouse = rehearsal_warehouse(spark, location)
-    learn_habits(warehouse)
-    return rank_payments(warehouse)
+    return rank_payments(rehearsal_warehouse(spark, location))

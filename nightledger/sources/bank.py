@@ -74,5 +74,7 @@ class BankDatabase:
         )
         found = sorted(self._load(f"({probes}) bounds").collect())
         bounds = ["'{}'".format(value.replace("'", "''")) for _, value in found]
+        if not bounds:
+            return None
         between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds)]
         return [f"{key} < {bounds[0]}", *between, f"{key} >= {bounds[-1]}"]

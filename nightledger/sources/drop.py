@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -24,6 +25,7 @@ from nightledger.storage.warehouse import Warehouse
 
 ARCHIVED_ROWS = Table("archived_rows", DROP_ROWS.ddl)
 
+_PARALLEL_MOVES = 16
 _log = logging.getLogger(__name__)
 
 
@@ -53,41 +55,51 @@ class DropFolder:
 
         A file that is neither text nor a readable workbook gives one row without a number.
         """
-        wanted = F.lit(True) if names is None else F.col("file_name").isin(list(names))
-        files = self._files().where(wanted)
+        wanted = F.lit(True) if names is None else scanned_file_name().isin(list(names))
+        files = self._files(wanted)
         is_workbook = F.col("file_name").endswith(".xlsx")
         strays = files.where(~is_workbook & ~F.col("file_name").endswith(".txt")).drop("file_bytes")
         landed = materialize(
-            self._lines()
-            .where(wanted)
+            self._lines(wanted)
             .unionByName(self._sheets(files.where(is_workbook)), allowMissingColumns=True)
             .unionByName(strays, allowMissingColumns=True)
         )
         return DROP_ROWS.conform(self._number_lines(landed))
 
     def archive(self, consumed: DataFrame) -> None:
-        """Move files to the archive under their backup names, never over an earlier one."""
+        """Move files to the archive under their backup names, never over an earlier one.
+
+        Only names leave the cluster, and no more of them than Spark holds to list the folder.
+        """
         files = Files(self.spark, self.path)
         files.make_folder(self.archive_path)
-        leaving = self._files().select("file_name").join(consumed, "file_name", "left_semi")
-        for (name,) in materialize(leaving).toLocalIterator():
+
+        def move(name: str) -> None:
             try:
                 files.move(f"{self.path}/{name}", f"{self.archive_path}/{name}{BACKUP_SUFFIX}")
             except FileExistsError:
                 _log.warning("%s was delivered again and is ignored; rename it to load it", name)
 
+        present = self._files(F.lit(True)).select("file_name")
+        leaving = materialize(present.join(consumed, "file_name", "left_semi"))
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            moves = [pool.submit(move, row.file_name) for row in leaving.toLocalIterator()]
+        for finished in moves:
+            finished.result()
+
     @staticmethod
     def _origin() -> list[Column]:
         arrived_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
         return [scanned_file_name().alias("file_name"), arrived_at.alias("arrived_at")]
 
-    def _files(self) -> DataFrame:
-        listing = self.spark.read.format("binaryFile").load(self.path)
+    def _files(self, wanted: Column) -> DataFrame:
+        listing = self.spark.read.format("binaryFile").load(self.path).where(wanted)
         return listing.select(*self._origin(), F.col("content").alias("file_bytes"))
 
-    def _lines(self) -> DataFrame:
+    def _lines(self, wanted: Column) -> DataFrame:
         """Text lines with their place in a split. A large file is read by many tasks."""
-        return self.spark.read.text(self.path, pathGlobFilter="*.txt").select(
+        lines = self.spark.read.text(self.path, pathGlobFilter="*.txt").where(wanted)
+        return lines.select(
             *self._origin(),
             F.col("value").alias("raw_line"),
             F.col("_metadata.file_block_start").alias("split"),

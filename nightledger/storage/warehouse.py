@@ -9,6 +9,7 @@ reader can see.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -25,7 +26,7 @@ from nightledger.schemas import Table
 from nightledger.session import small_frame
 from nightledger.storage.files import Files, OwnFolder
 from nightledger.storage.scratch import scratch_scope
-from nightledger.storage.sizes import reads_within_one_split
+from nightledger.storage.sizes import reads_only_tiny_tables, reads_within_one_split
 
 # A table's folders by the day they hold: an ISO date, or one of the two labels below.
 Folders = dict[str, list[str]]
@@ -34,6 +35,7 @@ NO_DAY = "none"
 # Calendar days, None standing for the rows without one.
 Days = Collection[date | None]
 
+_log = logging.getLogger(__name__)
 _publishing = Lock()
 
 
@@ -166,7 +168,7 @@ class Draft(Release):
         path = self._new_path(table)
         label = F.coalesce(day(table.day_of).cast("string"), F.lit(NO_DAY))
         labelled = table.conform(rows).withColumn("day", label)
-        if reads_within_one_split(rows):
+        if reads_only_tiny_tables(rows):
             gathered = labelled.repartition(self.spark.sparkContext.defaultParallelism, "day")
         else:
             # Rebalancing, unlike repartitioning, splits a large day over many tasks.
@@ -257,3 +259,4 @@ class Warehouse:
     def _record(self, number: int, tables: dict[str, Folders], notes: dict[str, int]) -> None:
         text = json.dumps({"number": number, "tables": tables, "notes": notes}, indent=1)
         self._files.create_text(f"{self.root}/releases", f"{number:010d}.json", text)
+        _log.info("published release %d of %s", number, self.root)

@@ -23,11 +23,16 @@ from nightledger.plans.links import cardholders, clients, screened_clients
 from nightledger.schemas import BLACKLIST, TRANSACTIONS, Table
 from nightledger.session import together
 from nightledger.site import blank_warehouse, open_tables
-from nightledger.sources.feeds import transaction_lines, well_formed
 from nightledger.storage.incremental import append_batch, append_unseen, days_of
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Release
-from nightledger.streaming.runner import StreamJob, catch_up_with_drop, follow_table, start
+from nightledger.streaming.runner import (
+    StreamJob,
+    catch_up_with_drop,
+    follow_table,
+    from_files,
+    start,
+)
 
 ALERTS = Table(
     "fraud_alerts",
@@ -63,9 +68,6 @@ def raise_alerts(tables: Release) -> StreamJob:
         F.when(contract_ended(paid_at), CONTRACT_EVENT),
     )
 
-    def prepare(rows: DataFrame) -> DataFrame:
-        return _payments(well_formed(transaction_lines(rows)))
-
     def apply(draft: Draft, payments: DataFrame) -> None:
         alerts = (
             lookup_join(payments, holders, "card_num")
@@ -75,7 +77,7 @@ def raise_alerts(tables: Release) -> StreamJob:
         )
         append_unseen(draft, ALERTS, alerts)
 
-    return StreamJob("fraud_alerts", prepare, apply)
+    return from_files(StreamJob("fraud_alerts", _payments, apply))
 
 
 def _by_covered_day(entries: DataFrame) -> DataFrame:

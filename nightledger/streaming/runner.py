@@ -19,10 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from nightledger.schemas import DROP_ROWS, Table
 from nightledger.site import drop_folder
 from nightledger.sources.drop import DropFolder, scanned_file_name
+from nightledger.sources.feeds import transaction_lines, well_formed
+from nightledger.storage.files import Files
 from nightledger.storage.warehouse import Draft, Warehouse
 
 # A backlog is worked off in batches of at most this size.
 _BYTES_PER_BATCH = 256 * 2**30
+_FILES_PER_BATCH = 10_000
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -35,8 +38,15 @@ class StreamJob:
     apply: Callable[[Draft, DataFrame], None]
 
 
+def from_files(job: StreamJob) -> StreamJob:
+    """Turn a job on operations into one on drop rows, which takes their well-formed lines."""
+    return replace(job, prepare=lambda rows: job.prepare(well_formed(transaction_lines(rows))))
+
+
 def follow_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """A stream of ``<location>/<name>.parquet``: a single file, or a folder that gains files."""
+    if not Files(spark, location).exists(path := f"{location}/{table.name}.parquet"):
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     # Spark follows a single file only if it is named by a pattern.
     return reader.parquet(f"{location}/{{{table.name}.parquet}}")
@@ -77,7 +87,7 @@ def start_on_folder(
         job.apply(draft, job.prepare(folder.rows([name for (name,) in names.collect()])))
 
     reader = folder.spark.readStream.format("binaryFile").schema(_LISTING)
-    listing = reader.option("maxFilesPerTrigger", 10_000).load(folder.path)
+    listing = reader.option("maxFilesPerTrigger", _FILES_PER_BATCH).load(folder.path)
     by_name = replace(job, prepare=lambda files: files.select(scanned_file_name()), apply=apply)
     return start(by_name, listing, warehouse, every)
 

@@ -16,6 +16,7 @@ from nightledger.sources.bank import BankExport
 from nightledger.sources.drop import DropFolder
 from nightledger.statements import statement
 from nightledger.storage.warehouse import Warehouse
+from nightledger.streaming.monitors import TERMINAL_HOURS
 from tests.support import (
     HEADER,
     at,
@@ -62,9 +63,10 @@ def names(folder):
     return sorted(path.name for path in Path(folder).glob("*"))
 
 
-def command(site, *words):
+def command(site, name, *more):
     places = ["--drop", site.drop.path, "--archive", site.drop.archive_path]
-    return main([*words, site.warehouse.root, *places, "--bank-export", site.bank.location])
+    bank = [] if name == "stream" else ["--bank-export", site.bank.location]
+    return main([name, site.warehouse.root, *more, *places, *bank])
 
 
 def stop(*_):
@@ -127,6 +129,24 @@ def test_strict_run_touches_nothing_if_a_line_is_malformed(site):
     assert names(site.drop.path) == ["transactions_31032024.txt"]
 
 
+def test_reporting_by_day_leaves_earlier_days_alone(site):
+    folders = []
+    for day in (date(2024, 3, 31), date(2024, 4, 1)):
+        deliver_payment(site, day)
+        assert command(site, "run", "--mart", "days") == 0
+        folders.append(site.warehouse.current().tables[FRAUD_MART.name]["2024-03-31"])
+    assert site.warehouse.read(FRAUD_MART).count() == 2
+    assert folders[0] == folders[1]
+
+
+def test_stream_and_single_load_from_the_command_line(site):
+    deliver_payment(site, date(2024, 3, 31))
+    assert command(site, "stream", "terminal-hours") == 0
+    assert command(site, "job", "load-transactions") == 0
+    assert site.warehouse.read(TERMINAL_HOURS).first().hour_start == at("2024-03-31 10:00")
+    assert site.warehouse.read(TRANSACTIONS).count() == 1
+
+
 def test_totals_count_each_file_once_whoever_sees_it_first(site):
     deliver_payment(site, date(2024, 3, 31))
     refresh_totals(site)

@@ -29,7 +29,8 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(stressed, tmp_path
     lines = [f"line {n}" if n % 7 else "" for n in range(1, 4000)]
     (tmp_path / name).write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     assert stressed.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
-    rows = DropFolder(stressed, str(tmp_path), str(tmp_path / "archive")).rows()
+    (tmp_path / "transactions_unwanted.txt").write_text("header")
+    rows = DropFolder(stressed, str(tmp_path), str(tmp_path / "archive")).rows([name])
     expected = [(name, *numbered) for numbered in enumerate(lines, 1)]
     assert bag(rows.select("file_name", "row_no", "raw_line")) == bag(expected)
 
