@@ -20,6 +20,7 @@ DAWN = datetime(1900, 1, 1)
 # From a business day's midnight to the nightly run that reports it.
 RUN_DELAY = timedelta(days=1, minutes=13)
 
+_UNIX_DAY_ZERO = date(1970, 1, 1)
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -33,6 +34,11 @@ def instant(value: datetime | None) -> Column:
     return F.lit(value and value.isoformat(" ")).cast("timestamp_ntz")
 
 
+def calendar_day(value: date | None) -> Column:
+    """A date literal. ``lit`` would pass it through a calendar that misplaces very old dates."""
+    return F.lit(value and value.isoformat()).cast("date")
+
+
 def day(value: Column | str) -> Column:
     return _column(value).cast("date")
 
@@ -81,5 +87,6 @@ def on_days(value: Column | str, days: Collection[date | None]) -> Column:
     matches = value.isNull() if None in days else F.lit(False)
     if dated := sorted(each for each in days if each is not None):
         first, last = datetime.combine(dated[0], time.min), datetime.combine(dated[-1], time.max)
-        matches |= value.between(instant(first), instant(last)) & day(value).isin(dated)
+        is_listed = F.unix_date(day(value)).isin([(each - _UNIX_DAY_ZERO).days for each in dated])
+        matches |= value.between(instant(first), instant(last)) & is_listed
     return matches

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.dates import day
+from nightledger.functions.dates import day, on_days
 from nightledger.functions.payments import is_successful, total
 from nightledger.operators.sketches import frequent_values
 from nightledger.plans.links import with_city
@@ -67,7 +67,7 @@ def sketch_active_cards(warehouse: Warehouse, days: Collection[date] | None = No
             )
         )
         if days is not None:
-            other_days = draft.read(CARD_SKETCHES).where(~F.col("trans_day").isin(list(days)))
+            other_days = draft.read(CARD_SKETCHES).where(~on_days("trans_day", days))
             sketches = sketches.unionByName(other_days)
         draft.replace(CARD_SKETCHES, sketches)
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.functions.dates import calendar_day
 from nightledger.plans.links import accounts, cards, clients
 from nightledger.schemas import BANK_DIMENSIONS, BLACKLIST, TERMINALS, TRANSACTIONS, Table
 from nightledger.session import small_frame
@@ -66,7 +67,7 @@ def blacklist_delisted(spark: SparkSession, location: str) -> DataFrame:
     """Passports that the warehouse still blacklists although the newest list has dropped them."""
     tables = open_tables(spark, location)
     delivered = blacklist_rows(drop_rows(spark, location))
-    newest = F.lit(delivered.agg(F.max("file_date")).first()[0]).cast("date")
+    newest = calendar_day(delivered.agg(F.max("file_date")).first()[0])
     listings = delivered.groupBy("passport_num").agg(F.max("file_date").alias("last_listed"))
     holders = clients(tables).groupBy("passport_num").agg(F.count("*").alias("n_clients"))
     return (

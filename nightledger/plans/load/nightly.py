@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.functions.dates import calendar_day
 from nightledger.operators.marks import SOURCE_SYSTEM, read_marks
 from nightledger.plans.fraud.mart import MART_CHANGES, append_findings, refresh_findings
 from nightledger.plans.fraud.rules import findings
@@ -143,7 +144,7 @@ def _mark(release: Release, dimension: Dimension) -> Column:
 def _log_entry(release: Release, business_day: date, appended: DataFrame) -> DataFrame:
     return appended.agg(F.count("*").alias("n_findings")).withColumns(
         {
-            "file_date": F.lit(business_day),
+            "file_date": calendar_day(business_day),
             "n_transactions": _row_count(release, TRANSACTIONS),
             "n_blacklist": _row_count(release, BLACKLIST),
             "n_terminals": _row_count(release, TERMINALS.table),

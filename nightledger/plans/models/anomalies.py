@@ -35,6 +35,7 @@ _PRIOR_PAYMENTS = 4.0
 # Amounts follow a heavy-tailed Student distribution on the log scale.
 _DEGREES_OF_FREEDOM = 8.0
 _MIN_VARIANCE = 0.01
+_MIN_CHANCE_OF_NEW_PLACE = 0.001
 
 
 def _payments(tables: Release) -> DataFrame:
@@ -89,19 +90,18 @@ def score_payments(tables: Release) -> DataFrame:
     """The payments that the habits were learnt from, with ``score`` and its main ``reason``."""
     habits = tables.read(PLACE_HABITS)
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _SUMS]
-    overall = habits.agg(*sums).first()
-    n_payments = overall.n or 1
-    bank = {name: overall[name] / n_payments for name in _SUMS}
-    places = habits.groupBy("place").agg((F.sum("n") / n_payments).alias("place_share"))
+    # The share of payments that are their card's only one in a place estimates the chance of a new
+    # place (Good-Turing). Unlike the place's own share, that doesn't hold a small town against it.
+    overall = habits.agg(*sums, F.count_if(F.col("n") == 1).alias("new_place")).first().asDict()
+    bank = {name: value / (overall["n"] or 1) for name, value in overall.items()}
     visits = habits.select("card_num", "place", F.col("n").alias("n_here"))
-    profiles = measured(
-        lookup_join(visits, places, "place").join(habits.groupBy("card_num").agg(*sums), "card_num")
-    )
+    profiles = measured(visits.join(habits.groupBy("card_num").agg(*sums), "card_num"))
+    place = _rarity(F.col("n_here"), F.lit(max(bank["new_place"], _MIN_CHANCE_OF_NEW_PLACE)))
     quarter = F.col("quarter")
     surprises = {
         "amount": _amount_surprise(bank),
         "hour": _rarity(F.array(*_QUARTERS)[quarter], F.lit([bank[n] for n in _QUARTERS])[quarter]),
-        "place": _rarity(F.col("n_here"), F.col("place_share")),
+        "place": F.when(F.col("city").isNotNull(), place).otherwise(0.0),
     }
     parts = {name: F.col(f"{name}_surprise") for name in surprises}
     greatest = F.greatest(*parts.values())

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.dates import day
+from nightledger.functions.dates import calendar_day, day
 from nightledger.plans.models.holdout import DAYS_PER_WEEK, latest_week
 from nightledger.schemas import TRANSACTIONS
 from nightledger.site import open_tables
@@ -51,10 +51,10 @@ def forecast_terminals(history: DataFrame, days: Sequence[date]) -> DataFrame:
     totals = dict(dated.groupBy("day").count().collect()) or {days[0]: 1}
     last = max(totals)
     traffic = sum(n * 0.5 ** ((last - each).days / _HALF_LIFE_DAYS) for each, n in totals.items())
-    recency = F.pow(0.5, F.datediff(F.lit(last), "day") / _HALF_LIFE_DAYS)
+    recency = F.pow(0.5, F.datediff(calendar_day(last), "day") / _HALF_LIFE_DAYS)
     expected = (
-        F.struct(F.lit(each).alias("trans_day"), (F.col("share") * network).alias("forecast"))
-        for each, network in zip(days, _network_forecast(totals, days))
+        F.struct(calendar_day(each).alias("trans_day"), (F.col("share") * total).alias("forecast"))
+        for each, total in zip(days, _network_forecast(totals, days))
     )
     shares = dated.groupBy("terminal").agg((F.sum(recency) / traffic).alias("share"))
     return shares.select("terminal", F.inline(F.array(*expected)))

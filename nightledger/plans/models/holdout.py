@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.dates import DAWN, midnight
+from nightledger.functions.dates import DAWN, calendar_day, midnight
 from nightledger.plans.links import latest_time
 
 DAYS_PER_WEEK = 7
@@ -26,5 +26,5 @@ class Holdout:
 def latest_week(operations: DataFrame) -> Holdout:
     """Hold out the latest calendar day and the six before it."""
     first_day = (latest_time(operations) or DAWN).date() - timedelta(days=DAYS_PER_WEEK - 1)
-    is_earlier = F.col("trans_date") < midnight(F.lit(first_day))
+    is_earlier = F.col("trans_date") < midnight(calendar_day(first_day))
     return Holdout(first_day, operations.where(is_earlier), operations.where(~is_earlier))

@@ -8,11 +8,12 @@ from decimal import Decimal
 from random import Random
 
 from nightledger.sources.feeds import BLACKLIST_FEED, TERMINAL_FEED
-from tests.support import at, sheet_file, text_file
+from tests.support import at, payment, sheet_file, text_file
 
 # New York's clocks skip from 02:00 to 03:00 on the middle day.
 DAYS = [date(2024, 3, 9), date(2024, 3, 10), date(2024, 3, 11)]
 ENDS = [None, *DAYS, date(2024, 3, 12), date(2024, 4, 10), date(2024, 4, 11), date(9999, 12, 31)]
+LONG_AGO = ["0001-01-09", "1582-10-10", "1969-12-31 23:59:59.500"]
 MARK = at("2024-03-10 02:30:00")
 CHANGES = [None, at("1899-12-31"), MARK - timedelta.resolution, MARK, at("2024-03-12")]
 CARDS = [f"c{n}" for n in range(14)]
@@ -155,6 +156,7 @@ def awkward_tables(seed=1):
     operations += random.choices(operations, k=40) + operations[:1] * 60
     operations += _guessing("c0", "2024-03-10 11:50", 1200)
     operations += _guessing("c2", "2024-03-10 12:00", 1201)
+    operations += [payment(5, when, card) for when in LONG_AGO for card in CARDS[:6]]
     listed = [*PASSPORTS[:2], *PASSPORTS[4:10]] * 2
     entry_days = [*DAYS, date(2024, 3, 17), date(2023, 1, 1)]
     return {
