@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.skew import lookup_join
+from nightledger.storage.scratch import materialize
+from nightledger.storage.sizes import fits_broadcast
 
 # A block of four 64-bit words takes sixteen values, which errs on about 0.15% of all others.
 BLOOM_WORDS = ("word_0", "word_1", "word_2", "word_3")
@@ -95,3 +97,18 @@ def bloom_probe(rows: DataFrame, column: str, digest: DataFrame, n_blocks: int)
     return lookup_join(located, digest, "block", "left").select(
         *rows.columns, F.coalesce(reduce(and_, hits), F.lit(False)).alias("maybe_present")
     )
+
+
+def selective_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """An exact inner join with a stored lookup that most rows don't match.
+
+    A lookup's Bloom filter is some twenty times smaller than the lookup. So while the lookup is too
+    large to broadcast and the filter is not, the filter keeps the other rows out of the shuffle.
+    """
+    if not fits_broadcast(lookup):
+        n_blocks = bloom_blocks(lookup.count())
+        digest = materialize(bloom_filter(lookup, on, n_blocks))
+        if fits_broadcast(digest):
+            probed = bloom_probe(rows, on, digest, n_blocks)
+            rows = probed.where("maybe_present").drop("maybe_present")
+    return lookup_join(rows, lookup, on)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import day, midnight
 from nightledger.functions.payments import is_payment, total
+from nightledger.operators.sketches import selective_join
 from nightledger.operators.skew import lookup_join
 from nightledger.plans.fraud.rules import (
     any_rule,
@@ -33,44 +34,50 @@ from nightledger.storage.warehouse import Release
 REASONS = ("expired_passport", "ended_contract", "blacklisted")
 
 
-def flagged_payments(tables: Release, columns: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """Each payment's ``columns`` with a flag for each of ``REASONS``, and ``n_reasons``.
+def _payments(tables: Release) -> DataFrame:
+    return tables.read(TRANSACTIONS).where(is_payment())
+
+
+def suspect_payments(tables: Release, columns: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """The ``columns`` of each payment that breaks a rule, with a flag for each of ``REASONS``.
 
     A card number's links are first reduced to their earliest dates, so a payment stays one row
     however many stored cards match it, or one row per holder's value of ``per``.
     """
-    operations = tables.read(TRANSACTIONS)
     dates = ("passport_valid_to", "valid_to", "listed_since")
     risks = measured(
-        at_risk(cardholders(tables, screened_clients(tables)), operations, any_rule)
+        at_risk(cardholders(tables, screened_clients(tables)), tables.read(TRANSACTIONS), any_rule)
         .groupBy("card_num", *per)
         .agg(*(F.min(name).alias(name) for name in dates))
     )
     paid_at = F.col("trans_date")
     checks = (passport_expired(paid_at), contract_ended(paid_at), blacklisted())
     flags = {reason: F.coalesce(check, F.lit(False)) for reason, check in zip(REASONS, checks)}
-    payments = operations.where(is_payment()).select("card_num", "trans_date", *columns)
-    return (
-        lookup_join(payments, risks, "card_num", "left")
-        .withColumns(flags)
-        .withColumn("n_reasons", sum(F.col(reason).cast("int") for reason in REASONS))
-        .drop(*dates)
-    )
+    payments = _payments(tables).select("card_num", "trans_date", *columns)
+    return selective_join(payments, risks, "card_num").where(any_rule(paid_at)).withColumns(flags)
 
 
 def fraud_daily_summary(spark: SparkSession, location: str) -> DataFrame:
     """Per day: suspect payments by reason, their overlap, amount and share of all payments."""
-    suspect = F.col("n_reasons") > 0
-    return (
-        flagged_payments(open_tables(spark, location), ["amt"])
-        .groupBy(day("trans_date").alias("trans_day"))
+    tables = open_tables(spark, location)
+    trans_day = day("trans_date").alias("trans_day")
+    n_reasons = sum(F.col(reason).cast("int") for reason in REASONS)
+    suspects = (
+        suspect_payments(tables, ["amt"])
+        .groupBy(trans_day)
         .agg(
-            F.count("*").alias("n_payments"),
             *(F.count_if(reason).alias(f"n_{reason}") for reason in REASONS),
-            F.count_if(suspect).alias("n_suspect"),
-            F.count_if(F.col("n_reasons") > 1).alias("n_several"),
-            total(F.when(suspect, F.col("amt"))).alias("suspect_amt"),
+            F.count("*").alias("n_suspect"),
+            F.count_if(n_reasons > 1).alias("n_several"),
+            total().alias("suspect_amt"),
         )
+    )
+    return (
+        _payments(tables)
+        .groupBy(trans_day)
+        .agg(F.count("*").alias("n_payments"))
+        .join(suspects, "trans_day", "left")
+        .withColumns({name: F.zeroifnull(name) for name in suspects.columns[1:]})
         .withColumn("suspect_share", F.col("n_suspect") / F.col("n_payments"))
     )
 
@@ -78,8 +85,7 @@ def fraud_daily_summary(spark: SparkSession, location: str) -> DataFrame:
 def fraud_client_exposure(spark: SparkSession, location: str) -> DataFrame:
     """One case per client with suspect payments: their number, amount, period and reasons."""
     return (
-        flagged_payments(open_tables(spark, location), ["amt", "terminal"], per=["client_id"])
-        .where("client_id IS NOT NULL AND n_reasons > 0")
+        suspect_payments(open_tables(spark, location), ["amt", "terminal"], per=["client_id"])
         .groupBy("client_id")
         .agg(
             F.count("*").alias("n_suspect"),
@@ -98,15 +104,13 @@ def fraud_terminal_hotspots(spark: SparkSession, location: str, places: int = 10
     Spark applies the limit on ``place`` before the window's shuffle too, so a large city is cheap.
     """
     tables = open_tables(spark, location)
+    traffic = _payments(tables).groupBy("terminal").agg(F.count("*").alias("n_payments"))
     worst_first = Window.partitionBy("city").orderBy(F.desc("n_suspect"), "terminal")
     return (
-        flagged_payments(tables, ["terminal"])
+        suspect_payments(tables, ["terminal"])
         .groupBy("terminal")
-        .agg(
-            F.count_if(F.col("n_reasons") > 0).alias("n_suspect"),
-            F.count("*").alias("n_payments"),
-        )
-        .where("n_suspect > 0")
+        .agg(F.count("*").alias("n_suspect"))
+        .join(traffic, "terminal")
         .join(terminal_cities(tables), "terminal")
         .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= places)
@@ -119,9 +123,9 @@ def fraud_blacklist_effective(spark: SparkSession, location: str) -> DataFrame:
     tables = open_tables(spark, location)
     holders = cardholders(tables, screened_clients(tables).where(blacklisted()))
     listed = measured(holders.select("card_num", "client_id", "passport_num", "listed_since"))
-    payments = tables.read(TRANSACTIONS).where(is_payment())
+    payments = _payments(tables).select("card_num", "trans_id", "trans_date")
     return (
-        lookup_join(payments.select("card_num", "trans_id", "trans_date"), listed, "card_num")
+        selective_join(payments, listed, "card_num")
         .where(F.col("trans_date") >= midnight("listed_since"))
         .select(
             "client_id",

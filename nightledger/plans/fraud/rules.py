@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import instant, midnight, next_run
 from nightledger.functions.payments import is_payment
 from nightledger.functions.text import NAME_PARTS, full_name
+from nightledger.operators.sketches import selective_join
 from nightledger.operators.skew import lookup_join
 from nightledger.plans.links import cardholders, clients, holdings, latest_time, screened_clients
 from nightledger.schemas import TRANSACTIONS
@@ -66,7 +67,7 @@ def at_risk(holders: DataFrame, operations: DataFrame, rule: Rule) -> DataFrame:
 def _breaches(operations: DataFrame, holders: DataFrame, rule: Rule) -> DataFrame:
     """One row per payment and matching card that together break the rule."""
     payments = operations.where(is_payment()).select("card_num", "trans_id", "trans_date")
-    linked = lookup_join(payments, holders.dropna(subset="card_num"), "card_num")
+    linked = selective_join(payments, holders.dropna(subset="card_num"), "card_num")
     return linked.where(rule(F.col("trans_date")))
 
 

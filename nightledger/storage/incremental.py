@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import day
 from nightledger.schemas import Table
-from nightledger.storage.sizes import reads_within_one_split
+from nightledger.storage.scratch import materialize
+from nightledger.storage.sizes import fits_broadcast, reads_within_one_split
 from nightledger.storage.warehouse import ANY_DAY, Draft
 
 # Small loads are gathered once they fill a split, or there are this many.
@@ -35,12 +36,14 @@ def append_batch(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
 
 def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Append each distinct row that the table lacks, nulls alike, and return those rows."""
-    unseen = table.conform(rows).distinct()
-    if draft.has(table):
-        stored = draft.read(table, days_of(rows, table.day_of))
-        same = [unseen[name].eqNullSafe(stored[name]) for name in table.columns]
-        unseen = unseen.join(stored, same, "left_anti")
-    return append_batch(draft, table, unseen)
+    if not draft.has(table):
+        return append_batch(draft, table, table.conform(rows).distinct())
+    offered = materialize(table.conform(rows))
+    stored = draft.read(table, days_of(offered, table.day_of))
+    if fits_broadcast(offered):
+        # Narrowed first, the stored days are only scanned and not shuffled.
+        stored = stored.intersect(offered)
+    return append_batch(draft, table, offered.distinct().subtract(stored))
 
 
 def add_up(draft: Draft, table: Table, increments: DataFrame, keys: Sequence[str]) -> None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from copy import deepcopy
 from dataclasses import dataclass, field
 from datetime import date
@@ -186,6 +186,16 @@ def _carry_over(base: dict, mine: dict, latest: dict) -> dict:
     return latest | changed
 
 
+def _with_prefix(tables: dict[str, Folders], old: str, new: str) -> dict[str, Folders]:
+    def moved(paths: list[str]) -> list[str]:
+        return [new + path.removeprefix(old) if path.startswith(old) else path for path in paths]
+
+    return {
+        name: {label: moved(paths) for label, paths in folders.items()}
+        for name, folders in tables.items()
+    }
+
+
 class Warehouse:
     """The releases under one root folder."""
 
@@ -212,19 +222,12 @@ class Warehouse:
 
     def publish(self, draft: Draft) -> None:
         """Make a draft current. What other jobs published to other tables meanwhile is kept."""
-        with _publishing:
-            latest = self.current()
-            self._record(
-                latest.number + 1,
-                _carry_over(draft.base.tables, draft.tables, latest.tables),
-                _carry_over(draft.base.notes, draft.notes, latest.notes),
-            )
+        self._apply(draft.base, draft)
 
     def note(self, name: str, value: int) -> None:
         """Publish a note on its own."""
-        with _publishing:
-            latest = self.current()
-            self._record(latest.number + 1, latest.tables, latest.notes | {name: value})
+        base = self.current()
+        self._apply(base, Release(self.spark, tables=base.tables, notes={name: value}))
 
     @contextmanager
     def change(self) -> Iterator[Draft]:
@@ -253,10 +256,23 @@ class Warehouse:
             candidates += self._files.matches(f"{folder}/day=*") if is_shared else [folder]
         return [folder for folder in candidates if folder not in needed]
 
+    def _apply(self, base: Release, changed: Release) -> None:
+        """Record the changes as the next release; again if another process takes that number."""
+        while True:
+            with _publishing, suppress(FileExistsError):
+                latest = self.current()
+                tables = _carry_over(base.tables, changed.tables, latest.tables)
+                notes = _carry_over(base.notes, changed.notes, latest.notes)
+                return self._record(latest.number + 1, tables, notes)
+
     def _open(self, path: str) -> Release:
-        return Release(self.spark, **json.loads(self._files.read_text(path)))
+        stored = json.loads(self._files.read_text(path))
+        tables = _with_prefix(stored["tables"], "./", f"{self.root}/")
+        return Release(self.spark, stored["number"], tables, stored["notes"])
 
     def _record(self, number: int, tables: dict[str, Folders], notes: dict[str, int]) -> None:
-        text = json.dumps({"number": number, "tables": tables, "notes": notes}, indent=1)
+        """Own folders are listed relative to the root, so a warehouse can be moved or copied."""
+        relative = _with_prefix(tables, f"{self.root}/", "./")
+        text = json.dumps({"number": number, "tables": relative, "notes": notes}, indent=1)
         self._files.create_text(f"{self.root}/releases", f"{number:010d}.json", text)
         _log.info("published release %d of %s", number, self.root)

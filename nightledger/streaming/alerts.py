@@ -16,6 +16,8 @@ from nightledger.operators.skew import lookup_join
 from nightledger.plans.fraud.rules import (
     CONTRACT_EVENT,
     PASSPORT_EVENT,
+    any_rule,
+    at_risk,
     bad_passport,
     contract_ended,
 )
@@ -70,7 +72,7 @@ def raise_alerts(tables: Release) -> StreamJob:
 
     def apply(draft: Draft, payments: DataFrame) -> None:
         alerts = (
-            lookup_join(payments, holders, "card_num")
+            lookup_join(payments, at_risk(holders, payments, any_rule), "card_num")
             .withColumn("event_type", F.explode(events))
             .dropna(subset="event_type")
             .withColumnsRenamed({"trans_date": "event_dt", "passport_num": "passport"})

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from nightledger.catalog import QUERIES
+from nightledger.operators.sketches import selective_join
 from nightledger.plans.links import with_city
 from nightledger.schemas import TRANSACTIONS
 from nightledger.site import open_tables
+from nightledger.storage.scratch import materialize
+from tests.support import bag
 
 
 def plan_of(frame):
@@ -44,6 +47,16 @@ def test_lookup_is_broadcast_only_if_it_passes_the_size_check(spark, stressed, a
     assert re.search(r"SortMergeJoin \[terminal#\d+, _salt", city_join(stressed))
 
 
+def test_lookup_too_large_to_broadcast_still_keeps_other_rows_out_of_the_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    rows = session.range(200_000).selectExpr("md5(string(id)) AS key", "id")
+    lookup = materialize(rows.where("id % 20 = 0").selectExpr("key", "id AS looked_up"))
+    joined = selective_join(rows, lookup, "key")
+    assert re.search(r"SortMergeJoin \[key.*BroadcastHashJoin \[block", plan_of(joined), re.S)
+    assert bag(joined.drop("key")) == bag((n, n) for n in range(0, 200_000, 20))
+
+
 def test_top_terminals_are_limited_before_the_shuffle(spark, awkward, plans):
     assert re.search("WindowGroupLimit .*Partial", plans("fraud_terminal_hotspots", spark, awkward))
 

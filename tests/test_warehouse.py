@@ -1,5 +1,6 @@
 """Publication is all or nothing, copies as little as it can, and cleans up only after itself."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -98,6 +99,14 @@ def test_staging_holds_only_the_latest_load(warehouse, events):
     assert bag(warehouse.read(OTHER)) == bag([(MONDAY, 2)])
 
 
+def test_copy_of_a_warehouse_reads_its_own_files(spark, warehouse, events, tmp_path):
+    with warehouse.change() as draft:
+        draft.replace(EVENTS, events((MONDAY, 1)))
+    copied = Warehouse(spark, shutil.copytree(tmp_path, f"{tmp_path}-copy")).read(EVENTS)
+    assert bag(copied) == bag([(MONDAY, 1)])
+    assert all("-copy/" in path for path in copied.inputFiles())
+
+
 def test_adopting_never_replaces_a_warehouse(warehouse):
     with warehouse.change() as draft:
         draft.create(EVENTS)
