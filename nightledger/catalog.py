@@ -16,6 +16,7 @@ from nightledger.plans.load import (
     dimensions,
     history,
     intake,
+    repairs,
     staging,
     totals,
     transactions,
@@ -43,6 +44,7 @@ JOBS: dict[str, Callable[[Site], object]] = {
     "land-files": intake.sweep_drop,
     "load-transactions": transactions.load_transactions,
     "upsert-transactions": transactions.upsert_transactions,
+    "repair-quarantine": lambda site: repairs.repair_quarantine(site.warehouse),
     "load-blacklist": blacklist.load_blacklist,
     "recover-blacklist": blacklist.recover_entries,
     "load-terminals": dimensions.cycle_terminals,

@@ -28,7 +28,11 @@ def first_versions(stored: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def add_versions(
-    history: DataFrame, staged: DataFrame, live: DataFrame, dimension: Dimension, now: datetime
+    history: DataFrame,
+    staged: DataFrame,
+    live: DataFrame,
+    dimension: Dimension,
+    now: datetime | None,
 ) -> DataFrame:
     """Open a version for each staged row that is new, changed or back after a deletion.
 

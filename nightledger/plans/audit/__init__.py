@@ -6,6 +6,7 @@ from nightledger.plans.audit.deliveries import (
     drop_header_check,
     file_control_totals,
 )
+from nightledger.plans.audit.hindsight import fraud_point_in_time, unlisted_terminal_use
 from nightledger.plans.audit.integrity import (
     blacklist_delisted,
     orphan_references,
@@ -30,8 +31,10 @@ __all__ = [
     "drop_discover",
     "drop_header_check",
     "file_control_totals",
+    "fraud_point_in_time",
     "orphan_references",
     "source_profile",
     "transactions_duplicates",
+    "unlisted_terminal_use",
     "vanished_keys",
 ]

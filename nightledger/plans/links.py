@@ -40,11 +40,15 @@ def cards(tables: Release) -> DataFrame:
     )
 
 
-def screened_clients(tables: Release) -> DataFrame:
-    """All clients, with ``listed_since``: their passport's first blacklist entry, or null."""
+def with_listing(tables: Release, people: DataFrame) -> DataFrame:
+    """Add ``listed_since``: the first blacklist entry of each ``passport_num``, or null."""
     listed = tables.read(BLACKLIST).groupBy("passport_num")
     first_entries = listed.agg(F.min("entry_dt").alias("listed_since"))
-    return lookup_join(clients(tables), first_entries, "passport_num", "left")
+    return lookup_join(people, first_entries, "passport_num", "left")
+
+
+def screened_clients(tables: Release) -> DataFrame:
+    return with_listing(tables, clients(tables))
 
 
 def cardholders(tables: Release, owners: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from nightledger.plans.load.nightly import (
     fraud_mart_delta,
     initial_load,
 )
+from nightledger.plans.load.repairs import transactions_repair
 from nightledger.plans.load.staging import marks_advance, source_increment
 from nightledger.plans.load.totals import daily_totals_refresh
 from nightledger.plans.load.transactions import (
@@ -63,6 +64,7 @@ __all__ = [
     "terminals_snapshot_diff",
     "transactions_load",
     "transactions_quarantine",
+    "transactions_repair",
     "transactions_terminal_asof",
     "transactions_upsert",
     "workbook_rejects",

@@ -23,7 +23,7 @@ from nightledger.sources.bank import Bank, BankExport
 from nightledger.sources.feeds import terminal_rows, transaction_lines, well_formed
 from nightledger.storage.incremental import days_of
 from nightledger.storage.scratch import materialize
-from nightledger.storage.warehouse import Warehouse
+from nightledger.storage.warehouse import Release, Warehouse
 
 TERMINAL_HISTORY = Table(
     "hist_terminals",
@@ -43,20 +43,27 @@ def history_table(dimension: Dimension) -> Table:
     )
 
 
-def record_history(warehouse: Warehouse, bank: Bank, dimension: Dimension, now: datetime) -> None:
-    """Add the bank's changes since the mark as versions; run it before the cycle moves the mark.
+def current_history(
+    tables: Release, bank: Bank, dimension: Dimension, now: datetime | None = None
+) -> DataFrame:
+    """The recorded history, or else the stored dimension, plus the bank's changes since the mark.
 
-    The first run starts the history from the stored dimension.
+    Keys deleted at the bank end ``now``, if that is given.
     """
     table, source = history_table(dimension), bank.read(dimension)
+    if tables.has(table):
+        history = tables.read(table)
+    else:
+        history = first_versions(tables.read(dimension.table), dimension)
+    staged = source.where(changed_since(read_marks(tables.read(MARKS))[dimension]))
+    versions = add_versions(history, staged, source, dimension, now)
+    return versions.withColumn("is_current", F.isnull("effective_to"))
+
+
+def record_history(warehouse: Warehouse, bank: Bank, dimension: Dimension, now: datetime) -> None:
+    """Publish the ``current_history``. Run it before the dimension's cycle moves the mark."""
     with warehouse.change() as draft:
-        if draft.has(table):
-            history = draft.read(table)
-        else:
-            history = first_versions(draft.read(dimension.table), dimension)
-        staged = source.where(changed_since(read_marks(draft.read(MARKS))[dimension]))
-        versions = add_versions(history, staged, source, dimension, now)
-        draft.replace(table, versions.withColumn("is_current", F.isnull("effective_to")))
+        draft.replace(history_table(dimension), current_history(draft, bank, dimension, now))
 
 
 def clients_history(

@@ -108,17 +108,20 @@ def inventory(rows: DataFrame) -> DataFrame:
     )
 
 
-def _data_rows(rows: DataFrame, feed: Feed) -> DataFrame:
-    return rows.where(feed.owns_row() & (F.col("row_no") > 1)).withColumn(
-        "file_date", feed.file_date()
-    )
-
-
 def _once(value: Column) -> Column:
     """Evaluate an expression once per row. A plain column is copied into each filter above it."""
     return F.explode(F.array(value))
 
 
+def _data_rows(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.where(feed.owns_row()).where("row_no > 1")
+
+
+def _dated_rows(rows: DataFrame, feed: Feed) -> DataFrame:
+    with_date = _data_rows(rows, feed).withColumn("file_date", _once(feed.file_date()))
+    return with_date.where("file_date IS NOT NULL")
+
+
 @cache
 def _typed_fields() -> Column:
     """A line's ``fields`` as a struct of fact columns; a field that doesn't parse is null."""
@@ -142,21 +145,24 @@ _FIRST_FAULT = """
 """
 
 
-def transaction_lines(rows: DataFrame) -> DataFrame:
-    """Every non-empty line of the transaction files, with its fields bound by position and typed.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add each ``raw_line``'s fields, bound by position and typed.
 
     ``reason`` names the first check that the line fails, and is null if it is well formed.
     """
-    origin = ("file_name", "file_date", "row_no", "arrived_at", "raw_line")
     return (
-        _data_rows(rows, TRANSACTION_FEED)
-        .where("raw_line != ''")
-        .withColumn("fields", _once(TRANSACTION_FEED.fields()))
+        lines.withColumn("fields", _once(TRANSACTION_FEED.fields()))
         .withColumn("typed", _once(_typed_fields()))
-        .selectExpr(*origin, "typed.*", f"{_FIRST_FAULT} AS reason")
+        .selectExpr(*lines.columns, "typed.*", f"{_FIRST_FAULT} AS reason")
     )
 
 
+def transaction_lines(rows: DataFrame) -> DataFrame:
+    """Every non-empty line of the transaction files, parsed, with where and when it came."""
+    lines = _data_rows(rows, TRANSACTION_FEED).where("raw_line != ''").drop("sheet_name", "cells")
+    return parse_lines(lines.withColumn("file_date", TRANSACTION_FEED.file_date()))
+
+
 def well_formed(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NULL").drop("raw_line", "reason")
 
@@ -167,14 +173,10 @@ def malformed(lines: DataFrame) -> DataFrame:
 
 def blacklist_rows(rows: DataFrame) -> DataFrame:
     """The entries of dated blacklist files. ``entry_dt`` is null unless it is a plain ISO date."""
-    return (
-        _data_rows(rows, BLACKLIST_FEED)
-        .dropna(subset="file_date")
-        .select(
-            "file_date",
-            parse_date(item("cells", 0)).alias("entry_dt"),
-            item("cells", 1).alias("passport_num"),
-        )
+    return _dated_rows(rows, BLACKLIST_FEED).select(
+        "file_date",
+        parse_date(item("cells", 0)).alias("entry_dt"),
+        item("cells", 1).alias("passport_num"),
     )
 
 
@@ -188,5 +190,4 @@ def terminal_columns() -> tuple[Column, ...]:
 
 def terminal_rows(rows: DataFrame) -> DataFrame:
     """The rows of dated terminal snapshots, with the columns of ``DELIVERY_ORDER``."""
-    dated = _data_rows(rows, TERMINAL_FEED).dropna(subset="file_date")
-    return dated.select(*DELIVERY_ORDER, *terminal_columns())
+    return _dated_rows(rows, TERMINAL_FEED).select(*DELIVERY_ORDER, *terminal_columns())

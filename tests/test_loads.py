@@ -9,8 +9,10 @@ from nightledger.plans.load.blacklist import load_blacklist, recover_entries
 from nightledger.plans.load.dimensions import cycle_source, cycle_terminals, resync
 from nightledger.plans.load.history import history_table, record_history
 from nightledger.plans.load.intake import LANDED_ROWS, sweep_drop
+from nightledger.plans.load.repairs import repair_quarantine
 from nightledger.plans.load.totals import DAILY_TOTALS, refresh_totals
 from nightledger.plans.load.transactions import (
+    QUARANTINE,
     compact_transactions,
     load_transactions,
     upsert_transactions,
@@ -88,6 +90,23 @@ def test_upsert_rewrites_only_the_days_that_gain_or_lose_a_row(spark, tmp_path):
     assert after.tables[TRANSACTIONS.name]["2024-03-01"] == untouched
 
 
+def test_only_faults_of_notation_are_repaired_and_only_once(spark, tmp_path):
+    def line(when, amount, end=""):
+        return f"1;{when} 10:00:00;{amount};c1;PAYMENT;SUCCESS;T1{end}"
+
+    # Corrupted lines made up for the test.
+    clear = [line("01.03.2024", "1 001 250.5", ";"), line("2024-03-01", "1 001 250,50")]
+    doubtful = [line("2024-03-01", "1.250"), line("01/03/2024", "1"), line("2024-03-01", "12 50")]
+    rows = text_file("transactions_x.txt", *clear, *doubtful)
+    site = rehearsal(spark, write_location(tmp_path, drop_rows=rows))
+    load_transactions(site)
+    assert repair_quarantine(site.warehouse).count() == 2
+    assert repair_quarantine(site.warehouse).isEmpty()
+    expected = payment(1, "2024-03-01 10:00", amount="1001250.50")
+    assert bag(site.warehouse.read(TRANSACTIONS)) == bag([expected] * 2)
+    assert bag(site.warehouse.read(QUARANTINE).select("raw_line")) == bag(zip(doubtful))
+
+
 def test_stale_snapshot_does_not_empty_the_terminals(spark, tmp_path):
     stored = ("T1", "POS", "Omsk", None, at("2024-03-01"), None)
     location = write_location(

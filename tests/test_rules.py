@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from nightledger.plans.audit import fraud_point_in_time
 from nightledger.plans.fraud.mart import append_findings, refresh_findings, report_day
 from nightledger.plans.fraud.rules import findings
 from nightledger.schemas import FRAUD_MART
@@ -63,6 +64,21 @@ def test_finding_is_dated_at_the_next_run_and_a_missing_name_keeps_its_space(fou
     assert (row.fio, row.report_dt) == ("Doe Jo ", at("2024-03-02 00:13:00"))
 
 
+def test_renewing_a_passport_does_not_erase_the_payments_made_before(spark, tmp_path):
+    renewed_at = "2024-03-05 12:00"
+    location = write_location(
+        tmp_path,
+        dim_clients=[client("k1", "old", ENDS)],
+        bank_clients=[client("k1", "new", updated=renewed_at)],
+        load_marks=[("BANK", "CLIENTS")],
+        dim_accounts=[("a1", None, "k1")],
+        dim_cards=[("c1", "a1")],
+        fact_transactions=[payment(1, str(MORNING)), payment(2, renewed_at)],
+    )
+    expected = ("k1", 1, 1, MORNING, "old", True, False)
+    assert bag(fraud_point_in_time(spark, location)) == bag([expected])
+
+
 def test_appending_repeats_findings_and_refreshing_leaves_one_copy(spark, location, found):
     warehouse = rehearsal_warehouse(spark, location)
     for _ in range(2):
