@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -22,11 +22,6 @@ def _packed(rows: DataFrame, dimension: Dimension, name: str) -> DataFrame:
     return rows.select(dimension.key, F.struct(*dimension.table.columns).alias(name))
 
 
-def _join(dimension: Dimension) -> Callable[..., DataFrame]:
-    """A bank table's primary key cannot crowd. Keys from files may be null or repeat."""
-    return lookup_join if dimension.source is None else DataFrame.join
-
-
 def compare(stored: DataFrame, source: DataFrame, dimension: Dimension) -> DataFrame:
     """Pair the rows of two tables with unique keys as structs ``old`` and ``new``.
 
@@ -43,36 +38,51 @@ def compare(stored: DataFrame, source: DataFrame, dimension: Dimension) -> DataF
     return olds.join(news, dimension.key, "full").withColumn("action", action)
 
 
+def _overwrite(stored: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
+    """The stored side is only probed, so it is not shuffled when the night's changes are few."""
+    join = DataFrame.join if dimension.has_primary_key else lookup_join
+    old, new = F.struct(*dimension.table.columns), F.col("new")
+    is_changed = new.isNotNull() & differs(old, new, dimension.attributes)
+    return (
+        join(stored, _packed(staged, dimension, "new"), dimension.key, "left")
+        .select(F.when(is_changed, new).otherwise(old).alias("row"))
+        .select("row.*")
+    )
+
+
+def _newcomers(stored: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
+    key = dimension.key
+    if dimension.has_primary_key:
+        return staged.join(stored, key, "left_anti")
+    return lookup_join(staged, stored.select(key).distinct(), key, "left_anti")
+
+
+def _survivors(stored: DataFrame, live: DataFrame, dimension: Dimension) -> DataFrame:
+    key = dimension.key
+    if dimension.has_primary_key:
+        return stored.join(live, key, "left_semi")
+    alive = lookup_join(stored, live.select(key).distinct(), key, "left_semi")
+    return alive.unionByName(stored.where(F.isnull(key)))
+
+
 def upsert(stored: DataFrame, staged: DataFrame, dimension: Dimension) -> DataFrame:
     """Insert staged rows with a new key, and overwrite stored rows whose attributes differ.
 
     A row whose attributes are equal keeps its old dates. ``staged`` holds each key once. Null keys
-    match nothing: staged ones are all inserted and stored ones stay. The stored side is only ever
-    probed, so it is not shuffled when the night's changes are few.
+    match nothing: staged ones are all inserted and stored ones stay.
     """
-    key = dimension.key
-    old, new = F.struct(*dimension.table.columns), F.col("new")
-    overwritten = new.isNotNull() & differs(old, new, dimension.attributes)
-    updated = (
-        _join(dimension)(stored, _packed(staged, dimension, "new"), key, "left")
-        .select(F.when(overwritten, new).otherwise(old).alias("row"))
-        .select("row.*")
-    )
-    keyless = staged.where(F.col(key).isNull())
-    inserted = staged.dropna(subset=key).join(stored.select(key).distinct(), key, "left_anti")
-    return updated.unionByName(inserted).unionByName(keyless)
+    return _overwrite(stored, staged, dimension).unionByName(_newcomers(stored, staged, dimension))
 
 
-def delete_vanished(stored: DataFrame, live: DataFrame, dimension: Dimension) -> DataFrame:
-    """Keep the stored rows whose key is in ``live``, which holds each key once, or is null."""
-    key = dimension.key
-    alive = _join(dimension)(stored, live.select(key), key, "left_semi")
-    if dimension.source is not None:
-        return alive
-    return alive.unionByName(stored.where(F.col(key).isNull()))
+def synchronise(
+    stored: DataFrame, staged: DataFrame, live: DataFrame, dimension: Dimension
+) -> DataFrame:
+    """``upsert``, and delete the stored rows whose key is neither null nor found in ``live``."""
+    kept = _overwrite(_survivors(stored, live, dimension), staged, dimension)
+    return kept.unionByName(_newcomers(stored, staged, dimension))
 
 
 def vanished(stored: DataFrame, live: DataFrame, key: str) -> DataFrame:
-    """The keys that ``delete_vanished`` removes, each with its ``n_rows``."""
+    """The keys that ``synchronise`` deletes, each with its ``n_rows``."""
     counts = stored.dropna(subset=key).groupBy(key).agg(F.count("*").alias("n_rows"))
     return counts.join(live.select(key).distinct(), key, "left_anti")

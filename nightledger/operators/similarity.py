@@ -76,15 +76,37 @@ def _promising(entries: DataFrame, pairs_per_block: int) -> DataFrame:
     return materialize(lookup_join(entries, blocks.where("promising").drop("promising"), "block"))
 
 
-def _compare(entries: DataFrame) -> DataFrame:
-    shorter = entries.where("is_shorter").select("block", "group", F.col("text").alias("text_a"))
+def _common_start(text: Column) -> Column:
+    """How many letters all texts of a group start with: those that its least and greatest do."""
+    least, greatest = F.split(F.min(text), ""), F.split(F.max(text), "")
+    agree = F.zip_with(least, greatest, lambda a, b: a.eqNullSafe(b))
+    return F.array_position(F.array_append(agree, False), False) - 1
+
+
+def _trim(entries: DataFrame) -> DataFrame:
+    """Drop the start and end that a whole block shares, which changes no distance.
+
+    Pieces cut from there would only copy the block instead of dividing it.
+    """
+    rest = F.col("rest")
+    shortest = F.min(F.length(rest) - F.col("extra"))
+    head = F.least(_common_start(rest), shortest)
+    tail = F.least(_common_start(F.reverse(rest)), shortest - head)
+    shared = entries.groupBy("block").agg(head.alias("head"), tail.alias("tail"))
+    middle = F.expr("substr(rest, int(head + 1), int(length(rest) - head - tail))")
+    trimmed = lookup_join(entries, shared, "block").withColumn("rest", middle)
+    return trimmed.select(*entries.columns).distinct()
+
+
+def _candidates(entries: DataFrame) -> DataFrame:
+    """The pairs within each block whose remaining letters are close."""
+    shorter = entries.where("is_shorter").selectExpr("block", "group", "text text_a", "rest rest_a")
     partners = entries.where("NOT is_shorter").withColumnRenamed("text", "text_b")
-    distance = F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance")
     return (
         lookup_join(partners, shorter, ["block", "group"])
         .where("extra > 0 OR text_a < text_b")
-        .select("group", "text_a", "text_b", distance)
-        .where("distance > 0")
+        .where(F.levenshtein("rest_a", "rest", MAX_EDITS) >= 0)
+        .select("group", "text_a", "text_b")
     )
 
 
@@ -95,9 +117,15 @@ def close_pairs(texts: DataFrame, pairs_per_block: int = PAIRS_PER_BLOCK) -> Dat
     and ``distance``. ``pairs_per_block`` moves work between dividing and comparing, and has no
     effect on the result.
     """
-    crowded, found = _entries(texts), []
-    while not found or not crowded.isEmpty():
-        entries = _promising(_divide(crowded), pairs_per_block)
-        found.append(_compare(entries.where("NOT crowded")))
+    pending, found = _entries(texts), []
+    while True:
+        entries = _promising(_divide(pending), pairs_per_block)
+        found.append(_candidates(entries.where("NOT crowded")))
         crowded = entries.where("crowded").drop("crowded")
-    return reduce(DataFrame.union, found).distinct()
+        if crowded.isEmpty():
+            break
+        pending = _trim(crowded)
+    # Written first, so that whole texts are compared once per pair and not once per shared block.
+    pairs = materialize(reduce(DataFrame.union, found).distinct())
+    distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
+    return pairs.withColumn("distance", distance).where("distance > 0")

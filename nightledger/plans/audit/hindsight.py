@@ -29,8 +29,13 @@ def fraud_point_in_time(spark: SparkSession, location: str) -> DataFrame:
     waiting = TRANSACTIONS.conform(well_formed(transaction_lines(drop_rows(spark, location))))
     operations = tables.read(TRANSACTIONS).union(waiting)
     life = Window.partitionBy("client_id").orderBy("version")
-    versions = current_history(tables, BankExport(spark, location), CLIENTS).withColumn(
-        "replaced_at", F.lead("effective_from").over(life)
+    versions = current_history(tables, BankExport(spark, location), CLIENTS).select(
+        "client_id",
+        "version",
+        "passport_num",
+        "passport_valid_to",
+        "effective_from",
+        F.lead("effective_from").over(life).alias("replaced_at"),
     )
     holders = at_risk(cardholders(tables, with_listing(tables, versions)), operations, bad_passport)
     payments = operations.where(is_payment()).select("card_num", "trans_id", "trans_date")

@@ -84,7 +84,8 @@ def _report(breaches: DataFrame, event_type: str) -> DataFrame:
 
 def _search(tables: Release, operations: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
     """The holdings at risk and their breaches, stored so that the facts are joined only once."""
-    watched = materialize(at_risk(holdings(tables, screened_clients(tables)), operations, rule))
+    held = holdings(tables, screened_clients(tables)).drop("client_id", "date_of_birth")
+    watched = materialize(at_risk(held, operations, rule))
     return watched, materialize(_breaches(operations, watched, rule))
 
 
@@ -107,7 +108,8 @@ def passport_findings(tables: Release) -> DataFrame:
 def contract_findings(tables: Release) -> DataFrame:
     """The mart rows of rule 2. A payment stored twice is reported twice."""
     operations = tables.read(TRANSACTIONS)
-    watched = measured(at_risk(cardholders(tables, clients(tables)), operations, contract_ended))
+    holders = cardholders(tables, clients(tables)).select("card_num", "valid_to", *_PERSON)
+    watched = measured(at_risk(holders, operations, contract_ended))
     return _report(_breaches(operations, watched, contract_ended), CONTRACT_EVENT)
 
 

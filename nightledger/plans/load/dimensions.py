@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.marks import read_marks
-from nightledger.operators.merge import compare, delete_vanished, upsert
+from nightledger.operators.merge import compare, synchronise
 from nightledger.operators.ordering import latest_per_key
 from nightledger.plans.load.intake import consuming
 from nightledger.plans.load.staging import move_marks, stage_source, stage_terminals
@@ -32,8 +32,8 @@ def merge_source(
     """
     source = bank.read(dimension)
     staged = stage_source(draft, dimension, source, mark)
-    survivors = delete_vanished(draft.read(dimension.table), source, dimension)
-    draft.replace(dimension.table, upsert(survivors, staged, dimension))
+    stored = draft.read(dimension.table)
+    draft.replace(dimension.table, synchronise(stored, staged, source, dimension))
     return staged
 
 
@@ -48,9 +48,8 @@ def merge_terminals(draft: Draft, rows: DataFrame, mark: datetime | None) -> Dat
         key = TERMINALS.key
         latest = latest_per_key(staged.dropna(subset=key), [key], DELIVERY_ORDER)
         incoming = TERMINALS.table.conform(latest.union(staged.where(F.isnull(key))))
-        live = staged.select(key).distinct()
-        survivors = delete_vanished(draft.read(TERMINALS.table), live, TERMINALS)
-        draft.replace(TERMINALS.table, upsert(survivors, incoming, TERMINALS))
+        stored = draft.read(TERMINALS.table)
+        draft.replace(TERMINALS.table, synchronise(stored, incoming, staged, TERMINALS))
     return staged
 
 

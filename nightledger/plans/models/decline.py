@@ -20,6 +20,7 @@ from nightledger.plans.models.holdout import latest_week
 from nightledger.schemas import TRANSACTIONS, Table
 from nightledger.session import small_frame
 from nightledger.site import rehearsal_warehouse
+from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Release, Warehouse
 
 DECLINE_WEIGHTS = Table("decline_weights", "term string, weight double")
@@ -60,7 +61,8 @@ def _fit_weights(labelled: DataFrame) -> dict[str, float]:
     blank = (0.0,) * len(features)
     ddl = ", ".join(f"{name} double" for name in (*features, "label", "n"))
     assumed = small_frame(labelled.sparkSession, [(*blank, 0.0, 0.01), (*blank, 1.0, 0.01)], ddl)
-    training = assumed.union(cells).withColumn("features", array_to_vector(F.array(*features)))
+    counts = materialize(assumed.union(cells))
+    training = counts.withColumn("features", array_to_vector(F.array(*features)))
     model = LogisticRegression(weightCol="n", regParam=1e-4, tol=1e-4).fit(training)
     return {_INTERCEPT: model.intercept, **dict(zip(features, map(float, model.coefficients)))}
 

@@ -49,6 +49,11 @@ class Dimension:
     def key(self) -> str:
         return self.table.columns[0]
 
+    @property
+    def has_primary_key(self) -> bool:
+        """The bank enforces its keys. Keys from files may be null or repeat, and so may crowd."""
+        return self.source is not None
+
     @property
     def attributes(self) -> list[str]:
         return self.table.columns[1:-2]

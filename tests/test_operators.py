@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from nightledger.operators.graph import components, nearest_sources, shared_memberships
-from nightledger.operators.merge import delete_vanished, upsert
+from nightledger.operators.merge import synchronise
 from nightledger.operators.ordering import find_series, lower_median, running_total
 from nightledger.operators.similarity import close_pairs
 from nightledger.operators.skew import expand_join, lookup_join
@@ -148,6 +148,14 @@ def test_close_pairs_are_complete_however_often_blocks_are_divided(spark, pairs_
     )
 
 
+def test_crowd_of_long_texts_that_differ_only_at_the_end_is_divided_quickly(spark):
+    endings = ["".join(letters) for letters in product("xyz", repeat=4)]
+    texts = small_frame(spark, [(1, "a" * 300 + end) for end in endings], "group int, text string")
+    expected = [pair for pair in combinations(endings, 2) if edit_distance(*pair) <= 2]
+    found = close_pairs(texts).selectExpr("right(text_a, 4)", "right(text_b, 4)")
+    assert bag(found) == bag(expected)
+
+
 def chain(prefix, length):
     """Members in a row, each sharing a hub with the next."""
     return [(f"{prefix}{n:03d}", f"{prefix}-{n + end}") for n in range(length) for end in (0, 1)]
@@ -190,5 +198,5 @@ def test_merge_overwrites_changes_and_keeps_the_dates_of_equal_rows(spark, store
     expected += [new[r[0]] for r in old if r[0] and r[0] in new and new[r[0]][1] != r[1]]
     expected += [r for key, r in new.items() if key is None or key not in dict(stored)]
     incoming = small_frame(spark, new.values(), TERMINALS.table.ddl)
-    survivors = delete_vanished(small_frame(spark, old, TERMINALS.table.ddl), incoming, TERMINALS)
-    assert bag(upsert(survivors, incoming, TERMINALS)) == bag(expected)
+    before = small_frame(spark, old, TERMINALS.table.ddl)
+    assert bag(synchronise(before, incoming, incoming, TERMINALS)) == bag(expected)
