@@ -17,6 +17,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         }
     )
