@@ -7,17 +7,22 @@ members costs a million rows.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.skew import SALT, HotKeys, lookup_join
-from nightledger.storage.scratch import materialize
+from nightledger.storage.scratch import materialize, ship_package
 
 # A component of up to this many members is searched inside one task.
 TASK_SIZED_COMPONENT = 10_000
+# So many edges fit in the memory of any task.
+TASK_SIZED_GRAPH = 500_000
 _EDGES_PER_PARTITION = 2_000_000
 _STEPS_PER_CHECKPOINT = 3
 
@@ -45,24 +50,56 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def components(shared: DataFrame) -> DataFrame:
-    """Label each ``member`` of ``shared_memberships`` with its ``component``.
+def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges that one task holds, and the least node that each of them reaches.
+
+    The result is a forest with the same components, so a task can pass it on in place of its edges.
+    """
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b, least = ends[: len(a)], ends[len(a) :], np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(least, jumped := least[least]):
+            least = jumped
+        apart = least[a] != least[b]
+        a, b = least[a[apart]], least[b[apart]]
+    return nodes, nodes[least]
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = pa.Table.from_batches(batches).columns
+        labels = least_reachable(*(end.to_numpy() for end in ends))
+        yield pa.record_batch([pa.array(each, ends[0].type) for each in labels], ["a", "b"])
+
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_SIZED_GRAPH) -> DataFrame:
+    """Label each ``node`` on an edge between two different nodes with its least ``component`` node.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis"):
     each pass merges nodes into a neighbour, so the graph shrinks by a constant factor and even a
-    long chain takes logarithmically many passes.
+    long chain takes logarithmically many passes. One task labels the last ``task_edges`` edges.
     """
-    spokes = shared.where("member != anchor").select("anchor", "member").toDF("a", "b")
-    edges, passes = spokes, []
-    while not edges.isEmpty():
+    ship_package(edges.sparkSession)
+    edges, passes = materialize(edges.toDF("a", "b").where("a != b")), []
+    while edges.count() > task_edges:
         # Keeping an order for two passes collapses a star of any size.
-        passes.append(_leaders(edges, seed=len(passes) // 2))
+        passes.append(materialize(_leaders(edges, seed=len(passes) // 2)))
         edges = materialize(_contract(edges, passes[-1]))
-    labels = passes.pop() if passes else spokes
+    labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.schema)
+    labels = materialize(labels.toDF("node", "component"))
+    if not passes:
+        return labels
     for leaders in reversed(passes):
         followed = lookup_join(leaders, labels.toDF("leader", "label"), "leader", "left")
-        labels = followed.select("node", F.coalesce("label", "leader"))
-    return materialize(labels.toDF("member", "component"))
+        labels = materialize(followed.select("node", F.coalesce("label", "leader").alias("label")))
+    least = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return materialize(lookup_join(labels, least, "label").select("node", "component"))
+
+
+def components(shared: DataFrame) -> DataFrame:
+    """Label each ``member`` of ``shared_memberships`` with its ``component``'s least member."""
+    return connected_components(shared.select("anchor", "member")).toDF("member", "component")
 
 
 def _search_in_tasks(marked: DataFrame) -> DataFrame:

@@ -45,11 +45,14 @@ class Files:
             stream.close()
 
     def create_text(self, folder: str, name: str, text: str) -> None:
+        self.create(folder, name, text.encode())
+
+    def create(self, folder: str, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Fails if it exists."""
         pending = f"{folder}/_{uuid4().hex}.pending"
         stream = self._system.create(self._path(pending), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(pending, f"{folder}/{name}")

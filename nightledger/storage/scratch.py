@@ -11,15 +11,21 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from io import BytesIO
+from pathlib import Path
+from threading import Lock
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.storage.files import OwnFolder
+from nightledger.storage.files import Files, OwnFolder
 from nightledger.storage.sizes import fits_broadcast
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_shipped_to: set[str] = set()
+_shipping = Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -32,9 +38,7 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _current_folder(spark: SparkSession) -> str:
-    if scoped := _scope_folder.get():
-        return scoped
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
@@ -44,6 +48,27 @@ def _current_folder(spark: SparkSession) -> str:
     return _application_folders[key]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the application's Python workers import this package, even where it isn't installed."""
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    with _shipping:
+        # A package that is no folder came from an archive, which Spark hands out by itself.
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        folder, name = _application_folder(spark), f"{package.name}-{uuid4().hex}.zip"
+        Files(spark, folder).create(folder, name, content.getvalue())
+        context.addPyFile(f"{folder}/{name}")
+        _shipped_to.add(context.applicationId)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage."""
     return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
