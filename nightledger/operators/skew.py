@@ -60,7 +60,9 @@ class HotKeys:
         """
         if not self:
             return rows.withColumn(SALT, F.lit(0))
-        noise = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+        # Spark refuses to hash maps.
+        content = (F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes)
+        noise = F.hash(*content).cast("bigint") + F.spark_partition_id()
         return self._with_ways(rows).select(*rows.columns, F.pmod(noise, "_ways").alias(SALT))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:

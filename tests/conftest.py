@@ -14,7 +14,7 @@ from tests.support import write_location
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": f"local[{os.environ.get('TEST_CORES', '*')}]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.buffer.pageSize": "1m",
@@ -45,6 +45,8 @@ def stressed(spark):
 @pytest.fixture(scope="session")
 def sample():
     """The location of the sample warehouse."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
