@@ -92,3 +92,8 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
     for multiplier, shift in zip(_MIXERS, (30, 27)):
         mixed = (mixed ^ (mixed >> shift)) * multiplier
     return mixed ^ (mixed >> 31)
+
+
+def with_columns(table: pa.Table, **columns) -> pa.Table:
+    """The table with these columns replaced in place, or else added."""
+    return pa.table(dict(zip(table.column_names, table.columns)) | columns)

@@ -15,7 +15,9 @@ from pyspark.sql.types import StructField, StructType
 from nightledger.storage.scratch import ship_package
 
 # Tasks work on this much text at a time, which bounds their memory whatever Spark's batch size is.
-SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 4 << 20
+# What a row counts as besides its text. So a slice has at most 8,192 rows.
+_ROW_BYTES = 512
 
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:
@@ -38,12 +40,11 @@ def whole_text(text: str | Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def text_slices(
-    batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches whose last column is a text into runs of whole rows of about that many bytes."""
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches whose last column is a text into runs of whole rows of a few megabytes."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy()) // slice_bytes
+        sizes = pc.binary_length(batch.columns[-1]).to_numpy() + _ROW_BYTES
+        filled = np.cumsum(sizes) // _SLICE_BYTES
         cuts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
@@ -54,6 +55,7 @@ def map_texts(
     text: str | Column,
     compute: Callable[[pa.StringArray], Sequence[pa.Array]],
     added: str,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns that ``compute`` makes of each slice of texts; ``added`` is their DDL."""
 
@@ -62,7 +64,7 @@ def map_texts(
             *kept, texts = batch.columns
             yield [*kept, *compute(texts.cast(pa.string()))]
 
-    return map_last_column(rows, whole_text(text), computed, added)
+    return map_last_column(rows, whole_text(text), computed, added, drop)
 
 
 def map_last_column(
@@ -70,11 +72,15 @@ def map_last_column(
     given: Column,
     computed: Callable[[Iterator[pa.RecordBatch]], Iterator[list[pa.Array]]],
     added: str,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
-    """Put ``given`` after the rows' columns, and let ``computed`` swap it for those ``added``."""
+    """Put ``given`` after the rows' columns, and let ``computed`` swap it for those ``added``.
+
+    Columns to ``drop`` are left out before the rows go to Python.
+    """
     ship_package(rows.sparkSession)
     new = StructType.fromDDL(added)
-    kept = [n for n, name in enumerate(rows.columns) if name.lower() not in new.names]
+    kept = [n for n, name in enumerate(rows.columns) if name.lower() not in (*new.names, *drop)]
     fields = [*(rows.schema[n] for n in kept), *new]
     numbered = StructType([StructField(f"c{n}", each.dataType) for n, each in enumerate(fields)])
     source = rows.select("*", given).toDF(*(f"c{n}" for n in range(len(rows.columns))), "given")

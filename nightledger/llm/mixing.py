@@ -166,11 +166,12 @@ def mix_texts(
     doc_id: str = "doc_id",
     source: str = "source",
     text: str = "text",
+    numbered: bool = False,
 ) -> DataFrame:
-    """The mix that ``plan_mix`` plans by words: a document once per ``epoch`` (from 0) it is in.
+    """The mix that ``plan_mix`` plans by words: a document once for each epoch it is in.
 
-    The copy on which a source's budget ends is cut after the last word taken. Documents without
-    words, null texts among them, are in no epoch.
+    If ``numbered``, that ``epoch`` is added, from 0. The copy on which a source's budget ends is
+    cut after the last word taken. Documents without words, null texts among them, are in no epoch.
     """
     planned = _planned(docs, weigh, count_words(text), share, max_epochs, seed, doc_id, source)
     last = F.expr("(taken - 1) div size").cast("int")
@@ -179,4 +180,4 @@ def mix_texts(
     words, whole = F.col("taken") - F.col("epoch") * F.col("size"), F.col("row")[text]
     taken = F.when(words >= F.col("size"), whole).otherwise(first_words(whole, words))
     copies = copies.withColumn("row", F.col("row").withField(text, taken))
-    return unboxed(copies, epoch=F.col("epoch"))
+    return unboxed(copies, epoch=F.col("epoch")) if numbered else unboxed(copies)

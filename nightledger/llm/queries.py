@@ -15,13 +15,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.llm.bpe import ByteBpe, encode_texts
+from nightledger.llm.embedding_dedup import link_embeddings
+from nightledger.llm.jaccard import jaccard_join
 from nightledger.llm.mixing import count_words, cycling_weights, plan_mix
+from nightledger.llm.neighbours import NeighbourIndex
+from nightledger.llm.pages import extract_main_text
+from nightledger.llm.pii import find_personal_data, fit_span_model
+from nightledger.llm.pii.spans import BASE_KINDS
+from nightledger.llm.quality import QualityModel, fit_quality, score_quality
 from nightledger.llm.sharding import assign_shards, shard_of
 from nightledger.llm.token_counts import TokenCounter, count_tokens
 from nightledger.storage.scratch import materialize
 
 SOURCE_WEIGHTS = cycling_weights([1, 2, 3])
 SHARDS = 16
+NEIGHBOURS = 20
+LEAST_QUALITY = 0.3
 CONTEXT_TOKENS = 1024
 
 
@@ -39,6 +48,15 @@ def training_vocabulary(tokenizer_dir: str | None = None) -> ByteBpe:
     return ByteBpe.from_rank_file(_tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, location: str) -> QualityModel:
+    """The classifier learnt from a location's labels, but for the fifth that is held out."""
+    return fit_quality(docs, read_table(spark, location, "labels").where(~_is_held_out()))
+
+
 def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
@@ -66,6 +84,35 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
     return placed.withColumn("grown_shard", shard_of("doc_id", [1] * (SHARDS + 1)))
 
 
+def embedding_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Each vector's links and group among those of its label with a cosine of at least 0.93."""
+    vectors = read_table(spark, location, "embeddings").select("vec_id", "embedding", "label")
+    linked = link_embeddings(vectors, threshold=0.93, within="label")
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """For each vector whose id is a multiple of 20, the 20 others of the largest inner product."""
+    vectors = read_table(spark, location, "embeddings")
+    return NeighbourIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), NEIGHBOURS)
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was kept from the model."""
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+    return score_quality(docs, quality_model(spark, docs, location)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def near_copy_classes(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's class among those with a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join(read_table(spark, location, "documents"), threshold=0.8, width=5)
+
+
 def bpe_round_trip(
     spark: SparkSession, location: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -92,3 +139,30 @@ def document_token_counts(
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base spans, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    docs = read_table(spark, location, "documents").select("doc_id", "text")
+    base = F.filter("spans", lambda span: span["is_base"])
+    return find_personal_data(docs, fit_span_model(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Each page's main text and its length."""
+    pages = read_table(spark, location, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extract_main_text(pages).select("page_id", "url", "text", n_chars)

@@ -70,3 +70,12 @@ def corpus_database(location):
     for table in ("documents", "labels", "embeddings", "pages"):
         connection.execute(f"CREATE VIEW {table} AS FROM '{location}/{table}.parquet'")
     return connection
+
+
+def least_linked(ids, links):
+    """The smallest id that each id reaches."""
+    least = {each: each for each in ids}
+    while unsettled := [(a, b) for a, b in links if least[a] != least[b]]:
+        for a, b in unsettled:
+            least[a] = least[b] = min(least[a], least[b])
+    return least

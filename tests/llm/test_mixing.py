@@ -78,7 +78,7 @@ def test_mixed_texts_repeat_by_epoch_and_end_on_the_last_word_taken(spark):
     long = prose(1, 99_996)
     rows = [(0, " w1\tw2 \n w3 w4", "small"), (1, long, "big"), (2, None, "big"), (3, "", None)]
     weigh = named_weights({"small": 11, "big": 99_989})
-    mixed = mix_texts(small_frame(spark, rows, DOCUMENT), weigh)
+    mixed = mix_texts(small_frame(spark, rows, DOCUMENT), weigh, numbered=True)
     assert sorted(mixed.select("doc_id", "epoch", "text").collect()) == [
         (0, 0, " w1\tw2 \n w3 w4"),
         (0, 1, " w1\tw2 \n w3 w4"),
@@ -91,5 +91,5 @@ def test_clashing_columns_survive_and_no_rows_give_no_rows(spark):
     weigh, size = cycling_weights([1]), count_words("text")
     docs = with_clashing_columns(documents(spark, ["a b", "c"]))
     assert_columns_survive(plan_mix(docs, weigh, size), "size", "taken")
-    assert_columns_survive(mix_texts(docs, weigh), "epoch")
+    assert_columns_survive(mix_texts(docs, weigh))
     assert mix_texts(documents(spark, []), weigh).isEmpty()
