@@ -52,13 +52,16 @@ def fit_span_model(docs: DataFrame, *, text: str = "text") -> SpanModel:
 
 
 def personal_spans(text: str, model: SpanModel) -> list[Span]:
-    """The base spans, and the proposed ones that the classifier accepts."""
-    spans = find_spans(text)
-    if doubtful := [span for span in spans if not span.is_base]:
-        chances = model.chances(np.array([evidence(text, span) for span in doubtful]))
-        rejected = {span for span, chance in zip(doubtful, chances) if chance < 0.5}
-        return [span for span in spans if span not in rejected]
-    return spans
+    """The base spans, and the proposed ones that the classifier accepts and no other covers."""
+    spans, accepted, covered_to = find_spans(text), [], 0
+    if not (doubtful := [span for span in spans if not span.is_base]):
+        return spans
+    chances = dict(zip(doubtful, model.chances(np.array([evidence(text, s) for s in doubtful]))))
+    for span in spans:
+        if span.is_base or (chances[span] >= 0.5 and span.end > covered_to):
+            accepted.append(span)
+            covered_to = max(covered_to, span.end)
+    return accepted
 
 
 def _redacted(text: str, spans: list[Span]) -> str:

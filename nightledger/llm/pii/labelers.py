@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable
 from typing import NamedTuple
 
-from nightledger.llm.pii.spans import KINDS, Span, digits_of, passes_luhn
+from nightledger.llm.pii.spans import BASE_KINDS, KINDS, Span, digits_of, passes_luhn
 
 FOR, ABSTAIN, AGAINST = 1, 0, -1
 _CONTEXT_CHARACTERS, _CONTEXT_WORDS = 48, 4
@@ -86,7 +86,10 @@ def _vote(is_personal: object) -> int:
 
 
 def strict_form(mention: Mention) -> int:
-    if mention.kind in ("email", "ip", "card", "phone"):
+    """A placeholder like 0000 0000 0000 0000 has the form, but is nobody's."""
+    if len(set(mention.text) - set(" ().+-")) <= 2:
+        return AGAINST
+    if mention.kind in BASE_KINDS:
         return FOR
     if form := _STRICT_FORMS.get(mention.kind):
         return _vote(len(mention.text) <= _LONGEST_STRICT_FORM and form.fullmatch(mention.text))
@@ -104,11 +107,6 @@ def check_digits(mention: Mention) -> int:
     return ABSTAIN
 
 
-def placeholder(mention: Mention) -> int:
-    """Something like 0000 0000 0000 0000 is nobody's."""
-    return AGAINST if len(set(mention.text) - set(" ().+-")) <= 2 else ABSTAIN
-
-
 def known_start(mention: Mention) -> int:
     if mention.kind == "name":
         return FOR if _GIVEN_NAMES.intersection(mention.text.lower().split()[:-1]) else ABSTAIN
@@ -128,23 +126,21 @@ def known_ending(mention: Mention) -> int:
     return ABSTAIN
 
 
-def personal_cue(mention: Mention) -> int:
-    return FOR if _CUES[mention.kind].intersection(mention.before) else ABSTAIN
-
-
-def label_cue(mention: Mention) -> int:
-    return AGAINST if _LABEL_CUES.intersection(mention.before[-2:]) else ABSTAIN
+def context(mention: Mention) -> int:
+    """The nearest cue decides."""
+    for word in reversed(mention.before):
+        if word in _CUES[mention.kind] or word in _LABEL_CUES:
+            return _vote(word not in _LABEL_CUES)
+    return ABSTAIN
 
 
 # Each labeler, and how often it is believed to be right before the corpus has been seen.
 LABELERS: dict[Callable[[Mention], int], float] = {
     strict_form: 0.75,
     check_digits: 0.9,
-    placeholder: 0.95,
     known_start: 0.8,
     known_ending: 0.8,
-    personal_cue: 0.9,
-    label_cue: 0.95,
+    context: 0.95,
 }
 # The number of values of each trait: kind, length, and whether a span is quoted or assigned.
 TRAIT_LEVELS = (len(KINDS), 4, 2)
@@ -152,12 +148,12 @@ TRAIT_LEVELS = (len(KINDS), 4, 2)
 
 def evidence(text: str, span: Span) -> tuple[int, ...]:
     """Every labeler's vote on a span, followed by the span's traits."""
-    context = text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start]
-    before = re.findall(r"[^\W\d_]+", context.lower())[-_CONTEXT_WORDS:]
+    lead = text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start]
+    before = re.findall(r"[^\W\d_]+", lead.lower())[-_CONTEXT_WORDS:]
     mention = Mention(span.kind, text[span.start : span.end], before)
     return (
         *(labeler(mention) for labeler in LABELERS),
         KINDS.index(span.kind),
         min(len(mention.text) // 12, TRAIT_LEVELS[1] - 1),
-        int(context.rstrip().endswith(('"', "'", "=", ":"))),
+        int(lead.rstrip().endswith(('"', "'", "=", ":"))),
     )
