@@ -7,24 +7,29 @@ members costs a million rows.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
+from nightledger.operators.ordering import running_total
 from nightledger.operators.skew import SALT, HotKeys, lookup_join
 from nightledger.storage.scratch import materialize, ship_package
 
-# A component of up to this many members is searched inside one task.
-TASK_SIZED_COMPONENT = 10_000
 # So many edges fit in the memory of any task.
 TASK_SIZED_GRAPH = 500_000
 _EDGES_PER_PARTITION = 2_000_000
 _STEPS_PER_CHECKPOINT = 3
+_WAY = "struct<hops: int, source: string>"
+_REACHED = pa.schema(
+    {"hops": "int32", "source": "string", "is_hub": "bool", "node": "string", "piece": "int64"}
+)
 
 
 def shared_memberships(memberships: DataFrame) -> DataFrame:
@@ -66,33 +71,64 @@ def least_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return nodes, nodes[least]
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        ends = pa.Table.from_batches(batches).columns
-        labels = least_reachable(*(end.to_numpy() for end in ends))
-        yield pa.record_batch([pa.array(each, ends[0].type) for each in labels], ["a", "b"])
+def _least_nodes(edges: pa.Table) -> list[np.ndarray]:
+    return list(least_reachable(edges["a"].to_numpy(), edges["b"].to_numpy()))
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_SIZED_GRAPH) -> DataFrame:
-    """Label each ``node`` on an edge between two different nodes with its least ``component`` node.
+def _walk_positions(edges: pa.Table) -> list[list]:
+    """Each node, and its position in a depth-first walk, in which near nodes tend to be near."""
+    neighbours, positions = defaultdict(list), {}
+    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    ahead = list(neighbours)
+    while ahead:
+        if (node := ahead.pop()) not in positions:
+            positions[node] = len(positions)
+            ahead += neighbours[node]
+    return [list(positions), list(positions.values())]
+
+
+def _shrink(edges: DataFrame, task_edges: int) -> tuple[DataFrame, DataFrame | None]:
+    """Merge nodes until ``task_edges`` edges are left; and each ``node``'s ``leader``, if any merged.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis"):
     each pass merges nodes into a neighbour, so the graph shrinks by a constant factor and even a
-    long chain takes logarithmically many passes. One task labels the last ``task_edges`` edges.
+    long chain takes logarithmically many passes.
     """
-    ship_package(edges.sparkSession)
     edges, passes = materialize(edges.toDF("a", "b").where("a != b")), []
     while edges.count() > task_edges:
         # Keeping an order for two passes collapses a star of any size.
         passes.append(materialize(_leaders(edges, seed=len(passes) // 2)))
         edges = materialize(_contract(edges, passes[-1]))
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.schema)
-    labels = materialize(labels.toDF("node", "component"))
-    if not passes:
-        return labels
+    merged = passes.pop() if passes else None
     for leaders in reversed(passes):
-        followed = lookup_join(leaders, labels.toDF("leader", "label"), "leader", "left")
-        labels = materialize(followed.select("node", F.coalesce("label", "leader").alias("label")))
+        followed = lookup_join(leaders, merged.toDF("leader", "last"), "leader", "left")
+        merged = materialize(followed.select("node", F.coalesce("last", "leader").alias("leader")))
+    return edges, merged
+
+
+def _label_in_task(edges: DataFrame, label: Callable[[pa.Table], list], kind: str) -> DataFrame:
+    """Give the nodes of a shrunken graph a ``label`` of that type."""
+    ship_package(edges.sparkSession)
+    schema = StructType.fromDDL(f"node {edges.dtypes[0][1]}, label {kind}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield pa.record_batch(label(pa.Table.from_batches(batches)), schema=arrow_schema)
+
+    return materialize(edges.coalesce(1).mapInArrow(labelled, schema))
+
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_SIZED_GRAPH) -> DataFrame:
+    """Label each ``node`` on an edge between different nodes with its least ``component`` node."""
+    remainder, merged = _shrink(edges, task_edges)
+    labels = _label_in_task(remainder, _least_nodes, remainder.dtypes[0][1])
+    if merged is None:
+        return labels.toDF("node", "component")
+    labels = lookup_join(merged, labels.toDF("leader", "label"), "leader", "left")
+    labels = materialize(labels.select("node", F.coalesce("label", "leader").alias("label")))
     least = labels.groupBy("label").agg(F.min("node").alias("component"))
     return materialize(lookup_join(labels, least, "label").select("node", "component"))
 
@@ -102,71 +138,74 @@ def components(shared: DataFrame) -> DataFrame:
     return connected_components(shared.select("anchor", "member")).toDF("member", "component")
 
 
-def _search_in_tasks(marked: DataFrame) -> DataFrame:
-    """Breadth-first search with one component per call, however long its chains are."""
-
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        members_of, hubs_of, frontier = defaultdict(list), defaultdict(list), {}
-        for member, hub, is_source in zip(component.member, component.hub, component.is_source):
-            members_of[hub].append(member)
-            hubs_of[member].append(hub)
-            if is_source:
-                frontier[member] = member
-        seen, found, hops = set(frontier), [], 0
-        while frontier:
-            hops, reached = hops + 1, {}
-            for member in sorted(frontier, key=frontier.get):
-                for hub in hubs_of[member]:
-                    fresh = set(members_of.pop(hub, ())) - seen
-                    seen |= fresh
-                    reached |= dict.fromkeys(fresh, frontier[member])
-            found += [(member, hops, source) for member, source in reached.items()]
-            frontier = reached
-        return pd.DataFrame(found, columns=["member", "hops", "source"])
-
-    schema = "member string, hops int, source string"
-    return marked.groupBy("component").applyInPandas(search, schema)
-
-
-def _search_by_joins(marked: DataFrame) -> list[DataFrame]:
-    """Breadth-first search across the cluster: one DataFrame of newly reached members per hop."""
-    memberships = marked.select("member", "hub")
-    sources = marked.where("is_source").select("member").distinct()
-    levels = [sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))]
-    least_source = F.min("source").alias("source")
-    while not levels[-1].isEmpty():
-        hubs = memberships.join(levels[-1], "member").groupBy("hub").agg(least_source)
-        reached = lookup_join(memberships, hubs, "hub").groupBy("member").agg(least_source)
-        # A neighbour that was reached before lies in one of the last two levels.
-        fresh = reached.join(reduce(DataFrame.union, levels[-2:]), "member", "left_anti")
-        hops = F.lit(len(levels)).alias("hops")
-        levels.append(materialize(fresh.select("member", hops, "source")))
-    return levels[1:]
+def _in_pieces(shared: DataFrame, task_edges: int) -> DataFrame:
+    """Give each membership the ``piece`` of its member: a run of a walk, of bounded size."""
+    remainder, merged = _shrink(shared.select("anchor", "member"), task_edges)
+    positions = _label_in_task(remainder, _walk_positions, "bigint").toDF("leader", "position")
+    if merged is None:
+        positions = positions.withColumn("node", F.col("leader"))
+    else:
+        positions = lookup_join(merged, positions, "leader", "left")
+    members = shared.groupBy(F.col("member").alias("node")).count().join(positions, "node")
+    order = ["position", "leader", "node"]
+    walked = running_total(members.withColumn("all", F.lit(0)), "all", order, F.col("count"))
+    pieces = walked.selectExpr("node AS member", f"running div {task_edges} AS piece")
+    return shared.select("member", "hub").join(pieces, "member")
+
+
+def _search_piece(memberships: pa.Table, offers: pa.Table) -> pa.Table:
+    """Search a piece to its end, from its own sources and from hubs that other pieces reached.
+
+    A hub lies as far as its nearest member, and its other members one hop further.
+    """
+    links, ahead, found = defaultdict(list), [], {}
+    for row in memberships.to_pylist():
+        links[False, row["member"]].append(row["hub"])
+        links[True, row["hub"]].append(row["member"])
+        if row["is_source"]:
+            ahead.append((0, row["member"], False, row["member"]))
+    ahead += [(row["hops"], row["source"], True, row["hub"]) for row in offers.to_pylist()]
+    heapify(ahead)
+    while ahead:
+        hops, source, is_hub, node = reached = heappop(ahead)
+        if found.setdefault((is_hub, node), reached) is reached:
+            for other in links[is_hub, node]:
+                heappush(ahead, (hops + is_hub, source, not is_hub, other))
+    rows = [(*reached, memberships["piece"][0].as_py()) for reached in found.values()]
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(_REACHED)))
 
 
 def nearest_sources(
-    shared: DataFrame, sources: DataFrame, task_sized: int = TASK_SIZED_COMPONENT
+    shared: DataFrame, sources: DataFrame, task_edges: int = TASK_SIZED_GRAPH // 5
 ) -> DataFrame:
     """Each member's ``hops`` to the nearest ``source`` (the least on a tie), if it can reach one.
 
-    ``sources`` holds distinct members. Components are measured first: those of at most
-    ``task_sized`` members are searched in a task each, and larger ones by joins.
+    ``sources`` holds distinct members. The graph is cut into pieces of ``task_edges`` memberships.
+    Each round searches pieces to their ends, and then only shorter ways to the hubs that they share
+    are passed on. So rounds count the pieces that a path crosses, not its hops.
     """
     flags = sources.select("member", F.lit(True).alias("is_source"))
-    labelled = components(shared).join(flags, "member", "left").fillna({"is_source": False})
-    sizes = (
-        labelled.groupBy("component")
-        .agg(F.count("*").alias("size"), F.bool_or("is_source").alias("has_source"))
-        .where("has_source")
-    )
-    marked = materialize(shared.join(lookup_join(labelled, sizes, "component"), "member"))
-    fits_task = F.col("size") <= task_sized
-    found = [
-        sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")),
-        _search_in_tasks(marked.where(fits_task)),
-        *_search_by_joins(marked.where(~fits_task)),
-    ]
-    return reduce(DataFrame.union, found)
+    pieces = materialize(_in_pieces(shared, task_edges).join(flags, "member", "left"))
+    way = F.struct("hops", "source")
+    own = sources.selectExpr("member AS node", "0 AS hops", "member AS source")
+    unreached = pieces.select("piece", "hub").distinct().withColumn("known", F.lit(None).cast(_WAY))
+    known, offers, found = unreached, unreached.select("piece", "hub", "known.*").limit(0), [own]
+    active = pieces
+    while True:
+        both = active.groupBy("piece").cogroup(materialize(offers).groupBy("piece"))
+        reached = materialize(both.applyInArrow(_search_piece, from_arrow_schema(_REACHED)))
+        found.append(reached.where("NOT is_hub").select(*own.columns))
+        ways = known.union(reached.where("is_hub").select("piece", "node", way))
+        known = materialize(ways.groupBy("piece", "hub").agg(F.min("known").alias("known")))
+        borders = known.groupBy("hub").agg(F.min("known").alias("best"), F.count("*").alias("n"))
+        known = materialize(lookup_join(known, borders.where("n > 1"), "hub"))
+        offers = known.where("best IS DISTINCT FROM known").select("piece", "hub", "best.*")
+        if offers.isEmpty():
+            break
+        active = lookup_join(pieces, offers.select("piece").distinct(), "piece", "left_semi")
+        known = known.select("piece", "hub", "known")
+    nearest = reduce(DataFrame.union, found).groupBy("node").agg(F.min(way).alias("way"))
+    return nearest.select(F.col("node").alias("member"), "way.*")
 
 
 def diffuse(memberships: DataFrame, steps: int, restart: float) -> DataFrame:

@@ -14,11 +14,13 @@ from nightledger.operators.skew import lookup_join
 from nightledger.plans.fraud.rules import blacklisted
 from nightledger.plans.links import cardholders, clients, screened_clients
 from nightledger.schemas import TRANSACTIONS
-from nightledger.session import together
+from nightledger.session import shuffle_partitions, together
 from nightledger.site import open_tables
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Release
 
+_NAMESAKES_PER_BLOCK = 500
+
 
 def _shared_identifiers(tables: Release) -> DataFrame:
     """Clients by the passports and phones they share. A tag keeps the two kinds of value apart."""
@@ -61,7 +63,8 @@ def client_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Pairs of clients born on the same day whose names are at most two edits apart.
 
     Case and spaces are ignored. Distinct names are matched first, so that many records under one
-    name cost no more than the pairs they are reported as.
+    name cost no more than the pairs they are reported as. Those are made in tiles of bounded size,
+    which are dealt to all tasks however few bytes they hold.
     """
     name = F.replace(F.lower(F.concat_ws("", *NAME_PARTS)), F.lit(" "))
     people = (
@@ -72,11 +75,22 @@ def client_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     )
     names = materialize(people.groupBy("group", "text").count())
     namesakes = names.where("count > 1").select("group", "text", "text", F.lit(0))
-    matches = close_pairs(names).union(namesakes)
-    firsts = lookup_join(people.toDF("group", "text_a", "a"), matches, ["group", "text_a"])
-    seconds = people.toDF("group", "text_b", "b")
+    tiles = materialize(close_pairs(names).union(namesakes))
+    n_blocks = F.ceil(F.col("count") / _NAMESAKES_PER_BLOCK)
+    blocks = names.select("group", "text", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    people = lookup_join(people, names, ["group", "text"]).select(
+        "group", "text", F.pmod(F.xxhash64("person.client_id"), n_blocks), "person"
+    )
+    first, second = ["group", "text_a", "block_a"], ["group", "text_b", "block_b"]
+    for block in (first, second):
+        tiles = tiles.join(blocks.toDF(*block), block[:2])
+    tile, tiles, people = [*first, *second[1:], "distance"], materialize(tiles), materialize(people)
+    firsts, seconds = (
+        tiles.join(people.toDF(*block, side), block).repartition(shuffle_partitions(spark), *tile)
+        for block, side in ((first, "a"), (second, "b"))
+    )
     return (
-        lookup_join(materialize(firsts), seconds, ["group", "text_b"])
+        firsts.join(seconds, tile)
         .where("distance > 0 OR a.client_id < b.client_id")
         .select(
             F.least("a.client_id", "b.client_id").alias("client_a"),

@@ -10,7 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from nightledger.operators.graph import components, nearest_sources, shared_memberships
+from nightledger.operators.graph import (
+    components,
+    connected_components,
+    nearest_sources,
+    shared_memberships,
+)
 from nightledger.operators.merge import synchronise
 from nightledger.operators.ordering import find_series, lower_median, running_total
 from nightledger.operators.similarity import close_pairs
@@ -173,7 +178,13 @@ def test_components_span_long_chains_and_crowded_hubs(spark):
     assert len({component for _, component in groups}) == 3
 
 
-@pytest.mark.parametrize(("length", "task_sized"), [(101, 1000), (7, 2)])
+def test_graph_too_large_for_a_task_is_contracted_first(spark):
+    edges = [(n, n + 1) for n in range(60)] + [(n, 999) for n in range(500, 600)] + [(70, 71)]
+    labelled = connected_components(small_frame(spark, edges, "a long, b long"), task_edges=10)
+    assert Counter(row.component for row in labelled.collect()) == {0: 61, 70: 2, 500: 101}
+
+
+@pytest.mark.parametrize(("length", "task_sized"), [(101, 1000), (20_001, 12_000), (7, 5)])
 def test_nearest_source_is_the_least_of_the_closest(spark, length, task_sized):
     first, last = "a000", f"a{length - 1:03d}"
     sources = small_frame(spark, [(first,), (last,), ("alone",)], "member string")
