@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.operators.sketches import BLOOM_WORDS, bloom_blocks, bloom_filter, bloom_probe
 from nightledger.schemas import BLACKLIST, CLIENTS, Table
@@ -10,7 +11,10 @@ from nightledger.site import rehearsal_warehouse
 from nightledger.sources.bank import BankExport
 from nightledger.storage.warehouse import Release, Warehouse
 
-DIGEST = Table("blacklist_digest", ", ".join(f"{name} bigint" for name in ("block", *BLOOM_WORDS)))
+# Each row holds a block's number and words. As columns of their own, their Parquet footers would
+# outweigh a short list's digest.
+_PARTS = ("block", *BLOOM_WORDS)
+DIGEST = Table("blacklist_digest", "parts array<bigint>")
 
 
 def publish_digest(warehouse: Warehouse) -> None:
@@ -18,12 +22,14 @@ def publish_digest(warehouse: Warehouse) -> None:
     with warehouse.change() as draft:
         passports = draft.read(BLACKLIST).select("passport_num").dropna()
         n_blocks = draft.notes[DIGEST.name] = bloom_blocks(passports.distinct().count())
-        draft.replace(DIGEST, bloom_filter(passports, "passport_num", n_blocks))
+        blocks = bloom_filter(passports, "passport_num", n_blocks)
+        draft.replace(DIGEST, blocks.select(F.array(*_PARTS).alias("parts")))
 
 
 def screen(tables: Release, people: DataFrame) -> DataFrame:
     """Add ``maybe_listed`` for each ``passport_num``, from the digest alone."""
-    probed = bloom_probe(people, "passport_num", tables.read(DIGEST), tables.notes[DIGEST.name])
+    blocks = tables.read(DIGEST).select(*(F.col("parts")[n] for n in range(len(_PARTS))))
+    probed = bloom_probe(people, "passport_num", blocks.toDF(*_PARTS), tables.notes[DIGEST.name])
     return probed.withColumnRenamed("maybe_present", "maybe_listed")
 
 

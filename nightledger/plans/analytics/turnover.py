@@ -39,12 +39,16 @@ def turnover_rollup(spark: SparkSession, location: str) -> DataFrame:
         .where(is_successful())
         .select(day("trans_date").alias("trans_day"), "terminal", "oper_type", "card_num", "amt")
     )
-    return (
+    per_card = (
         with_city(tables, operations)
-        .rollup(*levels)
+        .groupBy(*levels, "card_num")
+        .agg(F.count("*").alias("n"), F.sum("amt").alias("amt"))
+    )
+    return (
+        per_card.rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("n_operations"),
+            F.sum("n").alias("n_operations"),
             total().alias("amt_total"),
             F.count_distinct("card_num").alias("n_cards"),
         )

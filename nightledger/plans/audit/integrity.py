@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import calendar_day
+from nightledger.operators.sketches import selective_join
 from nightledger.plans.links import accounts, cards, clients
 from nightledger.schemas import BANK_DIMENSIONS, BLACKLIST, TERMINALS, TRANSACTIONS, Table
 from nightledger.session import small_frame
 from nightledger.site import drop_rows, open_tables
 from nightledger.sources.bank import read_export
 from nightledger.sources.feeds import blacklist_rows, transaction_lines, well_formed
+from nightledger.storage.scratch import measured
 
 
 def transactions_duplicates(spark: SparkSession, location: str) -> DataFrame:
@@ -21,23 +23,21 @@ def transactions_duplicates(spark: SparkSession, location: str) -> DataFrame:
     stored = open_tables(spark, location).read(TRANSACTIONS)
     waiting = TRANSACTIONS.conform(well_formed(transaction_lines(drop_rows(spark, location))))
     is_stored = F.col("is_stored")
+    both = stored.withColumn("is_stored", F.lit(True)).union(waiting.select("*", F.lit(False)))
+    # Few ids repeat, so only their rows are shuffled whole.
+    repeated = measured(both.groupBy("trans_id").count().where("count > 1").drop("count"))
     versions = (
-        stored.withColumn("is_stored", F.lit(True))
-        .union(waiting.withColumn("is_stored", F.lit(False)))
+        selective_join(both, repeated, "trans_id")
         .groupBy(*TRANSACTIONS.columns)
         .agg(F.count_if(is_stored).alias("n_stored"), F.count_if(~is_stored).alias("n_waiting"))
     )
-    return (
-        versions.groupBy("trans_id")
-        .agg(
-            F.sum("n_stored").alias("n_stored"),
-            F.sum("n_waiting").alias("n_waiting"),
-            F.count("*").alias("n_versions"),
-            (F.count("*") > 1).alias("conflict"),
-            F.min("trans_date").alias("first_dt"),
-            F.max("trans_date").alias("last_dt"),
-        )
-        .where("n_stored + n_waiting > 1")
+    return versions.groupBy("trans_id").agg(
+        F.sum("n_stored").alias("n_stored"),
+        F.sum("n_waiting").alias("n_waiting"),
+        F.count("*").alias("n_versions"),
+        (F.count("*") > 1).alias("conflict"),
+        F.min("trans_date").alias("first_dt"),
+        F.max("trans_date").alias("last_dt"),
     )
 
 

@@ -18,7 +18,7 @@ from nightledger.operators.timeline import last_seen_elsewhere, trailing_counts
 from nightledger.plans.links import with_city
 from nightledger.schemas import TRANSACTIONS
 from nightledger.site import open_tables
-from nightledger.storage.scratch import measured
+from nightledger.storage.scratch import materialize, measured
 from nightledger.storage.warehouse import Release
 
 
@@ -33,7 +33,7 @@ def fraud_city_hop(
     operation = ("card_num", "trans_id", "trans_date")
     tables = open_tables(spark, location)
     operations = _card_operations(tables).select(*operation, "terminal")
-    placed = with_city(tables, operations, "inner").drop("terminal")
+    placed = materialize(with_city(tables, operations, "inner").drop("terminal"))
     hops = last_seen_elsewhere(placed, "card_num", "trans_date", "city", period)
     return (
         lookup_join(placed, measured(hops), ["card_num", "trans_date", "city"])

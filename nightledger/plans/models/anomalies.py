@@ -4,6 +4,9 @@ A card's habits are the distributions of its amounts, times of day and cities, e
 the bank-wide one while the card has few payments. A payment's score is its *surprise* (negative
 log-likelihood) under those habits. Habits are stored as sums, so a payment can be taken out of
 them before it is judged, and an outlier cannot vouch for itself.
+
+An amount that is zero, negative or missing has no place on the log scale. It is a habit of its own,
+and surprises by how rare such amounts are on the card.
 """
 
 from __future__ import annotations
@@ -17,11 +20,11 @@ from nightledger.operators.skew import lookup_join
 from nightledger.plans.links import with_city
 from nightledger.schemas import TRANSACTIONS, Table
 from nightledger.site import rehearsal_warehouse
-from nightledger.storage.scratch import measured
-from nightledger.storage.warehouse import Release, Warehouse
+from nightledger.storage.scratch import materialize, measured
+from nightledger.storage.warehouse import Draft, Release, Warehouse
 
 _QUARTERS = tuple(f"n_quarter_{quarter}" for quarter in range(4))
-_SUMS = ("n", "amount_sum", "amount_squares", *_QUARTERS)
+_SUMS = ("n", "n_odd", "amount_sum", "amount_squares", *_QUARTERS)
 _SUM_COLUMNS = ", ".join(f"{name} double" for name in _SUMS)
 PLACE_HABITS = Table("place_habits", f"card_num string, place string, {_SUM_COLUMNS}")
 PAYMENT_SCORES = Table(
@@ -39,10 +42,10 @@ _MIN_CHANCE_OF_NEW_PLACE = 0.001
 
 
 def _payments(tables: Release) -> DataFrame:
-    """Positive payments on a card. Terminals without a city form one ``place``, the empty one."""
+    """Payments on a card. Terminals without a city form one ``place``, the empty one."""
     payments = (
         tables.read(TRANSACTIONS)
-        .where(is_payment() & F.expr("card_num IS NOT NULL AND amt > 0"))
+        .where(is_payment() & F.col("card_num").isNotNull())
         .drop("oper_type", "oper_result")
     )
     derived = {
@@ -53,40 +56,38 @@ def _payments(tables: Release) -> DataFrame:
     return with_city(tables, payments).withColumns(derived)
 
 
-def learn_habits(draft: Draft) -> None:
+def learn_habits(draft: Draft, payments: DataFrame) -> None:
     """Store the sums that describe each card's payments in each place."""
     amount = F.col("log_amount")
     quarters = (F.count_if(F.col("quarter") == n).alias(name) for n, name in enumerate(_QUARTERS))
-    sums = (
-        _payments(draft)
-        .groupBy("card_num", "place")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(amount).alias("amount_sum"),
-            F.sum(amount * amount).alias("amount_squares"),
-            *quarters,
-        )
+    sums = payments.groupBy("card_num", "place").agg(
+        F.count("*").alias("n"),
+        F.count_if(amount.isNull()).alias("n_odd"),
+        F.zeroifnull(F.sum(amount)).alias("amount_sum"),
+        F.zeroifnull(F.sum(amount * amount)).alias("amount_squares"),
+        *quarters,
     )
     draft.replace(PLACE_HABITS, sums)
 
 
 def _rarity(own_count: Column, bank_share: Column) -> Column:
-    """The surprise of a time or place, given how often the card's other payments had it."""
+    """The surprise of a trait, given how often the card's other payments had it."""
     others = F.col("n") - 1
     return -F.log((own_count - 1 + _PRIOR_PAYMENTS * bank_share) / (others + _PRIOR_PAYMENTS))
 
 
 def _amount_surprise(bank: dict[str, float]) -> Column:
     """Only an amount above the usual surprises. ``bank`` holds the bank-wide means of the sums."""
-    amount, weight = F.col("log_amount"), F.col("n") - 1 + _PRIOR_PAYMENTS
-    mean = (F.col("amount_sum") - amount + _PRIOR_PAYMENTS * bank["amount_sum"]) / weight
-    squares = F.col("amount_squares") - amount * amount + _PRIOR_PAYMENTS * bank["amount_squares"]
+    amount, weight = F.col("log_amount"), F.col("n") - F.col("n_odd") - 1 + _PRIOR_PAYMENTS
+    prior = _PRIOR_PAYMENTS / ((1 - bank["n_odd"]) or 1)
+    mean = (F.col("amount_sum") - amount + prior * bank["amount_sum"]) / weight
+    squares = F.col("amount_squares") - amount * amount + prior * bank["amount_squares"]
     variance = F.greatest(squares / weight - mean * mean, F.lit(_MIN_VARIANCE))
     excess = F.greatest(amount - mean, F.lit(0.0))
     return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(excess * excess / variance / _DEGREES_OF_FREEDOM)
 
 
-def score_payments(tables: Release) -> DataFrame:
+def score_payments(tables: Release, payments: DataFrame) -> DataFrame:
     """The payments that the habits were learnt from, with ``score`` and its main ``reason``."""
     habits = tables.read(PLACE_HABITS)
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _SUMS]
@@ -98,8 +99,10 @@ def score_payments(tables: Release) -> DataFrame:
     profiles = measured(visits.join(habits.groupBy("card_num").agg(*sums), "card_num"))
     place = _rarity(F.col("n_here"), F.lit(max(bank["new_place"], _MIN_CHANCE_OF_NEW_PLACE)))
     quarter = F.col("quarter")
+    is_odd, oddness = F.isnull("log_amount"), _rarity(F.col("n_odd"), F.lit(bank["n_odd"]))
     surprises = {
-        "amount": _amount_surprise(bank),
+        "amount": F.when(~is_odd, _amount_surprise(bank)).otherwise(0.0),
+        "odd_amount": F.when(is_odd, oddness).otherwise(0.0),
         "hour": _rarity(F.array(*_QUARTERS)[quarter], F.lit([bank[n] for n in _QUARTERS])[quarter]),
         "place": F.when(F.col("city").isNotNull(), place).otherwise(0.0),
     }
@@ -108,7 +111,7 @@ def score_payments(tables: Release) -> DataFrame:
     reason = F.coalesce(*(F.when(part == greatest, name) for name, part in parts.items()))
     payment = ("trans_id", "trans_date", "card_num", "amt", "terminal", "city")
     return (
-        lookup_join(_payments(tables), profiles, ["card_num", "place"])
+        lookup_join(payments, profiles, ["card_num", "place"])
         .withColumns({f"{name}_surprise": surprise for name, surprise in surprises.items()})
         .select(*payment, F.bround(sum(parts.values()), 3).alias("score"), reason.alias("reason"))
     )
@@ -120,8 +123,9 @@ def rank_payments(warehouse: Warehouse) -> DataFrame:
     Equal scores share a rank, so ranks come from a count per score and no payment is sorted.
     """
     with warehouse.change() as draft:
-        learn_habits(draft)
-        scores = draft.replace(PAYMENT_SCORES, score_payments(draft))
+        payments = materialize(_payments(draft))
+        learn_habits(draft, payments)
+        scores = draft.replace(PAYMENT_SCORES, score_payments(draft, payments))
     counts = scores.groupBy(F.lit(0).alias("all"), "score").count()
     ranks = running_total(counts, "all", [F.desc("score")], F.col("count")).select(
         "score", F.expr("running - count + 1").alias("rank")
@@ -130,5 +134,5 @@ def rank_payments(warehouse: Warehouse) -> DataFrame:
 
 
 def payment_anomaly_model(spark: SparkSession, location: str) -> DataFrame:
-    """Every positive card payment, ranked by how unusual its amount, hour and place are."""
+    """Every card payment, ranked by how unusual its amount, hour and place are."""
     return rank_payments(rehearsal_warehouse(spark, location))

@@ -103,6 +103,7 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
         "amount": payment(1, "2024-03-01 12:00", "modest", 90_000, "T1"),
         "hour": payment(2, "2024-03-01 03:00", "modest", 110, "T1"),
         "place": payment(3, "2024-03-01 12:00", "modest", 110, "T2"),
+        "odd_amount": payment(4, "2024-03-01 12:00", "modest", 0, "T1"),
     }
     location = write_location(
         tmp_path,
@@ -116,6 +117,13 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
     assert top == {reason: row[0] for reason, row in planted.items()}
 
 
+def test_zero_negative_and_missing_amounts_are_scored(spark, tmp_path):
+    odd = [payment(n, "2024-03-01 12:00", amount=-n) for n in range(2)]
+    location = write_location(tmp_path, fact_transactions=[*odd, (2, odd[0][1], None, *odd[0][3:])])
+    scores = models.payment_anomaly_model(spark, location).select("trans_id", "score")
+    assert bag(scores) == bag((n, 0.0) for n in range(3))
+
+
 @pytest.mark.parametrize("location", ["awkward", "empty"])
 @pytest.mark.parametrize("name", models.__all__)
 def test_model_gives_finite_numbers_on_odd_input(request, spark, name, location):
