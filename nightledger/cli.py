@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from nightledger.catalog import JOBS, QUERIES, STREAMS
 from nightledger.plans.fraud.mart import append_findings, refresh_findings, report_day
+from nightledger.plans.load.backout import back_out
 from nightledger.plans.load.nightly import (
     MalformedInput,
     create_warehouse,
@@ -23,7 +24,7 @@ from nightledger.plans.load.nightly import (
     run_nightly,
 )
 from nightledger.plans.load.transactions import compact_transactions
-from nightledger.session import build_session
+from nightledger.session import build_session, small_frame
 from nightledger.site import Site, open_tables
 from nightledger.sources.bank import BankDatabase, BankExport
 from nightledger.sources.drop import DropFolder
@@ -63,6 +64,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     run_backfill(_site(spark, args))
 
 
+def _back_out(spark: SparkSession, args: Namespace) -> None:
+    """Take wrongly loaded transaction files back out of the facts."""
+    back_out(_site(spark, args), small_frame(spark, zip(args.files), "file_name string"))
+
+
 def _job(spark: SparkSession, args: Namespace) -> None:
     """Run one load, repair or derived table on its own."""
     JOBS[args.name](_site(spark, args))
@@ -129,6 +135,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--strict", action="store_true", help="refuse malformed transaction lines")
     run.add_argument("--mart", choices=_MART_MODES, default="append")
     command("backfill", _backfill, stored, inputs)
+    command("back-out", _back_out, stored, inputs).add_argument("files", nargs="+")
     command("job", _job, stored, inputs).add_argument("name", choices=JOBS)
     stream = command("stream", _stream, stored, files)
     stream.add_argument("name", choices=STREAMS)

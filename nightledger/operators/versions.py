@@ -58,6 +58,7 @@ def add_versions(
         .withColumn("effective_to", F.coalesce("effective_to", "replaced_at", deleted_at))
         .select(*opened.columns)
         .union(opened)
+        .withColumn("is_current", F.isnull("effective_to"))
     )
 
 

@@ -11,13 +11,7 @@ from nightledger.operators.ordering import running_total
 from nightledger.operators.skew import lookup_join
 from nightledger.schemas import TRANSACTIONS
 from nightledger.site import drop_rows, open_tables
-from nightledger.sources.feeds import (
-    FEEDS,
-    TRANSACTION_FEED,
-    feed_name,
-    inventory,
-    transaction_lines,
-)
+from nightledger.sources.feeds import TRANSACTION_FEED, header_check, inventory, transaction_lines
 from nightledger.storage.scratch import materialize, measured
 
 
@@ -40,26 +34,7 @@ def drop_header_check(spark: SparkSession, location: str) -> DataFrame:
 
     Columns bind by position, so a reordered file would load wrongly without any error.
     """
-    header, expected = F.col("header"), F.col("expected")
-    fields = F.coalesce(*(F.when(feed.owns_row(), feed.fields()) for feed in FEEDS))
-    agreed = F.coalesce(*(F.when(feed.owns_file(), F.lit(list(feed.header))) for feed in FEEDS))
-    status = (
-        F.when(header.isNull(), "missing")
-        .when(header == expected, "ok")
-        .when(F.sort_array(header) == F.sort_array(expected), "reordered")
-        .otherwise("different")
-    )
-    n_columns = F.array_size(header).alias("n_columns")
-    rows = drop_rows(spark, location)
-    headers = rows.where("row_no = 1").select("file_name", fields.alias("header")).dropna()
-    return (
-        rows.select("file_name")
-        .distinct()
-        .join(headers, "file_name", "left")
-        .withColumns({"feed": feed_name(), "expected": agreed})
-        .dropna(subset="feed")
-        .select("file_name", "feed", status.alias("status"), n_columns)
-    )
+    return header_check(drop_rows(spark, location))
 
 
 def drop_calendar(spark: SparkSession, location: str) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import day, midnight
 from nightledger.functions.payments import is_payment, total
+from nightledger.operators.marks import changed_since, read_marks
 from nightledger.operators.sketches import selective_join
 from nightledger.plans.fraud.rules import at_risk, bad_passport, passport_expired
-from nightledger.plans.links import cardholders, with_listing
+from nightledger.plans.links import cardholders, latest_time, with_listing
 from nightledger.plans.load.history import current_history
-from nightledger.schemas import CLIENTS, TRANSACTIONS
-from nightledger.site import drop_rows, open_tables
+from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, MARKS, TERMINALS, TRANSACTIONS
+from nightledger.site import drop_rows, open_tables, rehearsal_warehouse
 from nightledger.sources.bank import BankExport
 from nightledger.sources.feeds import terminal_rows, transaction_lines, well_formed
 from nightledger.storage.incremental import days_of
@@ -24,12 +25,18 @@ def fraud_point_in_time(spark: SparkSession, location: str) -> DataFrame:
 
     Rule 1 looks at today's passport, so renewing it erases the client's earlier findings. Here each
     version of a client answers for the payments up to the next, and the first for all before it.
+    Cards and accounts are the stored ones, and those that the coming load adds.
     """
-    tables = open_tables(spark, location)
+    bank = BankExport(spark, location)
+    with rehearsal_warehouse(spark, location).change() as tables:
+        marks = read_marks(tables.read(MARKS))
+        for each in (CARDS, ACCOUNTS):
+            staged = bank.read(each).where(changed_since(marks[each]))
+            tables.append(each.table, staged.join(tables.read(each.table), each.key, "left_anti"))
     waiting = TRANSACTIONS.conform(well_formed(transaction_lines(drop_rows(spark, location))))
     operations = tables.read(TRANSACTIONS).union(waiting)
     life = Window.partitionBy("client_id").orderBy("version")
-    versions = current_history(tables, BankExport(spark, location), CLIENTS).select(
+    versions = current_history(tables, bank, CLIENTS).select(
         "client_id",
         "version",
         "passport_num",
@@ -37,7 +44,8 @@ def fraud_point_in_time(spark: SparkSession, location: str) -> DataFrame:
         "effective_from",
         F.lead("effective_from").over(life).alias("replaced_at"),
     )
-    holders = at_risk(cardholders(tables, with_listing(tables, versions)), operations, bad_passport)
+    holders = cardholders(tables, with_listing(tables, versions))
+    holders = at_risk(holders, latest_time(operations), bad_passport)
     payments = operations.where(is_payment()).select("card_num", "trans_id", "trans_date")
     paid_at = F.col("trans_date")
     return (
@@ -62,7 +70,8 @@ def unlisted_terminal_use(spark: SparkSession, location: str) -> DataFrame:
     """Per day, the terminals that sent operations although the snapshot in force didn't list them.
 
     That is a closed terminal still in use, a forged id, or an incomplete snapshot. Covers the
-    waiting files, from the day of their first snapshot on.
+    waiting files. Before their first snapshot the stored terminals are in force, and
+    ``snapshot_date`` is null.
     """
     rows = drop_rows(spark, location)
     listed = terminal_rows(rows).select("terminal_id", "file_date")
@@ -76,9 +85,11 @@ def unlisted_terminal_use(spark: SparkSession, location: str) -> DataFrame:
     dates = sorted(days_of(listed, "snapshot_date"))
     calendar = F.lit([each.isoformat() for each in dates]).cast("array<date>")
     in_force = F.array_max(F.filter(calendar, lambda each: each <= F.col("trans_day")))
+    stored = open_tables(spark, location).read(TERMINALS.table).select("terminal_id", F.lit(None))
+    known = listed.union(stored.distinct()).toDF("known", "known_on")
+    is_listed = F.expr("terminal = known AND snapshot_date <=> known_on")
     return (
         use.withColumn("snapshot_date", in_force)
-        .where("snapshot_date IS NOT NULL")
-        .join(listed, ["terminal", "snapshot_date"], "left_anti")
+        .join(known, is_listed, "left_anti")
         .select("trans_day", "terminal", "snapshot_date", "n_operations", "amt_total")
     )

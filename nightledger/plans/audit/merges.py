@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.marks import change_time, changed_since, read_marks
 from nightledger.operators.merge import compare, vanished
-from nightledger.schemas import BANK_DIMENSIONS, CLIENTS, MARKS, TERMINALS, Dimension, Table
+from nightledger.plans.load.trail import audit_table, field_changes
+from nightledger.schemas import BANK_DIMENSIONS, CLIENTS, MARKS, TERMINALS, Dimension
 from nightledger.site import drop_rows, open_tables, rehearsal_warehouse
 from nightledger.sources.bank import Bank, BankExport
 from nightledger.sources.feeds import terminal_rows
@@ -82,26 +83,15 @@ def dimension_drift_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def record_field_changes(warehouse: Warehouse, bank: Bank, dimension: Dimension) -> DataFrame:
-    """Append to the dimension's audit table each field that the next merge will change."""
-    audit = Table(
-        f"audit_{dimension.name.lower()}",
-        f"{dimension.key} string, column_name string, change_kind string, "
-        "old_value string, new_value string",
-    )
-    names = [dimension.key, *dimension.attributes]
-
-    def values(side: str) -> Column:
-        return F.array(*(F.col(side)[name].cast("string") for name in names))[F.col("position")]
+    """Start the dimension's audit trail, to which every load then appends the fields it changes.
 
+    Publishes beside it, and returns, what the next merge would append.
+    """
     with warehouse.change() as draft:
-        changes = (
-            preview(draft, bank, dimension, read_marks(draft.read(MARKS))[dimension])
-            .where(_WILL_APPLY)
-            .select("*", F.posexplode(F.lit(names)).alias("position", "column_name"))
-            .withColumns({"old_value": values("old"), "new_value": values("new")})
-            .where("old_value IS DISTINCT FROM new_value")
-        )
-        return draft.append(audit, changes.withColumnRenamed("action", "change_kind"))
+        draft.create(audit_table(dimension))
+        paired = preview(draft, bank, dimension, read_marks(draft.read(MARKS))[dimension])
+        pending = field_changes(paired.where(_WILL_APPLY), dimension)
+        return draft.replace(audit_table(dimension, "pending_audit"), pending)
 
 
 def clients_change_feed(spark: SparkSession, location: str) -> DataFrame:

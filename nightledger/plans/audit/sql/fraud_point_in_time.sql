@@ -1,9 +1,13 @@
-WITH in_force AS (
+WITH cards AS (
+    FROM dim_cards UNION ALL FROM ${cards_cycle} ANTI JOIN dim_cards USING (card_num)
+), accounts AS (
+    FROM dim_accounts UNION ALL FROM ${accounts_cycle} ANTI JOIN dim_accounts USING (account_num)
+), in_force AS (
     SELECT DISTINCT ON (client_id, trans_id, trans_date)
         client_id, version, trans_id, trans_date, passport_num, passport_valid_to
     FROM ${transactions_load} t
-    JOIN dim_cards c ON rtrim(c.card_num, ' ') = t.card_num
-    JOIN dim_accounts USING (account_num)
+    JOIN cards c ON rtrim(c.card_num, ' ') = t.card_num
+    JOIN accounts USING (account_num)
     JOIN ${clients_history} h ON client_id = client
     WHERE oper_type = 'PAYMENT' AND oper_result = 'SUCCESS'
         AND (version = 1 OR effective_from <= trans_date)

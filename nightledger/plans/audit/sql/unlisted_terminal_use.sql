@@ -10,4 +10,5 @@ SELECT trans_day, terminal, snapshot_date, count(*) AS n_operations,
 FROM used
 ANTI JOIN listed ON terminal_id = terminal AND file_date = snapshot_date
 WHERE snapshot_date IS NOT NULL
+    OR NOT EXISTS (SELECT 1 FROM dim_terminals d WHERE d.terminal_id = terminal)
 GROUP BY ALL

@@ -25,6 +25,7 @@ from nightledger.plans.links import (
     clients,
     screened_clients,
     terminal_cities,
+    time_bound,
 )
 from nightledger.schemas import BLACKLIST, TRANSACTIONS
 from nightledger.site import open_tables
@@ -46,7 +47,7 @@ def suspect_payments(tables: Release, columns: Sequence[str], per: Sequence[str]
     """
     dates = ("passport_valid_to", "valid_to", "listed_since")
     risks = measured(
-        at_risk(cardholders(tables, screened_clients(tables)), tables.read(TRANSACTIONS), any_rule)
+        at_risk(cardholders(tables, screened_clients(tables)), time_bound(tables), any_rule)
         .groupBy("card_num", *per)
         .agg(*(F.min(name).alias(name) for name in dates))
     )

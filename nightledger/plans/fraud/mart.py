@@ -12,7 +12,7 @@ from nightledger.plans.fraud.rules import contract_findings, findings, passport_
 from nightledger.plans.links import latest_time
 from nightledger.schemas import FRAUD_MART, TRANSACTIONS, Table
 from nightledger.site import rehearsal_warehouse
-from nightledger.storage.incremental import days_of
+from nightledger.storage.incremental import append_batch, days_of
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Release, Warehouse
 
@@ -23,7 +23,7 @@ Report = Callable[[Release], DataFrame]
 
 def append_findings(draft: Draft, report: Report = findings) -> DataFrame:
     """Append the findings of all history to the mart, keeping earlier rows; returns those added."""
-    return draft.append(FRAUD_MART, report(draft))
+    return append_batch(draft, FRAUD_MART, report(draft))
 
 
 def refresh_findings(draft: Draft) -> DataFrame:

@@ -8,7 +8,8 @@ its last day, and a blacklist entry counts whatever its date.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import date
+from datetime import date, datetime, time
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,17 @@ from nightledger.functions.payments import is_payment
 from nightledger.functions.text import NAME_PARTS, full_name
 from nightledger.operators.sketches import selective_join
 from nightledger.operators.skew import lookup_join
-from nightledger.plans.links import cardholders, clients, holdings, latest_time, screened_clients
+from nightledger.plans.links import (
+    cardholders,
+    clients,
+    holdings,
+    latest_time,
+    screened_clients,
+    time_bound,
+    with_listing,
+)
 from nightledger.schemas import TRANSACTIONS
-from nightledger.storage.scratch import materialize, measured
+from nightledger.storage.scratch import materialize, measured, scratch_path
 from nightledger.storage.warehouse import Release
 
 # The event types under which the mart lists the rules' findings.
@@ -55,13 +64,13 @@ def any_rule(at: Column) -> Column:
     return bad_passport(at) | contract_ended(at)
 
 
-def at_risk(holders: DataFrame, operations: DataFrame, rule: Rule) -> DataFrame:
-    """The holders who can break the rule at all.
+def at_risk(holders: DataFrame, until: datetime | None, rule: Rule) -> DataFrame:
+    """The holders who can break the rule at all, with payments up to a time.
 
-    A broken rule stays broken, so it is enough to try it at the latest operation's time. That
-    removes most holders before they are joined to the facts.
+    A broken rule stays broken, so it is enough to try it at that time. That removes most holders
+    before they are joined to the facts.
     """
-    return holders.where(rule(instant(latest_time(operations))))
+    return holders.where(rule(instant(until)))
 
 
 def _breaches(operations: DataFrame, holders: DataFrame, rule: Rule) -> DataFrame:
@@ -82,11 +91,17 @@ def _report(breaches: DataFrame, event_type: str) -> DataFrame:
     )
 
 
-def _search(tables: Release, operations: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
+def _watched(tables: Release, owners: DataFrame, until: datetime | None, rule: Rule) -> DataFrame:
+    return at_risk(holdings(tables, owners).drop("client_id", "date_of_birth"), until, rule)
+
+
+def _search(
+    tables: Release, rule: Rule, days: Collection[date] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The holdings at risk and their breaches, stored so that the facts are joined only once."""
-    held = holdings(tables, screened_clients(tables)).drop("client_id", "date_of_birth")
-    watched = materialize(at_risk(held, operations, rule))
-    return watched, materialize(_breaches(operations, watched, rule))
+    until = datetime.combine(max(days), time.max) if days else time_bound(tables)
+    watched = materialize(_watched(tables, screened_clients(tables), until, rule))
+    return watched, materialize(_breaches(tables.read(TRANSACTIONS, days), watched, rule))
 
 
 def _passport_report(breaches: DataFrame, watched: DataFrame | None) -> DataFrame:
@@ -99,9 +114,14 @@ def _passport_report(breaches: DataFrame, watched: DataFrame | None) -> DataFram
     return _report(paths.select(*_PATH).distinct(), PASSPORT_EVENT)
 
 
+def _both_reports(breaches: DataFrame, watched: DataFrame | None) -> DataFrame:
+    contracts = _report(breaches.where(contract_ended(F.col("trans_date"))), CONTRACT_EVENT)
+    return _passport_report(breaches, watched).union(contracts)
+
+
 def passport_findings(tables: Release) -> DataFrame:
     """The mart rows of rule 1. A payment stored twice is reported once."""
-    watched, breaches = _search(tables, tables.read(TRANSACTIONS), bad_passport)
+    watched, breaches = _search(tables, bad_passport)
     return _passport_report(breaches, watched)
 
 
@@ -109,12 +129,41 @@ def contract_findings(tables: Release) -> DataFrame:
     """The mart rows of rule 2. A payment stored twice is reported twice."""
     operations = tables.read(TRANSACTIONS)
     holders = cardholders(tables, clients(tables)).select("card_num", "valid_to", *_PERSON)
-    watched = measured(at_risk(holders, operations, contract_ended))
+    watched = measured(at_risk(holders, time_bound(tables), contract_ended))
     return _report(_breaches(operations, watched, contract_ended), CONTRACT_EVENT)
 
 
 def findings(tables: Release, days: Collection[date] | None = None) -> DataFrame:
     """The mart rows of both rules, for all history or for the payments of some days."""
-    watched, breaches = _search(tables, tables.read(TRANSACTIONS, days), any_rule)
-    contracts = _report(breaches.where(contract_ended(F.col("trans_date"))), CONTRACT_EVENT)
-    return _passport_report(breaches, watched if days is None else None).union(contracts)
+    watched, breaches = _search(tables, any_rule, days)
+    return _both_reports(breaches, watched if days is None else None)
+
+
+class RunningFindings:
+    """``findings`` after each of several loads between which the bank's dimensions stay the same.
+
+    History is linked only once, to every holding that is at risk after the last load. Each later
+    load adds its own payments, and decides anew who is blacklisted by then.
+    """
+
+    def __init__(self, coming_operations: DataFrame, coming_entries: DataFrame):
+        self._folder = scratch_path(coming_entries.sparkSession, "findings")
+        self._last_coming = latest_time(coming_operations)
+        self._coming = coming_entries.groupBy("passport_num").agg(F.min("entry_dt").alias("coming"))
+        self._watched: DataFrame | None = None
+        self._breaches: list[DataFrame] = []
+
+    def _watch(self, tables: Release) -> DataFrame:
+        owners = lookup_join(screened_clients(tables), self._coming, "passport_num", "left")
+        owners = owners.withColumn("listed_since", F.least("listed_since", "coming")).drop("coming")
+        until = max(filter(None, [time_bound(tables), self._last_coming]), default=None)
+        return materialize(_watched(tables, owners, until, any_rule), folder=self._folder)
+
+    def after_load(self, tables: Release, added: DataFrame) -> DataFrame:
+        """The findings of all history, given the operations added since the call before."""
+        if self._watched is None:
+            self._watched, added = self._watch(tables), tables.read(TRANSACTIONS)
+        found = _breaches(added, self._watched, any_rule)
+        self._breaches.append(materialize(found, folder=self._folder))
+        both = reduce(DataFrame.union, self._breaches), self._watched
+        return _both_reports(*(with_listing(tables, each.drop("listed_since")) for each in both))

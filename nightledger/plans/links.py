@@ -6,13 +6,13 @@ keys are cheap to find, and the facts meet the finished chain in a single join.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.skew import childless, lookup_join
-from nightledger.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS
+from nightledger.schemas import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TRANSACTIONS
 from nightledger.storage.warehouse import Release
 
 
@@ -21,6 +21,13 @@ def latest_time(operations: DataFrame) -> datetime | None:
     return operations.agg(F.max("trans_date")).first()[0]
 
 
+def time_bound(tables: Release) -> datetime | None:
+    """A time that no stored operation is after. Rows in the folder of their day aren't read."""
+    day_ends = [datetime.combine(day, time.max) for day in tables.days(TRANSACTIONS)]
+    loose = None if tables.is_divided(TRANSACTIONS) else latest_time(tables.undivided(TRANSACTIONS))
+    return max(filter(None, [*day_ends, loose]), default=None)
+
+
 def clients(tables: Release) -> DataFrame:
     return tables.read(CLIENTS.table).select(CLIENTS.key, *CLIENTS.attributes)
 

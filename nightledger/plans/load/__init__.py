@@ -5,6 +5,7 @@ from nightledger.plans.load.archive_scans import (
     terminal_workbooks_scan,
     workbook_rejects,
 )
+from nightledger.plans.load.backout import transactions_backout
 from nightledger.plans.load.blacklist import blacklist_catch_up, blacklist_load
 from nightledger.plans.load.dimensions import (
     accounts_cycle,
@@ -62,6 +63,7 @@ __all__ = [
     "terminals_cycle",
     "terminals_history",
     "terminals_snapshot_diff",
+    "transactions_backout",
     "transactions_load",
     "transactions_quarantine",
     "transactions_repair",

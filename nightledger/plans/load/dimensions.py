@@ -15,6 +15,7 @@ from nightledger.operators.merge import compare, synchronise
 from nightledger.operators.ordering import latest_per_key
 from nightledger.plans.load.intake import consuming
 from nightledger.plans.load.staging import move_marks, stage_source, stage_terminals
+from nightledger.plans.load.trail import store_dimension
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, MARKS, TERMINALS, Dimension, Table
 from nightledger.site import Site, rehearsal, rehearsal_warehouse
 from nightledger.sources.bank import Bank, BankExport
@@ -33,10 +34,17 @@ def merge_source(
     source = bank.read(dimension)
     staged = stage_source(draft, dimension, source, mark)
     stored = draft.read(dimension.table)
-    draft.replace(dimension.table, synchronise(stored, staged, source, dimension))
+    store_dimension(draft, dimension, synchronise(stored, staged, source, dimension))
     return staged
 
 
+def last_delivered(staged: DataFrame) -> DataFrame:
+    """The staged terminal rows that count: each id's last, and all without an id."""
+    key = TERMINALS.key
+    latest = latest_per_key(staged.dropna(subset=key), [key], DELIVERY_ORDER)
+    return latest.union(staged.where(F.isnull(key)))
+
+
 def merge_terminals(draft: Draft, rows: DataFrame, mark: datetime | None) -> DataFrame:
     """Bring the terminals up to date from snapshot files, and return the staged rows.
 
@@ -45,9 +53,7 @@ def merge_terminals(draft: Draft, rows: DataFrame, mark: datetime | None) -> Dat
     """
     staged = stage_terminals(draft, rows, mark)
     if not staged.isEmpty():
-        key = TERMINALS.key
-        latest = latest_per_key(staged.dropna(subset=key), [key], DELIVERY_ORDER)
-        incoming = TERMINALS.table.conform(latest.union(staged.where(F.isnull(key))))
+        incoming = TERMINALS.table.conform(last_delivered(staged))
         stored = draft.read(TERMINALS.table)
         draft.replace(TERMINALS.table, synchronise(stored, incoming, staged, TERMINALS))
     return staged
@@ -78,7 +84,7 @@ def resync(warehouse: Warehouse, bank: Bank, dimension: Dimension) -> DataFrame:
         paired = compare(draft.read(dimension.table), bank.read(dimension), dimension)
         rows = paired.where("action != 'delete'").withColumn("row", row).select("row.*", "action")
         repaired = draft.replace(report, rows)
-        draft.replace(dimension.table, repaired)
+        store_dimension(draft, dimension, repaired)
     return repaired
 
 

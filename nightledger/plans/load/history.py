@@ -17,6 +17,7 @@ from nightledger.operators.versions import (
     snapshot_changes,
     snapshot_periods,
 )
+from nightledger.plans.load.trail import history_table
 from nightledger.schemas import CLIENTS, MARKS, TERMINALS, Dimension, Table
 from nightledger.site import blank_warehouse, drop_rows, rehearsal_warehouse
 from nightledger.sources.bank import Bank, BankExport
@@ -32,17 +33,6 @@ TERMINAL_HISTORY = Table(
 )
 
 
-def history_table(dimension: Dimension) -> Table:
-    """A bank dimension's versions. ``effective_to`` is exclusive, and null while current."""
-    types = dimension.table.types
-    attributes = ", ".join(f"{name} {types[name]}" for name in dimension.attributes)
-    return Table(
-        f"hist_{dimension.name.lower()}",
-        f"{dimension.key} string, version int, {attributes}, "
-        "effective_from timestamp_ntz, effective_to timestamp_ntz, is_current boolean",
-    )
-
-
 def current_history(
     tables: Release, bank: Bank, dimension: Dimension, now: datetime | None = None
 ) -> DataFrame:
@@ -56,12 +46,11 @@ def current_history(
     else:
         history = first_versions(tables.read(dimension.table), dimension)
     staged = source.where(changed_since(read_marks(tables.read(MARKS))[dimension]))
-    versions = add_versions(history, staged, source, dimension, now)
-    return versions.withColumn("is_current", F.isnull("effective_to"))
+    return add_versions(history, staged, source, dimension, now)
 
 
 def record_history(warehouse: Warehouse, bank: Bank, dimension: Dimension, now: datetime) -> None:
-    """Publish the ``current_history``. Run it before the dimension's cycle moves the mark."""
+    """Publish the ``current_history``. From then on, every load of the dimension extends it."""
     with warehouse.change() as draft:
         draft.replace(history_table(dimension), current_history(draft, bank, dimension, now))
 

@@ -3,10 +3,14 @@
 A file counts as consumed when a ledger lists it, and the ledger is published together with the
 rows that came from the file. Archiving follows publication, so a job that stops anywhere neither
 loses a file nor loads it twice: the next one archives whatever was left behind.
+
+A real file is known by its name and content. Other content under an old name is loaded, and the
+same content is only archived.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -18,37 +22,70 @@ from nightledger.functions.dates import instant
 from nightledger.operators.skew import lookup_join
 from nightledger.schemas import DROP_ROWS, Table
 from nightledger.site import Site, rehearsal
-from nightledger.sources.feeds import BACKUP_SUFFIX, inventory
+from nightledger.sources.feeds import BACKUP_SUFFIX, inventory, is_from_real_files
 from nightledger.storage.warehouse import Draft, Release
 
 
 def ledger_table(name: str) -> Table:
     """A record of consumed files. ``sweep`` counts the visits to the drop."""
-    columns = "file_name string, feed string, file_date date, n_rows bigint"
-    return Table(name, f"{columns}, arrived_at timestamp_ntz, sweep int")
+    return Table(
+        name,
+        "file_name string, feed string, file_date date, n_rows bigint, arrived_at timestamp_ntz, "
+        "sweep int, file_size bigint, content_hash bigint, is_repeat boolean",
+    )
 
 
 LOAD_LEDGER = ledger_table("load_ledger")
 LANDING_LEDGER = ledger_table("landing_ledger")
 LANDED_ROWS = Table("landed_rows", DROP_ROWS.ddl)
+REJECTED_FILES = Table(
+    "rejected_files", "file_name string, feed string, arrived_at timestamp_ntz, problem string"
+)
+
+
+class RejectedFiles(UserWarning):
+    """Files of a feed could not be loaded. They stay in the drop, and the others were loaded."""
 
 
 def waiting_files(release: Release, rows: DataFrame, ledger: Table = LOAD_LEDGER) -> DataFrame:
-    """The inventory of loadable files that the ledger doesn't list."""
-    return inventory(rows).where("loadable").join(release.read(ledger), "file_name", "left_anti")
+    """The inventory of loadable files that the ledger doesn't list, and whether each ``is_repeat``."""
+    entry = F.struct(F.zeroifnull("content_hash").alias("hash"), "arrived_at")
+    consumed = release.read(ledger).groupBy("file_name").agg(F.collect_list(entry).alias("entries"))
+    same_content = "entry.hash = content_hash"
+    same_delivery = "entry.arrived_at = arrived_at AND entry.hash IN (content_hash, 0)"
+    return (
+        inventory(rows)
+        .where("loadable")
+        .join(consumed, "file_name", "left")
+        .where(f"exists(entries, entry -> file_size IS NULL OR {same_delivery}) IS NOT TRUE")
+        .withColumn("is_repeat", F.expr(f"exists(entries, entry -> {same_content}) IS TRUE"))
+        .drop("entries")
+    )
+
+
+def report_rejects(draft: Draft, rows: DataFrame) -> None:
+    """List the real feed files that are ``unreadable`` or have ``no_date`` or ``no_sheet``."""
+    if is_from_real_files(rows):
+        lacking = F.when(F.isnull("file_date"), "no_date").otherwise("no_sheet")
+        refused = inventory(rows).where("feed IS NOT NULL AND NOT loadable")
+        refused = refused.withColumn("problem", F.coalesce("problem", lacking))
+        if n_files := draft.replace(REJECTED_FILES, refused).count():
+            message = f"{n_files} files cannot be loaded; the table {REJECTED_FILES.name} lists them"
+            warnings.warn(message, RejectedFiles, stacklevel=2)
 
 
 def claim(
     draft: Draft, rows: DataFrame, wanted: Column | None = None, ledger: Table = LOAD_LEDGER
 ) -> DataFrame:
-    """Enter the waiting files in the draft's ledger and return their rows.
+    """Enter the waiting files in the draft's ledger, and return the rows of all but repeats.
 
     ``wanted`` is a condition on the inventory that narrows the choice.
     """
     sweep = draft.notes[ledger.name] = draft.notes.get(ledger.name, 0) + 1
     files = waiting_files(draft, rows, ledger).withColumn("sweep", F.lit(sweep))
     claimed = draft.append(ledger, files if wanted is None else files.where(wanted))
-    return lookup_join(rows, claimed.select("file_name"), "file_name", "left_semi")
+    fresh = claimed.where("NOT is_repeat").select("file_name")
+    return lookup_join(rows, fresh, "file_name", "left_semi")
 
 
 @contextmanager
@@ -57,7 +94,8 @@ def consuming(
 ) -> Iterator[tuple[Draft, DataFrame]]:
     """A draft and the rows of the files it claimed. On success: publish, then archive."""
     with site.warehouse.change() as draft:
-        yield draft, claim(draft, site.drop.rows(), wanted, ledger)
+        report_rejects(draft, delivered := site.drop.rows())
+        yield draft, claim(draft, delivered, wanted, ledger)
     site.drop.archive(draft.read(ledger))
 
 

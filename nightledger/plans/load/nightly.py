@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import calendar_day
 from nightledger.operators.marks import SOURCE_SYSTEM, read_marks
 from nightledger.plans.fraud.mart import MART_CHANGES, append_findings, refresh_findings
-from nightledger.plans.fraud.rules import findings
+from nightledger.plans.fraud.rules import RunningFindings, findings
 from nightledger.plans.load.blacklist import append_blacklist
 from nightledger.plans.load.dimensions import merge_source, merge_terminals
-from nightledger.plans.load.intake import LOAD_LEDGER, claim, waiting_files
+from nightledger.plans.load.intake import LOAD_LEDGER, claim, report_rejects, waiting_files
 from nightledger.plans.load.staging import move_marks
-from nightledger.plans.load.totals import DAILY_TOTALS, fold_files
-from nightledger.plans.load.transactions import STAGED_TRANSACTIONS, append_transactions
+from nightledger.plans.load.transactions import STAGED_LINES, append_transactions, stage_lines
 from nightledger.schemas import (
     BANK_DIMENSIONS,
     BLACKLIST,
@@ -34,9 +33,15 @@ from nightledger.schemas import (
 from nightledger.session import small_frame, together
 from nightledger.site import Site, blank_warehouse, rehearsal
 from nightledger.sources.bank import Bank
-from nightledger.sources.feeds import is_of_day, malformed, transaction_lines
+from nightledger.sources.feeds import (
+    blacklist_rows,
+    is_of_day,
+    malformed,
+    transaction_lines,
+    well_formed,
+)
 from nightledger.storage.incremental import days_of
-from nightledger.storage.warehouse import Draft, Release, Warehouse
+from nightledger.storage.warehouse import Draft, PublishConflict, Release, Warehouse
 
 CONTENT_TABLES = (TRANSACTIONS, BLACKLIST, *(each.table for each in DIMENSIONS), FRAUD_MART)
 BACKFILL_LOG = Table(
@@ -44,6 +49,8 @@ BACKFILL_LOG = Table(
     "file_date date, n_transactions bigint, n_blacklist bigint, n_terminals bigint, "
     "terminals_mark timestamp_ntz, n_findings bigint, n_mart bigint",
 )
+# The tables of which a backfill keeps what it has learnt from one day to the next.
+_CARRIED_FORWARD = (TRANSACTIONS.name, FRAUD_MART.name, *(d.table.name for d in BANK_DIMENSIONS))
 # The release note that is set from a run's publication until its files are archived.
 _UNFINISHED = "nightly_unfinished"
 
@@ -74,12 +81,14 @@ def report_loaded_days(draft: Draft) -> DataFrame:
     Its cost follows the load rather than the history. In return, a new blacklist entry or a changed
     client does not reach back into other days.
     """
-    days = days_of(draft.read(STAGED_TRANSACTIONS), "trans_date")
+    days = days_of(well_formed(draft.read(STAGED_LINES)), "trans_date")
     draft.replace_days(FRAUD_MART, findings(draft, days), days)
     return draft.read(FRAUD_MART, days)
 
 
-def _write_night(draft: Draft, rows: DataFrame, bank: Bank | None, report: Report) -> DataFrame:
+def _write_night(
+    draft: Draft, rows: DataFrame, bank: Bank | None, report: Report, strict: bool = False
+) -> DataFrame:
     """Write the night's facts, dimensions, marks and report; returns what the report returns.
 
     Without a ``bank`` only the files are loaded. Tables load side by side, and the terminals and
@@ -87,13 +96,15 @@ def _write_night(draft: Draft, rows: DataFrame, bank: Bank | None, report: Repor
     """
     if not draft.has(MARKS):
         raise LookupError("the warehouse has no marks: create it, or adopt existing tables, first")
+    lines = stage_lines(draft, rows) if strict else None
+    if strict and (bad_lines := malformed(lines).count()):
+        raise MalformedInput(bad_lines)
     draft.notes[_UNFINISHED] = 1
     marks = read_marks(draft.read(MARKS))
     sourced = BANK_DIMENSIONS if bank else ()
     loads = [partial(merge_source, draft, bank, each, marks[each]) for each in sourced]
-    loads += [partial(append_transactions, draft, rows), partial(append_blacklist, draft, rows)]
-    if draft.has(DAILY_TOTALS):
-        loads.append(partial(fold_files, draft, rows))
+    loads.append(partial(append_transactions, draft, rows, lines))
+    loads.append(partial(append_blacklist, draft, rows))
     staged = dict(zip(sourced, together(draft.spark, loads)))
 
     def finish_dimensions() -> None:
@@ -117,7 +128,8 @@ def run_nightly(site: Site, strict: bool = False, report: Report = append_findin
 
     Malformed lines are quarantined, unless the run is ``strict``: then they raise
     ``MalformedInput``. ``report`` is ``append_findings``, which adds the findings of all history
-    again, ``refresh_findings``, which keeps one copy of them, or ``report_loaded_days``.
+    again, ``refresh_findings``, which keeps one copy of them, or ``report_loaded_days``. Files that
+    cannot be loaded at all stay in the drop; they are listed in ``rejected_files``, with a warning.
 
     After a failure, just run it again. If the failed run had already published and no file has
     come since, only its archiving is completed, so its findings are not appended a second time.
@@ -125,10 +137,8 @@ def run_nightly(site: Site, strict: bool = False, report: Report = append_findin
     if _finish(site) and waiting_files(site.warehouse.current(), site.drop.rows()).isEmpty():
         return
     with site.warehouse.change() as draft:
-        rows = claim(draft, site.drop.rows())
-        if strict and (bad_lines := malformed(transaction_lines(rows)).count()):
-            raise MalformedInput(bad_lines)
-        _write_night(draft, rows, site.bank, report)
+        report_rejects(draft, delivered := site.drop.rows())
+        _write_night(draft, claim(draft, delivered), site.bank, report, strict)
     _finish(site)
 
 
@@ -141,16 +151,13 @@ def _mark(release: Release, dimension: Dimension) -> Column:
     return release.read(MARKS).where(own).select("last_update_dt").scalar()
 
 
-def _log_entry(release: Release, business_day: date, appended: DataFrame) -> DataFrame:
-    return appended.agg(F.count("*").alias("n_findings")).withColumns(
-        {
-            "file_date": calendar_day(business_day),
-            "n_transactions": _row_count(release, TRANSACTIONS),
-            "n_blacklist": _row_count(release, BLACKLIST),
-            "n_terminals": _row_count(release, TERMINALS.table),
-            "terminals_mark": _mark(release, TERMINALS),
-            "n_mart": _row_count(release, FRAUD_MART),
-        }
+def _log_entry(release: Release, business_day: date, counts: dict[str, int]) -> DataFrame:
+    return release.spark.range(1).select(
+        calendar_day(business_day).alias("file_date"),
+        _row_count(release, BLACKLIST).alias("n_blacklist"),
+        _row_count(release, TERMINALS.table).alias("n_terminals"),
+        _mark(release, TERMINALS).alias("terminals_mark"),
+        *(F.lit(count).alias(name) for name, count in counts.items()),
     )
 
 
@@ -160,17 +167,38 @@ def run_backfill(site: Site) -> None:
     Undated transaction files join the last run. The bank's tables show only their present state,
     so the first run takes all their changes. An interrupted backfill resumes by itself, because
     the files of published days no longer wait.
+
+    The stored facts are searched and counted once, however many days wait. So no other job may
+    change the facts or the bank's dimensions meanwhile: that stops the backfill.
     """
     _finish(site)
-    delivered = site.drop.rows()
-    waiting = waiting_files(site.warehouse.current(), delivered).dropna(subset="file_date")
-    days = sorted(days_of(waiting, "file_date"))
+    delivered, known = site.drop.rows(), site.warehouse.current()
+    waiting = waiting_files(known, delivered).dropna(subset="file_date")
+    if not (days := sorted(days_of(waiting, "file_date"))):
+        return
+    running = RunningFindings(well_formed(transaction_lines(delivered)), blacklist_rows(delivered))
+    counts = {
+        "n_transactions": known.read(TRANSACTIONS).count(),
+        "n_mart": known.read(FRAUD_MART).count(),
+    }
+
+    def report(draft: Draft) -> DataFrame:
+        added = well_formed(draft.read(STAGED_LINES))
+        counts["n_transactions"] += added.count()
+        return append_findings(draft, partial(running.after_load, added=added))
+
     for day in days:
         offered = delivered if day == days[-1] else delivered.where(is_of_day(day))
         bank = site.bank if day == days[0] else None
         with site.warehouse.change() as draft:
-            appended = _write_night(draft, claim(draft, offered), bank, append_findings)
-            draft.append(BACKFILL_LOG, _log_entry(draft, day, appended))
+            if any(draft.tables.get(name) != known.tables.get(name) for name in _CARRIED_FORWARD):
+                raise PublishConflict("another job changed the warehouse during the backfill")
+            if bank:
+                report_rejects(draft, delivered)
+            counts["n_findings"] = _write_night(draft, claim(draft, offered), bank, report).count()
+            counts["n_mart"] += counts["n_findings"]
+            draft.append(BACKFILL_LOG, _log_entry(draft, day, counts))
+        known = draft
         _finish(site)
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.plans.load.totals import restate_totals
 from nightledger.plans.load.transactions import QUARANTINE
 from nightledger.schemas import TRANSACTIONS, Table
 from nightledger.session import together
@@ -16,17 +17,23 @@ from nightledger.storage.warehouse import Warehouse
 
 REPAIRED_LINES = Table("repaired_lines", f"file_name string, row_no bigint, {TRANSACTIONS.ddl}")
 
-# Rewrites of a line, in order, each of which leaves no doubt about what was meant.
+# Rewrites of a line's fields by position, in order. Each leaves no doubt about what was meant.
 _REWRITES = (
-    # A separator after the last field.
-    (r"\A((?:[^;]*;){6}[^;]*);\z", "$1"),
     # A date written day first, with dots.
-    (r"\A([^;]*;)([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ", "$1$4-$3-$2 "),
-    # Spaces between the thousands of the amount.
-    (r"\A((?:[^;]*;){2}-?[0-9]{1,3})(?: ([0-9]{3}))? ([0-9]{3}[,.;])", "$1$2$3"),
+    (1, r"\A([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ", "$3-$2-$1 "),
+    # Spaces between the thousands of the amount, however many.
+    (2, r"(\A-?[0-9]{1,3}(?=(?: [0-9]{3})++(?:[,.]|\z))|(?!\A)\G[0-9]{3}) ", "$1"),
     # A decimal point. With three digits after it, it might separate thousands, so that stays.
-    (r"\A((?:[^;]*;){2}-?[0-9]+)\.([0-9]{1,2};)", "$1,$2"),
+    (2, r"\A(-?[0-9]+)\.([0-9]{1,2})\z", "$1,$2"),
 )
+_SEPARATOR_AFTER_LAST_FIELD = r"\A((?:[^;]*;){6}[^;]*);\z"
+
+
+def _rewritten(field: Column, position: Column) -> Column:
+    own = {}
+    for where, pattern, replacement in _REWRITES:
+        own[where] = F.regexp_replace(own.get(where, field), pattern, replacement)
+    return F.coalesce(*(F.when(position == where, text) for where, text in own.items()), field)
 
 
 def repair_quarantine(warehouse: Warehouse) -> DataFrame:
@@ -34,16 +41,17 @@ def repair_quarantine(warehouse: Warehouse) -> DataFrame:
 
     Returns them with their origin, as they are also recorded in ``repaired_lines``.
     """
-    line = F.col("raw_line")
-    for pattern, replacement in _REWRITES:
-        line = F.regexp_replace(line, pattern, replacement)
+    fields = F.split(F.regexp_replace("raw_line", _SEPARATOR_AFTER_LAST_FIELD, "$1"), ";")
+    line = F.array_join(F.transform(fields, _rewritten), ";")
     with warehouse.change() as draft:
         held = draft.read(QUARANTINE)
-        rewritten = held.select("file_name", "row_no", line.alias("raw_line"))
-        repaired = draft.append(REPAIRED_LINES, well_formed(parse_lines(rewritten)))
-        remaining = held.join(repaired, ["file_name", "row_no"], "left_anti")
+        tried = parse_lines(held.select(F.struct("*").alias("held"), line.alias("raw_line")))
+        origin = {name: F.col("held")[name] for name in ("file_name", "row_no")}
+        repaired = draft.append(REPAIRED_LINES, well_formed(tried).withColumns(origin))
+        remaining = tried.where("reason IS NOT NULL").select("held.*")
         load = partial(draft.append, TRANSACTIONS, repaired)
         together(draft.spark, [load, partial(draft.replace, QUARANTINE, remaining)])
+        restate_totals(draft, repaired.limit(0), repaired)
     return repaired
 
 

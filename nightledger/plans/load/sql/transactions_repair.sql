@@ -1,6 +1,6 @@
 WITH mended AS (
     SELECT file_name, row_no, arrived_at, NULL::TEXT AS sheet_name,
-        if(regexp_matches(f[3], '^-?[0-9]{1,3}( [0-9]{3}){1,2}([,.]|$)'),
+        if(regexp_matches(f[3], '^-?[0-9]{1,3}( [0-9]{3})+([,.]|$)'),
             replace(f[3], ' ', ''), f[3]) AS amount,
         concat_ws(';', f[1],
             regexp_replace(f[2], '^([0-9]{2})\.([0-9]{2})\.([0-9]{4})', '\3-\2-\1'),

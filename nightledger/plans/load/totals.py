@@ -1,4 +1,7 @@
-"""Daily payment totals per terminal, kept current from the files instead of from all facts."""
+"""Daily payment totals per terminal, kept current from the files instead of from all facts.
+
+Once the table exists, every job that changes the facts corrects it in the same release.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,7 @@ from nightledger.schemas import TRANSACTIONS, Table
 from nightledger.site import Site, rehearsal
 from nightledger.sources.feeds import TRANSACTION_FEED, transaction_lines, well_formed
 from nightledger.storage.incremental import add_up
+from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft
 
 DAILY_TOTALS = Table(
@@ -20,17 +24,34 @@ DAILY_TOTALS = Table(
     day_of="trans_day",
 )
 TOTALS_LEDGER = ledger_table("totals_ledger")
+_KEYS = ("trans_day", "terminal")
 
 
-def _count_in(draft: Draft, operations: DataFrame, from_files: bool) -> None:
-    increments = operations.where(is_payment()).select(
+def _increments(operations: DataFrame, sign: int, from_files: bool = False) -> DataFrame:
+    return operations.where(is_payment()).select(
         day("trans_date").alias("trans_day"),
         "terminal",
-        F.lit(1).alias("n_payments"),
-        F.zeroifnull("amt").alias("amt_total"),
+        F.lit(sign).alias("n_payments"),
+        (F.zeroifnull("amt") * sign).alias("amt_total"),
         F.lit(int(from_files)).alias("n_new"),
     )
-    add_up(draft, DAILY_TOTALS, increments, ["trans_day", "terminal"])
+
+
+def _count_in(draft: Draft, operations: DataFrame, from_files: bool) -> None:
+    add_up(draft, DAILY_TOTALS, _increments(operations, 1, from_files), _KEYS)
+
+
+def restate_totals(draft: Draft, before: DataFrame, after: DataFrame) -> None:
+    """Make the totals, if there are any, count the operations ``after`` for those ``before``."""
+
+    def remaining(sums: DataFrame) -> DataFrame:
+        return sums.where("n_payments > 0").withColumn("n_new", F.least("n_new", "n_payments"))
+
+    if draft.has(DAILY_TOTALS):
+        both = _increments(before, -1).union(_increments(after, 1))
+        net = both.groupBy(*_KEYS).sum().toDF(*DAILY_TOTALS.columns)
+        changes = materialize(net.where("n_payments != 0 OR amt_total != 0"))
+        add_up(draft, DAILY_TOTALS, changes, _KEYS, remaining)
 
 
 def fold_files(draft: Draft, rows: DataFrame) -> None:
@@ -42,7 +63,7 @@ def fold_files(draft: Draft, rows: DataFrame) -> None:
 def refresh_totals(site: Site) -> None:
     """Bring the totals up to date with the drop, building them from the facts the first time.
 
-    The files stay for the nightly run, which folds in any that came after the last refresh.
+    The files stay for the next load, which folds in any that came after the last refresh.
     """
     with site.warehouse.change() as draft:
         if not draft.has(DAILY_TOTALS):

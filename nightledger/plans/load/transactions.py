@@ -14,6 +14,7 @@ from nightledger.functions.payments import total
 from nightledger.operators.ordering import latest_per_key
 from nightledger.operators.skew import lookup_join
 from nightledger.plans.load.intake import consuming
+from nightledger.plans.load.totals import DAILY_TOTALS, fold_files, restate_totals
 from nightledger.schemas import TRANSACTIONS, Table
 from nightledger.session import together
 from nightledger.site import Site, blank_warehouse, drop_rows, rehearsal, rehearsal_warehouse
@@ -22,16 +23,33 @@ from nightledger.storage.incremental import days_of
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Warehouse
 
-STAGED_TRANSACTIONS = Table("stg_transactions", TRANSACTIONS.ddl, TRANSACTIONS.day_of)
 QUARANTINE = Table("quarantine", "file_name string, row_no bigint, raw_line string, reason string")
+# The lines of the latest load, parsed. Only malformed ones keep their text.
+STAGED_LINES = Table(
+    "stg_transactions", f"{QUARANTINE.ddl}, arrived_at timestamp_ntz, {TRANSACTIONS.ddl}"
+)
 
 
-def append_transactions(draft: Draft, rows: DataFrame) -> None:
-    """Stage and append the well-formed lines, repeats included, and quarantine the others."""
-    lines = transaction_lines(rows)
-    append = partial(draft.append, TRANSACTIONS, well_formed(lines), STAGED_TRANSACTIONS)
-    set_aside = partial(draft.append, QUARANTINE, malformed(lines))
-    together(draft.spark, [append, set_aside])
+def stage_lines(draft: Draft, rows: DataFrame) -> DataFrame:
+    """Parse the transaction lines once, into the staging table."""
+    text = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
+    return draft.replace(STAGED_LINES, transaction_lines(rows).withColumn("raw_line", text))
+
+
+def _book_lines(draft: Draft, rows: DataFrame, lines: DataFrame) -> None:
+    draft.append(QUARANTINE, malformed(lines))
+    if draft.has(DAILY_TOTALS):
+        fold_files(draft, rows)
+
+
+def append_transactions(draft: Draft, rows: DataFrame, lines: DataFrame | None = None) -> None:
+    """Append the well-formed lines, repeats included, and quarantine the others.
+
+    ``lines`` are the rows' staged lines, if the caller has staged them already.
+    """
+    lines = stage_lines(draft, rows) if lines is None else lines
+    append = partial(draft.append, TRANSACTIONS, well_formed(lines))
+    together(draft.spark, [append, partial(_book_lines, draft, rows, lines)])
 
 
 def load_transactions(site: Site) -> None:
@@ -46,24 +64,29 @@ def upsert_transactions(site: Site) -> None:
     Once the table is divided by day, only days that gain or lose a row are rewritten.
     """
     with consuming(site, TRANSACTION_FEED.owns_file()) as (draft, rows):
-        lines = transaction_lines(rows)
+        lines = stage_lines(draft, rows)
         delivery = ["arrived_at", "file_name", "row_no"]
         latest = TRANSACTIONS.conform(latest_per_key(well_formed(lines), ["trans_id"], delivery))
-        set_aside = partial(draft.append, QUARANTINE, malformed(lines))
-        winners, _ = together(draft.spark, [partial(materialize, latest), set_aside])
+        book = partial(_book_lines, draft, rows, lines)
+        winners, _ = together(draft.spark, [partial(materialize, latest), book])
         ids, days = winners.select("trans_id"), None
         if draft.days(TRANSACTIONS):
             dated = draft.read(TRANSACTIONS).select("trans_id", "trans_date")
             replaced = lookup_join(dated, ids, "trans_id", "left_semi")
             days = days_of(replaced.union(winners.select(*dated.columns)), "trans_date")
-        kept = lookup_join(draft.read(TRANSACTIONS, days), ids, "trans_id", "left_anti")
+        stored = draft.read(TRANSACTIONS, days)
+        kept = lookup_join(stored, ids, "trans_id", "left_anti")
         draft.replace_days(TRANSACTIONS, kept.unionByName(winners), days)
+        counted = stored.union(TRANSACTIONS.conform(well_formed(lines)))
+        restate_totals(draft, counted, draft.read(TRANSACTIONS, days))
 
 
 def compact_transactions(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
     """Rewrite the facts, or some days of them, into one folder per day without exact repeats."""
     with warehouse.change() as draft:
-        draft.replace_days(TRANSACTIONS, draft.read(TRANSACTIONS, days).distinct(), days)
+        stored = draft.read(TRANSACTIONS, days)
+        draft.replace_days(TRANSACTIONS, stored.distinct(), days)
+        restate_totals(draft, stored, draft.read(TRANSACTIONS, days))
 
 
 def transactions_load(spark: SparkSession, location: str) -> DataFrame:

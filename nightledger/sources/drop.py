@@ -6,10 +6,11 @@ already been landed row by row. Jobs see drop rows (``schemas.DROP_ROWS``) in bo
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, replace
+from itertools import count, islice
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,16 +18,22 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.skew import lookup_join
 from nightledger.schemas import DROP_ROWS, Table
-from nightledger.sources.feeds import BACKUP_SUFFIX, BLACKLIST_FEED
-from nightledger.sources.workbooks import cell_number, serial_date, sheet_rows
+from nightledger.session import small_frame
+from nightledger.sources.feeds import BACKUP_SUFFIX, BLACKLIST_FEED, TERMINAL_FEED, inventory
+from nightledger.sources.workbooks import sheet_rows
 from nightledger.storage.files import Files
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Warehouse
 
 ARCHIVED_ROWS = Table("archived_rows", DROP_ROWS.ddl)
+FILE_ROWS = Table(
+    "file_rows", f"{DROP_ROWS.ddl}, file_size bigint, first_time timestamp_ntz, problem string"
+)
+# What tells one delivery's content from another's.
+VERSION = ["file_name", "content_hash"]
 
 _PARALLEL_MOVES = 16
-_log = logging.getLogger(__name__)
+_MOVES_PER_BATCH = 1_000
 
 
 class Drop(Protocol):
@@ -34,7 +41,29 @@ class Drop(Protocol):
         """The drop rows of the delivered files."""
 
     def archive(self, consumed: DataFrame) -> None:
-        """Archive each ``file_name`` of ``consumed`` that is not archived yet."""
+        """Archive each file of a ledger that is not archived yet."""
+
+    def archived(self, files: DataFrame) -> DataFrame:
+        """The drop rows of all backups of each ``file_name``, under their backup names."""
+
+
+def delivered_name(stored_name: Column | str) -> Column:
+    """The name under which a file came, also once it is a backup."""
+    return F.regexp_replace(stored_name, rf"(\.[0-9]+)?\{BACKUP_SUFFIX}\z", "")
+
+
+def versions(rows: DataFrame) -> DataFrame:
+    """Each ``VERSION`` among files and backups, and the ``stored_name`` of one copy of it."""
+    stored = inventory(rows).withColumnRenamed("file_name", "stored_name")
+    named = stored.withColumn("file_name", delivered_name("stored_name"))
+    return named.groupBy(*VERSION).agg(F.min("stored_name").alias("stored_name"))
+
+
+def rows_of_versions(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of some ``versions``, under the names they were delivered with."""
+    names = chosen.select(F.col("stored_name").alias("file_name"))
+    own = lookup_join(rows, names, "file_name", "left_semi")
+    return own.withColumn("file_name", delivered_name("file_name"))
 
 
 def scanned_file_name() -> Column:
@@ -53,57 +82,80 @@ class DropFolder:
     def rows(self, names: Collection[str] | None = None) -> DataFrame:
         """Read all files, or the named ones, once. The result outlives their move to the archive.
 
-        A file that is neither text nor a readable workbook gives one row without a number.
+        A file that is empty, or neither text nor a readable workbook, gives one row without a number.
         """
-        wanted = F.lit(True) if names is None else scanned_file_name().isin(list(names))
-        files = self._files(wanted)
-        is_workbook = F.col("file_name").endswith(".xlsx")
-        strays = files.where(~is_workbook & ~F.col("file_name").endswith(".txt")).drop("file_bytes")
-        landed = materialize(
-            self._lines(wanted)
-            .unionByName(self._sheets(files.where(is_workbook)), allowMissingColumns=True)
-            .unionByName(strays, allowMissingColumns=True)
-        )
-        return DROP_ROWS.conform(self._number_lines(landed))
+        return self._read(F.lit(True) if names is None else F.col("file_name").isin(list(names)))
+
+    def archived(self, files: DataFrame) -> DataFrame:
+        Files(self.spark, self.archive_path).make_folder(self.archive_path)
+        names = [row.file_name for row in files.select("file_name").distinct().collect()]
+        return replace(self, path=self.archive_path)._read(delivered_name("file_name").isin(names))
 
     def archive(self, consumed: DataFrame) -> None:
-        """Move files to the archive under their backup names, never over an earlier one.
+        """Move files to the archive as ``<name>.backup``, or ``<name>.2.backup`` and so on.
 
-        Only names leave the cluster, and no more of them than Spark holds to list the folder.
+        No backup is overwritten, and a file that was replaced since it was consumed stays.
         """
         files = Files(self.spark, self.path)
         files.make_folder(self.archive_path)
 
         def move(name: str) -> None:
-            try:
-                files.move(f"{self.path}/{name}", f"{self.archive_path}/{name}{BACKUP_SUFFIX}")
-            except FileExistsError:
-                _log.warning("%s was delivered again and is ignored; rename it to load it", name)
-
-        present = self._files(F.lit(True)).select("file_name")
-        leaving = materialize(present.join(consumed, "file_name", "left_semi"))
+            for number in count(1):
+                backup = f"{name}.{number}{BACKUP_SUFFIX}" if number > 1 else name + BACKUP_SUFFIX
+                with suppress(FileExistsError):
+                    return files.move(f"{self.path}/{name}", f"{self.archive_path}/{backup}")
+
+        delivery = ["file_name", "arrived_at", "file_size"]
+        leaving = self._files().join(consumed, delivery, "left_semi").select("file_name")
+        names = (row.file_name for row in materialize(leaving).toLocalIterator())
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            moves = [pool.submit(move, row.file_name) for row in leaving.toLocalIterator()]
-        for finished in moves:
-            finished.result()
+            while batch := list(islice(names, _MOVES_PER_BATCH)):
+                list(pool.map(move, batch))
+
+    def _read(self, wanted: Column) -> DataFrame:
+        files = self._files().where(wanted)
+        is_workbook = delivered_name("file_name").endswith(".xlsx")
+        is_text = delivered_name("file_name").endswith(".txt")
+        others = (
+            self._sheets(files.where(is_workbook)),
+            files.where(~is_workbook & ~is_text).drop("file_bytes"),
+            self._empty_files().where(wanted),
+        )
+        landed = self._lines().where(is_text & wanted)
+        landed = landed.withColumn("position", F.monotonically_increasing_id())
+        for part in others:
+            landed = landed.unionByName(part, allowMissingColumns=True)
+        return FILE_ROWS.conform(self._number_lines(materialize(landed)))
 
     @staticmethod
     def _origin() -> list[Column]:
-        arrived_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-        return [scanned_file_name().alias("file_name"), arrived_at.alias("arrived_at")]
-
-    def _files(self, wanted: Column) -> DataFrame:
-        listing = self.spark.read.format("binaryFile").load(self.path).where(wanted)
+        return [
+            scanned_file_name().alias("file_name"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+            F.col("_metadata.file_size").alias("file_size"),
+        ]
+
+    def _files(self) -> DataFrame:
+        listing = self.spark.read.format("binaryFile").load(self.path)
         return listing.select(*self._origin(), F.col("content").alias("file_bytes"))
 
-    def _lines(self, wanted: Column) -> DataFrame:
-        """Text lines with their place in a split. A large file is read by many tasks."""
-        lines = self.spark.read.text(self.path, pathGlobFilter="*.txt").where(wanted)
-        return lines.select(
+    def _empty_files(self) -> DataFrame:
+        """Spark's scans pass over files of zero bytes, as they do over hidden ones."""
+        listed = Files(self.spark, self.path).empty_files(self.path)
+        visible = (each for each in listed if not each[0].startswith((".", "_")))
+        return small_frame(self.spark, visible, "file_name string, modified bigint").select(
+            "file_name",
+            F.timestamp_millis("modified").cast("timestamp_ntz").alias("arrived_at"),
+            F.lit(0).alias("file_size"),
+            F.lit("unreadable").alias("problem"),
+        )
+
+    def _lines(self) -> DataFrame:
+        """Text lines with their split. A large file is read by many tasks."""
+        return self.spark.read.text(self.path, pathGlobFilter="*.{txt,backup}").select(
             *self._origin(),
             F.col("value").alias("raw_line"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
         )
 
     @staticmethod
@@ -121,17 +173,18 @@ class DropFolder:
 
     @staticmethod
     def _sheets(workbooks: DataFrame) -> DataFrame:
-        """Sheet rows as text. The blacklist's whole day numbers are written as ISO dates."""
-        number = cell_number(0)
-        is_date = BLACKLIST_FEED.owns_row() & (number % 1 == 0)
-        dated = F.array_prepend(
-            F.slice("cells", 2, F.size("cells")), serial_date(number).cast("string")
-        )
-        return (
-            sheet_rows(workbooks)
-            .withColumn("cells", F.when(is_date, dated).otherwise(F.col("cells")))
-            .drop("is_number", "problem")
-        )
+        """Sheet rows as text, the blacklist's date cells in ISO form. Blank rows get no number."""
+        sheet, time = F.col("sheet_name"), F.col("first_time").cast("string")
+        written = F.regexp_replace(time, " 00:00:00$", "")
+        dated = F.array_prepend(F.slice("cells", 2, F.size("cells")), written)
+        is_dated = (sheet == BLACKLIST_FEED.name) & time.isNotNull()
+        widths = (F.when(sheet == f.name, len(f.header)) for f in (BLACKLIST_FEED, TERMINAL_FEED))
+        values = F.array_compact(F.slice("cells", 1, F.coalesce(*widths, F.size("cells"))))
+        typed = {
+            "cells": F.when(is_dated, dated).otherwise(F.col("cells")),
+            "row_no": F.when(F.size(values) > 0, F.col("row_no")),
+        }
+        return sheet_rows(workbooks).withColumns(typed).drop("is_number")
 
 
 @dataclass(frozen=True)
@@ -152,3 +205,8 @@ class LandedDrop:
             leaving = consumed.select(backup_name).join(archived, "file_name", "left_anti")
             renamed = self.landed.withColumn("file_name", backup_name)
             archive.append(ARCHIVED_ROWS, lookup_join(renamed, leaving, "file_name", "left_semi"))
+
+    def archived(self, files: DataFrame) -> DataFrame:
+        names = files.select(F.concat("file_name", F.lit(BACKUP_SUFFIX)).alias("file_name"))
+        backups = Warehouse(self.landed.sparkSession, self.archive_path).read(ARCHIVED_ROWS)
+        return lookup_join(backups, names, "file_name", "left_semi")

@@ -86,28 +86,68 @@ def is_of_day(file_date: date) -> Column:
     return reduce(or_, (F.col("file_name").startswith(feed.prefix + stamp) for feed in FEEDS))
 
 
+def is_from_real_files(rows: DataFrame) -> bool:
+    """Rows read from real files also tell their ``file_size`` and any ``problem`` with the file."""
+    return "file_size" in rows.columns
+
+
 def inventory(rows: DataFrame) -> DataFrame:
     """One row per file: ``feed``, ``file_date``, ``n_rows``, ``arrived_at`` and ``loadable``.
 
-    Any transactions file can be loaded. A workbook needs a date, which its rows depend on, and its
-    feed's sheet.
+    Any transactions file with content can be loaded. A workbook needs a date, which its rows depend
+    on, and its feed's sheet. A real file also has a ``file_size``, a ``content_hash`` and maybe a
+    ``problem``. A landed one cannot change under its name, so its hash is simply 0.
     """
+    if is_from_real_files(rows):
+        content = F.xxhash64("file_size", "sheet_name", "row_no", "raw_line", F.to_json("cells"))
+        described = [F.bit_xor(content), F.max("file_size"), F.max("problem")]
+    else:
+        described = [F.lit(0).cast("bigint"), F.lit(None).cast("bigint"), F.lit(None).cast("string")]
     sheets = rows.groupBy("file_name", "sheet_name").agg(
-        F.count("row_no").alias("n_rows"), F.max("arrived_at").alias("arrived_at")
+        F.count("row_no").alias("n_rows"),
+        F.max("arrived_at").alias("arrived_at"),
+        *(each.alias(name) for each, name in zip(described, ("hash", "file_size", "problem"))),
     )
     file_date = F.coalesce(*(F.when(feed.owns_file(), feed.file_date()) for feed in FEEDS))
     is_dated_sheet = F.col("file_date").isNotNull() & (F.col("sheet_name") == F.col("feed"))
+    is_text = TRANSACTION_FEED.owns_file() & F.isnull("problem")
     return (
         sheets.withColumns({"feed": feed_name(), "file_date": file_date})
         .groupBy("file_name", "feed", "file_date")
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.max("arrived_at").alias("arrived_at"),
-            (F.count_if(TRANSACTION_FEED.owns_file() | is_dated_sheet) > 0).alias("loadable"),
+            (F.count_if(is_text | is_dated_sheet) > 0).alias("loadable"),
+            F.bit_xor("hash").alias("content_hash"),
+            F.max("file_size").alias("file_size"),
+            F.max("problem").alias("problem"),
         )
     )
 
 
+def header_check(rows: DataFrame) -> DataFrame:
+    """Per feed file, the ``status`` of its header (ok, reordered, different or missing)."""
+    header, expected = F.col("header"), F.col("expected")
+    fields = F.coalesce(*(F.when(feed.owns_row(), feed.fields()) for feed in FEEDS))
+    agreed = F.coalesce(*(F.when(feed.owns_file(), F.lit(list(feed.header))) for feed in FEEDS))
+    status = (
+        F.when(header.isNull(), "missing")
+        .when(header == expected, "ok")
+        .when(F.sort_array(header) == F.sort_array(expected), "reordered")
+        .otherwise("different")
+    )
+    n_columns = F.array_size(header).alias("n_columns")
+    headers = rows.where("row_no = 1").select("file_name", fields.alias("header")).dropna()
+    return (
+        rows.select("file_name")
+        .distinct()
+        .join(headers, "file_name", "left")
+        .withColumns({"feed": feed_name(), "expected": agreed})
+        .dropna(subset="feed")
+        .select("file_name", "feed", status.alias("status"), n_columns)
+    )
+
+
 def _once(value: Column) -> Column:
     """Evaluate an expression once per row. A plain column is copied into each filter above it."""
     return F.explode(F.array(value))

@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 _DECODED = (
     "sheet_name string, row_no bigint, cells array<string>, is_number array<boolean>, "
-    "problem string"
+    "first_time timestamp_ntz, problem string"
 )
 _ROWS_PER_BATCH = 10_000
 # Spreadsheets store a date as the number of days since this one.
@@ -31,20 +31,22 @@ def sheet_rows(files: DataFrame, sheet: str | None = None) -> DataFrame:
     """Replace each file's ``file_bytes`` by the rows of one sheet, or of all.
 
     A file that gives no rows because it is ``unreadable`` or has ``no_sheet`` of that name yields
-    one row that says so in ``problem``, and never fails the job.
+    one row that says so in ``problem``, and never fails the job. An empty sheet yields one row
+    without a number. ``first_time`` is a row's first cell read as a date, in the workbook's system.
     """
     about = files.drop("file_bytes").schema
     schema = StructType([*about.fields, *StructType.fromDDL(_DECODED).fields])
     record, batch_size = pa.struct(to_arrow_schema(schema)), _ROWS_PER_BATCH
 
     def decode_file(content: bytes) -> list[tuple]:
+        blank = (None,) * 4
         try:
             sheets = xlsx.read_sheets(content, sheet)
         except xlsx.UnreadableWorkbook:
-            return [(None, None, None, None, "unreadable")]
+            return [(None, *blank, "unreadable")]
         if not sheets:
-            return [(None, None, None, None, "no_sheet")]
-        return [(name, *row, None) for name, rows in sheets.items() for row in rows]
+            return [(None, *blank, "no_sheet")]
+        return [(name, *row, None) for name, rows in sheets.items() for row in rows or [blank]]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (

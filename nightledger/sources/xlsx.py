@@ -6,13 +6,18 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from functools import reduce
 from io import BytesIO
-from xml.etree.ElementTree import Element, ParseError, iterparse
+from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
-# A row's number, its cells' text from column A on, and which of them are numbers.
-SheetRow = tuple[int, list[str | None], list[bool]]
+# A row's number, its cells' text from column A on, which of them are numbers, and the time that
+# the first cell stands for if it is taken as a date.
+SheetRow = tuple[int, list[str | None], list[bool], datetime | None]
+
+# What day 0 is in the two date systems that a workbook can declare.
+_SYSTEM_1900, _SYSTEM_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 
 # What a truncated, encrypted or otherwise damaged file raises on the way.
 _DAMAGE = (BadZipFile, ParseError, zlib.error, EOFError, LookupError, ValueError, RuntimeError)
@@ -49,19 +54,30 @@ def _column_number(address: str) -> int:
     return reduce(lambda number, letter: number * 26 + int(letter, 36) - 9, letters, 0)
 
 
-def _rows(package: ZipFile, part: str, strings: list[str]) -> Iterator[SheetRow]:
+def _time(value: str, kind: str, day_zero: datetime) -> datetime | None:
+    """A day number to the millisecond, or an ISO date cell as its wall-clock time."""
+    try:
+        if kind == "n":
+            return day_zero + timedelta(milliseconds=round(float(value) * 86_400_000))
+        return datetime.fromisoformat(value).replace(tzinfo=None) if kind == "d" else None
+    except (ValueError, OverflowError):
+        return None
+
+
+def _rows(
+    package: ZipFile, part: str, strings: list[str], day_zero: datetime
+) -> Iterator[SheetRow]:
     """Rows and cells state their place, or else follow the one before."""
     row_no = 0
     for row in _elements(package, part, "row"):
-        row_no, column, values, numbers = int(row.get("r", row_no + 1)), 0, {}, set()
+        row_no, column, values, kinds = int(row.get("r", row_no + 1)), 0, {}, {}
         for cell in row.iterfind("{*}c"):
             column = _column_number(cell.get("r", "")) or column + 1
             if value := _value(cell, strings):
-                values[column] = value
-                if cell.get("t", "n") == "n":
-                    numbers.add(column)
+                values[column], kinds[column] = value, cell.get("t", "n")
         columns = range(1, max(values, default=0) + 1)
-        yield row_no, [values.get(n) for n in columns], [n in numbers for n in columns]
+        time = _time(values[1], kinds[1], day_zero) if 1 in values else None
+        yield row_no, [values.get(n) for n in columns], [kinds.get(n) == "n" for n in columns], time
 
 
 def read_sheets(content: bytes, only: str | None = None) -> dict[str, list[SheetRow]]:
@@ -74,10 +90,14 @@ def read_sheets(content: bytes, only: str | None = None) -> dict[str, list[Sheet
                 parts[link.attrib["Id"]] = part
                 if link.attrib["Type"].endswith("/sharedStrings"):
                     strings = [_text(entry) for entry in _elements(package, part, "si")]
-            for sheet in _elements(package, "xl/workbook.xml", "sheet"):
+            book = fromstring(package.read("xl/workbook.xml"))
+            flags = {each.get("date1904") for each in book.iterfind("{*}workbookPr")}
+            day_zero = _SYSTEM_1904 if flags & {"1", "true"} else _SYSTEM_1900
+            for sheet in book.iterfind("{*}sheets/{*}sheet"):
                 about = {name.rpartition("}")[2]: value for name, value in sheet.items()}
                 if only in (None, about["name"]):
-                    sheets[about["name"]] = list(_rows(package, parts[about["id"]], strings))
+                    rows = _rows(package, parts[about["id"]], strings, day_zero)
+                    sheets[about["name"]] = list(rows)
             return sheets
     except _DAMAGE as damage:
         raise UnreadableWorkbook(str(damage)) from damage

@@ -27,6 +27,12 @@ class Files:
     def names(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def empty_files(self, folder: str) -> list[tuple[str, int]]:
+        """The name and modification time, in milliseconds, of each file of zero bytes."""
+        entries = self._system.listStatus(self._path(folder))
+        empty = (entry for entry in entries if entry.getLen() == 0 and entry.isFile())
+        return [(entry.getPath().getName(), entry.getModificationTime()) for entry in empty]
+
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in order."""
         found = self._system.globStatus(self._path(pattern)) or ()

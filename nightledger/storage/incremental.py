@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,15 +23,21 @@ def days_of(rows: DataFrame, column: str) -> list[date | None]:
     return [row[0] for row in rows.select(day(column)).distinct().collect()]
 
 
+def has_piled_up(draft: Draft, table: Table) -> bool:
+    return len(draft.tables.get(table.name, {}).get(ANY_DAY, ())) >= MAX_SMALL_LOADS
+
+
 def append_batch(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    """Append one of very many loads, first gathering the small ones that have piled up."""
-    piled_up = len(draft.tables.get(table.name, {}).get(ANY_DAY, ()))
+    """Append one of very many loads that each touch many days.
+
+    A small one is kept whole rather than split into a tiny file per day, until it is gathered.
+    """
     if table.day_of is None:
-        if piled_up >= MAX_SMALL_LOADS:
+        if has_piled_up(draft, table):
             draft.replace(table, draft.read(table))
-    elif piled_up >= MAX_SMALL_LOADS or not reads_within_one_split(draft.undivided(table)):
+    elif has_piled_up(draft, table) or not reads_within_one_split(draft.undivided(table)):
         draft.divide(table)
-    return draft.append(table, rows)
+    return (draft.append_undivided if reads_within_one_split(rows) else draft.append)(table, rows)
 
 
 def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
@@ -46,9 +52,15 @@ def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     return append_batch(draft, table, offered.distinct().subtract(stored))
 
 
-def add_up(draft: Draft, table: Table, increments: DataFrame, keys: Sequence[str]) -> None:
+def add_up(
+    draft: Draft,
+    table: Table,
+    increments: DataFrame,
+    keys: Sequence[str],
+    finish: Callable[[DataFrame], DataFrame] = lambda sums: sums,
+) -> None:
     """Add increments to a table of sums. Every column that is not a key is summed."""
     days = days_of(increments, table.day_of) if draft.has(table) else None
     sums = (F.sum(name).alias(name) for name in table.columns if name not in keys)
     both = draft.read(table, days).union(increments.select(*table.columns))
-    draft.replace_days(table, both.groupBy(*keys).agg(*sums), days)
+    draft.replace_days(table, finish(both.groupBy(*keys).agg(*sums)), days)

@@ -74,10 +74,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table."""
+def materialize(
+    rows: DataFrame, compression: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return that table.
+
+    To outlive the enclosing scope, it can go into a ``folder`` that is an outer ``scratch_path``.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = f"{folder or _current_folder(spark)}/table-{uuid4().hex}"
     rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -15,6 +15,7 @@ from contextlib import contextmanager, suppress
 from copy import deepcopy
 from dataclasses import dataclass, field
 from datetime import date
+from pathlib import PurePosixPath
 from threading import Lock
 from uuid import uuid4
 
@@ -26,7 +27,7 @@ from nightledger.schemas import Table
 from nightledger.session import small_frame
 from nightledger.storage.files import Files, OwnFolder
 from nightledger.storage.scratch import scratch_scope
-from nightledger.storage.sizes import reads_only_tiny_tables, reads_within_one_split
+from nightledger.storage.sizes import reads_only_tiny_tables
 
 # A table's folders by the day they hold: an ISO date, or one of the two labels below.
 Folders = dict[str, list[str]]
@@ -111,17 +112,22 @@ class Draft(Release):
             self._add(table, self._write_whole(table, self.read(table)))
 
     def append(self, table: Table, rows: DataFrame, staging: Table | None = None) -> DataFrame:
-        """Add rows to a table, and return them as written. They also become all of ``staging``.
-
-        A small load is kept whole rather than being split into a tiny file per day.
-        """
-        by_day = table.day_of is not None and not reads_within_one_split(rows)
-        written = self._write_days(table, rows) if by_day else self._write_whole(table, rows)
+        """Add rows to a table, and return them as written. They also become all of ``staging``."""
+        written = (self._write_days if table.day_of else self._write_whole)(table, rows)
         self._add(table, written)
         if staging:
             self.tables[staging.name] = written
         return self._scan(table, written)
 
+    def append_undivided(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``append`` into one folder, which the caller has to ``divide`` in time."""
+        written = self._write_whole(table, rows)
+        self._add(table, written)
+        return self._scan(table, written)
+
+    def clear(self, table: Table) -> None:
+        self.tables[table.name] = {}
+
     def copy(self, source: Table, target: Table) -> None:
         """Make ``target`` hold what ``source`` holds now. They share the files."""
         self.tables[target.name] = deepcopy(self.tables.get(source.name, {}))
@@ -203,11 +209,12 @@ class Warehouse:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
+        self._newest_seen = 0
 
     def current(self) -> Release:
         """The latest release, or an empty one numbered 0 if nothing was ever published."""
-        path = self._files.last_match(f"{self.root}/releases/*.json")
-        return self._open(path) if path else Release(self.spark)
+        number = self._newest_number()
+        return self._open(self._release_path(number)) if number else Release(self.spark)
 
     def read(self, table: Table, days: Days | None = None) -> DataFrame:
         return self.current().read(table, days)
@@ -256,6 +263,27 @@ class Warehouse:
             candidates += self._files.matches(f"{folder}/day=*") if is_shared else [folder]
         return [folder for folder in candidates if folder not in needed]
 
+    def _release_path(self, number: int) -> str:
+        return f"{self.root}/releases/{number:010d}.json"
+
+    def _newest_number(self) -> int:
+        """Releases count up without gaps, so a few probes beyond a known one find the last.
+
+        The folder is listed only to find a start, if its first releases have been cleared away.
+        """
+        known = max(self._newest_seen, 1)
+        if not self._files.exists(self._release_path(known)):
+            last = self._files.last_match(f"{self.root}/releases/*.json")
+            known = int(PurePosixPath(last).stem) if last else 0
+        step = 1
+        while step:
+            if self._files.exists(self._release_path(known + step)):
+                known, step = known + step, 2 * step
+            else:
+                step //= 2
+        self._newest_seen = known
+        return known
+
     def _apply(self, base: Release, changed: Release) -> None:
         """Record the changes as the next release; again if another process takes that number."""
         while True:
@@ -274,5 +302,5 @@ class Warehouse:
         """Own folders are listed relative to the root, so a warehouse can be moved or copied."""
         relative = _with_prefix(tables, f"{self.root}/", "./")
         text = json.dumps({"number": number, "tables": relative, "notes": notes}, indent=1)
-        self._files.create_text(f"{self.root}/releases", f"{number:010d}.json", text)
+        self._files.create_text(*self._release_path(number).rsplit("/", 1), text)
         _log.info("published release %d of %s", number, self.root)

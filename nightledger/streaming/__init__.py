@@ -1,9 +1,9 @@
 """Structured Streaming jobs that work between the nightly runs; see ``runner``."""
 
 from nightledger.streaming.alerts import stream_blacklist_matches, stream_fraud_alerts
+from nightledger.streaming.clients import stream_clients_upsert
 from nightledger.streaming.ingest import (
     stream_blacklist_ingest,
-    stream_clients_upsert,
     stream_terminals_upsert,
     stream_transactions_dedup,
     stream_transactions_ingest,

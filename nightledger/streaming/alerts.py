@@ -21,7 +21,7 @@ from nightledger.plans.fraud.rules import (
     bad_passport,
     contract_ended,
 )
-from nightledger.plans.links import cardholders, clients, screened_clients
+from nightledger.plans.links import cardholders, clients, latest_time, screened_clients
 from nightledger.schemas import BLACKLIST, TRANSACTIONS, Table
 from nightledger.session import together
 from nightledger.site import blank_warehouse, open_tables
@@ -72,7 +72,7 @@ def raise_alerts(tables: Release) -> StreamJob:
 
     def apply(draft: Draft, payments: DataFrame) -> None:
         alerts = (
-            lookup_join(payments, at_risk(holders, payments, any_rule), "card_num")
+            lookup_join(payments, at_risk(holders, latest_time(payments), any_rule), "card_num")
             .withColumn("event_type", F.explode(events))
             .dropna(subset="event_type")
             .withColumnsRenamed({"trans_date": "event_dt", "passport_num": "passport"})

@@ -7,13 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.operators.marks import change_time
-from nightledger.operators.merge import upsert
-from nightledger.operators.ordering import latest_per_key
 from nightledger.plans.load.transactions import QUARANTINE
-from nightledger.schemas import CLIENTS, TERMINALS, TRANSACTIONS, Table
+from nightledger.schemas import TERMINALS, TRANSACTIONS, Table
 from nightledger.session import together
-from nightledger.site import blank_warehouse, rehearsal_warehouse
+from nightledger.site import blank_warehouse
 from nightledger.sources.feeds import (
     blacklist_rows,
     malformed,
@@ -22,7 +19,6 @@ from nightledger.sources.feeds import (
     well_formed,
 )
 from nightledger.storage.incremental import append_batch, append_unseen
-from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft
 from nightledger.streaming.runner import StreamJob, catch_up, catch_up_with_drop
 
@@ -42,9 +38,6 @@ CURRENT_TERMINALS = Table(
     "terminal_id string, terminal_type string, terminal_city string, terminal_address string, "
     "first_seen date, last_seen date, active boolean, file_name string, row_no bigint",
 )
-# The newest change time streamed per client. An unchanged record leaves the dimension's dates
-# alone, yet still makes the records before it stale.
-CLIENT_CLOCKS = Table("client_clocks", "client_id string, changed timestamp_ntz")
 
 
 def _append_lines(draft: Draft, lines: DataFrame) -> None:
@@ -92,29 +85,9 @@ def _merge_sightings(draft: Draft, sightings: DataFrame) -> None:
     draft.replace(CURRENT_TERMINALS, merged)
 
 
-def _dated(records: DataFrame) -> DataFrame:
-    return records.withColumn("changed", change_time())
-
-
-def _merge_clients(draft: Draft, records: DataFrame) -> None:
-    """Only the batch's clients are looked up, so a small batch never shuffles the dimension."""
-    stored, clocks = draft.read(CLIENTS.table), draft.read(CLIENT_CLOCKS)
-    latest = latest_per_key(records, ["client_id"], ["changed"])
-    known = CLIENT_CLOCKS.conform(_dated(stored)).union(clocks).toDF("client_id", "known")
-    stale = known.join(latest, "client_id").where("changed < known").select("client_id")
-    fresh = CLIENTS.table.conform(latest.join(stale, "client_id", "left_anti"))
-    ticks = clocks.union(CLIENT_CLOCKS.conform(records))
-    writes = {
-        CLIENTS.table: upsert(stored, materialize(fresh), CLIENTS),
-        CLIENT_CLOCKS: ticks.groupBy("client_id").agg(F.max("changed").alias("changed")),
-    }
-    together(draft.spark, (partial(draft.replace, *write) for write in writes.items()))
-
-
 INGEST_TRANSACTIONS = StreamJob("ingest_transactions", transaction_lines, _append_lines)
 INGEST_BLACKLIST = StreamJob("ingest_blacklist", _listings, _merge_listings)
 UPSERT_TERMINALS = StreamJob("upsert_terminals", _sightings, _merge_sightings)
-UPSERT_CLIENTS = StreamJob("upsert_clients", _dated, _merge_clients)
 DEDUPLICATE = StreamJob("deduplicate", TRANSACTIONS.conform, _append_first_occurrences)
 
 
@@ -139,13 +112,6 @@ def stream_terminals_upsert(spark: SparkSession, location: str) -> DataFrame:
     return warehouse.read(CURRENT_TERMINALS).drop("file_name", "row_no")
 
 
-def stream_clients_upsert(spark: SparkSession, location: str) -> DataFrame:
-    """The client dimension after a stream of records, of which stale and unchanged are ignored."""
-    warehouse = rehearsal_warehouse(spark, location)
-    catch_up(UPSERT_CLIENTS, location, CLIENTS.source, warehouse)
-    return warehouse.read(CLIENTS.table)
-
-
 def stream_transactions_dedup(spark: SparkSession, location: str) -> DataFrame:
     """Each operation once, however much later it is resent. Corrections differ, so they pass."""
     warehouse = blank_warehouse(spark)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.dates import hour_start
+from nightledger.functions.dates import day, hour_start
 from nightledger.functions.payments import is_failed, is_payment
 from nightledger.operators.timeline import merge_spans
 from nightledger.schemas import TRANSACTIONS, Table
@@ -52,12 +52,24 @@ def _failures(operations: DataFrame) -> DataFrame:
     return FAILURES.conform(operations.where(is_failed() & F.col("card_num").isNotNull()))
 
 
+def _reached(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored bursts that lie within the gap of a day's new failures on the same card."""
+    made_at, gap = F.col("trans_date"), F.lit(BURST_GAP)
+    spells = fresh.groupBy("card_num", day(made_at).alias("day")).agg(
+        F.min(made_at).alias("earliest"), F.max(made_at).alias("latest")
+    )
+    opens, closes = F.col("first_dt") - gap, F.col("last_dt") + gap
+    by_day = stored.withColumn("day", F.explode(F.sequence(day(opens), day(closes))))
+    nearby = by_day.join(spells, ["card_num", "day"])
+    return nearby.where((opens <= F.col("latest")) & (F.col("earliest") <= closes))
+
+
 def _extend_bursts(draft: Draft, failures: DataFrame) -> None:
-    """Merge new failures into the stored bursts that end late enough to reach them."""
+    """Rewrite the days of new failures, and of the stored bursts that they reach."""
     fresh = append_unseen(draft, FAILURES, failures)
     if days := days_of(fresh, "trans_date"):
-        first = min(days)
-        days = {*days, *(each for each in draft.days(BURSTS) if (first - each).days <= 1)}
+        if later := [each for each in draft.days(BURSTS) if (min(days) - each).days <= 1]:
+            days = {*days, *days_of(_reached(draft.read(BURSTS, later), fresh), "last_dt")}
         singles = fresh.select("card_num", "trans_date", "trans_date", F.lit(1))
         spans = draft.read(BURSTS, days).union(singles)
         draft.replace_days(BURSTS, merge_spans(spans, "card_num", "n_failures", BURST_GAP), days)

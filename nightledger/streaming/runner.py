@@ -18,24 +18,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.schemas import DROP_ROWS, Table
 from nightledger.site import drop_folder
-from nightledger.sources.drop import DropFolder, scanned_file_name
-from nightledger.sources.feeds import transaction_lines, well_formed
+from nightledger.sources.drop import (
+    VERSION,
+    DropFolder,
+    delivered_name,
+    rows_of_versions,
+    scanned_file_name,
+    versions,
+)
+from nightledger.sources.feeds import feed_name, transaction_lines, well_formed
 from nightledger.storage.files import Files
+from nightledger.storage.incremental import append_batch
+from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Warehouse
 
 # A backlog is worked off in batches of at most this size.
 _BYTES_PER_BATCH = 256 * 2**30
 _FILES_PER_BATCH = 10_000
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+# Moving a file keeps its modification time, so a new backup may look very old.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``prepare`` filters and projects the arriving rows; ``apply`` writes one batch of those."""
+    """``prepare`` filters and projects the arriving rows; ``apply`` writes one batch of those.
+
+    ``finish`` completes what batches have put off, once the stream has caught up.
+    """
 
     name: str
     prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Draft, DataFrame], None]
+    finish: Callable[[Warehouse], None] = lambda _: None
 
 
 def from_files(job: StreamJob) -> StreamJob:
@@ -81,15 +96,34 @@ def start(
 def start_on_folder(
     job: StreamJob, folder: DropFolder, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """``start`` a job on real files. The stream finds new names; each batch reads those files."""
+    """``start`` a job on real files, taking each version of a file once wherever it lies.
+
+    The stream finds names in the drop and in the archive, so it misses no file that a run archived
+    while it was down. A changed file under an old name is seen once a run has archived it.
+    """
+    taken = Table(f"files_of_{job.name}", "file_name string, content_hash bigint, stored_name string")
+
+    def feed_files(listing: DataFrame) -> DataFrame:
+        named = listing.select(delivered_name("stored_name").alias("file_name"))
+        return named.where(feed_name().isNotNull())
+
+    def apply(draft: Draft, files: DataFrame) -> None:
+        names = {name for (name,) in files.collect()}
+        rows = folder.rows(names).union(folder.archived(files))
+        found = materialize(versions(rows))
+        if lost := files.join(found, "file_name", "left_anti").first():
+            raise FileNotFoundError(f"{lost.file_name} is neither in the drop nor in the archive")
+        unseen = append_batch(draft, taken, found.join(draft.read(taken), VERSION, "left_anti"))
+        job.apply(draft, job.prepare(rows_of_versions(rows, unseen)))
 
-    def apply(draft: Draft, names: DataFrame) -> None:
-        job.apply(draft, job.prepare(folder.rows([name for (name,) in names.collect()])))
+    def follow(path: str) -> DataFrame:
+        reader = folder.spark.readStream.format("binaryFile").schema(_LISTING)
+        listing = reader.option("maxFilesPerTrigger", _FILES_PER_BATCH).option("maxFileAge", _ANY_AGE)
+        return listing.load(path).select(scanned_file_name().alias("stored_name"))
 
-    reader = folder.spark.readStream.format("binaryFile").schema(_LISTING)
-    listing = reader.option("maxFilesPerTrigger", _FILES_PER_BATCH).load(folder.path)
-    by_name = replace(job, prepare=lambda files: files.select(scanned_file_name()), apply=apply)
-    return start(by_name, listing, warehouse, every)
+    Files(folder.spark, folder.archive_path).make_folder(folder.archive_path)
+    arrivals = follow(folder.path).union(follow(folder.archive_path))
+    return start(replace(job, prepare=feed_files, apply=apply), arrivals, warehouse, every)
 
 
 def catch_up_with_drop(job: StreamJob, location: str, warehouse: Warehouse) -> None:
@@ -103,3 +137,4 @@ def catch_up_with_drop(job: StreamJob, location: str, warehouse: Warehouse) -> N
 def catch_up(job: StreamJob, location: str, table: Table, warehouse: Warehouse) -> None:
     """Run a job over the rows of a location's table that it has not seen yet."""
     start(job, follow_table(warehouse.spark, location, table), warehouse).awaitTermination()
+    job.finish(warehouse)

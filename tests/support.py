@@ -81,7 +81,7 @@ def sheet_xml(rows):
     return "".join(row(row_no, values) for row_no, values in enumerate(rows, 1))
 
 
-def workbook(sheets, shared=""):
+def workbook(sheets, shared="", properties=""):
     """The bytes of an .xlsx file, from each sheet's row XML and the shared strings' XML."""
     space = "http://schemas.openxmlformats.org"
     main = f'xmlns="{space}/spreadsheetml/2006/main"'
@@ -94,7 +94,7 @@ def workbook(sheets, shared=""):
             links += f'<Relationship Id="r{n}" Type="{kinds}/worksheet" Target="w/{n}.xml"/>'
             data = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
             package.writestr(f"xl/w/{n}.xml", data)
-        book = f'<workbook {main} xmlns:r="{kinds}"><sheets>{listed}</sheets></workbook>'
+        book = f'<workbook {main} xmlns:r="{kinds}">{properties}<sheets>{listed}</sheets></workbook>'
         package.writestr("xl/workbook.xml", book)
         package.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         package.writestr("xl/s.xml", f"<sst {main}>{shared}</sst>")

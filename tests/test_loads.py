@@ -7,10 +7,11 @@ import pytest
 from nightledger.plans.load import terminals_cycle
 from nightledger.plans.load.blacklist import load_blacklist, recover_entries
 from nightledger.plans.load.dimensions import cycle_source, cycle_terminals, resync
-from nightledger.plans.load.history import history_table, record_history
+from nightledger.plans.load.history import record_history
 from nightledger.plans.load.intake import LANDED_ROWS, sweep_drop
 from nightledger.plans.load.repairs import repair_quarantine
 from nightledger.plans.load.totals import DAILY_TOTALS, refresh_totals
+from nightledger.plans.load.trail import history_table
 from nightledger.plans.load.transactions import (
     QUARANTINE,
     compact_transactions,
@@ -97,13 +98,16 @@ def test_only_faults_of_notation_are_repaired_and_only_once(spark, tmp_path):
     # Corrupted lines made up for the test.
     clear = [line("01.03.2024", "1 001 250.5", ";"), line("2024-03-01", "1 001 250,50")]
     doubtful = [line("2024-03-01", "1.250"), line("01/03/2024", "1"), line("2024-03-01", "12 50")]
+    clear.append(line("2024-03-01", "-1 000 000 000 000 001,50"))
+    doubtful += [line("2024-03-01", "1 000 00"), line("2024-03-01", "1000 000")]
     rows = text_file("transactions_x.txt", *clear, *doubtful)
     site = rehearsal(spark, write_location(tmp_path, drop_rows=rows))
     load_transactions(site)
-    assert repair_quarantine(site.warehouse).count() == 2
+    assert repair_quarantine(site.warehouse).count() == 3
     assert repair_quarantine(site.warehouse).isEmpty()
     expected = payment(1, "2024-03-01 10:00", amount="1001250.50")
-    assert bag(site.warehouse.read(TRANSACTIONS)) == bag([expected] * 2)
+    largest = payment(1, "2024-03-01 10:00", amount="-1000000000000001.50")
+    assert bag(site.warehouse.read(TRANSACTIONS)) == bag([expected, expected, largest])
     assert bag(site.warehouse.read(QUARANTINE).select("raw_line")) == bag(zip(doubtful))
 
 

@@ -7,15 +7,29 @@ import pytest
 
 from nightledger.cli import main
 from nightledger.plans.load import daily_backfill
+from nightledger.plans.load.intake import RejectedFiles
 from nightledger.plans.load.nightly import BACKFILL_LOG, create_warehouse, run_backfill, run_nightly
+from nightledger.plans.load.receipts import (
+    load_transactions_with_receipt,
+    load_workbooks_with_receipt,
+)
 from nightledger.plans.load.totals import DAILY_TOTALS, refresh_totals
 from nightledger.plans.load.transactions import QUARANTINE
-from nightledger.schemas import CLIENTS, DIMENSIONS, FRAUD_MART, MARKS, TERMINALS, TRANSACTIONS
+from nightledger.schemas import (
+    BLACKLIST,
+    CLIENTS,
+    DIMENSIONS,
+    FRAUD_MART,
+    MARKS,
+    TERMINALS,
+    TRANSACTIONS,
+)
 from nightledger.site import Site
 from nightledger.sources.bank import BankExport
 from nightledger.sources.drop import DropFolder
 from nightledger.statements import statement
 from nightledger.storage.warehouse import Warehouse
+from nightledger.streaming.ingest import INGESTED_TRANSACTIONS
 from nightledger.streaming.monitors import TERMINAL_HOURS
 from tests.support import (
     HEADER,
@@ -147,6 +161,51 @@ def test_stream_and_single_load_from_the_command_line(site):
     assert site.warehouse.read(TRANSACTIONS).count() == 1
 
 
+def test_changed_file_under_an_old_name_loads_once_and_an_identical_one_never(site):
+    extra, receipts = "99;2024-03-31 11:00:00;1;c1;PAYMENT;SUCCESS;T1", []
+    for more_lines in ([], [extra], []):
+        deliver_payment(site, date(2024, 3, 31), *more_lines)
+        receipt = load_transactions_with_receipt(site).select("status", "n_appended", "n_backups")
+        receipts += receipt.collect()
+    assert receipts == [("loaded", 1, 1), ("loaded", 2, 2), ("repeat", 0, 2)]
+    assert bag(site.warehouse.read(TRANSACTIONS).select("trans_id")) == {(31,): 2, (99,): 1}
+    assert names(site.drop.path) == []
+    assert command(site, "back-out", "transactions_31032024.txt") == 0
+    assert site.warehouse.read(TRANSACTIONS).isEmpty()
+
+
+def test_all_date_forms_load_and_files_that_cannot_are_reported(site):
+    iso_row = '<row r="2"><c t="d"><v>2024-04-01T00:00:00Z</v></c><c><v>3</v></c></row>'
+    in_1904 = sheet_xml([["date"], [FIRST_OF_APRIL - 1462, 2], [FIRST_OF_APRIL, "four years on"]])
+    in_1900 = sheet_xml([["date"], [FIRST_OF_APRIL, 1], [], [FIRST_OF_APRIL + 0.5, "noon"]])
+    # The damaged files are made up for the test.
+    files = [
+        (workbook({"blacklist": in_1900}), "loaded", 2, 1),
+        (workbook({"blacklist": in_1904}, properties='<workbookPr date1904="1"/>'), "loaded", 2, 1),
+        (workbook({"blacklist": iso_row}), "loaded", 1, 1),
+        (workbook({"blacklist": ""}), "loaded", 0, 0),
+        (workbook({"other": in_1900}), "no_sheet", 0, 0),
+        (workbook({"blacklist": in_1900})[:-30], "unreadable", 0, 0),
+        (b"", "unreadable", 0, 0),
+    ]
+    for number, (content, *_) in enumerate(files):
+        Path(site.drop.path, f"passport_blacklist_01042024_{number}.xlsx").write_bytes(content)
+    with pytest.warns(RejectedFiles, match="3 files"):
+        receipt = load_workbooks_with_receipt(site)
+    assert [row[2:5] for row in sorted(receipt.collect())] == [each[1:] for each in files]
+    assert bag(site.warehouse.read(BLACKLIST)) == bag((n, date(2024, 4, 1)) for n in "123")
+    assert len(names(site.drop.path)) == 3
+
+
+def test_stream_takes_each_file_once_even_if_it_was_archived_meanwhile(site):
+    deliver_payment(site, date(2024, 3, 30))
+    assert command(site, "stream", "transactions") == 0
+    deliver_payment(site, date(2024, 3, 31))
+    assert command(site, "job", "load-transactions") == 0
+    assert command(site, "stream", "transactions") == 0
+    assert bag(site.warehouse.read(INGESTED_TRANSACTIONS).select("trans_id")) == {(30,): 1, (31,): 1}
+
+
 def test_totals_count_each_file_once_whoever_sees_it_first(site):
     deliver_payment(site, date(2024, 3, 31))
     refresh_totals(site)

@@ -1,17 +1,20 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.functions import spark_partition_id
 
 from nightledger.catalog import QUERIES
 from nightledger.operators.sketches import selective_join
-from nightledger.plans.links import with_city
+from nightledger.plans.links import time_bound, with_city
 from nightledger.schemas import TRANSACTIONS
 from nightledger.site import open_tables
 from nightledger.storage.scratch import materialize
-from tests.support import bag
+from nightledger.storage.warehouse import Release
+from tests.support import at, bag, write_location
 
 
 def plan_of(frame):
@@ -23,9 +26,9 @@ def plans(monkeypatch):
     """Runs a query and returns the plans of its result and of everything it wrote on the way."""
     seen, write = [], DataFrameWriter.parquet
 
-    def recording(writer, path):
+    def recording(writer, path, **options):
         seen.append(plan_of(writer._df))
-        write(writer, path)
+        write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return lambda name, *inputs: "\n".join([plan_of(QUERIES[name](*inputs)), *seen])
@@ -38,6 +41,49 @@ def test_both_rules_share_one_narrow_filtered_scan_of_the_facts(spark, awkward,
     assert "EqualTo(oper_type,PAYMENT)" in details
 
 
+def passes_over_facts(session, name, location):
+    """The scans of the stored facts in all that a query runs, probes and counts included."""
+    shared = session._jsparkSession.sharedState()
+
+    def executions():
+        shared.sparkContext().listenerBus().waitUntilEmpty()
+        return shared.statusStore().executionsList()
+
+    session.range(1).collect()
+    last_before = executions().last().executionId()
+    QUERIES[name](session, location).collect()
+    newest_first, passes = executions().reverse().iterator(), 0
+    while (execution := newest_first.next()).executionId() > last_before:
+        nodes = execution.physicalPlanDescription()
+        scans = re.findall(r"\(\d+\) Scan parquet \n(.*)\n.*\nLocation.*fact_transactions\.", nodes)
+        passes += len(set(scans))
+    return passes
+
+
+@pytest.mark.parametrize(
+    ("name", "most"), [("fraud_city_hop", 2), ("payment_anomaly_model", 2), ("fraud_mart", 3)]
+)
+def test_facts_are_read_only_a_few_times_without_broadcasts(stressed, awkward, name, most):
+    assert 0 < passes_over_facts(stressed, name, awkward) <= most
+
+
+def test_backfill_reads_the_stored_facts_three_times_however_many_days_wait(spark, awkward):
+    assert passes_over_facts(spark, "daily_backfill", awkward) == 3
+
+
+def test_time_bound_of_facts_stored_by_day_takes_no_scan(spark):
+    by_day = Release(spark, tables={TRANSACTIONS.name: {"2024-03-01": ["/never/opened"]}})
+    assert time_bound(by_day) == at("2024-03-01 23:59:59.999999")
+
+
+def test_pairs_of_namesakes_are_spread_over_all_tasks(spark, tmp_path):
+    namesakes = [(f"k{n}", "Doe", "Jo", None, date(1990, 1, 1)) for n in range(5_000)]
+    pairs = QUERIES["client_near_duplicates"](spark, write_location(tmp_path, dim_clients=namesakes))
+    per_task = [count for _, count in pairs.groupBy(spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5_000 * 4_999 // 2
+    assert len(per_task) == 8 and max(per_task) < sum(per_task) / 4
+
+
 def test_lookup_is_broadcast_only_if_it_passes_the_size_check(spark, stressed, awkward):
     def city_join(session):
         tables = open_tables(session, awkward)

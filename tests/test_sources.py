@@ -20,6 +20,7 @@ from nightledger.plans.load import (
 from nightledger.schemas import CARDS
 from nightledger.sources.bank import BankDatabase
 from nightledger.sources.drop import DropFolder
+from nightledger.sources.feeds import inventory
 from nightledger.sources.xlsx import UnreadableWorkbook, read_sheets
 from tests.support import at, bag, sheet_xml, workbook, write_location
 
@@ -38,21 +39,24 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(stressed, tmp_path
 def test_damaged_and_stray_files_are_listed_but_not_loadable(spark, tmp_path):
     good = workbook({"terminals": sheet_xml([["id"], ["T1"]])})
     files = {"terminals_01032024.xlsx": good, "terminals_02032024.xlsx": good[:90], "a.gz": b"?"}
+    files["transactions_01032024.txt"] = b""
     (tmp_path / "drop").mkdir()
     for name, content in files.items():
         (tmp_path / "drop" / name).write_bytes(content)
     listed = drop_discover(spark, str(tmp_path)).select("file_name", "n_rows", "loadable")
-    assert bag(listed) == bag(zip(files, (2, 0, 0), (True, False, False)))
+    assert bag(listed) == bag(zip(files, (2, 0, 0, 0), (True, False, False, False)))
 
 
-def test_archiving_never_overwrites_an_earlier_backup(spark, tmp_path):
+def test_archiving_overwrites_no_backup_and_spares_a_file_replaced_meanwhile(spark, tmp_path):
     drop = DropFolder(spark, str(tmp_path), str(tmp_path / "archive"))
-    consumed = spark.sql("SELECT 'transactions_1.txt' AS file_name")
     for content in ("first", "second"):
         (tmp_path / "transactions_1.txt").write_text(content)
-        drop.archive(consumed)
+        drop.archive(consumed := inventory(drop.rows()))
+    (tmp_path / "transactions_1.txt").write_text("not consumed")
+    drop.archive(consumed)
     assert (tmp_path / "archive" / "transactions_1.txt.backup").read_text() == "first"
-    assert (tmp_path / "transactions_1.txt").read_text() == "second"
+    assert (tmp_path / "archive" / "transactions_1.txt.2.backup").read_text() == "second"
+    assert (tmp_path / "transactions_1.txt").read_text() == "not consumed"
 
 
 def test_decoder_reads_every_way_of_storing_a_cell():
@@ -63,10 +67,10 @@ def test_decoder_reads_every_way_of_storing_a_cell():
         '<row><c r="AA5"><v>1</v></c></row><row/>'
     )
     (read,) = read_sheets(workbook({"cover": "", "data": rows}, shared), "data").values()
-    assert read[0] == (3, [None, " ab ", None, "0012"], [False, False, False, True])
-    assert read[1] == (4, ["x\ry", None, "7"], [False] * 3)
+    assert read[0] == (3, [None, " ab ", None, "0012"], [False, False, False, True], None)
+    assert read[1] == (4, ["x\ry", None, "7"], [False] * 3, None)
     assert read[2][1] == [None] * 26 + ["1"]
-    assert read[3] == (6, [], [])
+    assert read[3] == (6, [], [], None)
 
 
 def test_decoder_reports_any_damage_as_an_unreadable_workbook():

@@ -1,5 +1,6 @@
 """Streams end up the same whatever the arrival order, batching and restarts."""
 
+from itertools import permutations
 from pathlib import Path
 from random import Random
 
@@ -9,7 +10,7 @@ from nightledger.schemas import BLACKLIST, CLIENTS, DROP_ROWS, TRANSACTIONS
 from nightledger.session import small_frame
 from nightledger.site import blank_warehouse, open_tables, rehearsal_warehouse
 from nightledger.storage.warehouse import Warehouse
-from nightledger.streaming import alerts, ingest, monitors
+from nightledger.streaming import alerts, clients, ingest, monitors
 from nightledger.streaming.runner import (
     apply_once,
     catch_up,
@@ -18,7 +19,7 @@ from nightledger.streaming.runner import (
     start,
 )
 from tests.awkward import awkward_tables
-from tests.support import HEADER, bag, client, payment, stated, write_table
+from tests.support import HEADER, bag, client, payment, stated, write_location, write_table
 
 INSTALMENTS = 3
 CASES = {
@@ -28,7 +29,7 @@ CASES = {
         ingest.INGESTED_TRANSACTIONS,
     ),
     "stream_blacklist_ingest": (ingest.INGEST_BLACKLIST, DROP_ROWS, ingest.CURRENT_BLACKLIST),
-    "stream_clients_upsert": (ingest.UPSERT_CLIENTS, CLIENTS.source, CLIENTS.table),
+    "stream_clients_upsert": (clients.UPSERT_CLIENTS, CLIENTS.source, CLIENTS.table),
     "stream_transactions_dedup": (ingest.DEDUPLICATE, TRANSACTIONS, ingest.DISTINCT_TRANSACTIONS),
     "stream_terminal_hourly": (
         monitors.COUNT_TERMINAL_HOURS,
@@ -107,13 +108,38 @@ def test_entries_and_payments_match_whichever_comes_first(request, session, awkw
     assert bag(warehouse.read(alerts.MATCHES)) == stated(awkward, "stream_blacklist_matches")
 
 
-def test_unchanged_record_still_makes_older_ones_stale(spark):
-    warehouse, job = blank_warehouse(spark), ingest.UPSERT_CLIENTS
-    for number, (phone, day) in enumerate([("1", 1), ("1", 3), ("2", 2)]):
-        record = client("k1", phone=phone, updated=f"2024-03-0{day}")
-        batch = job.prepare(small_frame(spark, [record], CLIENTS.table.ddl))
-        apply_once(job, warehouse, batch, number)
-    assert warehouse.read(CLIENTS.table).first().phone == "1"
+def test_records_of_one_client_give_the_same_row_in_any_order_and_batching(spark, tmp_path):
+    # Each order of the three records is played on a client of its own.
+    orders = dict(enumerate(permutations([("1", 1), ("1", 3), ("2", 2)])))
+    stored = [client(str(n), phone="0", updated="2024-03-01") for n in orders]
+    expected = bag(client(str(n), phone="1", updated="2024-03-03") for n in orders)
+    job, location = clients.UPSERT_CLIENTS, write_location(tmp_path, dim_clients=stored)
+    for batches in ([[0, 1, 2]], [[0], [1, 2]], [[0], [1], [2]]):
+        warehouse = rehearsal_warehouse(spark, location)
+        for number, turns in enumerate(batches):
+            sent = ((str(n), *order[turn]) for n, order in orders.items() for turn in turns)
+            records = [client(n, phone=phone, updated=f"2024-03-0{day}") for n, phone, day in sent]
+            apply_once(job, warehouse, small_frame(spark, records, CLIENTS.table.ddl), number)
+            job.finish(warehouse)
+        assert bag(warehouse.read(CLIENTS.table)) == expected
+
+
+def test_batch_of_one_client_does_not_rewrite_the_dimension(spark, tmp_path):
+    stored, sent = [client("k1"), client("k2")], client("k1", phone="777")
+    warehouse = rehearsal_warehouse(spark, write_location(tmp_path, dim_clients=stored))
+    folders = warehouse.current().tables[CLIENTS.table.name]
+    apply_once(clients.UPSERT_CLIENTS, warehouse, small_frame(spark, [sent], CLIENTS.table.ddl), 0)
+    assert warehouse.current().tables[CLIENTS.table.name] == folders
+    assert bag(clients.current_clients(warehouse.current())) == bag([sent, stored[1]])
+
+
+def test_lone_late_failure_leaves_the_folders_of_later_days_alone(spark):
+    warehouse, job, folders = blank_warehouse(spark), monitors.TRACK_BURSTS, []
+    for number, days in enumerate(([2, 3], [1])):
+        failed = [payment(1, f"2024-03-0{day} 12:00", result="REJECT") for day in days]
+        apply_once(job, warehouse, job.prepare(small_frame(spark, failed, TRANSACTIONS.ddl)), number)
+        folders.append(warehouse.current().tables[monitors.BURSTS.name])
+    assert folders[1].pop("2024-03-01") and folders[1] == folders[0]
 
 
 def test_real_files_are_ingested_once_despite_a_stop_after_publishing(spark, tmp_path, monkeypatch):

@@ -1,13 +1,15 @@
 """Publication is all or nothing, copies as little as it can, and cleans up only after itself."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from nightledger.schemas import Table
 from nightledger.session import small_frame
 from nightledger.storage import incremental
+from nightledger.storage.files import Files
 from nightledger.storage.scratch import materialize, scratch_scope
 from nightledger.storage.warehouse import PublishConflict, Warehouse
 from tests.support import bag
@@ -71,9 +73,26 @@ def test_replacing_days_keeps_the_folders_of_other_days(warehouse, events):
     assert warehouse.unused_folders(keep=1) == before[str(TUESDAY)] + before["none"]
 
 
-def test_small_load_stays_whole_until_one_of_its_days_is_replaced(warehouse, events):
+def test_a_day_is_read_from_its_own_folder_however_many_small_loads_came(warehouse, events):
     with warehouse.change() as draft:
-        draft.append(EVENTS, events((MONDAY, 1), (TUESDAY, 2), (None, 3)))
+        for n in range(8):
+            draft.append(EVENTS, events((MONDAY + timedelta(n), n)))
+    assert len(warehouse.read(EVENTS, [TUESDAY]).inputFiles()) == 1
+
+
+def test_current_release_is_found_without_listing_the_old_ones(spark, warehouse, monkeypatch):
+    for number in range(1, 38):
+        warehouse.note("number", number)
+    with monkeypatch.context() as unlisted:
+        unlisted.delattr(Files, "last_match")
+        assert Warehouse(spark, warehouse.root).current().notes == {"number": 37}
+    Path(warehouse.root.removeprefix("file:"), "releases", "0000000001.json").unlink()
+    assert Warehouse(spark, warehouse.root).current().number == 37
+
+
+def test_small_batch_stays_whole_until_one_of_its_days_is_replaced(warehouse, events):
+    with warehouse.change() as draft:
+        incremental.append_batch(draft, EVENTS, events((MONDAY, 1), (TUESDAY, 2), (None, 3)))
         assert not draft.is_divided(EVENTS)
         assert bag(draft.read(EVENTS, [TUESDAY, None])) == bag([(TUESDAY, 2), (None, 3)])
         draft.replace_days(EVENTS, events(), [MONDAY])
