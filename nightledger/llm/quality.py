@@ -24,6 +24,9 @@ N_TERMS = _WORD_TERMS + _SHAPE_TERMS + 3 * _SCALE_TERMS
 # A shape writes each run of capitals, of other letters and of digits as one character.
 _SHAPE_RUNS = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"\p{N}+", "9"))
 _PHRASE_WORDS = 3
+# A vote weighs its cosine to this power. Even unlike texts have high cosines, so a kind of junk
+# with few examples would otherwise be outvoted by the good texts that fill up its neighbourhood.
+SHARPNESS = 16
 # The most cosines that a task holds at once.
 _BLOCK_CELLS = 1 << 20
 # Cosines are exact but for rounding, which must not decide between equally near neighbours.
@@ -91,7 +94,10 @@ class QualityModel:
     n_neighbours: int
 
     @classmethod
-    def of(cls, terms: np.ndarray, labels: np.ndarray, dimensions: int, n_neighbours: int):
+    def of(
+        cls, terms: np.ndarray, labels: np.ndarray, dimensions: int, n_neighbours: int
+    ) -> QualityModel:
+        """The right singular vectors of the weighted terms come from their small Gram matrix."""
         rarity = 1 + np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0)))
         weighted = _unit_rows(terms * rarity)
         strengths, directions = np.linalg.eigh(weighted.T @ weighted)
@@ -104,7 +110,7 @@ class QualityModel:
         last = min(self.n_neighbours, len(self.labels))
         cuts = np.partition(cosines, -last, axis=1)[:, -last, None]
         text, voter = np.nonzero(cosines >= np.maximum(cuts - _ROUNDING, _ROUNDING))
-        weights = cosines[text, voter]
+        weights = cosines[text, voter] ** SHARPNESS
         in_favour = np.bincount(text, weights * self.labels[voter], len(terms))
         cast = np.bincount(text, weights, len(terms))
         return np.divide(in_favour, cast, np.full(len(terms), self.labels.mean()), where=cast > 0)
@@ -144,19 +150,19 @@ def fit_quality(
         .orderBy(F.xxhash64("id"), "id")
         .limit(max_labelled)
     )
-    examples = texts.join(F.broadcast(drawn), "id").groupBy("id", "label")
+    examples = texts.join(F.broadcast(drawn), "id")
+    examples = examples.groupBy("id", "label").agg(F.max("text").alias("text"))
 
     def terms_of(some: pa.StringArray) -> list[pa.Array]:
         return [pa.array([row.tobytes() for row in term_weights(some)], pa.binary())]
 
-    described = map_texts(examples.agg(F.max("text").alias("text")), "text", terms_of, "terms binary")
-    table = described.drop("text").toArrow().sort_by("id")
+    table = map_texts(examples, "text", terms_of, "terms binary", ["text"]).toArrow().sort_by("id")
     terms = np.frombuffer(b"".join(table["terms"].to_pylist()), np.float32).reshape(-1, N_TERMS)
     return QualityModel.of(terms, table["label"].to_numpy(), dimensions, n_neighbours)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text") -> DataFrame:
-    """Add ``score``: the share, weighted by cosine, of label 1 among a text's nearest neighbours.
+    """Add ``score``: the share of label 1 among a text's nearest neighbours, by similarity.
 
     Only the whole text counts, so equal texts score alike. All neighbours tied for the last place
     vote. A null text is empty, and scores like other wordless ones. A text that resembles nothing

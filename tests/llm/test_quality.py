@@ -49,7 +49,7 @@ def test_score_is_the_cosine_weighted_vote_of_the_nearest(model):
     for latent in term_weights(pa.array(texts)) @ model.projection:
         cosines = model.vectors @ latent / np.linalg.norm(latent)
         nearest = np.argsort(-cosines)[: model.n_neighbours]
-        expected.append(np.average(LABELS[nearest], weights=cosines[nearest]))
+        expected.append(np.average(LABELS[nearest], weights=cosines[nearest] ** 16))
     assert model.score(pa.array(texts)) == pytest.approx(expected, abs=1e-8)
 
 
@@ -89,5 +89,6 @@ def test_odd_and_repeated_texts_score_alike_wherever_they_stand(spark, model):
 
 def test_without_labels_every_text_scores_a_half(spark):
     unlearnt = fit_quality(documents(spark, []), small_frame(spark, [], LABEL))
-    assert by_id(score_quality(documents(spark, ["a", None]), unlearnt), "score") == {0: 0.5, 1: 0.5}
+    scored = score_quality(documents(spark, ["a", None]), unlearnt)
+    assert by_id(scored, "score") == {0: 0.5, 1: 0.5}
     assert score_quality(documents(spark, []), unlearnt).isEmpty()
