@@ -29,10 +29,9 @@ def boxed(rows: DataFrame, **working: Column) -> DataFrame:
 def unboxed(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns of the struct ``row``, followed or replaced by the added ones."""
     kept = (name for name in rows.schema["row"].dataType.names if name.lower() not in added)
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in kept),
-        *(column.alias(name) for name, column in added.items()),
-    )
+    # In one select with them, the caller's names could capture those in the added expressions.
+    computed = rows.select("row", *(column.alias(name) for name, column in added.items()))
+    return computed.select(*(computed["row"][name].alias(name) for name in kept), *added)
 
 
 def whole_text(text: str | Column) -> Column:
