@@ -65,6 +65,13 @@ def places_in_runs(values: np.ndarray) -> np.ndarray:
     return np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
 
 
+def packed_runs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values between each offset and the next, without copying them."""
+    byte_offsets = (offsets * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def python_values(values: pa.Array | pa.ChunkedArray) -> list:
     """Strings or bytes as Python objects, several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from nightledger.llm.arrays import offsets_of, python_values
+from nightledger.llm.arrays import offsets_of, packed_runs, python_values
 from nightledger.llm.frames import map_last_column, map_texts
 from nightledger.llm.pretokens import PretokenCache, Splitter
 
@@ -139,9 +139,7 @@ class ByteBpe:
 
 
 def _packed(ids: pa.ListArray) -> pa.BinaryArray:
-    offsets, values = ids.offsets.to_numpy() * 4, ids.values.to_numpy().astype("<u4")
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+    return packed_runs(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
 
 
 def encode_texts(

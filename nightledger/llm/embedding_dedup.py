@@ -116,7 +116,8 @@ def link_embeddings(
     takes_part = is_usable(vector) & scope.isNotNull() & F.col(vec_id).isNotNull()
     # 128 bits that stand for a vector in its scope.
     mark = F.when(takes_part, F.array(*(F.xxhash64(F.lit(n), scope, vector) for n in range(2))))
-    given = boxed(rows, id=F.col(vec_id).cast("bigint"), mark=mark, scope=scope, vector=F.col(vector))
+    number = F.col(vec_id).cast("bigint")
+    given = boxed(rows, id=number, mark=mark, scope=scope, vector=F.col(vector))
     usable = given.dropna(subset="mark")
     originals = materialize(
         usable.groupBy("mark", "scope").agg(

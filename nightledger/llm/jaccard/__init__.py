@@ -1,9 +1,9 @@
 """An exact similarity join of documents on their sets of word shingles.
 
 Jaccard distance is a metric, so the join divides documents among pivots, copies those near a
-region's border into it, and recurses (``voronoi``, ``regions``). Pivots tell nothing about documents
-that are all equally far from each other, as unrelated texts are. So the recursion starts from
-families, between which there is provably no link (``families``).
+region's border into it, and recurses (``voronoi``, ``regions``). Pivots tell nothing about
+documents that are all equally far from each other, as unrelated texts are. So the recursion starts
+from families, between which there is provably no link (``families``).
 """
 
 from nightledger.llm.jaccard.join import drop_near_copies, jaccard_join

@@ -15,50 +15,48 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from io import BytesIO
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from nightledger.llm.arrays import owners_of, places_in_runs, python_values, run_starts, scramble
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from nightledger.llm.arrays import (
+    owners_of,
+    packed_runs,
+    places_in_runs,
+    python_values,
+    run_starts,
+    scramble,
+)
 from nightledger.llm.frames import text_slices
 from nightledger.llm.jaccard.shingles import Sets, set_digests, set_sizes, shingle_sets
 from nightledger.operators.graph import least_reachable
 
 _BUCKET_TEXT_BYTES = 8 << 20
-_PARCEL = "bucket bigint, slice bigint, is_ledger boolean, content binary"
-# What a slice tells about a shingle, and what it hears back about one that is shared. A holder is
-# the position of a document in the slice.
-_ENTRY = {"mark": "<u4", "holder": "<u2", "n_here": "<u2"}
-_ANSWER = {"anchor": "<i8", "frequency": "<i8", "holder": "<u2", "n_here": "<u2"}
 _ROUNDING = 1e-6
+# A parcel holds one packed array per field, with an element for each shingle: its low 32 bits, the
+# position in the slice of its first holder, its holders there and in all, and its first of all.
+_FIELDS = {"mark": "<u4", "holder": "<u2", "n_here": "<u2", "frequency": "<i8", "anchor": "<i8"}
+_PARCEL = pa.schema(
+    {"bucket": "int64", "slice": "int64"} | dict.fromkeys(["ledger", *_FIELDS], "binary")
+)
 
 
-def _pack(layout: dict[str, str], columns: list[np.ndarray], starts: np.ndarray) -> list[bytes]:
-    """One parcel per run of the columns. Column after column, a parcel compresses well."""
-    typed = [column.astype(kind) for column, kind in zip(columns, layout.values(), strict=True)]
-    runs = pairwise([*starts.tolist(), len(columns[0])])
-    return [b"".join(column[start:end] for column in typed) for start, end in runs]
-
-
-def _unpack(layout: dict[str, str], parcels: pa.ChunkedArray) -> tuple[list[int], list[np.ndarray]]:
-    """The number of rows in each parcel, and the columns of all parcels."""
-    contents = python_values(parcels)
-    shifts = np.cumsum([0, *(np.dtype(kind).itemsize for kind in layout.values())]).tolist()
-    lengths = [len(content) // shifts[-1] for content in contents]
-    return lengths, [
-        np.frombuffer(b"".join(c[n * start : n * end] for c, n in zip(contents, lengths)), kind)
-        for kind, (start, end) in zip(layout.values(), pairwise(shifts))
-    ]
+def _parcels(buckets, slices, starts: np.ndarray, **fields: np.ndarray) -> pa.Table:
+    """One parcel for each run of the fields' elements."""
+    columns = {"bucket": np.full(len(starts), buckets), "slice": np.full(len(starts), slices)}
+    for name, values in fields.items():
+        columns[name] = packed_runs(values.astype(_FIELDS[name]), np.r_[starts, len(values)])
+    return pa.table(dict.fromkeys(_PARCEL.names, pa.nulls(len(starts))) | columns).cast(_PARCEL)
 
 
-def _parcels(buckets, slices, contents: list[bytes], is_ledger: bool = False) -> pa.Table:
-    labels = {"bucket": np.int64(buckets), "slice": np.int64(slices), "is_ledger": is_ledger}
-    columns = {name: np.full(len(contents), label) for name, label in labels.items()}
-    return pa.table(columns | {"content": pa.array(contents, pa.binary())})
+def _contents(parcels: pa.Table, *fields: str) -> list[np.ndarray]:
+    """The elements of all parcels, end to end."""
+    return [np.frombuffer(b"".join(python_values(parcels[name])), _FIELDS[name]) for name in fields]
 
 
 def _report(ids: np.ndarray, sets: Sets, slice_id: int, n_buckets: int) -> pa.Table:
@@ -70,47 +68,53 @@ def _report(ids: np.ndarray, sets: Sets, slice_id: int, n_buckets: int) -> pa.Ta
     distinct = shingles[firsts]
     buckets = (distinct >> 32) * n_buckets >> 32
     starts = run_starts(buckets)
-    entries = [distinct, holders[firsts], np.diff(firsts, append=len(shingles))]
+    n_here = np.diff(firsts, append=len(shingles))
+    fields = {"mark": distinct, "holder": holders[firsts], "n_here": n_here}
     digests = np.frombuffer(b"".join(python_values(set_digests(sets))), "V16")
     ledger = BytesIO()
     np.savez(ledger, ids=ids, sizes=sizes, digests=digests, holders=np.delete(holders, firsts))
-    ledger_bucket = scramble(np.array([slice_id]))[0] % n_buckets
-    return pa.concat_tables(
-        [
-            _parcels(buckets[starts], slice_id, _pack(_ENTRY, entries, starts)),
-            _parcels(ledger_bucket, slice_id, [ledger.getvalue()], is_ledger=True),
-        ]
-    )
+    # The ledger passes through any one bucket unread.
+    bucket = int(scramble(np.array([slice_id]))[0] % n_buckets)
+    own = {"bucket": bucket, "slice": slice_id, "ledger": ledger.getvalue()}
+    parcels = _parcels(buckets[starts], slice_id, starts, **fields)
+    return pa.concat_tables([parcels, pa.Table.from_pylist([own], _PARCEL)])
 
 
 def _answer(bucket: pa.Table) -> pa.Table:
     """Tell each slice the frequency and the first holder, or anchor, of its shared shingles."""
-    is_ledger = bucket["is_ledger"].to_numpy()
-    reports = bucket.filter(~is_ledger)
-    lengths, (marks, holders, n_here) = _unpack(_ENTRY, reports["content"])
+    reports = bucket.filter(pc.is_null(bucket["ledger"]))
+    marks, holders, n_here = _contents(reports, "mark", "holder", "n_here")
+    lengths = pc.binary_length(reports["mark"]).to_numpy() // marks.itemsize
     slices = np.repeat(reports["slice"].to_numpy(), lengths)
     order = np.argsort(marks)
     firsts = run_starts(marks[order])
-    shingle = np.empty(len(marks), np.int64)
-    shingle[order] = owners_of(np.diff(firsts, append=len(marks)))
+    shingles = np.empty(len(marks), np.int64)
+    shingles[order] = owners_of(np.diff(firsts, append=len(marks)))
     frequencies = np.add.reduceat(n_here[order], firsts, dtype=np.int64)
     anchors = np.minimum.reduceat((slices << 16 | holders)[order], firsts)
-    shared = np.flatnonzero(frequencies[shingle] > 1)
-    shingle, starts = shingle[shared], run_starts(slices[shared])
-    answers = [anchors[shingle], frequencies[shingle], holders[shared], n_here[shared]]
-    number = bucket["bucket"][0].as_py()
-    parcels = _parcels(number, slices[shared][starts], _pack(_ANSWER, answers, starts))
-    return pa.concat_tables([parcels, bucket.filter(is_ledger).cast(parcels.schema)])
+    shared = np.flatnonzero(frequencies[shingles] > 1)
+    starts = run_starts(slices[shared])
+    answers = _parcels(
+        bucket["bucket"][0].as_py(),
+        slices[shared][starts],
+        starts,
+        holder=holders[shared],
+        n_here=n_here[shared],
+        frequency=frequencies[shingles[shared]],
+        anchor=anchors[shingles[shared]],
+    )
+    ledgers = bucket.filter(pc.is_valid(bucket["ledger"]))
+    return pa.concat_tables([answers, ledgers.cast(_PARCEL)])
 
 
 def _early_shingles(parcels: pa.Table, threshold: float) -> pa.Table:
     """Tie each document of a slice to hubs that stand for its early shared shingles."""
-    is_ledger = parcels["is_ledger"].to_numpy()
-    ledger = np.load(BytesIO(parcels.filter(is_ledger)["content"][0].as_py()))
+    ledger = np.load(BytesIO(parcels["ledger"].drop_null()[0].as_py()))
     ids, sizes = ledger["ids"], ledger["sizes"]
     # In bucket order, the answers line up with the further holders that the ledger lists.
-    answers = parcels.filter(~is_ledger).sort_by("bucket")["content"]
-    _, (anchors, frequencies, holders, n_here) = _unpack(_ANSWER, answers)
+    answers = parcels.filter(pc.is_null(parcels["ledger"])).sort_by("bucket")
+    holders, n_here = _contents(answers, "holder", "n_here")
+    frequencies, anchors = _contents(answers, "frequency", "anchor")
     answer = np.r_[np.arange(len(holders)), owners_of(n_here - 1)]
     holders = np.r_[holders, ledger["holders"]]
     # Shingles of one anchor and frequency are adjacent in the order, and share a hub.
@@ -133,7 +137,8 @@ def take_census(texts: DataFrame, width: int, threshold: float) -> DataFrame:
     an ``id`` to another, ``tied_to``; the families are the components of these ties.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = text_bytes // _BUCKET_TEXT_BYTES + texts.sparkSession.sparkContext.defaultParallelism
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_buckets, parcel = text_bytes // _BUCKET_TEXT_BYTES + cores, from_arrow_schema(_PARCEL)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 20
@@ -145,11 +150,11 @@ def take_census(texts: DataFrame, width: int, threshold: float) -> DataFrame:
         return _early_shingles(parcels, threshold)
 
     return (
-        # Sorted, a task that is run again cuts the same slices, so its parcels fit the earlier ones.
+        # Sorted, a task that is run again cuts the same slices, so old and new parcels fit.
         texts.sortWithinPartitions("id", "text")
-        .mapInArrow(report, _PARCEL)
+        .mapInArrow(report, parcel)
         .groupBy("bucket")
-        .applyInArrow(_answer, _PARCEL)
+        .applyInArrow(_answer, parcel)
         .groupBy("slice")
         .applyInArrow(early_shingles, "id bigint, n_shingles bigint, digest binary, tied_to bigint")
     )

@@ -67,9 +67,8 @@ def jaccard_join(
     census = materialize(take_census(texts, width, threshold))
     described = census.where("tied_to IS NULL").drop("tied_to")
     worded = described.where("n_shingles > 0").select("digest", "id")
-    originals = materialize(
-        worded.distinct().groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
+    alike = worded.distinct().groupBy("digest")
+    originals = materialize(alike.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     if by_family:
         members = _in_families(originals, census.select("id", "tied_to"))
     else:
@@ -82,7 +81,8 @@ def jaccard_join(
     result = lookup_join(described, components.toDF("id", "component"), "id", "left")
     columns = ["id AS doc_id", "n_shingles", "coalesce(component, id) AS component_id"]
     if count_links:
-        links = found.select("digest", "n_links").union(originals.selectExpr("digest", "copies - 1"))
+        among_copies = originals.selectExpr("digest", "copies - 1")
+        links = found.select("digest", "n_links").union(among_copies)
         links = links.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
         result = lookup_join(result, links, "digest", "left", profile=described)
         columns.append("coalesce(n_links, 0) AS n_links")

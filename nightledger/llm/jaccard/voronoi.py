@@ -63,7 +63,8 @@ def join_in_task(
         pivots = np.random.default_rng(n_pairs).permutation(housed)[:MOST_PIVOTS]
         distances = 1 - similarities(at(members), at(pivots))
         homes, windows = homes_and_windows(distances, scramble(members), 1 - threshold, slack=0)
-        homes, windows = homes[members.searchsorted(housed)], windows[members.searchsorted(visiting)]
+        homes = homes[members.searchsorted(housed)]
+        windows = windows[members.searchsorted(visiting)]
         if homes.sum(axis=0) @ windows.sum(axis=0) <= _WORTHWHILE * n_pairs:
             for home, window in zip(homes.T, windows.T):
                 sides = housed[home], visiting[window]

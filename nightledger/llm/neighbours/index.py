@@ -1,125 +1,58 @@
-"""Approximate nearest neighbours by inner product, with multiprobe p-stable hashing.
-
-Candidates are hashed after division by the greatest length among them. If such a vector has the
-inner product s with a unit query, each of its projections is normal around s times the query's,
-with a variance of at most 1 - s². That gives every bucket its chance to hold a neighbour, and a
-query visits buckets in the order of these chances (Lv, Josephson, Wang, Charikar and Li,
-"Multi-probe LSH"; Joly and Buisson, "A posteriori multi-probe locality sensitive hashing").
-
-A few probes of one table first tell how near a query's k-th neighbour is at least. Then all tables
-are probed until a neighbour that near is found with the wanted chance. So easy queries read little
-and hard ones much, and the recall doesn't depend on the size or the shape of the data.
-"""
+"""The hash tables as a Spark table, and the shuffles that take queries to their buckets."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from nightledger.llm.arrays import offsets_of, owners_of, places_in_runs, run_starts
 from nightledger.llm.frames import map_last_column
-from nightledger.llm.vectors import (
-    StableHashes,
-    as_matrix,
-    hashes_for,
-    is_usable,
-    unit_rows,
-    vector_slices,
-)
+from nightledger.llm.neighbours.probing import Prober
+from nightledger.llm.neighbours.reranking import FOUND, rerank
+from nightledger.llm.vectors import StableHashes, hashes_for, is_usable, vector_slices
 from nightledger.operators.skew import lookup_join
 from nightledger.storage.scratch import materialize
 
 _SLOT_WIDTH = 3.0
 _BUCKET_SIZE = 256
-_SCOUTING_PROBES = 8
-# About so many components of candidates, and of queries, meet in one task.
+# A task gets about so many components of candidates, and of queries; twice as many at most.
 TASK_COMPONENTS = 1 << 21
-_SCORES_PER_STEP = 1 << 20
-# Matrix products round by position, so scores this close to a cut are computed again one by one.
-_ROUNDING = 1e-9
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
 
-def _normal_below(z: np.ndarray) -> np.ndarray:
-    """The standard normal distribution function, to three decimals."""
-    return (1 + np.tanh(math.sqrt(2 / math.pi) * (z + 0.044715 * z**3))) / 2
+# Makes the plans of queries from their vectors and their floors.
+Planner = Callable[[np.ndarray, np.ndarray], pa.Array]
 
 
-def probe_order(
-    expected: np.ndarray, spread: np.ndarray, multipliers: np.ndarray, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and chances of each query's ``limit`` likeliest buckets of a table, likeliest first.
-
-    ``expected`` is where on each hash's line a neighbour is expected, and ``spread`` how far off
-    it tends to be. The buckets are those with each hash in the expected slot or one beside it.
-    """
-    slots = np.floor(expected).astype(np.int64)[:, :, None] + np.arange(-1, 3)
-    slot_chances = np.diff(_normal_below((slots - expected[:, :, None]) / spread[:, None, None]))
-    keys, chances = np.zeros((len(expected), 1), np.int64), np.ones((len(expected), 1))
-    for n, multiplier in enumerate(multipliers):
-        keys = (keys[:, :, None] + slots[:, None, n, :-1] * multiplier).reshape(len(keys), -1)
-        chances = (chances[:, :, None] * slot_chances[:, None, n]).reshape(len(keys), -1)
-        # Chances multiply, so the likeliest buckets all start with one of the likeliest beginnings.
-        best = np.argsort(-chances, axis=1)[:, :limit]
-        keys, chances = np.take_along_axis(keys, best, 1), np.take_along_axis(chances, best, 1)
-    return keys, chances
+def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
+    given = rows.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).alias("vector"))
+    return given.where(F.col("id").isNotNull() & is_usable("vector"))
 
 
-def _nearest_of(found: list[pa.Table], k: int) -> pa.Table:
-    order = [("query_id", "ascending"), ("score_max", "descending"), ("vec_id", "ascending")]
-    pairs = pa.concat_tables(found).group_by(["query_id", "vec_id"], False)
-    ranked = pairs.aggregate([("score", "max")]).sort_by(order).rename_columns(_FOUND.names)
-    return ranked.filter(places_in_runs(ranked["query_id"].to_numpy()) < k)
+def _with_plans(queries: DataFrame, plan: Planner) -> DataFrame:
+    """Add ``plans``: by table, the buckets to probe or null for all."""
 
+    def planned(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+        for rows, matrix in vector_slices(batches):
+            yield [*rows.columns[:-1], plan(matrix, rows[0].to_numpy(zero_copy_only=False))]
 
-def _visits(buckets: np.ndarray, probes: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, slice]]:
-    """For runs of sorted candidates, the queries that visit them. Null probes visit all."""
-    yield np.flatnonzero(pc.is_null(probes).to_numpy()), slice(0, len(buckets))
-    probed = np.asarray(pc.list_flatten(probes))
-    order = np.argsort(probed)
-    visitors = owners_of(pc.list_value_length(probes).fill_null(0).to_numpy())[order]
-    starts = run_starts(buckets)
-    firsts, lasts = (probed[order].searchsorted(buckets[starts], end) for end in ("left", "right"))
-    for first, last, run in zip(firsts, lasts, pairwise([*starts, len(buckets)])):
-        yield visitors[first:last], slice(*run)
+    given, added = queries.select("floor", "id", "vector"), "plans array<array<bigint>>"
+    return materialize(map_last_column(given, F.col("vector"), planned, added))
 
 
-def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Each query's k best candidates in the buckets that it probes, by exact inner product."""
-    found = [_FOUND.empty_table()]
-    if not (len(probes) and len(entries)):
-        return found[0]
-    entries = entries.sort_by("bucket")
-    queries, vectors = as_matrix(probes["vector"]), as_matrix(entries["vector"])
-    query_ids, ids = probes["id"].to_numpy(), entries["id"].to_numpy()
-    floors = probes["floor"].fill_null(-math.inf).to_numpy().copy()
-    margins = _ROUNDING * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-    # Among so many rows are k different ids, however ids repeat.
-    enough, n_pending = k + len(ids) - len(np.unique(ids)), 0
-    for visitors, run in _visits(entries["bucket"].to_numpy(), probes["buckets"]):
-        step = max(_SCORES_PER_STEP // len(ids[run]), 1)
-        for asking in (visitors[n : n + step] for n in range(0, len(visitors), step)):
-            scores = queries[asking] @ vectors[run].T
-            scores[query_ids[asking, None] == ids[run]] = -math.inf
-            if scores.shape[1] >= enough:
-                cut = np.partition(scores, -enough, axis=1)[:, -enough]
-                floors[asking] = np.maximum(floors[asking], cut)
-            query, candidate = np.nonzero(scores > (floors[asking] - margins[asking])[:, None])
-            pairs = np.stack([asking[query], candidate + run.start])
-            for a, b in np.array_split(pairs, 1 + pairs.size * vectors.shape[1] // _SCORES_PER_STEP, 1):
-                exact = (queries[a] * vectors[b]).sum(axis=1) + 0.0
-                found.append(pa.table([query_ids[a], ids[b], exact], schema=_FOUND))
-            if (n_pending := n_pending + len(query)) > _SCORES_PER_STEP:
-                found, n_pending = [_nearest_of(found, k)], 0
-    return _nearest_of(found, k)
+def _in_grid(side: DataFrame, grids: DataFrame, own: str, other: str) -> GroupedData:
+    """Deal a side's rows along one axis of their place's grid, and copy them along the other."""
+    return (
+        lookup_join(side, grids, "place")
+        .withColumn(own, F.pmod(F.xxhash64("id"), f"n_{own}s"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
+        .drop("n_rows", "n_columns")
+        .groupBy("place", "row", "column")
+    )
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -132,18 +65,16 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    given = rows.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).alias("vector"))
-    return given.where(F.col("id").isNotNull() & is_usable("vector"))
-
-
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Every usable candidate with its bucket in each table, stored for any number of searches."""
+    """Every usable candidate with its bucket in each table, stored for any number of searches.
+
+    A table's buckets are dealt to cells of about a task's size. A *place* is one cell of one table
+    for the vectors of one length, and a query goes to a place once, however many buckets it probes.
+    """
 
     hashed: DataFrame
-    hashes: StableHashes
-    longest: float
+    prober: Prober
     n_cells: int
     task_components: int
 
@@ -171,82 +102,8 @@ class NeighbourIndex:
         n_hashes = hashes_for(count, _BUCKET_SIZE, _SLOT_WIDTH)
         hashes = StableHashes(n_tables, n_hashes, _SLOT_WIDTH, seed)
         hashed = materialize(hashes.with_buckets(usable, lambda matrix: matrix / longest))
-        return cls(hashed, hashes, longest, components // task_components + 1, task_components)
-
-    def _cell(self, bucket: Column) -> Column:
-        """Buckets are dealt to cells of about a task's size, and a query goes to a cell once."""
-        return F.pmod(F.xxhash64(bucket), F.lit(self.n_cells))
-
-    def _plan(self, queries: DataFrame, n_tables: int, chance: float | None, limit: int) -> DataFrame:
-        """Add ``plans``: by table, the buckets that hold a neighbour with that chance.
-
-        They are null, which means all, if ``limit`` buckets don't suffice. Without a chance they
-        are just the ``limit`` likeliest.
-        """
-        hashes, longest = self.hashes, self.longest
-
-        def plan(matrix: np.ndarray, floors: np.ndarray) -> pa.ListArray:
-            units = unit_rows(matrix)
-            reach = (matrix * units).sum(axis=1) * longest
-            nearness = np.clip(np.nan_to_num(floors / reach, nan=0.9), 0, 0.99)
-            expected = hashes.project(units * nearness[:, None])
-            spread = np.sqrt(1 - nearness**2) / hashes.width
-            multipliers = hashes.multipliers(matrix.shape[1])
-            orders = [probe_order(expected[:, n], spread, multipliers[n], limit) for n in range(n_tables)]
-            keys, chances = (np.stack(each, axis=1) for each in zip(*orders))
-            probed, unsure = np.ones(keys.shape, bool), np.zeros(keys.shape[:2], bool)
-            if chance is not None:
-                reached = chances.cumsum(axis=2)
-                unsure[:, 0] = (reached[:, :, -1] < chance).any(axis=1) | ~(floors > 0)
-                probed = (reached - chances < chance) & ~unsure[:, :1, None]
-            offsets = offsets_of(probed.sum(axis=2).ravel())
-            lists = pa.ListArray.from_arrays(offsets, keys[probed], mask=pa.array(unsure.ravel()))
-            return pa.ListArray.from_arrays(np.arange(0, len(lists) + 1, n_tables), lists)
-
-        def planned(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
-            for rows, matrix in vector_slices(batches):
-                yield [*rows.columns[:-1], plan(matrix, rows[0].to_numpy(zero_copy_only=False))]
-
-        given = queries.select("floor", "id", "vector")
-        return map_last_column(given, F.col("vector"), planned, "plans array<array<bigint>>")
-
-    def _probe(self, planned: DataFrame, n_tables: int, k: int) -> DataFrame:
-        """Bring queries and the candidates of their buckets together, in tasks of bounded size."""
-        every_cell = F.sequence(F.lit(0).cast("bigint"), F.lit(self.n_cells - 1))
-        cells = F.coalesce(F.array_distinct(F.transform("buckets", self._cell)), every_cell)
-        place = F.array("table", "cell", F.size("vector")).alias("place")
-        own_buckets = F.filter("buckets", lambda bucket: self._cell(bucket) == F.col("cell"))
-        probes = (
-            materialize(planned)
-            .select("*", F.posexplode("plans").alias("table", "buckets"))
-            .withColumn("cell", F.explode(cells))
-            .select(place, "id", "vector", "floor", own_buckets.alias("buckets"))
-        )
-        tables = F.posexplode(F.slice("buckets", 1, n_tables)).alias("table", "bucket")
-        entries = (
-            self.hashed.select("*", tables)
-            .withColumn("cell", self._cell(F.col("bucket")))
-            .select(place, "id", "vector", "bucket")
-        )
-        # A crowded cell becomes a grid, with its queries in rows and its candidates in columns.
-        share = F.ceil(F.sum(F.size("vector")) / (2 * self.task_components))
-        rows = probes.groupBy("place").agg(share.alias("n_rows"))
-        grids = materialize(rows.join(entries.groupBy("place").agg(share.alias("n_columns")), "place"))
-
-        def in_grid(side: DataFrame, own: str, other: str):
-            return (
-                lookup_join(side, grids, "place")
-                .withColumn(own, F.pmod(F.xxhash64("id"), f"n_{own}s"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
-                .drop("n_rows", "n_columns")
-                .groupBy("place", "row", "column")
-            )
-
-        def rerank(asking: pa.Table, candidates: pa.Table) -> pa.Table:
-            return _rerank(asking, candidates, k)
-
-        both = in_grid(probes, "row", "column").cogroup(in_grid(entries, "column", "row"))
-        return both.applyInArrow(rerank, "query_id bigint, vec_id bigint, score double")
+        n_cells = components // task_components + 1
+        return cls(hashed, Prober(hashes, longest), n_cells, task_components)
 
     def search(
         self,
@@ -254,7 +111,7 @@ class NeighbourIndex:
         k: int,
         *,
         recall: float = 0.97,
-        max_probes: int = 256,
+        max_probes: int = 1_024,
         vec_id: str = "vec_id",
         vector: str = "embedding",
     ) -> DataFrame:
@@ -270,12 +127,43 @@ class NeighbourIndex:
         """
         if k < 1 or not 0 < recall < 1:
             raise ValueError("k must be at least 1, and the recall must lie in (0, 1)")
+        prober = self.prober
         asking = _usable(queries, vec_id, vector).groupBy("id").agg(F.max("vector").alias("vector"))
         unscouted = asking.withColumn("floor", F.lit(None).cast("double"))
-        scouts = self._plan(unscouted, 1, None, _SCOUTING_PROBES)
-        scouted = materialize(_ranked(self._probe(scouts, 1, k), k))
+        scouts = _with_plans(unscouted, lambda vectors, _: prober.scouting_plans(vectors))
+        scouted = materialize(_ranked(self._visit(scouts, 1, k), k))
+
         floors = scouted.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
-        n_tables = self.hashes.n_tables
-        per_table = 1 - (1 - recall) ** (1 / n_tables)
-        planned = self._plan(asking.join(floors, "id", "left"), n_tables, per_table, max_probes)
-        return _ranked(self._probe(planned, n_tables, k).union(scouted.drop("rank")), k)
+        plan = partial(prober.plans, recall=recall, max_probes=max_probes)
+        planned = _with_plans(asking.join(floors, "id", "left"), plan)
+        found = self._visit(planned, prober.hashes.n_tables, k)
+        return _ranked(found.union(scouted.drop("rank")), k)
+
+    def _cell(self, bucket: Column) -> Column:
+        return F.pmod(F.xxhash64(bucket), F.lit(self.n_cells))
+
+    def _visit(self, planned: DataFrame, n_tables: int, k: int) -> DataFrame:
+        """Bring queries and the candidates of their buckets together, in tasks of bounded size."""
+        place = F.array("table", "cell", F.size("vector")).alias("place")
+        every_cell = F.sequence(F.lit(0).cast("bigint"), F.lit(self.n_cells - 1))
+        cells = F.coalesce(F.array_distinct(F.transform("buckets", self._cell)), every_cell)
+        own_buckets = F.filter("buckets", lambda bucket: self._cell(bucket) == F.col("cell"))
+        probes = (
+            planned.select("*", F.posexplode("plans").alias("table", "buckets"))
+            .withColumn("cell", F.explode(cells))
+            .select(place, "id", "vector", "floor", own_buckets.alias("buckets"))
+        )
+        tables = F.posexplode(F.slice("buckets", 1, n_tables)).alias("table", "bucket")
+        entries = (
+            self.hashed.select("*", tables)
+            .withColumn("cell", self._cell(F.col("bucket")))
+            .select(place, "id", "vector", "bucket")
+        )
+        # A crowded place becomes a grid, with its queries in rows and its candidates in columns.
+        parts = F.ceil(F.sum(F.size("vector")) / (2 * self.task_components))
+        rows = probes.groupBy("place").agg(parts.alias("n_rows"))
+        columns = entries.groupBy("place").agg(parts.alias("n_columns"))
+        grids = materialize(rows.join(columns, "place"))
+        asking = _in_grid(probes, grids, "row", "column")
+        both = asking.cogroup(_in_grid(entries, grids, "column", "row"))
+        return both.applyInArrow(lambda own, other: rerank(own, other, k), from_arrow_schema(FOUND))

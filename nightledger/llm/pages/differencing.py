@@ -88,18 +88,19 @@ def extract_main_text(
 
     A page's partner is the one on the same host whose path is next to its own and starts most like
     it; scheme, query and fragment don't count. Their lines are aligned by a longest common
-    subsequence, and the shared ones go; ``n_shared`` says how many. A copy of the page is no partner.
+    subsequence, and the shared ones go; ``n_shared`` says how many. A page's copy is no partner.
 
     Differencing cannot know that an advert which changes from page to page is no content, or that
     a sentence which two articles share is. So with ``use_markup``, what a page declares as menu,
-    advert, comments and the like goes beforehand, and what it declares as its article's prose stays.
+    advert, comments and the like goes first, and what it declares as its article's prose stays.
 
     Null or empty html gives an empty text. A page without a URL or a partner loses nothing to
     differencing. Repeated rows stay and get the same text, and no rows give no rows.
     """
 
     def parse(contents: pa.StringArray) -> list[pa.Array]:
-        return [pa.array([page_lines(each, use_markup) for each in python_values(contents)], _LINES)]
+        lines = [page_lines(content, use_markup) for content in python_values(contents)]
+        return [pa.array(lines, _LINES)]
 
     address = F.make_valid_utf8(url)
     given = boxed(

@@ -17,19 +17,23 @@ def _names(text: str) -> frozenset[str]:
 # HTML elements: those without an end tag, those that show no running text, those that hold the
 # surroundings of an article, those that hold its prose, and the other ones that start a new line.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_INVISIBLE = _names("button canvas iframe noscript object script select style svg template textarea title")
+_INVISIBLE = _names(
+    "button canvas iframe noscript object script select style svg template textarea title"
+)
 _FURNITURE = _names("aside dialog footer form menu nav")
 _PROSE = _names("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th")
-_BLOCKS = _FURNITURE | _PROSE | _names(
-    "address article body br center details div dl fieldset figure header hr main ol section summary"
-    " table tr ul"
+_OTHER_BLOCKS = _names(
+    "address article body br center details div dl fieldset figure header hr main ol section"
+    " summary table tr ul"
 )
+_BLOCKS = _FURNITURE | _PROSE | _OTHER_BLOCKS
 # Elements that end at the next one of their name, and words in a class, id or role of furniture.
 _SELF_ENDING = _names("dd dt li td th")
 _FURNITURE_WORDS = _names(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related share sidebar social sponsor sponsored subscribe"
+    " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo related share sidebar social sponsor sponsored"
+    " subscribe"
 )
 # A class that starts so describes what an element has or is about, not what it is.
 _DESCRIBING = _names("category has no tag with")

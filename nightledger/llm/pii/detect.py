@@ -90,7 +90,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, *, text: str = "text")
 def redact_personal_data(docs: DataFrame, model: SpanModel, *, text: str = "text") -> DataFrame:
     """The same rows and columns, with each span replaced by its kind, as in ``[EMAIL]``.
 
-    Spans that overlap go together, under the first one's kind. Other texts, null too, are unchanged.
+    Spans that overlap go together, under the first one's kind. Other texts stay, null too.
     """
 
     def redact(texts: pa.StringArray) -> list[pa.Array]:

@@ -35,9 +35,9 @@ _GIVEN_NAMES = _words(
     " richard robert sarah sophie stefan susan thomas wei william"
 )
 _FAMILY_NAMES = _words(
-    "bernard brown chen davis doe dubois fernandez fischer garcia gonzalez ivanov johnson jones khan"
-    " kim lee lopez martin martinez meyer miller moreau nguyen patel rodriguez schmidt schneider"
-    " singh smith taylor wang weber williams wilson"
+    "bernard brown chen davis doe dubois fernandez fischer garcia gonzalez ivanov johnson jones"
+    " khan kim lee lopez martin martinez meyer miller moreau nguyen patel rodriguez schmidt"
+    " schneider singh smith taylor wang weber williams wilson"
 )
 _STREET_TYPES = _words("ave avenue blvd boulevard court drive lane place rd road square st street")
 _DOMAIN_ENDINGS = _words("com de edu es eu fr gov info io net org uk")

@@ -38,7 +38,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, priors: np.nda
     for _ in range(_MOST_STEPS):
         personal = _sigmoid(votes @ _log_odds(reliabilities))
         n_right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        previous, reliabilities = reliabilities, (n_right + imagined * priors) / (n_votes + imagined)
+        previous = reliabilities
+        reliabilities = (n_right + imagined * priors) / (n_votes + imagined)
         if np.abs(reliabilities - previous).max() < _TOLERANCE:
             break
     return reliabilities
@@ -51,7 +52,9 @@ def _features(evidence: np.ndarray) -> np.ndarray:
     return np.hstack([votes, ~votes.any(axis=1, keepdims=True), *levels], dtype=float)
 
 
-def _fit_logistic(features: np.ndarray, targets: np.ndarray, weights: np.ndarray, start: np.ndarray):
+def _fit_logistic(
+    features: np.ndarray, targets: np.ndarray, weights: np.ndarray, start: np.ndarray
+) -> np.ndarray:
     """Logistic regression on soft targets, drawn towards the coefficients ``start``."""
     ridge = _RIDGE * weights.sum() + 1
     # A bound on the curvature makes every step an improvement.

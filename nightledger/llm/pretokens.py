@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Regex, normalizers
 
-from nightledger.llm.arrays import Pieces
+from nightledger.llm.arrays import Pieces, packed_runs
 
 T = TypeVar("T")
 
@@ -90,10 +90,8 @@ class Splitter:
                 found = found[(data[found + step] == letter) & ~between_texts[found + step]]
             cut[found + 1], cut[found + 1 + len(ending)] = False, True
 
-        cuts = np.flatnonzero(cut[: size + 1]).astype(np.int32)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pretokens = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
-        return Pieces.of(pretokens, np.searchsorted(cuts, bounds))
+        cuts = np.flatnonzero(cut[: size + 1])
+        return Pieces.of(packed_runs(data, cuts), np.searchsorted(cuts, bounds))
 
 
 class PretokenCache(Generic[T]):

@@ -69,7 +69,7 @@ def hashes_for(n_vectors: int, bucket_size: int, width: float) -> int:
 
 @dataclass(frozen=True)
 class StableHashes:
-    """``n_tables`` tables, whose buckets are the combinations of the slots of ``n_hashes`` hashes."""
+    """``n_tables`` tables, each with a bucket per combination of slots of ``n_hashes`` hashes."""
 
     n_tables: int
     n_hashes: int

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from nightledger.llm.embedding_dedup import link_embeddings, plan_hashes
-from nightledger.llm.neighbours import NeighbourIndex, probe_order
+from nightledger.llm.neighbours import NeighbourIndex
+from nightledger.llm.neighbours.probing import probe_order
 from nightledger.llm.queries import embedding_duplicates, nearest_embeddings
 from nightledger.llm.vectors import unit_rows
 from nightledger.session import small_frame
@@ -34,7 +35,8 @@ def embeddings(spark, vectors):
 
 def brute_force_links(matrix, labels):
     units = unit_rows(matrix)
-    links = np.argwhere(np.triu((units @ units.T >= 0.93) & (labels[:, None] == labels), 1)).tolist()
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    links = np.argwhere(np.triu(linked, 1)).tolist()
     least = least_linked(range(len(matrix)), links)
     n_links = Counter(end for link in links for end in link)
     return [(n, n_links[n], least[n], least[n] == n) for n in range(len(matrix))]
@@ -102,7 +104,8 @@ def test_sample_queries_agree_with_brute_force(spark, sample):
     table = corpus_database(sample).execute("FROM embeddings ORDER BY vec_id").fetchall()
     matrix, labels = (np.array([row[column] for row in table]) for column in (1, 2))
     assert bag(embedding_duplicates(spark, sample)) == bag(brute_force_links(matrix, labels))
-    assert recall_of(nearest_embeddings(spark, sample), matrix, range(0, len(table), 20), 20) >= 0.95
+    query_ids = range(0, len(table), 20)
+    assert recall_of(nearest_embeddings(spark, sample), matrix, query_ids, 20) >= 0.95
 
 
 def test_recall_holds_with_unequal_lengths_and_a_third_of_copies(stressed):

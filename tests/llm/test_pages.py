@@ -59,7 +59,8 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
     def longest(a, b):
         if a == len(own) or b == len(other):
             return 0
-        return max(longest(a + 1, b), longest(a, b + 1), longest(a + 1, b + 1) + (own[a] == other[b]))
+        both = longest(a + 1, b + 1) + (own[a] == other[b])
+        return max(longest(a + 1, b), longest(a, b + 1), both)
 
     shared, remaining = shared_positions(own, other), iter(other)
     assert shared == sorted(set(shared)) and len(shared) == longest(0, 0)
@@ -70,7 +71,7 @@ def test_differencing_alone_strips_the_template_of_a_host_spread_over_tasks(stre
     articles = {n: [prose(n, 30), prose(1_000 + n, 20)] for n in range(90)}
     rows = [(n, f"http://big.example/{n}", undeclared(*own)) for n, own in articles.items()]
     extracted = extract_main_text(small_frame(stressed, rows, PAGE), use_markup=False)
-    assert by_id(extracted, "text") == {n: "\n".join(own) for n, own in articles.items()}
+    assert by_id(extracted, "text", "page_id") == {n: "\n".join(own) for n, own in articles.items()}
 
 
 def test_partner_is_the_nearest_path_on_the_host_that_is_no_copy(spark):
@@ -87,7 +88,7 @@ def test_partner_is_the_nearest_path_on_the_host_that_is_no_copy(spark):
     ]
     rows = [(n, url, markup) for n, (url, markup, _) in enumerate(pages)]
     extracted = extract_main_text(small_frame(spark, rows, PAGE))
-    assert by_id(extracted, "text") == {n: text for n, (_, _, text) in enumerate(pages)}
+    assert by_id(extracted, "text", "page_id") == {n: text for n, (_, _, text) in enumerate(pages)}
 
 
 def test_prose_that_two_articles_share_stays_but_their_buttons_go(spark):

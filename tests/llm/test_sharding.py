@@ -56,7 +56,7 @@ def test_query_describes_odd_texts(spark, tmp_path):
     documents(spark, ODD_TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
     rows = sorted(document_shards(spark, str(tmp_path)).collect())
     contents = [(text or "").encode() for text in ODD_TEXTS]
-    assert [(row.size, row.text_crc32) for row in rows] == [(len(c) + 1, crc32(c)) for c in contents]
+    assert [row[1:3] for row in rows] == [(len(each) + 1, crc32(each)) for each in contents]
     assert all(row.grown_shard in (row.shard, 16) for row in rows)
     assert_gapless(rows)
 

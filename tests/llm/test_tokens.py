@@ -37,8 +37,8 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 tricky_texts = st.lists(st.text("'stredlvmS1é漢🙂.  \n\t 　\x00", max_size=12), min_size=1)
 
 
-def encoding_of(ranks):
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def encoding_of(ranks, pattern=SPLIT_PATTERN):
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +79,7 @@ def test_splitter_cuts_where_the_pattern_does(texts):
 def test_every_character_is_classed_as_tiktoken_classes_it():
     points = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
     for probe, members in (("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")):
-        only = tiktoken.Encoding("c", pat_str=members, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+        only = encoding_of(SINGLE_BYTES, members)
         offsets = Splitter().split(pa.array([probe + point for point in points])).offsets.tolist()
         joined = (point for point, a, b in zip(points, offsets, offsets[1:]) if b - a == 1)
         assert "".join(joined).encode() == bytes(only.encode_ordinary("".join(points)))
