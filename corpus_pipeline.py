@@ -6,6 +6,8 @@ All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from nightledger.llm.jaccard import drop_near_copies
 from nightledger.llm.mixing import mix_texts
 from nightledger.llm.pii import fit_span_model, redact_personal_data
 from nightledger.llm.quality import score_quality
+from nightledger.session import build_session
 from nightledger.storage.scratch import scratch_path, scratch_scope
 
 
@@ -52,8 +55,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has none."""
     texts = docs.select("doc_id", "source", "text")
     encoded = encode_texts(texts, queries.training_vocabulary(), decode=True)
-    round_trips = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "n_tokens", "token_ids", round_trips.alias("round_trips"))
+    is_exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.withColumn("round_trips", is_exact).drop("text", "decoded")
 
 
 STAGES = [
@@ -77,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("location", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder to write the token ids to, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.location).write.parquet(arguments.output)
