@@ -90,7 +90,7 @@ def _walk_positions(edges: pa.Table) -> list[list]:
 
 
 def _shrink(edges: DataFrame, task_edges: int) -> tuple[DataFrame, DataFrame | None]:
-    """Merge nodes until ``task_edges`` edges are left; and each ``node``'s ``leader``, if any merged.
+    """Merge nodes until ``task_edges`` edges are left. Also gives each ``node``'s ``leader``.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis"):
     each pass merges nodes into a neighbour, so the graph shrinks by a constant factor and even a
@@ -181,8 +181,8 @@ def nearest_sources(
     """Each member's ``hops`` to the nearest ``source`` (the least on a tie), if it can reach one.
 
     ``sources`` holds distinct members. The graph is cut into pieces of ``task_edges`` memberships.
-    Each round searches pieces to their ends, and then only shorter ways to the hubs that they share
-    are passed on. So rounds count the pieces that a path crosses, not its hops.
+    Each step searches pieces to their ends, and then only shorter ways to the hubs that they share
+    are passed on. So steps count the pieces that a path crosses, not its hops.
     """
     flags = sources.select("member", F.lit(True).alias("is_source"))
     pieces = materialize(_in_pieces(shared, task_edges).join(flags, "member", "left"))

@@ -12,13 +12,13 @@ from nightledger.plans.load.totals import restate_totals
 from nightledger.plans.load.transactions import QUARANTINE, load_transactions
 from nightledger.schemas import TRANSACTIONS, Table
 from nightledger.site import Site, rehearsal
-from nightledger.sources.drop import VERSION, rows_of_versions, versions
+from nightledger.sources.drop import VERSION, VERSION_COLUMNS, rows_of_versions, versions
 from nightledger.sources.feeds import TRANSACTION_FEED, header_check, transaction_lines, well_formed
 from nightledger.storage.incremental import days_of
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft
 
-BACKED_OUT = Table("backed_out_files", "file_name string, content_hash bigint, stored_name string")
+BACKED_OUT = Table("backed_out_files", VERSION_COLUMNS)
 
 
 def _remove_one_each(draft: Draft, operations: DataFrame) -> None:

@@ -48,7 +48,7 @@ class RejectedFiles(UserWarning):
 
 
 def waiting_files(release: Release, rows: DataFrame, ledger: Table = LOAD_LEDGER) -> DataFrame:
-    """The inventory of loadable files that the ledger doesn't list, and whether each ``is_repeat``."""
+    """The inventory of loadable files that the ledger doesn't list, with ``is_repeat``."""
     entry = F.struct(F.zeroifnull("content_hash").alias("hash"), "arrived_at")
     consumed = release.read(ledger).groupBy("file_name").agg(F.collect_list(entry).alias("entries"))
     same_content = "entry.hash = content_hash"
@@ -70,7 +70,7 @@ def report_rejects(draft: Draft, rows: DataFrame) -> None:
         refused = inventory(rows).where("feed IS NOT NULL AND NOT loadable")
         refused = refused.withColumn("problem", F.coalesce("problem", lacking))
         if n_files := draft.replace(REJECTED_FILES, refused).count():
-            message = f"{n_files} files cannot be loaded; the table {REJECTED_FILES.name} lists them"
+            message = f"{n_files} files cannot be loaded; see the table {REJECTED_FILES.name}"
             warnings.warn(message, RejectedFiles, stacklevel=2)
 
 

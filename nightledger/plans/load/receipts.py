@@ -68,7 +68,8 @@ def load_workbooks(site: Site) -> DataFrame:
         is_entry = (BLACKLIST_FEED.owns_row() & own_day).eqNullSafe(True)
         data = rows.where((F.col("row_no") > 1) & (F.col("sheet_name") == feed_name()))
         keep = partial(materialize, data.withColumn("is_entry", is_entry), folder=folder)
-        staged, kept, _ = together(draft.spark, [merge, keep, partial(append_blacklist, draft, rows)])
+        append = partial(append_blacklist, draft, rows)
+        staged, kept, _ = together(draft.spark, [merge, keep, append])
         move_marks(draft, {TERMINALS: staged})
     return kept
 

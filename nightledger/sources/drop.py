@@ -31,6 +31,7 @@ FILE_ROWS = Table(
 )
 # What tells one delivery's content from another's.
 VERSION = ["file_name", "content_hash"]
+VERSION_COLUMNS = "file_name string, content_hash bigint, stored_name string"
 
 _PARALLEL_MOVES = 16
 _MOVES_PER_BATCH = 1_000
@@ -82,7 +83,7 @@ class DropFolder:
     def rows(self, names: Collection[str] | None = None) -> DataFrame:
         """Read all files, or the named ones, once. The result outlives their move to the archive.
 
-        A file that is empty, or neither text nor a readable workbook, gives one row without a number.
+        A file that is empty, or neither text nor a readable workbook, gives one unnumbered row.
         """
         return self._read(F.lit(True) if names is None else F.col("file_name").isin(list(names)))
 

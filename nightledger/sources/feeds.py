@@ -102,7 +102,7 @@ def inventory(rows: DataFrame) -> DataFrame:
         content = F.xxhash64("file_size", "sheet_name", "row_no", "raw_line", F.to_json("cells"))
         described = [F.bit_xor(content), F.max("file_size"), F.max("problem")]
     else:
-        described = [F.lit(0).cast("bigint"), F.lit(None).cast("bigint"), F.lit(None).cast("string")]
+        described = [F.expr("bigint(0)"), F.expr("bigint(NULL)"), F.expr("string(NULL)")]
     sheets = rows.groupBy("file_name", "sheet_name").agg(
         F.count("row_no").alias("n_rows"),
         F.max("arrived_at").alias("arrived_at"),

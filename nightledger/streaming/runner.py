@@ -20,6 +20,7 @@ from nightledger.schemas import DROP_ROWS, Table
 from nightledger.site import drop_folder
 from nightledger.sources.drop import (
     VERSION,
+    VERSION_COLUMNS,
     DropFolder,
     delivered_name,
     rows_of_versions,
@@ -101,7 +102,7 @@ def start_on_folder(
     The stream finds names in the drop and in the archive, so it misses no file that a run archived
     while it was down. A changed file under an old name is seen once a run has archived it.
     """
-    taken = Table(f"files_of_{job.name}", "file_name string, content_hash bigint, stored_name string")
+    taken = Table(f"files_of_{job.name}", VERSION_COLUMNS)
 
     def feed_files(listing: DataFrame) -> DataFrame:
         named = listing.select(delivered_name("stored_name").alias("file_name"))
@@ -118,7 +119,7 @@ def start_on_folder(
 
     def follow(path: str) -> DataFrame:
         reader = folder.spark.readStream.format("binaryFile").schema(_LISTING)
-        listing = reader.option("maxFilesPerTrigger", _FILES_PER_BATCH).option("maxFileAge", _ANY_AGE)
+        listing = reader.options(maxFilesPerTrigger=_FILES_PER_BATCH, maxFileAge=_ANY_AGE)
         return listing.load(path).select(scanned_file_name().alias("stored_name"))
 
     Files(folder.spark, folder.archive_path).make_folder(folder.archive_path)

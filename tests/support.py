@@ -94,7 +94,8 @@ def workbook(sheets, shared="", properties=""):
             links += f'<Relationship Id="r{n}" Type="{kinds}/worksheet" Target="w/{n}.xml"/>'
             data = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
             package.writestr(f"xl/w/{n}.xml", data)
-        book = f'<workbook {main} xmlns:r="{kinds}">{properties}<sheets>{listed}</sheets></workbook>'
+        parts = f"{properties}<sheets>{listed}</sheets>"
+        book = f'<workbook {main} xmlns:r="{kinds}">{parts}</workbook>'
         package.writestr("xl/workbook.xml", book)
         package.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         package.writestr("xl/s.xml", f"<sst {main}>{shared}</sst>")

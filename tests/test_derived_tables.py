@@ -71,7 +71,8 @@ def test_backing_out_removes_only_the_files_own_rows_and_spares_other_days(site)
     untouched = site.warehouse.current().tables[TRANSACTIONS.name]["2024-03-03"]
     JOBS["back-out"](site)
     after = site.warehouse.current()
-    assert bag(after.read(TRANSACTIONS)) == bag({*STORED, payment(2, "2024-03-03 10:00", amount=25)})
+    from_other_file = payment(2, "2024-03-03 10:00", amount="25")
+    assert bag(after.read(TRANSACTIONS)) == bag([*set(STORED), from_other_file])
     assert after.tables[TRANSACTIONS.name]["2024-03-03"] == untouched
     assert after.read(QUARANTINE).isEmpty()
 

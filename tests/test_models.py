@@ -11,7 +11,7 @@ from nightledger.plans import models
 from nightledger.plans.models.decline import DECLINE_QUALITY, train_and_score
 from nightledger.plans.models.segments import FEATURES
 from nightledger.site import rehearsal_warehouse
-from tests.support import database, payment, write_location
+from tests.support import bag, database, payment, write_location
 
 
 @pytest.fixture(scope="module")

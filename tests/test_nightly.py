@@ -203,7 +203,8 @@ def test_stream_takes_each_file_once_even_if_it_was_archived_meanwhile(site):
     deliver_payment(site, date(2024, 3, 31))
     assert command(site, "job", "load-transactions") == 0
     assert command(site, "stream", "transactions") == 0
-    assert bag(site.warehouse.read(INGESTED_TRANSACTIONS).select("trans_id")) == {(30,): 1, (31,): 1}
+    ingested = site.warehouse.read(INGESTED_TRANSACTIONS)
+    assert bag(ingested.select("trans_id")) == {(30,): 1, (31,): 1}
 
 
 def test_totals_count_each_file_once_whoever_sees_it_first(site):

@@ -78,7 +78,8 @@ def test_time_bound_of_facts_stored_by_day_takes_no_scan(spark):
 
 def test_pairs_of_namesakes_are_spread_over_all_tasks(spark, tmp_path):
     namesakes = [(f"k{n}", "Doe", "Jo", None, date(1990, 1, 1)) for n in range(5_000)]
-    pairs = QUERIES["client_near_duplicates"](spark, write_location(tmp_path, dim_clients=namesakes))
+    location = write_location(tmp_path, dim_clients=namesakes)
+    pairs = QUERIES["client_near_duplicates"](spark, location)
     per_task = [count for _, count in pairs.groupBy(spark_partition_id()).count().collect()]
     assert sum(per_task) == 5_000 * 4_999 // 2
     assert len(per_task) == 8 and max(per_task) < sum(per_task) / 4

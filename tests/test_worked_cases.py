@@ -257,7 +257,8 @@ def test_risk_after_two_steps(spark, tmp_path):
 def test_night_without_a_snapshot_is_audited_against_the_stored_terminals(spark, tmp_path):
     lines = [row for row in TABLES["drop_rows"] if row[0] == DATED_FILE]
     location = write_location(tmp_path, dim_terminals=[T1, T2], drop_rows=lines)
-    assert bag(unlisted_terminal_use(spark, location)) == bag([(date(2024, 2, 29), "T9", None, 1, 1)])
+    unlisted = unlisted_terminal_use(spark, location)
+    assert bag(unlisted) == bag([(date(2024, 2, 29), "T9", None, 1, 1)])
 
 
 def test_payment_on_a_card_and_account_that_the_night_adds_is_judged(spark, tmp_path):
