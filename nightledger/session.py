@@ -20,6 +20,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # One nightly run overflows the default cache, so a backfill would compile everything each day.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few months of day folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     # Recording the call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

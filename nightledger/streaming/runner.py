@@ -14,6 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightledger.schemas import DROP_ROWS, Table
@@ -68,9 +69,14 @@ def follow_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return reader.parquet(f"{location}/{{{table.name}.parquet}}")
 
 
+def _note(job: StreamJob) -> str:
+    """The release note that holds the number of the job's last published batch."""
+    return f"stream_{job.name}"
+
+
 def apply_once(job: StreamJob, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Publish a batch, unless the warehouse already holds it."""
-    note = f"stream_{job.name}"
+    note = _note(job)
     applied = warehouse.current().notes.get(note, -1)
     if batch_id < applied:
         raise RuntimeError(f"the checkpoint of {job.name} is older than its published tables")
@@ -103,12 +109,20 @@ def start_on_folder(
     while it was down. A changed file under an old name is seen once a run has archived it.
     """
     taken = Table(f"files_of_{job.name}", VERSION_COLUMNS)
+    named = Table(f"batch_of_{job.name}", "file_name string, after_batch bigint")
 
     def feed_files(listing: DataFrame) -> DataFrame:
-        named = listing.select(delivered_name("stored_name").alias("file_name"))
-        return named.where(feed_name().isNotNull())
+        files = listing.select(delivered_name("stored_name").alias("file_name"))
+        return files.where(feed_name().isNotNull())
+
+    def remembered(files: DataFrame, after: int) -> DataFrame:
+        """Spark replays a batch without the files that have gone, so their names are kept."""
+        with warehouse.change() as noting:
+            before = noting.read(named).where(F.col("after_batch") == after)
+            return noting.replace(named, files.select("*", F.lit(after)).union(before).distinct())
 
-    def apply(draft: Draft, files: DataFrame) -> None:
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        files = remembered(batch, draft.notes.get(_note(job), -1))
         names = {name for (name,) in files.collect()}
         rows = folder.rows(names).union(folder.archived(files))
         found = materialize(versions(rows))

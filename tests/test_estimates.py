@@ -4,15 +4,17 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from nightledger.operators.sketches import bloom_blocks, bloom_filter, bloom_probe, frequent_values
 from nightledger.plans import analytics
+from nightledger.plans.analytics.screening import DIGEST, publish_digest
 from nightledger.plans.analytics.turnover import active_cards, sketch_active_cards
 from nightledger.site import rehearsal_warehouse
 from nightledger.statements import statement
-from tests.support import bag, database
+from tests.support import bag, database, write_location
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -91,6 +93,15 @@ def test_screen_misses_no_listed_passport(spark, location):
     assert len(wrong) <= 0.01 * len(people)
 
 
+@pytest.mark.parametrize("n_listed", [7, 74])
+def test_stored_digest_of_a_short_list_is_small(spark, tmp_path, n_listed):
+    entries = [(f"P{n}",) for n in range(n_listed)]
+    warehouse = rehearsal_warehouse(spark, write_location(tmp_path, fact_blacklist=entries))
+    publish_digest(warehouse)
+    files = (Path(urlparse(uri).path) for uri in warehouse.read(DIGEST).inputFiles())
+    assert sum(file.stat().st_size for file in files) <= 4 * n_listed + 1_024
+
+
 def test_bloom_filter_is_small_and_rarely_wrong(spark, tmp_path):
     n, values = 20_000, spark.range(220_000).selectExpr("id", "hex(id) AS value")
     digest = bloom_filter(values.where(f"id < {n}"), "value", bloom_blocks(n))

@@ -49,14 +49,15 @@ def passes_over_facts(session, name, location):
         shared.sparkContext().listenerBus().waitUntilEmpty()
         return shared.statusStore().executionsList()
 
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     session.range(1).collect()
     last_before = executions().last().executionId()
     QUERIES[name](session, location).collect()
     newest_first, passes = executions().reverse().iterator(), 0
-    while (execution := newest_first.next()).executionId() > last_before:
-        nodes = execution.physicalPlanDescription()
-        scans = re.findall(r"\(\d+\) Scan parquet \n(.*)\n.*\nLocation.*fact_transactions\.", nodes)
-        passes += len(set(scans))
+    while (number := newest_first.next().executionId()) > last_before:
+        nodes = shared.statusStore().planGraph(number).allNodes()
+        described = (nodes.apply(index).desc() for index in range(nodes.size()))
+        passes += sum("/fact_transactions.parquet" in description for description in described)
     return passes
 
 

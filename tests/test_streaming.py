@@ -1,5 +1,6 @@
 """Streams end up the same whatever the arrival order, batching and restarts."""
 
+from dataclasses import replace
 from itertools import permutations
 from pathlib import Path
 from random import Random
@@ -150,7 +151,8 @@ def test_real_files_are_ingested_once_despite_a_stop_after_publishing(spark, tmp
 
     def publish_and_stop(self, draft, publish=Warehouse.publish):
         publish(self, draft)
-        raise InterruptedError
+        if draft.has(ingest.INGESTED_TRANSACTIONS):
+            raise InterruptedError
 
     (tmp_path / "drop").mkdir()
     warehouse = blank_warehouse(spark)
@@ -165,6 +167,20 @@ def test_real_files_are_ingested_once_despite_a_stop_after_publishing(spark, tmp
     assert warehouse.read(ingest.INGEST_QUARANTINE).count() == 2
 
 
+def test_replayed_batch_whose_file_is_gone_is_an_error(spark, tmp_path):
+    def stop(*_):
+        raise InterruptedError
+
+    (tmp_path / "drop").mkdir()
+    (delivered := tmp_path / "drop" / "transactions_1.txt").write_text(HEADER)
+    warehouse, job = blank_warehouse(spark), ingest.INGEST_TRANSACTIONS
+    with pytest.raises(Exception, match="InterruptedError"):
+        catch_up_with_drop(replace(job, apply=stop), str(tmp_path), warehouse)
+    delivered.unlink()
+    with pytest.raises(Exception, match="neither in the drop nor in the archive"):
+        catch_up_with_drop(job, str(tmp_path), warehouse)
+
+
 def test_lost_checkpoint_is_an_error_rather_than_a_silent_skip(spark):
     warehouse, batch = blank_warehouse(spark), small_frame(spark, [], TRANSACTIONS.ddl)
     apply_once(ingest.DEDUPLICATE, warehouse, batch, 5)
