@@ -119,11 +119,11 @@ def start_on_folder(
         """Spark replays a batch without the files that have gone, so their names are kept."""
         with warehouse.change() as noting:
             before = noting.read(named).where(F.col("after_batch") == after)
-            return noting.replace(named, files.select("*", F.lit(after)).union(before).distinct())
+            return noting.replace(named, before.union(files.select("*", F.lit(after))).distinct())
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         files = remembered(batch, draft.notes.get(_note(job), -1))
-        names = {name for (name,) in files.collect()}
+        names = {row.file_name for row in files.collect()}
         rows = folder.rows(names).union(folder.archived(files))
         found = materialize(versions(rows))
         if lost := files.join(found, "file_name", "left_anti").first():
