@@ -41,10 +41,14 @@ def homes_and_windows(
 
 
 def core_pivots(sets: Sets, pivots: Sets, threshold: float) -> np.ndarray:
-    """For each set, a pivot of the largest linked group of pivots that it links to; else -1."""
+    """The first pivot of the largest linked group of pivots, for each set that links to it.
+
+    Other sets get -1. All of the core gets the same pivot, as no link inside it is sought later.
+    """
     _, groups = least_reachable(*np.nonzero(similarities(pivots, pivots) >= threshold))
-    linked = (similarities(sets, pivots) >= threshold) & (groups == np.bincount(groups).argmax())
-    return np.where(linked.any(axis=1), linked.argmax(axis=1), -1)
+    largest = np.bincount(groups).argmax()
+    linked = (similarities(sets, pivots) >= threshold) & (groups == largest)
+    return np.where(linked.any(axis=1), largest, -1)
 
 
 def join_in_task(

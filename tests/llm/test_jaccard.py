@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from nightledger.llm.jaccard import drop_near_copies, jaccard_join
 from nightledger.llm.jaccard.shingles import overlaps
-from nightledger.llm.jaccard.voronoi import join_in_task
+from nightledger.llm.jaccard.voronoi import core_pivots, join_in_task
 from nightledger.llm.queries import near_copy_classes
 from nightledger.session import small_frame
 from tests.llm.support import (
@@ -106,6 +106,12 @@ def test_windows_skip_most_pairs_and_lose_no_link():
     assert sum(linked.size for _, _, linked in leaves) < 300**2 / 4
 
 
+def test_core_is_one_class_even_if_its_pivots_link_only_through_a_later_one():
+    low, high, middle, far = (np.arange(n, n + 20, dtype=np.uint64) for n in (0, 4, 2, 50))
+    pivots = [far, low, high, middle]
+    assert core_pivots(pivots, pivots, 0.8).tolist() == [-1, 1, 1, 1]
+
+
 def test_one_of_each_class_stays_with_its_columns(spark):
     rows = [(3, "a b", "x"), (3, "a b", "x"), (5, "A  B", None), (None, "a b", "x")]
     rows += [(7, None, "x"), (8, None, "x")]
