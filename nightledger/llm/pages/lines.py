@@ -156,7 +156,11 @@ def page_lines(html: str, use_markup: bool = True) -> list[Line]:
     if not use_markup:
         return [Line(text, False) for text, _, _ in blocks.found]
     best = max([Zone.ARTICLE_IN_FURNITURE, *(element.zone for _, element, _ in blocks.found)])
-    has_headline = any(each.zone == best and each.block == "h1" for _, each, _ in blocks.found)
+    headlined = {element.zone for _, element, _ in blocks.found if element.block == "h1"}
+    if best == Zone.UNDECLARED and max(headlined, default=None) == Zone.ARTICLE_IN_FURNITURE:
+        # What holds the page's only headline is a wrapper with a misleading name.
+        best = Zone.ARTICLE_IN_FURNITURE
+    has_headline = best in headlined
     lines = []
     for text, element, only_links in blocks.found:
         is_headline = element.block == "h1" and element.zone >= Zone.UNDECLARED and not has_headline

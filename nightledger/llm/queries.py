@@ -98,7 +98,7 @@ def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was kept from the model."""
+    """Each document's quality score and class, and whether its label was kept from the model."""
     docs = read_table(spark, location, "documents").select("doc_id", "text")
     return score_quality(docs, quality_model(spark, docs, location)).select(
         "doc_id",

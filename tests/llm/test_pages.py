@@ -42,6 +42,7 @@ def undeclared(*paragraphs):
         ("x<h1>t</h1><article><header>by</header><p>a</article><p>y", ["t", "by", "a"]),
         ('<main><p>a</p><div id="comments"><article><p>c</p></article></div></main>', ["a"]),
         ("<form><nav>m</nav><article><p>a</p></article></form>", ["a"]),
+        ('x<div class="sidebar-left"><article><h1>t</h1><p>a</article></div>', ["t", "a"]),
         ('<div><a href="/">Home</a> <a>News</a></div><div>see <a>this</a></div>', ["see this"]),
         ("<p>1 < 2 <![odd[ x ]]>AT&T</i></p><p>b<a href='cut", ["1 < 2 AT&T", "b"]),
         ("<p>ends in R&D", ["ends in R&D"]),
