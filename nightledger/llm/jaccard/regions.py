@@ -29,6 +29,7 @@ MEMBER_WEIGHT = 1_000
 TASK_WEIGHT = 4_000_000
 # A region that keeps more than this share of its parent's weight has stalled.
 _STALLED = 0.9
+_ROWS_PER_MERGE = 32
 
 Step = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -37,6 +38,19 @@ def _sets(members: pa.Table) -> Sets:
     return [np.frombuffer(each, np.uint64) for each in python_values(members["shingles"])]
 
 
+def _joined(roots: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray):
+    """The members' roots after these links.
+
+    Taken a few rows at a time, most links of a crowd join nothing new and are never listed.
+    """
+    for start in range(0, len(left), _ROWS_PER_MERGE):
+        rows = slice(start, start + _ROWS_PER_MERGE)
+        a, b = np.nonzero(linked[rows] & (roots[left[rows], None] != roots[right]))
+        ends = np.r_[np.arange(len(roots)), left[rows][a]], np.r_[roots, right[b]]
+        _, roots = least_reachable(*ends)
+    return roots
+
+
 def _solve(members: DataFrame, threshold: float) -> DataFrame:
     def solve(region: pa.Table) -> pa.Table:
         ids, copies = region["id"].to_numpy(), region["copies"].to_numpy()
@@ -46,8 +60,7 @@ def _solve(members: DataFrame, threshold: float) -> DataFrame:
         for left, right, linked in join_in_task(_sets(region), *sides, threshold):
             linked &= left[:, None] != right
             n_links[left] += linked @ copies[right]
-            a, b = np.nonzero(linked)
-            _, roots = least_reachable(np.r_[everyone, left[a]], np.r_[roots, right[b]])
+            roots = _joined(roots, left, right, linked)
         found = with_columns(region.select(["id", "digest"]), root=ids[roots], n_links=n_links)
         return found.filter((n_links > 0) | (roots != everyone))
 
