@@ -35,6 +35,7 @@ from nightledger.llm.arrays import (
 from nightledger.llm.frames import text_slices
 from nightledger.llm.jaccard.shingles import Sets, set_digests, set_sizes, shingle_sets
 from nightledger.operators.graph import least_reachable
+from nightledger.session import shuffle_partitions
 
 _BUCKET_TEXT_BYTES = 8 << 20
 _ROUNDING = 1e-6
@@ -42,7 +43,7 @@ _ROUNDING = 1e-6
 # position in the slice of its first holder, its holders there and in all, and its first of all.
 _FIELDS = {"mark": "<u4", "holder": "<u2", "n_here": "<u2", "frequency": "<i8", "anchor": "<i8"}
 _PARCEL = pa.schema(
-    {"bucket": "int64", "slice": "int64"} | dict.fromkeys(["ledger", *_FIELDS], "binary")
+    {"bucket": "int32", "slice": "int64"} | dict.fromkeys(["ledger", *_FIELDS], "binary")
 )
 
 
@@ -153,6 +154,8 @@ def take_census(texts: DataFrame, width: int, threshold: float) -> DataFrame:
         # Sorted, a task that is run again cuts the same slices, so old and new parcels fit.
         texts.sortWithinPartitions("id", "text")
         .mapInArrow(report, parcel)
+        # Buckets are of one size, so dealing them in turn loads tasks more evenly than hashing.
+        .repartitionById(shuffle_partitions(texts.sparkSession), "bucket")
         .groupBy("bucket")
         .applyInArrow(_answer, parcel)
         .groupBy("slice")
