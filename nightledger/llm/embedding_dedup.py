@@ -7,6 +7,8 @@ first table in which it shares a bucket, and a forest that connects what the lin
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.arrays import with_columns
+from nightledger.llm.arrays import run_starts, with_columns
 from nightledger.llm.frames import boxed, unboxed
 from nightledger.llm.vectors import (
     StableHashes,
@@ -44,48 +46,61 @@ def plan_hashes(n_vectors: int, threshold: float, miss_chance: float, seed: int)
 
 def _in_tiles(hashed: DataFrame, block_rows: int) -> DataFrame:
     """A row for each vector and table. A crowded bucket is cut into blocks that meet in pairs."""
-    bucket = F.xxhash64("scope", F.size("vector"), "table", "key").alias("bucket")
     entries = hashed.select("*", F.posexplode("buckets").alias("table", "key")).select(
-        bucket, *hashed.drop("buckets").columns, F.slice("buckets", 1, "table").alias("earlier")
+        *hashed.drop("buckets", "scope").columns,
+        "table",
+        F.xxhash64("scope", F.size("vector"), "table", "key").alias("bucket"),
+        F.slice("buckets", 1, "table").alias("earlier"),
     )
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
     entries = lookup_join(entries, materialize(sizes.where("n_blocks > 1")), "bucket", "left")
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    n_blocks, pair = F.coalesce("n_blocks", F.lit(1)), ("block", "other")
     return (
         entries.withColumn("block", F.pmod(F.xxhash64("mark"), n_blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumn("tile", F.least("block", "other") * n_blocks + F.greatest("block", "other"))
+        .withColumn("tile", F.xxhash64("bucket", F.least(*pair), F.greatest(*pair)))
         .withColumn("is_diagonal", F.col("block") == F.col("other"))
-        .drop("n_blocks", "other")
+        .drop("bucket", "n_blocks", "other")
     )
 
 
-def _links_in_tile(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The linked pairs of positions that are this tile's to count."""
-    units, blocks = unit_rows(as_matrix(tile["vector"])), tile["block"].to_numpy()
-    if tile["is_diagonal"][0].as_py():
-        a, b = np.nonzero(np.triu(units @ units.T >= threshold, 1))
-    else:
-        lows, highs = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks > blocks.min())
-        a, b = np.nonzero(units[lows] @ units[highs].T >= threshold)
-        a, b = lows[a], highs[b]
-    for keys in np.asarray(pc.list_flatten(tile["earlier"])).reshape(len(tile), -1).T:
-        unmet = keys[a] != keys[b]
-        a, b = a[unmet], b[unmet]
-    return a, b
-
-
-def _check_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
-    def check(tile: pa.Table) -> pa.Table:
-        a, b = _links_in_tile(tile, threshold)
-        copies, n_links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-        np.add.at(n_links, np.r_[a, b], copies[np.r_[b, a]])
-        linked, roots = least_reachable(a, b)
-        found = tile.select(["id", "mark"]).take(linked)
-        return with_columns(found, root=tile["id"].take(roots), n_links=n_links[linked])
-
+def _new_links(tiles: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of some sorted tiles, the linked pairs of rows that met in no earlier table."""
+    units = unit_rows(as_matrix(tiles["vector"]))
+    blocks, is_diagonal = tiles["block"].to_numpy(), tiles["is_diagonal"].to_numpy()
+    earlier = np.asarray(pc.list_flatten(tiles["earlier"])).reshape(len(tiles), -1).T
+    for start, end in pairwise([*run_starts(tiles["tile"].to_numpy()), len(tiles)]):
+        first_end = start + blocks[start:end].searchsorted(blocks[start], "right")
+        second_start = start if is_diagonal[start] else first_end
+        a, b = np.nonzero(units[start:first_end] @ units[second_start:end].T >= threshold)
+        a, b = a + start, b + second_start
+        if (ordered := a < b).any():
+            a, b = a[ordered], b[ordered]
+            for keys in earlier:
+                unmet = keys[a] != keys[b]
+                a, b = a[unmet], b[unmet]
+            yield a, b
+
+
+def _check_tiles(entries: DataFrame, threshold: float, n_cells: int) -> DataFrame:
+    """Most buckets are tiny, so each table's tiles are dealt to cells that are checked at once."""
+
+    def check(cell: pa.Table) -> pa.Table:
+        tiles = cell.sort_by([("tile", "ascending"), ("block", "ascending")])
+        copies, roots = tiles["copies"].to_numpy(), np.arange(len(tiles))
+        n_links = np.zeros(len(tiles), np.int64)
+        for a, b in _new_links(tiles, threshold):
+            np.add.at(n_links, np.r_[a, b], copies[np.r_[b, a]])
+            linked, least = least_reachable(a, b)
+            roots[linked] = least
+        found = tiles.select(["id", "mark"])
+        found = with_columns(found, root=tiles["id"].take(roots), n_links=n_links)
+        return found.filter(n_links > 0)
+
+    place = {"length": F.size("vector"), "cell": F.pmod("tile", F.lit(n_cells))}
+    cells = entries.withColumns(place).groupBy("table", *place)
     schema = "id bigint, mark array<bigint>, root bigint, n_links bigint"
-    return materialize(tiles.groupBy("bucket", "scope", "tile").applyInArrow(check, schema))
+    return materialize(cells.applyInArrow(check, schema))
 
 
 def link_embeddings(
@@ -124,10 +139,11 @@ def link_embeddings(
             F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
         )
     )
-    largest_scope = originals.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+    sizes = originals.groupBy("scope").count().agg(F.max("count"), F.sum("count"))
+    largest_scope, n_vectors = (size or 0 for size in sizes.first())
     hashes = plan_hashes(largest_scope, threshold, miss_chance, seed)
     hashed = materialize(hashes.with_buckets(originals, unit_rows))
-    found = _check_tiles(_in_tiles(hashed, block_rows), threshold)
+    found = _check_tiles(_in_tiles(hashed, block_rows), threshold, n_vectors // block_rows + 1)
 
     copied = originals.where("copies > 1").selectExpr("mark", "id AS root", "copies - 1 AS n_links")
     ties = lookup_join(usable.select("id", "mark"), copied, "mark").select("id", "root")
