@@ -86,8 +86,18 @@ def report_loaded_days(draft: Draft) -> DataFrame:
     return draft.read(FRAUD_MART, days)
 
 
+def _append_facts(draft: Draft, offered: DataFrame, strict: bool) -> DataFrame:
+    """Claim the waiting files and append their facts; returns the rows of those files."""
+    rows = claim(draft, offered)
+    if strict and (bad_lines := malformed(stage_lines(draft, rows)).count()):
+        raise MalformedInput(bad_lines)
+    append = partial(append_transactions, draft, rows, is_staged=strict)
+    together(draft.spark, [append, partial(append_blacklist, draft, rows)])
+    return rows
+
+
 def _write_night(
-    draft: Draft, rows: DataFrame, bank: Bank | None, report: Report, strict: bool = False
+    draft: Draft, offered: DataFrame, bank: Bank | None, report: Report, strict: bool = False
 ) -> DataFrame:
     """Write the night's facts, dimensions, marks and report; returns what the report returns.
 
@@ -96,16 +106,12 @@ def _write_night(
     """
     if not draft.has(MARKS):
         raise LookupError("the warehouse has no marks: create it, or adopt existing tables, first")
-    lines = stage_lines(draft, rows) if strict else None
-    if strict and (bad_lines := malformed(lines).count()):
-        raise MalformedInput(bad_lines)
     draft.notes[_UNFINISHED] = 1
     marks = read_marks(draft.read(MARKS))
     sourced = BANK_DIMENSIONS if bank else ()
-    loads = [partial(merge_source, draft, bank, each, marks[each]) for each in sourced]
-    loads.append(partial(append_transactions, draft, rows, lines))
-    loads.append(partial(append_blacklist, draft, rows))
-    staged = dict(zip(sourced, together(draft.spark, loads)))
+    merges = (partial(merge_source, draft, bank, each, marks[each]) for each in sourced)
+    rows, *merged = together(draft.spark, [partial(_append_facts, draft, offered, strict), *merges])
+    staged = dict(zip(sourced, merged))
 
     def finish_dimensions() -> None:
         move_marks(draft, staged | {TERMINALS: merge_terminals(draft, rows, marks[TERMINALS])})
@@ -138,7 +144,7 @@ def run_nightly(site: Site, strict: bool = False, report: Report = append_findin
         return
     with site.warehouse.change() as draft:
         report_rejects(draft, delivered := site.drop.rows())
-        _write_night(draft, claim(draft, delivered), site.bank, report, strict)
+        _write_night(draft, delivered, site.bank, report, strict)
     _finish(site)
 
 
@@ -195,7 +201,7 @@ def run_backfill(site: Site) -> None:
                 raise PublishConflict("another job changed the warehouse during the backfill")
             if bank:
                 report_rejects(draft, delivered)
-            counts["n_findings"] = _write_night(draft, claim(draft, offered), bank, report).count()
+            counts["n_findings"] = _write_night(draft, offered, bank, report).count()
             counts["n_mart"] += counts["n_findings"]
             draft.append(BACKFILL_LOG, _log_entry(draft, day, counts))
         known = draft

@@ -24,32 +24,40 @@ from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Warehouse
 
 QUARANTINE = Table("quarantine", "file_name string, row_no bigint, raw_line string, reason string")
-# The lines of the latest load, parsed. Only malformed ones keep their text.
+# The lines of the latest load, parsed. Malformed ones keep their text and have no day.
 STAGED_LINES = Table(
-    "stg_transactions", f"{QUARANTINE.ddl}, arrived_at timestamp_ntz, {TRANSACTIONS.ddl}"
+    "stg_transactions",
+    f"{QUARANTINE.ddl}, arrived_at timestamp_ntz, {TRANSACTIONS.ddl}",
+    TRANSACTIONS.day_of,
 )
 
 
+def _parsed(rows: DataFrame) -> DataFrame:
+    is_good = F.isnull("reason")
+    text, time = F.when(~is_good, F.col("raw_line")), F.when(is_good, F.col("trans_date"))
+    return transaction_lines(rows).withColumns({"raw_line": text, "trans_date": time})
+
+
 def stage_lines(draft: Draft, rows: DataFrame) -> DataFrame:
-    """Parse the transaction lines once, into the staging table."""
-    text = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
-    return draft.replace(STAGED_LINES, transaction_lines(rows).withColumn("raw_line", text))
+    """Parse the transaction lines once, into the staging table, which is laid out as the facts."""
+    return draft.replace(STAGED_LINES, _parsed(rows))
 
 
-def _book_lines(draft: Draft, rows: DataFrame, lines: DataFrame) -> None:
-    draft.append(QUARANTINE, malformed(lines))
+def _count_files(draft: Draft, rows: DataFrame) -> None:
     if draft.has(DAILY_TOTALS):
         fold_files(draft, rows)
 
 
-def append_transactions(draft: Draft, rows: DataFrame, lines: DataFrame | None = None) -> None:
+def append_transactions(draft: Draft, rows: DataFrame, is_staged: bool = False) -> None:
     """Append the well-formed lines, repeats included, and quarantine the others.
 
-    ``lines`` are the rows' staged lines, if the caller has staged them already.
+    The lines are written once, by ``stage_lines``, which the caller may have run already. Its files
+    then join the facts and the quarantine.
     """
-    lines = stage_lines(draft, rows) if lines is None else lines
-    append = partial(draft.append, TRANSACTIONS, well_formed(lines))
-    together(draft.spark, [append, partial(_book_lines, draft, rows, lines)])
+    if not is_staged:
+        stage_lines(draft, rows)
+    draft.hand_over(STAGED_LINES, TRANSACTIONS, QUARANTINE)
+    _count_files(draft, rows)
 
 
 def load_transactions(site: Site) -> None:
@@ -64,11 +72,13 @@ def upsert_transactions(site: Site) -> None:
     Once the table is divided by day, only days that gain or lose a row are rewritten.
     """
     with consuming(site, TRANSACTION_FEED.owns_file()) as (draft, rows):
-        lines = stage_lines(draft, rows)
+        draft.clear(STAGED_LINES)
+        lines = draft.append_undivided(STAGED_LINES, _parsed(rows))
+        _count_files(draft, rows)
         delivery = ["arrived_at", "file_name", "row_no"]
         latest = TRANSACTIONS.conform(latest_per_key(well_formed(lines), ["trans_id"], delivery))
-        book = partial(_book_lines, draft, rows, lines)
-        winners, _ = together(draft.spark, [partial(materialize, latest), book])
+        set_aside = partial(draft.append, QUARANTINE, malformed(lines))
+        winners, _ = together(draft.spark, [partial(materialize, latest), set_aside])
         ids, days = winners.select("trans_id"), None
         if draft.days(TRANSACTIONS):
             dated = draft.read(TRANSACTIONS).select("trans_id", "trans_date")

@@ -132,6 +132,17 @@ class Draft(Release):
         """Make ``target`` hold what ``source`` holds now. They share the files."""
         self.tables[target.name] = deepcopy(self.tables.get(source.name, {}))
 
+    def hand_over(self, source: Table, dated: Table, undated: Table) -> None:
+        """Append a divided table's days to one table, and its rows without a day to another.
+
+        No row is copied: both share the source's files, and read their own columns of them.
+        """
+        if not self.is_divided(source):
+            raise ValueError(f"{source.name} is not divided by day")
+        days = dict(self.tables.get(source.name, {}))
+        self._add(undated, {ANY_DAY: days.pop(NO_DAY, [])})
+        self._add(dated, days)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         write = self._write_days if table.day_of else self._write_whole

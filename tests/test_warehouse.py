@@ -118,6 +118,23 @@ def test_staging_holds_only_the_latest_load(warehouse, events):
     assert bag(warehouse.read(OTHER)) == bag([(MONDAY, 2)])
 
 
+def test_handed_over_rows_are_not_copied_and_outlive_their_source(warehouse, events):
+    staging, undated = Table("staging", EVENTS.ddl, EVENTS.day_of), Table("undated", "n int")
+    for n in (1, 2):
+        with warehouse.change() as draft:
+            staged = draft.replace(staging, events((MONDAY, n), (None, -n)))
+            draft.hand_over(staging, EVENTS, undated)
+    assert bag(warehouse.read(staging)) == bag([(MONDAY, 2), (None, -2)])
+    assert bag(warehouse.read(EVENTS)) == bag([(MONDAY, 1), (MONDAY, 2)])
+    assert bag(warehouse.read(undated)) == bag([(-1,), (-2,)])
+    held = {*warehouse.read(EVENTS, [MONDAY]).inputFiles(), *warehouse.read(undated).inputFiles()}
+    assert set(staged.inputFiles()) < held
+    assert warehouse.unused_folders(keep=1) == []
+    with pytest.raises(ValueError, match="not divided"), warehouse.change() as draft:
+        draft.append_undivided(staging, events((None, 3)))
+        draft.hand_over(staging, EVENTS, undated)
+
+
 def test_copy_of_a_warehouse_reads_its_own_files(spark, warehouse, events, tmp_path):
     with warehouse.change() as draft:
         draft.replace(EVENTS, events((MONDAY, 1)))
