@@ -31,7 +31,10 @@ _ROWS_PER_STEP = 1_000
 
 
 def _outlines(parsed: DataFrame) -> DataFrame:
-    """The distinct pages, with each line as a hash, a length and whether it is protected."""
+    """A host's distinct pages, with each line as a hash, a length and whether it is protected.
+
+    Equal pages count once, under their first path, so a run of copies hides no partner.
+    """
 
     def outline(line: Column) -> Column:
         text = line["text"]
@@ -42,13 +45,25 @@ def _outlines(parsed: DataFrame) -> DataFrame:
     pages = parsed.where((F.col("host") != "") & (F.size("lines") > 0))
     pages = pages.select("host", "path", "page", F.transform("lines", outline).alias("lines"))
     fields = (F.col(f"lines.{name}").alias(name) for name in ("hash", "size", "is_protected"))
-    return pages.select("host", "path", "page", *fields).distinct()
+    return pages.groupBy("host", "page", *fields).agg(F.min("path").alias("path"))
 
 
 def _neighbours(outlines: DataFrame) -> DataFrame:
-    """For each path, the line hashes of one page of the paths before and after it on its host."""
-    paths = outlines.groupBy("host", "path").agg(F.min_by("hash", "page").alias("hash"))
-    pairs = find_series(paths, "host", ["path"], 2, lambda _: F.lit(True))
+    """For each path, the line hashes of at most four pages that its own may be paired with.
+
+    They are one page each of the paths before and after it on its host, and two of its own if
+    these differ.
+    """
+    paths = outlines.groupBy("host", "path").agg(
+        F.min_by("hash", "page").alias("hash"),
+        F.when(F.count("*") > 1, F.max_by("hash", "page")).alias("variant"),
+    )
+    variants = (
+        paths.dropna(subset="variant")
+        .select("host", "path", F.explode(F.array("hash", "variant")).alias("hash"))
+        .select("host", "path", F.struct("host", "path", "hash").alias("other"))
+    )
+    pairs = find_series(paths.drop("variant"), "host", ["path"], 2, lambda _: F.lit(True))
     first, second = F.col("series")[0], F.col("series")[1]
     both_ways = F.array(
         *(
@@ -56,15 +71,17 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
             for own, other in ((first, second), (second, first))
         )
     )
-    sides = pairs.select(F.inline(both_ways)).groupBy("host", "path")
+    sides = pairs.select(F.inline(both_ways)).unionByName(variants).groupBy("host", "path")
     return sides.agg(F.collect_list(F.col("other").dropFields("host")).alias("others"))
 
 
 def _template_lines(page: dict) -> list[int]:
     """The unprotected lines that a page shares with the nearest neighbour that is not its copy."""
 
-    def distance(other: dict) -> tuple[int, str]:
-        return -len(commonprefix([page["path"], other["path"]])), other["path"]
+    def distance(other: dict) -> tuple[bool, int, str]:
+        # Pages of one path may be parts or versions of one article, so they are the last resort.
+        paths = page["path"], other["path"]
+        return paths[0] == paths[1], -len(commonprefix(paths)), other["path"]
 
     for other in sorted(page["others"], key=distance):
         shared = shared_positions(page["hash"], other["hash"])
@@ -88,7 +105,9 @@ def extract_main_text(
 
     A page's partner is the one on the same host whose path is next to its own and starts most like
     it; scheme, query and fragment don't count. Their lines are aligned by a longest common
-    subsequence, and the shared ones go; ``n_shared`` says how many. A page's copy is no partner.
+    subsequence, and the shared ones go; ``n_shared`` says how many. A page's copy is no partner, and
+    equal pages of a host get one text. Without a partner on another path, as on a site that tells
+    its articles apart by the query alone, a different page of the same path serves.
 
     Differencing cannot know that an advert which changes from page to page is no content, or that
     a sentence which two articles share is. So with ``use_markup``, what a page declares as menu,
@@ -110,7 +129,7 @@ def extract_main_text(
         html=F.col(html),
     ).withColumn("row", F.col("row").dropFields(html))
     parsed = map_texts(given, "html", parse, _LINES_DDL, drop=["html"])
-    parsed = materialize(parsed.withColumn("page", F.xxhash64("host", "path", "lines")), "zstd")
+    parsed = materialize(parsed.withColumn("page", F.xxhash64("host", "lines")), "zstd")
 
     outlines = materialize(_outlines(parsed))
     paired = lookup_join(outlines, _neighbours(outlines), ["host", "path"])

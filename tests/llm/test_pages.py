@@ -92,6 +92,23 @@ def test_partner_is_the_nearest_path_on_the_host_that_is_no_copy(spark):
     assert by_id(extracted, "text", "page_id") == {n: text for n, (_, _, text) in enumerate(pages)}
 
 
+def test_every_page_in_a_run_of_copies_loses_the_template(stressed):
+    articles = dict.fromkeys(range(10, 40), prose(0, 40)) | {50: prose(1, 40)}
+    rows = [(n, f"//s.example/{n}", undeclared(own)) for n, own in articles.items()]
+    extracted = extract_main_text(small_frame(stressed, rows, PAGE))
+    assert by_id(extracted, "text", "page_id") == articles
+
+
+def test_pages_of_one_path_are_partners_only_if_there_is_no_other(spark):
+    expected = {n: prose(n, 40) for n in range(5)}
+    rows = [(n, f"//forum.example/show?id={n}", undeclared(own)) for n, own in expected.items()]
+    for n, address in ((5, "long?page=1"), (6, "long?page=2"), (7, "short")):
+        blocks = f"A {address[:4]} story", prose(n, 40)
+        rows.append((n, f"//paper.example/{address}", undeclared(*blocks)))
+        expected[n] = "\n".join(blocks)
+    assert by_id(extract_main_text(small_frame(spark, rows, PAGE)), "text", "page_id") == expected
+
+
 def test_prose_that_two_articles_share_stays_but_their_buttons_go(spark):
     body = "<article><p>{}</p><p>A quoted line.</p><div>Print this</div></article>"
     rows = [(n, f"//s.example/{n}", body.format(prose(n, 40))) for n in range(2)]
