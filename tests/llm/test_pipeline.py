@@ -3,12 +3,20 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from nightledger.llm.queries import training_vocabulary
 from nightledger.session import small_frame
-from tests.llm.support import DOCUMENT, prose
+from tests.llm.support import DOCUMENT, assert_columns_survive, prose, with_clashing_columns
+from tests.support import bag
+
+LONG = prose(0, 30_000)
+NEAR_COPY = (2, f"{LONG} More.", None)
+# The address is made up for the test.
+PRIVATE, REDACTED = (None, "Write to jo@example.com", "a"), (None, "Write to [EMAIL]", "a")
+PLAIN = [(1, LONG, "a"), (1, LONG, "a"), (3, None, "a"), (4, "", None), (5, "Two words", None)]
 
 
 def write_corpus(spark, folder, texts, labels):
@@ -55,3 +63,40 @@ def test_planted_cases_are_caught_and_clean_documents_kept(spark, tmp_path, monk
 
 def test_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}, {})).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def after_stage(spark, tmp_path_factory):
+    """Applies a stage to rows with nulls, repeats, a very long text and clashing columns."""
+    location = write_corpus(spark, tmp_path_factory.mktemp("odd"), {}, dict.fromkeys(range(6), 1))
+    docs = small_frame(spark, [*PLAIN, NEAR_COPY, PRIVATE], DOCUMENT)
+    docs = with_clashing_columns(docs.withColumn("n_chars", F.lit(None).cast("bigint")))
+    return lambda name: dict(corpus_pipeline.STAGES)[name](spark, docs, location)
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality", [NEAR_COPY, PRIVATE]),
+        ("near_duplicates", [PRIVATE]),
+        ("personal_data", [NEAR_COPY, REDACTED]),
+    ],
+)
+def test_cleaning_stages_on_odd_rows(after_stage, name, expected):
+    result = after_stage(name)
+    assert bag(result.select("doc_id", "text", "source")) == bag(PLAIN + expected)
+    assert_columns_survive(result)
+
+
+def test_mixing_stage_on_odd_rows(after_stage):
+    mixed = after_stage("mixing")
+    words = Counter(row.source for row in mixed.collect() for _ in row.text.split())
+    # Of 90,006 words, source a gets a third and the null source, which sorts last, the rest.
+    assert words == pytest.approx({"a": 30_002, None: 60_004}, abs=1)
+    assert_columns_survive(mixed)
+
+
+def test_encoding_stage_on_odd_rows(after_stage):
+    encoded = after_stage("tokens").selectExpr("doc_id", "source", "n_tokens > 0", "round_trips")
+    given = [*PLAIN, NEAR_COPY, PRIVATE]
+    assert bag(encoded) == bag((n, source, bool(text), True) for n, text, source in given)
