@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the corpus's tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, further ones of any name included. Every
+stage reads whole texts, however long, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -27,14 +28,20 @@ def _remeasured(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. A null text is judged as empty; without labels all stay."""
+    """Drop what the classifier rejects. A null text is judged as empty; without labels all stay.
+
+    Only the text counts, so other nulls don't matter, and repeated rows stay or go together.
+    """
     model = queries.quality_model(spark, docs, sf_dir)
     scored = score_quality(boxed(docs), model, text="row.text")
     return unboxed(scored.where(F.col("score") >= queries.LEAST_QUALITY))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the smallest id. Wordless texts all stay."""
+    """Of each group of exact and near copies, keep the smallest id, with all rows that repeat it.
+
+    Rows without an id stay, and so do null and wordless texts.
+    """
     return drop_near_copies(docs, threshold=0.8, width=5)
 
 
@@ -46,13 +53,17 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each source its share of the words: a document comes once for each epoch it is in.
 
-    So an id may repeat, and one text per source may be cut. Wordless texts go.
+    So an id may repeat, and one text per source may be cut. Null and wordless texts go. A null
+    source or id is one like any other, and repeated rows are taken equally often.
     """
     return _remeasured(mix_texts(docs, queries.SOURCE_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and whether they decode to its text. A null text has none."""
+    """Each row's id, source and token ids, and whether these decode to its text.
+
+    A null or empty text has no tokens. Every row gives one, whether it repeats or holds nulls.
+    """
     texts = docs.select("doc_id", "source", "text")
     encoded = encode_texts(texts, queries.training_vocabulary(), decode=True)
     is_exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
