@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -39,14 +41,26 @@ def whole_text(text: str | Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def _release_memory() -> None:
+    """Give back to the system what Arrow's allocator and the C library's keep after it is freed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches whose last column is a text into runs of whole rows of a few megabytes."""
+    """Cut batches whose last column is a text into runs of whole rows of a few megabytes.
+
+    Workers are reused, so a task neither starts on top of another's peak nor leaves its own behind.
+    """
+    _release_memory()
     for batch in batches:
         sizes = pc.binary_length(batch.columns[-1]).to_numpy() + _ROW_BYTES
         filled = np.cumsum(sizes) // _SLICE_BYTES
         cuts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+    _release_memory()
 
 
 def map_texts(

@@ -5,8 +5,10 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Sequence
 from functools import cache
+from inspect import ismethod
 from itertools import islice
 from typing import Generic, TypeVar
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -100,14 +102,16 @@ class PretokenCache(Generic[T]):
     _LONGEST = 48
 
     def __init__(self, compute: Callable[[list[bytes]], Sequence[T]], capacity: int):
-        self._compute, self._capacity = compute, capacity
+        # A cycle through the cache's owner would keep both in a reused worker long after the job.
+        self._compute = WeakMethod(compute) if ismethod(compute) else lambda: compute
+        self._capacity = capacity
         self._known: dict[bytes, T] = {}
 
     def get(self, pretokens: list[bytes]) -> list[T]:
         """The value of each of these distinct pre-tokens."""
-        values = list(map(self._known.get, pretokens))
+        values, compute = list(map(self._known.get, pretokens)), self._compute()
         missing = [n for n, value in enumerate(values) if value is None]
-        for n, value in zip(missing, self._compute([pretokens[n] for n in missing]), strict=True):
+        for n, value in zip(missing, compute([pretokens[n] for n in missing]), strict=True):
             values[n] = value
             if len(pretokens[n]) <= self._LONGEST:
                 self._known[pretokens[n]] = value
