@@ -3,7 +3,8 @@
 Strict rules find what is certain, and loose ones propose further spans (``spans``). Regex,
 gazetteer and context labelers vote on all of them (``labelers``). Expectation-maximisation learns
 from the whole corpus how far to trust each labeler, and a span classifier is trained on the
-resulting soft labels (``model``). No hand-labelled text is needed.
+resulting soft labels (``model``). From a span's shape, its words and the words around it, the
+classifier judges the spans that no labeler knows. No hand-labelled text is needed.
 """
 
 from nightledger.llm.pii.detect import find_personal_data, fit_span_model, redact_personal_data

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.frames import boxed, map_texts, text_slices, unboxed, whole_text
-from nightledger.llm.pii.labelers import LABELERS, TRAIT_LEVELS, evidence
-from nightledger.llm.pii.model import SpanModel
+from nightledger.llm.pii.labelers import LABELERS, N_TRAITS, evidence
+from nightledger.llm.pii.model import SpanModel, Statistic
 from nightledger.llm.pii.spans import ANY_SIGN, Span, find_spans
-from nightledger.storage.scratch import ship_package
+from nightledger.storage.scratch import materialize, scratch_scope, ship_package
 
 _SPANS_DDL = "spans array<struct<kind: string, start: int, end: int, is_base: boolean>>"
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_()})
 )
+# One process trains on this many rows of evidence, some 20 MB, sooner than a job gets started.
+_ROWS_PER_PROCESS = 250_000
 
 
 def _suspects(texts: pa.StringArray) -> Iterator[tuple[int, str]]:
@@ -30,29 +34,58 @@ def _suspects(texts: pa.StringArray) -> Iterator[tuple[int, str]]:
 
 
 def _count_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts = (text for batch in text_slices(batches) for _, text in _suspects(batch[0]))
-    counts = Counter(evidence(text, span) for text in texts for span in find_spans(text))
-    rows = pa.array(list(counts), pa.list_(pa.int32()))
-    yield pa.record_batch({"evidence": rows, "n": pa.array(counts.values(), pa.int64())})
+    for batch in text_slices(batches):
+        texts = (text for _, text in _suspects(batch[0]))
+        counts = Counter(evidence(text, span) for text in texts for span in find_spans(text))
+        rows = pa.array(list(counts), pa.list_(pa.int32()))
+        yield pa.record_batch({"evidence": rows, "n": pa.array(counts.values(), pa.int64())})
 
 
-def fit_span_model(docs: DataFrame, *, text: str = "text") -> SpanModel:
+def _as_arrays(counted: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    rows = pc.list_flatten(counted["evidence"]).to_numpy()
+    return rows.reshape(-1, len(LABELERS) + N_TRAITS), counted["n"].to_numpy()
+
+
+def _total(counted: DataFrame, statistic: Statistic) -> np.ndarray:
+    """Sum a statistic over all counted evidence, which stays in the tasks."""
+    size = len(statistic(np.zeros((0, len(LABELERS) + N_TRAITS), int), np.zeros(0)))
+    shared = counted.sparkSession.sparkContext.broadcast(statistic)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum((shared.value(*_as_arrays(batch)) for batch in batches), np.zeros(size))
+        places = np.flatnonzero(sums)
+        yield pa.record_batch({"place": places, "part": sums[places]})
+
+    parts = counted.mapInArrow(add_up, "place bigint, part double")
+    try:
+        totals = parts.groupBy("place").agg(F.sum("part").alias("total")).toArrow()
+    finally:
+        shared.destroy()
+    return np.bincount(totals["place"].to_numpy(), totals["total"].to_numpy(), size)
+
+
+def fit_span_model(
+    docs: DataFrame, *, text: str = "text", rows_per_process: int = _ROWS_PER_PROCESS
+) -> SpanModel:
     """Learn from every span of every whole text.
 
-    Only the count of each combination of votes and traits is gathered. The labelers and traits
-    allow some tens of thousands of those at most, whatever the corpus.
+    The texts are read once, into a table that counts each combination of votes and traits. If that
+    has at most ``rows_per_process`` rows, it is fetched. Otherwise each training step is a pass of
+    the tasks over it, and only sums of a fixed size are gathered. Both ways give the same model.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(whole_text(text).alias("text"))
-    partial = texts.mapInArrow(_count_evidence, "evidence array<int>, n bigint")
-    counts = sorted(partial.groupBy("evidence").agg(F.sum("n").alias("n")).collect())
-    rows = np.array([row.evidence for row in counts], int)
-    width = len(LABELERS) + len(TRAIT_LEVELS)
-    return SpanModel.fit(rows.reshape(-1, width), np.array([row.n for row in counts], float))
+    parts = texts.mapInArrow(_count_evidence, "evidence array<int>, n bigint")
+    with scratch_scope(docs.sparkSession):
+        counted = materialize(parts.groupBy("evidence").agg(F.sum("n").alias("n")))
+        if (n_rows := counted.count()) <= rows_per_process:
+            return SpanModel.fit(*_as_arrays(counted.toArrow()))
+        shares = counted.coalesce(ceil(n_rows / rows_per_process))
+        return SpanModel.fit_totals(partial(_total, shares))
 
 
 def personal_spans(text: str, model: SpanModel) -> list[Span]:
-    """The base spans, and the proposed ones that the classifier accepts and no other covers."""
+    """The base spans, and the proposed ones that the model accepts and no other covers."""
     spans, accepted, covered_to = find_spans(text), [], 0
     if not (doubtful := [span for span in spans if not span.is_base]):
         return spans

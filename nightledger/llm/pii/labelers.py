@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from typing import NamedTuple
+from zlib import crc32
 
-from nightledger.llm.pii.spans import BASE_KINDS, KINDS, Span, digits_of, passes_luhn
+from nightledger.llm.pii.spans import BASE_KINDS, Span, digits_of, passes_luhn
 
 FOR, ABSTAIN, AGAINST = 1, 0, -1
 _CONTEXT_CHARACTERS, _CONTEXT_WORDS = 48, 4
@@ -142,18 +143,45 @@ LABELERS: dict[Callable[[Mention], int], float] = {
     known_ending: 0.8,
     context: 0.95,
 }
-# The number of values of each trait: kind, length, and whether a span is quoted or assigned.
-TRAIT_LEVELS = (len(KINDS), 4, 2)
+# A span has up to this many traits, each hashed to a bucket. The first bucket stands for none.
+N_TRAITS, N_BUCKETS, NO_TRAIT = 15, 1 << 18, 0
+_WORD = re.compile(r"[^\W\d_]+")
+
+
+def _shape(text: str) -> str:
+    """Each run of capitals, small letters or digits as one sign: ``Aa Aa``, or ``0.0.0``."""
+    return re.sub("[0-9]+", "0", re.sub("[a-z]+", "a", re.sub("[A-Z]+", "A", text)))
+
+
+def _traits(mention: Mention, lead: str, trail: str) -> list[str]:
+    """What the classifier sees of a span and of the text around it. No vote is among it."""
+    words = re.findall(r"[^\W_]+", mention.text.lower())
+    is_assigned = lead.rstrip().endswith(('"', "'", "=", ":"))
+    return [
+        "kind",
+        f"length {min(len(mention.text) // 12, 3)}",
+        f"assigned {is_assigned}",
+        f"shape {_shape(mention.text)} {len(set(words))}",
+        *(f"word {word}" for word in {*words[:2], *words[-1:]}),
+        *(f"before {word}" for word in set(mention.before)),
+        *(f"follows {' '.join(mention.before[-n:])}" for n in (1, 2) if n <= len(mention.before)),
+        *(f"after {word}" for word in set(_WORD.findall(trail.lower())[:2])),
+    ]
 
 
 def evidence(text: str, span: Span) -> tuple[int, ...]:
-    """Every labeler's vote on a span, followed by the span's traits."""
+    """Every labeler's vote on a span, followed by the buckets of its traits.
+
+    Each kind has traits of its own. Base spans are never classified, and so have none.
+    """
     lead = text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start]
-    before = re.findall(r"[^\W\d_]+", lead.lower())[-_CONTEXT_WORDS:]
+    trail = text[span.end : span.end + _CONTEXT_CHARACTERS]
+    before = _WORD.findall(lead.lower())[-_CONTEXT_WORDS:]
     mention = Mention(span.kind, text[span.start : span.end], before)
+    traits = [] if span.is_base else _traits(mention, lead, trail)
+    buckets = (1 + crc32(f"{span.kind} {trait}".encode()) % (N_BUCKETS - 1) for trait in traits)
     return (
         *(labeler(mention) for labeler in LABELERS),
-        KINDS.index(span.kind),
-        min(len(mention.text) // 12, TRAIT_LEVELS[1] - 1),
-        int(lead.rstrip().endswith(('"', "'", "=", ":"))),
+        *sorted(buckets),
+        *[NO_TRAIT] * (N_TRAITS - len(traits)),
     )

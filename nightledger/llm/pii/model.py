@@ -1,22 +1,38 @@
 """From the labelers' votes to a span classifier.
 
-Both steps need only how often each combination of votes and traits occurs. There are few of those,
-however large the corpus is.
+The votes give every span a soft label. The classifier learns these labels from the spans' traits
+without seeing the votes, so it can judge the spans on which all labelers abstain. Both steps need
+only sums over the spans, and these have a fixed size however large the corpus is.
 """
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 import numpy as np
 
-from nightledger.llm.pii.labelers import LABELERS, TRAIT_LEVELS
+from nightledger.llm.pii.labelers import ABSTAIN, AGAINST, FOR, LABELERS, N_BUCKETS, NO_TRAIT
+
+# Turns distinct rows of evidence and their counts into a vector that adds up over parts of them.
+Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # A prior belief counts as this many votes, and as this share of the labeler's real ones. The share
 # keeps a labeler that only ever meets one opponent from being explained away as always wrong.
 _PRIOR_VOTES, _PRIOR_SHARE = 10, 0.5
-_RIDGE = 1e-3
+# Until the corpus shows otherwise, a span that nobody votes on is most likely ordinary text.
+_PRIOR_CHANCE = 0.02
+# Silence says little, so such a span counts as this share of a voted one. With no share at all, a
+# few dates of birth would make every date personal, as nobody votes against the other dates.
+_UNVOTED_WEIGHT = 0.1
+# The ridge does not grow with the corpus, or the rare words of a large one would teach nothing.
+_RIDGE = 1.0
 _MOST_STEPS, _TOLERANCE = 200, 1e-8
+_REMEMBERED_STEPS = 10
+_VOTE_PATTERNS = np.array([*product((AGAINST, ABSTAIN, FOR), repeat=len(LABELERS))])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -45,25 +61,87 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, priors: np.nda
     return reliabilities
 
 
-def _features(evidence: np.ndarray) -> np.ndarray:
-    """The votes, whether there is none, and a column for each value of each trait."""
+def _pattern_counts(evidence: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many spans have each of the vote patterns."""
+    patterns = np.ravel_multi_index(evidence[:, : len(LABELERS)].T - AGAINST, [3] * len(LABELERS))
+    return np.bincount(patterns, counts, len(_VOTE_PATTERNS))
+
+
+def _weights(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Square roots keep one much repeated passage from drowning out all others."""
+    return np.sqrt(counts) * np.where(votes.any(axis=1), 1, _UNVOTED_WEIGHT)
+
+
+def _by_bucket(traits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each bucket, the sum of the values of the spans that have a trait in it."""
+    spans, places = np.nonzero(traits != NO_TRAIT)
+    return np.bincount(traits[spans, places], values[spans], N_BUCKETS)
+
+
+def _scores(traits: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    return _log_odds(_PRIOR_CHANCE) + coefficients[traits].sum(axis=1)
+
+
+def _curvatures(evidence: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A bound on the loss's second derivative in each coefficient."""
     votes, traits = np.hsplit(evidence, [len(LABELERS)])
-    levels = (trait[:, None] == np.arange(n) for trait, n in zip(traits.T, TRAIT_LEVELS))
-    return np.hstack([votes, ~votes.any(axis=1, keepdims=True), *levels], dtype=float)
+    return _by_bucket(traits, _weights(votes, counts) / 4)
 
 
-def _fit_logistic(
-    features: np.ndarray, targets: np.ndarray, weights: np.ndarray, start: np.ndarray
+def _loss_and_gradient(
+    trust: np.ndarray, coefficients: np.ndarray, evidence: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
-    """Logistic regression on soft targets, drawn towards the coefficients ``start``."""
-    ridge = _RIDGE * weights.sum() + 1
-    # A bound on the curvature makes every step an improvement.
-    step = np.linalg.inv(features.T * weights @ features / 4 + ridge * np.eye(len(start)))
-    coefficients = start
+    """The classifier's cross-entropy with the soft labels, followed by its gradient."""
+    votes, traits = np.hsplit(evidence, [len(LABELERS)])
+    labels = np.where(votes.any(axis=1), _sigmoid((votes * trust).sum(axis=1)), _PRIOR_CHANCE)
+    scores, weights = _scores(traits, coefficients), _weights(votes, counts)
+    loss = np.sum(weights * (np.logaddexp(0, scores) - labels * scores))
+    return np.r_[loss, _by_bucket(traits, weights * (_sigmoid(scores) - labels))]
+
+
+def _minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], curvatures: np.ndarray
+) -> np.ndarray:
+    """The lowest point of a strictly convex function, given its value and gradient, by L-BFGS."""
+    point, steps = np.zeros(len(curvatures)), deque(maxlen=_REMEMBERED_STEPS)
+    loss, gradient = objective(point)
     for _ in range(_MOST_STEPS):
-        errors = weights * (targets - _sigmoid(features @ coefficients))
-        coefficients = coefficients + step @ (errors @ features - ridge * (coefficients - start))
-    return coefficients
+        move, shares = -gradient, []
+        for moved, turned in reversed(steps):
+            shares.append(moved @ move / (moved @ turned))
+            move -= shares[-1] * turned
+        move /= curvatures
+        if steps:
+            moved, turned = steps[-1]
+            move *= moved @ turned / (turned / curvatures @ turned)
+        for (moved, turned), share in zip(steps, reversed(shares)):
+            move += (share - turned @ move / (moved @ turned)) * moved
+        # Halve the move until it pays, or until it has next to nothing left to gain.
+        while (promised := -gradient @ move) > _TOLERANCE * max(loss, 1):
+            next_loss, next_gradient = objective(point + move)
+            if loss - next_loss >= 1e-4 * promised:
+                break
+            move /= 2
+        else:
+            break
+        steps.append((move, next_gradient - gradient))
+        point, loss, gradient = point + move, next_loss, next_gradient
+    return point
+
+
+def _fit_logistic(total: Callable[[Statistic], np.ndarray], trust: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression of the soft labels on the traits. Unseen buckets stay at 0."""
+    curvatures = total(_curvatures)
+    seen = np.flatnonzero(curvatures)
+
+    def coefficients(point: np.ndarray) -> np.ndarray:
+        return np.bincount(seen, point, N_BUCKETS)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = total(partial(_loss_and_gradient, trust, coefficients(point)))
+        return sums[0] + _RIDGE * point @ point / 2, sums[1:][seen] + _RIDGE * point
+
+    return coefficients(_minimise(objective, curvatures[seen] + _RIDGE))
 
 
 @dataclass(frozen=True)
@@ -74,17 +152,24 @@ class SpanModel:
     @classmethod
     def fit(cls, evidence: np.ndarray, counts: np.ndarray) -> SpanModel:
         """Learn from distinct rows of evidence and their counts. With none, the priors decide."""
-        votes, features = evidence[:, : len(LABELERS)], _features(evidence)
-        reliabilities = estimate_reliabilities(votes, counts, np.array([*LABELERS.values()]))
-        # The label model as coefficients: a span that nobody votes on is most likely ordinary text.
-        label_model = np.r_[_log_odds(np.r_[reliabilities, 0.02]), np.zeros(sum(TRAIT_LEVELS))]
-        # Square roots keep one very common kind of span from drowning out all others.
-        soft_labels, weights = _sigmoid(features @ label_model), np.sqrt(counts)
+        return cls.fit_totals(lambda statistic: statistic(evidence, counts))
+
+    @classmethod
+    def fit_totals(cls, total: Callable[[Statistic], np.ndarray]) -> SpanModel:
+        """Learn from evidence that lies elsewhere; ``total`` sums a statistic over all of it."""
+        priors = np.array([*LABELERS.values()])
+        reliabilities = estimate_reliabilities(_VOTE_PATTERNS, total(_pattern_counts), priors)
         return cls(
             {labeler.__name__: float(each) for labeler, each in zip(LABELERS, reliabilities)},
-            _fit_logistic(features, soft_labels, weights, label_model),
+            _fit_logistic(total, _log_odds(reliabilities)),
         )
 
     def chances(self, evidence: np.ndarray) -> np.ndarray:
-        """The chance that each span is personal data."""
-        return _sigmoid(_features(evidence) @ self.coefficients)
+        """The chance that each span is personal data.
+
+        A span with votes keeps its soft label, of which the classifier has only an estimate, so a
+        clear cue holds however rare it is in the corpus. The classifier judges all others.
+        """
+        votes, traits = np.hsplit(evidence, [len(LABELERS)])
+        voted = votes @ _log_odds(np.array([*self.reliabilities.values()]))
+        return _sigmoid(np.where(votes.any(axis=1), voted, _scores(traits, self.coefficients)))

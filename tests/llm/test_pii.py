@@ -3,6 +3,7 @@
 import re
 import time
 from hashlib import sha256
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from nightledger.llm.pii import find_personal_data, fit_span_model, redact_personal_data
 from nightledger.llm.pii.detect import personal_spans
-from nightledger.llm.pii.labelers import evidence
+from nightledger.llm.pii.labelers import LABELERS, evidence
 from nightledger.llm.pii.model import SpanModel, estimate_reliabilities
 from nightledger.llm.pii.spans import ANY_SIGN, find_spans
 from nightledger.llm.queries import personal_data_spans
@@ -113,6 +114,51 @@ def test_classifier_rejects_lookalikes(model, text):
     assert find_spans(text) and not personal_spans(text, model)
 
 
+def letters(frame):
+    """Made-up texts that put well-known names into a frame, among others about nobody."""
+    names = product(("Maria", "John", "Olga", "Wei", "Anna"), ("Garcia", "Smith", "Khan", "Weber"))
+    texts = [frame.format(" ".join(name)) for name in names]
+    texts += [f"{prose(n, 5)[:-1]} near {prose(50 + n, 2).title()}" for n in range(40)]
+    return texts + IMPERSONAL
+
+
+@pytest.mark.parametrize(
+    ("corpus", "expected"),
+    [
+        pytest.param(letters("signed by {}"), "[NAME]", id="known context"),
+        pytest.param(
+            [f"Dr. Zorn Quillby {prose(n, 3).lower()}" for n in range(40)] + letters("sent by {}"),
+            "[NAME]",
+            id="known words",
+        ),
+        pytest.param(letters("many thanks to {}"), "Zorn Quillby", id="unknown context"),
+        pytest.param(letters("signed by {} Bank"), "Zorn Quillby", id="impersonal context"),
+    ],
+)
+def test_the_corpus_decides_on_a_span_without_votes(spark, corpus, expected):
+    text, ordinary = "signed by Zorn Quillby", "a walk through Green Valley"
+    assert not any(evidence(text, *find_spans(text))[: len(LABELERS)])
+    docs = documents(spark, [text, ordinary, *corpus])
+    redacted = by_id(redact_personal_data(docs, fit_span_model(docs)), "text")
+    assert (redacted[0], redacted[1]) == (f"signed by {expected}", ordinary)
+
+
+def test_dates_of_birth_do_not_make_other_dates_personal(spark):
+    frames = "She was born on {}", "dob {}", "his birthday is {}", "Released on {}"
+    texts = [frame.format(f"{day}.07.19{day + 50}") for frame in frames for day in range(1, 31)]
+    docs = documents(spark, texts)
+    found = by_id(find_personal_data(docs, fit_span_model(docs)), "spans")
+    assert {n for n, spans in found.items() if spans} == set(range(90))
+
+
+def test_training_in_tasks_gives_the_same_model(stressed):
+    docs = documents(stressed, letters("signed by {}") * 2)
+    fetched, spread = fit_span_model(docs), fit_span_model(docs, rows_per_process=25)
+    assert spread.reliabilities == pytest.approx(fetched.reliabilities)
+    assert np.allclose(spread.coefficients, fetched.coefficients, atol=1e-3)
+    assert personal_spans("signed by Zorn Quillby", spread) == [("name", 10, 22, False)]
+
+
 def test_base_spans_stay_whatever_the_labelers_say(model):
     assert personal_spans("version 1.1.1.1", model) == [("ip", 8, 15, True)]
 
