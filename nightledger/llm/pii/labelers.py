@@ -17,15 +17,14 @@ def _words(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
 
-# The strict form of each proposed kind that has one.
+# The strict form of each proposed kind that has one. Each is checked in linear time.
 _STRICT_FORMS = {
     "account": re.compile(r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"),
     "identity": re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"),
     "telephone": re.compile(r"(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[0-9 ]{11,12}"),
-    "secret": re.compile(r"[0-9a-f]{32,}|(?=.*[0-9].*[0-9])(\w+[_-])?[A-Za-z0-9]{20,}"),
+    "secret": re.compile(r"[0-9a-f]{32,}+|(?=(?:[^0-9]*+[0-9]){2})(?>\w+[_-])?[A-Za-z0-9]{20,}+"),
     "mailbox": re.compile(r".+"),
 }
-_LONGEST_STRICT_FORM = 200
 
 # Gazetteers: common given names, family names, street types, mail domain endings, the starts of
 # payment card numbers and of access keys, and words that mark a place or body rather than a person.
@@ -93,7 +92,7 @@ def strict_form(mention: Mention) -> int:
     if mention.kind in BASE_KINDS:
         return FOR
     if form := _STRICT_FORMS.get(mention.kind):
-        return _vote(len(mention.text) <= _LONGEST_STRICT_FORM and form.fullmatch(mention.text))
+        return _vote(form.fullmatch(mention.text))
     return ABSTAIN
 
 

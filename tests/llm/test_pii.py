@@ -159,6 +159,21 @@ def test_training_in_tasks_gives_the_same_model(stressed):
     assert personal_spans("signed by Zorn Quillby", spread) == [("name", 10, 22, False)]
 
 
+@pytest.mark.parametrize("length", [200, 256, 100_000])
+@pytest.mark.parametrize(("prefix", "unit"), [("", KEY), ("own_key-", "Zq7x")])
+def test_keys_of_any_length_are_found_by_their_form(model, prefix, unit, length):
+    # The keys are made up for the test.
+    key = (prefix + unit * length)[:length]
+    assert personal_spans(f"use {key} here", model) == [("secret", 4, 4 + length, False)]
+
+
+@pytest.mark.parametrize("unit", ["a1", "a1_", "a1" * 15 + "_"])
+def test_long_lookalikes_of_keys_are_rejected_in_linear_time(model, unit):
+    text, started = unit * 100_000 + "--", time.process_time()
+    assert find_spans(text) and not personal_spans(text, model)
+    assert time.process_time() - started < 20
+
+
 def test_base_spans_stay_whatever_the_labelers_say(model):
     assert personal_spans("version 1.1.1.1", model) == [("ip", 8, 15, True)]
 
