@@ -6,7 +6,8 @@ ranges of the sorted paths, so a host of any size is spread over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from nightledger.llm.arrays import python_values
 from nightledger.llm.frames import boxed, map_last_column, map_texts, unboxed
 from nightledger.llm.pages.alignment import shared_positions
 from nightledger.llm.pages.lines import page_lines
-from nightledger.operators.ordering import find_series
+from nightledger.operators.ordering import find_series, running_total
 from nightledger.operators.skew import lookup_join
 from nightledger.storage.scratch import materialize
 
@@ -75,27 +76,112 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
     return sides.agg(F.collect_list(F.col("other").dropFields("host")).alias("others"))
 
 
-def _template_lines(page: dict) -> list[int]:
-    """The unprotected lines that a page shares with the nearest neighbour that is not its copy."""
+def _shared_unless_copy(page: dict, other: dict) -> list[int] | None:
+    """The lines that a page shares with another, or None if the other is its copy."""
+    shared = shared_positions(page["hash"], other["hash"])
+    sizes = [page["size"][position] for position in shared]
+    is_copy = sum(sizes) >= _COPY_SHARE * sum(page["size"]) and max(page["size"]) in sizes
+    return None if is_copy else shared
+
+
+def _template_lines(page: dict) -> list[int] | None:
+    """The unprotected lines that a page shares with the nearest neighbour that is not its copy.
+
+    None if it has lines to lose, but all of these neighbours are its copies.
+    """
 
     def distance(other: dict) -> tuple[bool, int, str]:
         # Pages of one path may be parts or versions of one article, so they are the last resort.
         paths = page["path"], other["path"]
         return paths[0] == paths[1], -len(commonprefix(paths)), other["path"]
 
+    if all(page["is_protected"]):
+        return []
     for other in sorted(page["others"], key=distance):
-        shared = shared_positions(page["hash"], other["hash"])
-        sizes = [page["size"][position] for position in shared]
-        if sum(sizes) < _COPY_SHARE * sum(page["size"]) or max(page["size"]) not in sizes:
+        if (shared := _shared_unless_copy(page, other)) is not None:
             return [position for position in shared if not page["is_protected"][position]]
-    return []
+    return None
+
 
+def _ends_run(pair: list[dict]) -> bool:
+    """Two pages are of one run only if each is a copy of the other."""
+    return any(_shared_unless_copy(*pages) is not None for pages in (pair, pair[::-1]))
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+
+def _each(
+    compute: Callable, result: pa.DataType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list[pa.Array]]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_STEP):
             *kept, pages = batch.slice(start, _ROWS_PER_STEP).columns
-            yield [*kept, pa.array(map(_template_lines, pages.to_pylist()), pa.list_(pa.int32()))]
+            yield [*kept, pa.array(map(compute, pages.to_pylist()), result)]
+
+
+def _align(paired: DataFrame, *kept: str) -> DataFrame:
+    """The kept columns, and the lines that each page has ``shared`` with one of its ``others``."""
+    compared = [name for name in paired.columns if name not in kept]
+    align = partial(_each, _template_lines, pa.list_(pa.int32()))
+    return map_last_column(paired, F.struct(*compared), align, "shared array<int>", compared)
+
+
+def _runs(outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut each host's sorted pages into runs of near copies, numbered from 0.
+
+    Gives each page's ``run`` with its host's ``last_run``, and the pages ``before`` and ``after``
+    each ``border``, which has the number of the run that follows it.
+    """
+    order = ["path", "page"]
+    pairs = find_series(outlines.drop("is_protected"), "host", order, 2, lambda _: F.lit(True))
+    ends_run = partial(_each, _ends_run, pa.bool_())
+    judged = map_last_column(pairs, F.col("series"), ends_run, "is_border boolean")
+    first, second = F.col("series")[0], F.col("series")[1]
+    sides = (
+        page.dropFields("host", "page", "size").alias(name)
+        for name, page in (("before", first), ("after", second))
+    )
+    borders = materialize(judged.where("is_border").select(second["page"].alias("page"), *sides))
+    starts = borders.select("page", F.lit(1).alias("starts"))
+    marked = outlines.select("host", *order).join(starts, "page", "left")
+    numbered = running_total(marked, "host", order, F.zeroifnull("starts"))
+    runs = materialize(numbered.selectExpr("host", "page", "running AS run", "overall AS last_run"))
+    borders = borders.join(runs, "page").selectExpr("host", "run AS border", "before", "after")
+    return runs.drop("host"), materialize(borders)
+
+
+def _align_beyond_copies(outlines: DataFrame, unpaired: DataFrame) -> Iterator[DataFrame]:
+    """Align pages whose neighbours are all their copies with the nearest page outside their run.
+
+    That may be a copy too, such as the same article with comments. So the search goes on outwards,
+    twice as far each time, until a page has a partner or its host has no further run.
+    """
+    waiting = outlines.join(unpaired, "page", "left_semi")
+    hosts = materialize(waiting.select("host").distinct())
+    runs, borders = _runs(lookup_join(outlines, hosts, "host", "left_semi"))
+    run, step, nearest = F.col("run"), F.col("step"), 1
+    farthest = F.greatest(run, F.col("last_run") - run)
+    waiting = waiting.join(runs, "page")
+    while not (waiting := materialize(waiting.where(farthest >= nearest))).isEmpty():
+        steps = F.sequence(F.lit(nearest), F.least(farthest, F.lit(2 * nearest - 1)))
+        paired = waiting.withColumn("step", F.explode(steps))
+        for side, border in (("before", run - step + 1), ("after", run + step)):
+            ends = borders.select("host", "border", side)
+            paired = paired.withColumn("border", border)
+            paired = lookup_join(paired, ends, ["host", "border"], "left")
+        others = F.array_compact(F.array("before", "after")).alias("others")
+        aligned = _align(paired.select(*outlines.columns, "step", others), "page", "step")
+        found = aligned.dropna(subset="shared").groupBy("page")
+        found = materialize(found.agg(F.min_by("shared", "step").alias("shared")))
+        yield found
+        waiting, nearest = waiting.join(found, "page", "left_anti"), 2 * nearest
+
+
+def _shared_lines(outlines: DataFrame) -> DataFrame:
+    """The positions of the lines to delete, ``shared``, for each ``page`` that has any."""
+    paired = lookup_join(outlines, _neighbours(outlines), ["host", "path"])
+    aligned = materialize(_align(paired, "page").where("shared IS NULL OR size(shared) > 0"))
+    if not (unpaired := aligned.where("shared IS NULL")).isEmpty():
+        aligned = reduce(DataFrame.unionByName, _align_beyond_copies(outlines, unpaired), aligned)
+    return aligned.where("size(shared) > 0")
 
 
 def extract_main_text(
@@ -107,7 +193,9 @@ def extract_main_text(
     it; scheme, query and fragment don't count. Their lines are aligned by a longest common
     subsequence, and the shared ones go; ``n_shared`` says how many. A page's copy is no partner, and
     equal pages of a host get one text. Without a partner on another path, as on a site that tells
-    its articles apart by the query alone, a different page of the same path serves.
+    its articles apart by the query alone, a different page of the same path serves. A page whose
+    neighbours are all its near copies takes the nearest page outside their run that is none,
+    however far away. Each other run counts as one page, the one at its nearer end.
 
     Differencing cannot know that an advert which changes from page to page is no content, or that
     a sentence which two articles share is. So with ``use_markup``, what a page declares as menu,
@@ -132,10 +220,7 @@ def extract_main_text(
     parsed = materialize(parsed.withColumn("page", F.xxhash64("host", "lines")), "zstd")
 
     outlines = materialize(_outlines(parsed))
-    paired = lookup_join(outlines, _neighbours(outlines), ["host", "path"])
-    compared = [name for name in paired.columns if name != "page"]
-    aligned = map_last_column(paired, F.struct(*compared), _align, "shared array<int>", compared)
-    result = lookup_join(parsed, materialize(aligned.where("size(shared) > 0")), "page", "left")
+    result = lookup_join(parsed, _shared_lines(outlines), "page", "left")
 
     shared = F.coalesce("shared", F.array().cast("array<int>"))
     own = F.array_except(F.transform("lines", lambda _, position: position), shared)

@@ -35,7 +35,7 @@ def running_total(
 ) -> DataFrame:
     """Add ``running``, the key's sum of weights up to each row, and ``overall``, its whole sum.
 
-    Weights must be positive. With a weight of 1, ``running`` is the row number.
+    Weights must not be negative. With a weight of 1, ``running`` is the row number.
     """
     ranged = materialize(_cut(rows.withColumn("_weight", weight), [key, *order]))
     by_key = Window.partitionBy("_key")

@@ -99,6 +99,31 @@ def test_every_page_in_a_run_of_copies_loses_the_template(stressed):
     assert by_id(extracted, "text", "page_id") == articles
 
 
+def test_near_copies_find_the_nearest_partner_outside_their_run(stressed):
+    article, pages = prose(0, 200), []
+
+    def add(address, *own, section=()):
+        pages.append((address, undeclared(*section, *own), "\n".join(own)))
+
+    for n in range(10, 40):
+        add(f"//dated.example/{n}", article, f"Day {n}", section=["News desk"])
+        add(f"//query.example/show?id={n}", article, f"Day {n}")
+    add("//dated.example/50", prose(1, 40), section=["News desk"])
+    add("//dated.example/60", prose(2, 40))
+    add("//query.example/show?id=50", prose(1, 40))
+    # Beyond this run lie three pages that hold the whole article too, and only then a partner.
+    add("//far.example/0", prose(1, 40))
+    for n in range(4, 9):
+        add(f"//far.example/{n}", article, f"Day {n}")
+    longer = [(f"//far.example/{n}", undeclared(article, prose(n, 100)), None) for n in (1, 2, 3)]
+    for n in range(3):
+        whole = "\n".join([*TEMPLATE[:2], article, f"Day {n}", TEMPLATE[2]])
+        pages.append((f"//copies.example/{n}", undeclared(article, f"Day {n}"), whole))
+    rows = [(n, url, markup) for n, (url, markup, _) in enumerate(pages + longer)]
+    texts = by_id(extract_main_text(small_frame(stressed, rows, PAGE)), "text", "page_id")
+    assert [url for n, (url, _, expected) in enumerate(pages) if texts[n] != expected] == []
+
+
 def test_pages_of_one_path_are_partners_only_if_there_is_no_other(spark):
     expected = {n: prose(n, 40) for n in range(5)}
     rows = [(n, f"//forum.example/show?id={n}", undeclared(own)) for n, own in expected.items()]
