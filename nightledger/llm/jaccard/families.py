@@ -38,6 +38,8 @@ from nightledger.operators.graph import least_reachable
 from nightledger.session import shuffle_partitions
 
 _BUCKET_TEXT_BYTES = 8 << 20
+# A task sorts its buckets, and with many more of them would spill a second copy to disk.
+_BUCKETS_PER_TASK = 8
 _ROUNDING = 1e-6
 # A parcel holds one packed array per field, with an element for each shingle: its low 32 bits, the
 # position in the slice of its first holder, its holders there and in all, and its first of all.
@@ -140,6 +142,7 @@ def take_census(texts: DataFrame, width: int, threshold: float) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_buckets, parcel = text_bytes // _BUCKET_TEXT_BYTES + cores, from_arrow_schema(_PARCEL)
+    n_tasks = max(shuffle_partitions(texts.sparkSession), n_buckets // _BUCKETS_PER_TASK)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 20
@@ -155,7 +158,7 @@ def take_census(texts: DataFrame, width: int, threshold: float) -> DataFrame:
         texts.sortWithinPartitions("id", "text")
         .mapInArrow(report, parcel)
         # Buckets are of one size, so dealing them in turn loads tasks more evenly than hashing.
-        .repartitionById(shuffle_partitions(texts.sparkSession), "bucket")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_answer, parcel)
         .groupBy("slice")

@@ -13,7 +13,7 @@ from nightledger.llm.jaccard.shingles import set_digests, shingle_sets
 from nightledger.operators.graph import connected_components
 from nightledger.operators.sketches import selective_join
 from nightledger.operators.skew import lookup_join
-from nightledger.storage.scratch import materialize, ship_package
+from nightledger.storage.scratch import materialize, ship_package, transient_shuffles
 
 
 def _in_families(originals: DataFrame, ties: DataFrame) -> DataFrame:
@@ -64,20 +64,22 @@ def jaccard_join(
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), whole_text(text).alias("text"))
     texts = texts.dropna(subset="id")
-    census = materialize(take_census(texts, width, threshold))
-    described = census.where("tied_to IS NULL").drop("tied_to")
-    worded = described.where("n_shingles > 0").select("digest", "id")
-    alike = worded.distinct().groupBy("digest")
-    originals = materialize(alike.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    if by_family:
-        members = _in_families(originals, census.select("id", "tied_to"))
-    else:
-        members = originals.withColumn("region", F.lit(0).cast("bigint"))
-    found = join_regions(_with_shingles(members, texts, width), threshold, count_links, task_weight)
-
-    copied = originals.where("copies > 1").select("digest", F.col("id").alias("root"))
-    ties = lookup_join(worded, copied, "digest").select("id", "root")
-    components = connected_components(ties.union(found.select("id", "root")))
+    with transient_shuffles(docs.sparkSession):
+        census = materialize(take_census(texts, width, threshold))
+        described = census.where("tied_to IS NULL").drop("tied_to")
+        worded = described.where("n_shingles > 0").select("digest", "id")
+        alike = worded.distinct().groupBy("digest")
+        originals = materialize(alike.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+        if by_family:
+            members = _in_families(originals, census.select("id", "tied_to"))
+        else:
+            members = originals.withColumn("region", F.lit(0).cast("bigint"))
+        sets = _with_shingles(members, texts, width)
+        found = join_regions(sets, threshold, count_links, task_weight)
+
+        copied = originals.where("copies > 1").select("digest", F.col("id").alias("root"))
+        ties = lookup_join(worded, copied, "digest").select("id", "root")
+        components = connected_components(ties.union(found.select("id", "root")))
     result = lookup_join(described, components.toDF("id", "component"), "id", "left")
     columns = ["id AS doc_id", "n_shingles", "coalesce(component, id) AS component_id"]
     if count_links:

@@ -1,9 +1,14 @@
-"""The metric-space join across the cluster: regions are split until each fits in a task."""
+"""The metric-space join across the cluster: regions are split until each fits in a task.
+
+Splitting puts a member of a loose crowd into more regions the larger the crowd is. So split regions
+only name their members. The shingles are stored once, and sent to the regions a wave at a time.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -30,10 +35,36 @@ TASK_WEIGHT = 4_000_000
 # A region that keeps more than this share of its parent's weight has stalled.
 _STALLED = 0.9
 _ROWS_PER_MERGE = 32
+# In a shuffle, the rest of a member's row takes the room of about this many shingles.
+_ROW_SHINGLES = 10
 
 Step = Callable[[pa.Table, pa.Table], pa.Table]
 
 
+def _volume(members: DataFrame) -> int:
+    """The room that the members take in a shuffle, counted in shingles."""
+    return members.agg(F.sum(F.col("n_shingles") + _ROW_SHINGLES)).first()[0] or 0
+
+
+@dataclass(frozen=True)
+class _ShingleStore:
+    """The ``shingles`` of each ``digest``, and the volume of them that is shuffled at a time."""
+
+    sets: DataFrame
+    wave_volume: int
+
+    def in_waves(
+        self, members: DataFrame, keys: list[str], work: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Give the members their shingles and do the work, on some whole groups at a time."""
+        n_waves = _volume(members) // self.wave_volume + 1
+        wave = F.pmod(F.xxhash64(*keys), F.lit(n_waves))
+        # Both tables compress so well that their files say little about the size of a broadcast.
+        sets = self.sets.hint("merge")
+        waves = (members.where(wave == n).join(sets, "digest") for n in range(n_waves))
+        return reduce(DataFrame.union, (materialize(work(each)) for each in waves))
+
+
 def _sets(members: pa.Table) -> Sets:
     return [np.frombuffer(each, np.uint64) for each in python_values(members["shingles"])]
 
@@ -71,7 +102,7 @@ def _solve(members: DataFrame, threshold: float) -> DataFrame:
 def _heavy_regions(members: DataFrame, task_weight: int) -> DataFrame:
     """The regions that outweigh a task, and how to split each."""
     # The cap leaves any such region enough members to be split, however long its texts are.
-    weight = F.least(F.length("shingles") / 8 + MEMBER_WEIGHT, F.lit(task_weight / 8))
+    weight = F.least(F.col("n_shingles") + MEMBER_WEIGHT, F.lit(task_weight / 8))
     left, right = (F.sum(weight * F.col(side).cast("int")) for side in ("is_left", "is_right"))
     pivots = F.ceil(3 * F.greatest(left, right) / task_weight)
     regions = members.groupBy("region").agg(
@@ -85,25 +116,29 @@ def _heavy_regions(members: DataFrame, task_weight: int) -> DataFrame:
     return materialize(regions.where(F.col("weight") > task_weight))
 
 
-def _beside_pivots(members: DataFrame, heavy: DataFrame, depth: int, step: Step) -> DataFrame:
+def _beside_pivots(
+    members: DataFrame, store: _ShingleStore, heavy: DataFrame, depth: int, step: Step
+) -> DataFrame:
     """Draw each heavy region's pivots, and apply a step to them and each small part of it."""
+    columns, schema, keys = members.columns, members.schema, ["region", "part"]
     plans = lookup_join(members, heavy.where("has_pairs"), "region")
     draw = F.xxhash64("id", "digest", F.lit(depth))
     pivots = (
         plans.where("IF(split_left, is_left, is_right)")
         .groupBy(*heavy.columns, F.pmod(draw, "n_pivots").alias("number"))
-        .agg(F.min_by(F.struct("id", "shingles"), draw).alias("pivot"))
+        .agg(F.min_by(F.struct("id", "digest", "n_shingles"), draw).alias("pivot"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
         .select("region", "part", "number", "pivot.*", "weight", "split_left", "stalled")
     )
-    parts = plans.select(*members.columns, F.pmod(draw, "n_parts").alias("part"))
-    both = parts.groupBy("region", "part").cogroup(materialize(pivots).groupBy("region", "part"))
+    parts = plans.select(*columns, F.pmod(draw, "n_parts").alias("part"))
+    both = materialize(parts.unionByName(pivots, allowMissingColumns=True))
 
-    def apply(part: pa.Table, own_pivots: pa.Table) -> pa.Table:
-        part = part.drop_columns("part")
-        return step(part, own_pivots.sort_by("number")) if len(part) else part
+    def apply(rows: pa.Table) -> pa.Table:
+        part = rows.filter(pc.is_null(rows["number"])).select([*columns, "shingles"])
+        own_pivots = rows.filter(pc.is_valid(rows["number"])).sort_by("number")
+        return (step(part, own_pivots) if len(part) else part).select(columns)
 
-    return materialize(both.applyInArrow(apply, members.schema))
+    return store.in_waves(both, keys, lambda wave: wave.groupBy(keys).applyInArrow(apply, schema))
 
 
 def _split(threshold: float) -> Step:
@@ -121,7 +156,7 @@ def _split(threshold: float) -> Step:
         right &= part["is_right"].to_numpy()[:, None]
         member, pivot = np.nonzero(left | right)
         return with_columns(
-            part.take(member),
+            part.drop_columns("shingles").take(member),
             region=regions[pivot].view(np.int64),
             is_left=left[member, pivot],
             is_right=right[member, pivot],
@@ -150,22 +185,38 @@ def join_regions(
     Returns rows that tie an ``id`` to a ``root``; these ties connect what the links connect. If
     links are counted, a digest's ``n_links`` add up to the copies of the other sets it links to.
     If not, a crowd of near copies costs one comparison with the pivots per member.
+
+    A wave shuffles about as many shingles as were given, or a task's worth per core if that's more.
     """
     start = {
+        "n_shingles": (F.length("shingles") / 8).cast("bigint"),
         "is_left": F.lit(True),
         "is_right": F.lit(True),
         "parent_weight": F.lit(None).cast("double"),
         "root": F.lit(None).cast("bigint"),
     }
-    members, found = materialize(sets.withColumns(start)), []
+    members, solve = materialize(sets.withColumns(start)), partial(_solve, threshold=threshold)
+    heavy = _heavy_regions(members, task_weight)
+    found = materialize(solve(lookup_join(members, heavy, "region", "left_anti")))
+    if heavy.isEmpty():
+        return found
+
+    crowded = lookup_join(members, heavy, "region", "left_semi")
+    crowded = materialize(crowded.dropDuplicates(["digest"]))
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    wave_volume = max(_volume(members), cores * task_weight)
+    store = _ShingleStore(crowded.select("digest", "shingles"), wave_volume)
+    members = crowded.drop("shingles")
     for depth in count():
-        heavy = _heavy_regions(members, task_weight)
-        found.append(_solve(lookup_join(members, heavy, "region", "left_anti"), threshold))
-        if heavy.where("has_pairs").isEmpty():
-            return materialize(reduce(DataFrame.union, found))
         if depth or count_links:
-            members = _beside_pivots(members, heavy, depth, _split(threshold))
+            members = _beside_pivots(members, store, heavy, depth, _split(threshold))
         else:
             many_pivots = heavy.withColumn("n_pivots", F.lit(MOST_PIVOTS))
-            members = _beside_pivots(members, many_pivots, depth, _settle(threshold))
-            found.append(members.dropna(subset="root").select("id", "digest", "root", F.lit(0)))
+            members = _beside_pivots(members, store, many_pivots, depth, _settle(threshold))
+            core = members.dropna(subset="root")
+            found = found.union(core.select("id", "digest", "root", F.lit(0)))
+        heavy = _heavy_regions(members, task_weight)
+        light = materialize(lookup_join(members, heavy, "region", "left_anti"))
+        found = found.union(store.in_waves(light, ["region"], solve))
+        if heavy.where("has_pairs").isEmpty():
+            return materialize(found)

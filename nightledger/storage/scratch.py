@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.storage.files import Files, OwnFolder
 from nightledger.storage.sizes import fits_broadcast
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _shipped_to: set[str] = set()
@@ -106,3 +108,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope_folder.reset(outer)
         folder.remove()
+
+
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark drops the shuffle files of a query as soon as that query ends.
+
+    Otherwise those of all steps stay on disk until their plans happen to be garbage collected.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -2,10 +2,14 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +19,7 @@ from nightledger.llm.jaccard.shingles import overlaps
 from nightledger.llm.jaccard.voronoi import core_pivots, join_in_task
 from nightledger.llm.queries import near_copy_classes
 from nightledger.session import small_frame
+from nightledger.storage.scratch import scratch_path, scratch_scope
 from tests.llm.support import (
     DOCUMENT,
     ODD_TEXTS,
@@ -87,6 +92,37 @@ def test_classes_are_exact_when_crowds_are_settled(spark, crowded, by_family, ta
     assert bag(found) == bag(row[:3] for row in brute_force(dict(enumerate(crowded))))
 
 
+def scratch_tables(spark):
+    """All tables that the present scope holds."""
+    folder = Path(urlparse(scratch_path(spark, "any")).path).parent
+    return [pq.read_table(table) for table in folder.rglob("table-*")]
+
+
+def test_splitting_a_loose_crowd_stores_no_copies_of_its_shingles(spark):
+    texts = [edited(prose(1, 200), seed, 1 + seed % 6) for seed in range(60)]
+    with scratch_scope(spark):
+        found = jaccard_join(documents(spark, texts), count_links=True, task_weight=100_000)
+        assert bag(found) == bag(brute_force(dict(enumerate(texts))))
+        stored = [len(each) for each in scratch_tables(spark) if "shingles" in each.column_names]
+    assert 0 < sum(stored) <= 2 * len(texts)
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in blocks.localDirsString()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    before, options = shuffle_files(), spark.conf.getAll
+    jaccard_join(documents(spark, [edited(prose(1, 200), seed, 1) for seed in range(9)]))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert spark.conf.getAll == options
+
+
 @given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=2, max_size=9))
 @settings(deadline=None)
 def test_overlaps_are_the_sizes_of_the_intersections(sets):
