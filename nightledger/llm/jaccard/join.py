@@ -13,7 +13,13 @@ from nightledger.llm.jaccard.shingles import set_digests, shingle_sets
 from nightledger.operators.graph import connected_components
 from nightledger.operators.sketches import selective_join
 from nightledger.operators.skew import lookup_join
-from nightledger.storage.scratch import materialize, ship_package, transient_shuffles
+from nightledger.storage.scratch import (
+    materialize,
+    scratch_path,
+    scratch_scope,
+    ship_package,
+    transient_shuffles,
+)
 
 
 def _in_families(originals: DataFrame, ties: DataFrame) -> DataFrame:
@@ -96,7 +102,12 @@ def drop_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", **options) -> D
 
     Rows without an id or without words stay, and so do all rows that repeat a kept id.
     """
-    classes = jaccard_join(docs, doc_id=doc_id, **options)
-    copies = materialize(classes.where("doc_id != component_id").select("doc_id").distinct())
+    spark = docs.sparkSession
+    kept = scratch_path(spark, "copies")
+    # Dropping many copies shuffles the texts, so the working files make room for that first.
+    with scratch_scope(spark), transient_shuffles(spark):
+        classes = jaccard_join(docs, doc_id=doc_id, **options)
+        copies = classes.where("doc_id != component_id").select("doc_id").distinct()
+        copies = materialize(copies, folder=kept)
     rows = boxed(docs, doc_id=F.col(doc_id).cast("bigint"))
     return unboxed(lookup_join(rows, copies, "doc_id", "left_anti"))

@@ -156,6 +156,13 @@ def test_one_of_each_class_stays_with_its_columns(spark):
     assert_columns_survive(kept)
 
 
+def test_only_the_ids_of_the_copies_stay_on_disk_while_they_are_dropped(spark):
+    with scratch_scope(spark):
+        kept = drop_near_copies(documents(spark, [prose(1, 200), prose(1, 199), prose(2, 200)]))
+        assert [each.to_pydict() for each in scratch_tables(spark)] == [{"doc_id": [1]}]
+        assert bag(kept.select("doc_id")) == bag([(0,), (2,)])
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_corpus_without_words(spark, texts):
     found = jaccard_join(documents(spark, texts), count_links=True)
