@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import day, on_days
@@ -25,32 +25,58 @@ _HLL_BITS = 14
 # A rank error of about 0.07%.
 _KLL_SIZE = 4096
 _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+_OPERATIONS_PER_TASK = 500_000
+
+
+def _first_at_depth(key: str, levels: Sequence[str]) -> Column:
+    """How many of the levels must be grouped by for a row to be its key's first in the group."""
+    in_order = Window.partitionBy(key).orderBy(*levels)
+    depth = F.when(F.row_number().over(in_order) == 1, 0)
+    for number, level in enumerate(levels, 1):
+        depth = depth.when(~F.lag(level).over(in_order).eqNullSafe(F.col(level)), number)
+    return depth
 
 
 def turnover_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Successful operations by day, city and type, with subtotals.
 
     ``depth`` is the number of columns grouped by, which tells a subtotal from a null city or type.
+    A card counts at its first row in each group, so exact subtotals of cards are plain sums. The
+    number of tasks grows with the operations, which keeps the memory of each the same.
     """
     tables = open_tables(spark, location)
     levels = ("trans_day", "city", "oper_type")
-    operations = (
-        tables.read(TRANSACTIONS)
-        .where(is_successful())
-        .select(day("trans_date").alias("trans_day"), "terminal", "oper_type", "card_num", "amt")
+    facts = tables.read(TRANSACTIONS)
+    operations = facts.where(is_successful()).select(
+        day("trans_date").alias("trans_day"), "terminal", "oper_type", "card_num", "amt"
     )
+    cores = spark.sparkContext.defaultParallelism
+    n_tasks = max(cores, facts.count() // _OPERATIONS_PER_TASK + 1)
     per_card = (
         with_city(tables, operations)
+        .repartition(n_tasks, *levels, "card_num")
         .groupBy(*levels, "card_num")
         .agg(F.count("*").alias("n"), F.sum("amt").alias("amt"))
+        # However busy a card is, it now has one row at most for each row of the result.
+        .repartition(n_tasks, "card_num")
+        .withColumn("first_at", _first_at_depth("card_num", levels))
+    )
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    cards_by_depth = (
+        F.count_if(F.col("card_num").isNotNull() & (F.col("first_at") <= each))
+        for each in range(len(levels) + 1)
+    )
+    finest = per_card.groupBy(*levels).agg(
+        F.sum("n").alias("n"), F.sum("amt").alias("amt"), F.array(*cards_by_depth).alias("cards")
     )
+    n_cards = F.array(*(F.sum(F.col("cards")[each]) for each in range(len(levels) + 1)))
     return (
-        per_card.rollup(*levels)
+        finest.rollup(*levels)
         .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+            depth.alias("depth"),
             F.sum("n").alias("n_operations"),
             total().alias("amt_total"),
-            F.count_distinct("card_num").alias("n_cards"),
+            n_cards[depth].alias("n_cards"),
         )
         .select("depth", *levels, "n_operations", "amt_total", "n_cards")
     )

@@ -9,12 +9,14 @@ from pyspark.sql.functions import spark_partition_id
 
 from nightledger.catalog import QUERIES
 from nightledger.operators.sketches import selective_join
+from nightledger.plans.analytics import turnover
 from nightledger.plans.links import time_bound, with_city
 from nightledger.schemas import TRANSACTIONS
 from nightledger.site import open_tables
+from nightledger.statements import statement
 from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Release
-from tests.support import at, bag, write_location
+from tests.support import at, bag, database, payment, write_location
 
 
 def plan_of(frame):
@@ -105,6 +107,23 @@ def test_lookup_too_large_to_broadcast_still_keeps_other_rows_out_of_the_shuffle
     assert bag(joined.drop("key")) == bag((n, n) for n in range(0, 200_000, 20))
 
 
+@pytest.mark.parametrize("n_operations", [2_000, 6_000])
+def test_turnover_counts_cards_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, n_operations):
+    monkeypatch.setattr(turnover, "_OPERATIONS_PER_TASK", 100, raising=False)
+    facts = [
+        payment(n, f"2024-02-0{1 + n % 3}", f"c{n % 700}" if n % 11 else None, terminal=f"T{n % 9}")
+        for n in range(n_operations)
+    ]
+    terminals = [(f"T{n}", "POS", f"city {n % 2}") for n in range(6)]
+    location = write_location(tmp_path, fact_transactions=facts, dim_terminals=terminals)
+    rollup = turnover.turnover_rollup(spark, location)
+    plan = plan_of(rollup)
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(.*card_num#\d+, (\d+)\)", plan)]
+    assert tasks and min(tasks) >= n_operations / 100
+    assert not re.search("Expand .*card_num", plan)
+    assert bag(rollup) == bag(database(location).execute(statement("turnover_rollup")).fetchall())
+
+
 def test_top_terminals_are_limited_before_the_shuffle(spark, awkward, plans):
     assert re.search("WindowGroupLimit .*Partial", plans("fraud_terminal_hotspots", spark, awkward))
 
