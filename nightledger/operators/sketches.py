@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import and_
 
@@ -21,6 +21,9 @@ BLOOM_WORDS = ("word_0", "word_1", "word_2", "word_3")
 _VALUES_PER_BLOCK = 16
 _COUNTS_PER_MERGE = 200_000
 
+# Drops rows that cannot match a lookup, and keeps all that can.
+Screen = Callable[[DataFrame], DataFrame]
+
 
 def frequent_values(rows: DataFrame, share: float, error: float) -> DataFrame:
     """The values of each text column that occur in at least ``share`` of the rows.
@@ -99,16 +102,37 @@ def bloom_probe(rows: DataFrame, column: str, digest: DataFrame, n_blocks: int)
     )
 
 
-def selective_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
-    """An exact inner join with a stored lookup that most rows don't match.
+def key_screen(
+    lookup: DataFrame, on: str, folder: str | None = None, store: bool = False
+) -> Screen:
+    """A screen for the keys of a stored lookup. It lasts as long as the scratch ``folder``.
 
     A lookup's Bloom filter is some twenty times smaller than the lookup. So while the lookup is too
     large to broadcast and the filter is not, the filter keeps the other rows out of the shuffle.
+
+    With ``store``, the rows that pass the filter are written to scratch. A join then reads only
+    those to find its hot keys, instead of screening all rows a second time.
     """
+
+    def candidates(rows: DataFrame) -> DataFrame:
+        probed = bloom_probe(rows, on, digest, n_blocks)
+        passed = probed.where("maybe_present").drop("maybe_present")
+        return materialize(passed) if store else passed
+
     if not fits_broadcast(lookup):
         n_blocks = bloom_blocks(lookup.count())
-        digest = materialize(bloom_filter(lookup, on, n_blocks))
+        digest = materialize(bloom_filter(lookup, on, n_blocks), folder=folder)
         if fits_broadcast(digest):
-            probed = bloom_probe(rows, on, digest, n_blocks)
-            rows = probed.where("maybe_present").drop("maybe_present")
-    return lookup_join(rows, lookup, on)
+            return candidates
+    return lambda rows: rows
+
+
+def selective_join(
+    rows: DataFrame, lookup: DataFrame, on: str, screen: Screen | None = None
+) -> DataFrame:
+    """An exact inner join with a stored lookup that most rows don't match.
+
+    Several joins with one lookup can share its ``key_screen``.
+    """
+    screen = screen or key_screen(lookup, on)
+    return lookup_join(screen(rows), lookup, on)

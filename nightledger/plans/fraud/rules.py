@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import date, datetime, time
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import instant, midnight, next_run
 from nightledger.functions.payments import is_payment
 from nightledger.functions.text import NAME_PARTS, full_name
-from nightledger.operators.sketches import selective_join
+from nightledger.operators.sketches import Screen, key_screen, selective_join
 from nightledger.operators.skew import lookup_join
 from nightledger.plans.links import (
     cardholders,
@@ -73,10 +72,16 @@ def at_risk(holders: DataFrame, until: datetime | None, rule: Rule) -> DataFrame
     return holders.where(rule(instant(until)))
 
 
-def _breaches(operations: DataFrame, holders: DataFrame, rule: Rule) -> DataFrame:
+def _card_screen(holders: DataFrame, folder: str | None = None) -> Screen:
+    return key_screen(holders.dropna(subset="card_num"), "card_num", folder, store=True)
+
+
+def _breaches(
+    operations: DataFrame, holders: DataFrame, rule: Rule, screen: Screen | None = None
+) -> DataFrame:
     """One row per payment and matching card that together break the rule."""
     payments = operations.where(is_payment()).select("card_num", "trans_id", "trans_date")
-    linked = selective_join(payments, holders.dropna(subset="card_num"), "card_num")
+    linked = selective_join(payments, holders.dropna(subset="card_num"), "card_num", screen)
     return linked.where(rule(F.col("trans_date")))
 
 
@@ -104,13 +109,17 @@ def _search(
     return watched, materialize(_breaches(tables.read(TRANSACTIONS, days), watched, rule))
 
 
+def _unused(breaches: DataFrame, watched: DataFrame) -> DataFrame:
+    """The holdings of blacklisted clients on which no payment was made."""
+    used = breaches.where(blacklisted()).select("card_num").distinct()
+    return lookup_join(watched.where(blacklisted()), used, "card_num", "left_anti")
+
+
 def _passport_report(breaches: DataFrame, watched: DataFrame | None) -> DataFrame:
     """With ``watched``, a blacklisted client's unused holdings are findings too, without a time."""
     paths = breaches.where(bad_passport(F.col("trans_date")))
     if watched is not None:
-        used = breaches.where(blacklisted()).select("card_num").distinct()
-        unused = lookup_join(watched.where(blacklisted()), used, "card_num", "left_anti")
-        paths = paths.unionByName(unused, allowMissingColumns=True)
+        paths = paths.unionByName(_unused(breaches, watched), allowMissingColumns=True)
     return _report(paths.select(*_PATH).distinct(), PASSPORT_EVENT)
 
 
@@ -142,28 +151,59 @@ def findings(tables: Release, days: Collection[date] | None = None) -> DataFrame
 class RunningFindings:
     """``findings`` after each of several loads between which the bank's dimensions stay the same.
 
-    History is linked only once, to every holding that is at risk after the last load. Each later
-    load adds its own payments, and decides anew who is blacklisted by then.
+    The ``stored`` facts are linked only once, to every holding that is at risk after the last load.
+    Most of their findings are settled then. A breach stays open only if a load may blacklist its
+    client or bring its payment again. Each load adds its own breaches to the open ones, and judges
+    those by who is blacklisted by then.
     """
 
-    def __init__(self, coming_operations: DataFrame, coming_entries: DataFrame):
-        self._folder = scratch_path(coming_entries.sparkSession, "findings")
-        self._last_coming = latest_time(coming_operations)
+    def __init__(self, stored: Release, coming_operations: DataFrame, coming_entries: DataFrame):
+        self._stored = stored
+        self._folder = scratch_path(stored.spark, "findings")
+        self._open_folder = scratch_path(stored.spark, "breaches")
+        self._payments = coming_operations.where(is_payment())
         self._coming = coming_entries.groupBy("passport_num").agg(F.min("entry_dt").alias("coming"))
         self._watched: DataFrame | None = None
-        self._breaches: list[DataFrame] = []
-
-    def _watch(self, tables: Release) -> DataFrame:
-        owners = lookup_join(screened_clients(tables), self._coming, "passport_num", "left")
-        owners = owners.withColumn("listed_since", F.least("listed_since", "coming")).drop("coming")
-        until = max(filter(None, [time_bound(tables), self._last_coming]), default=None)
+        self._screen: Screen | None = None
+        self._settled: DataFrame | None = None
+        self._idle: DataFrame | None = None
+
+    def _watch(self, tables: Release, until: datetime | None) -> DataFrame:
+        listing = {
+            "listed_later": ~blacklisted() & F.col("coming").isNotNull(),
+            "listed_since": F.least("listed_since", "coming"),
+        }
+        coming = measured(self._coming)
+        owners = lookup_join(screened_clients(tables), coming, "passport_num", "left")
+        owners = owners.withColumns(listing).drop("coming")
         return materialize(_watched(tables, owners, until, any_rule), folder=self._folder)
 
+    def _link_history(self, tables: Release) -> None:
+        stored_until, paid_at = time_bound(self._stored), F.col("trans_date")
+        # Only a payment dated within history can repeat a stored one, so the others need no id.
+        late_id = F.when(paid_at <= instant(stored_until), F.col("trans_id")).alias("trans_id")
+        due = materialize(self._payments.groupBy(late_id).agg(F.max(paid_at).alias("trans_date")))
+        until = max(filter(None, [stored_until, latest_time(due)]), default=None)
+        self._watched = watched = self._watch(tables, until)
+        self._screen = _card_screen(watched, self._folder)
+        found = _breaches(self._stored.read(TRANSACTIONS), watched, any_rule, self._screen)
+        self._settle(materialize(found), due.select("trans_id"))
+
+    def _settle(self, history: DataFrame, late_ids: DataFrame) -> None:
+        resent = late_ids.withColumn("resent", F.lit(True))
+        marked = lookup_join(history, resent, "trans_id", "left")
+        is_open = F.col("listed_later") | F.col("resent").isNotNull()
+        materialize(marked.where(is_open).select(*history.columns), folder=self._open_folder)
+        settled = _both_reports(marked.where(~is_open), None)
+        self._settled = materialize(settled, folder=self._folder)
+        self._idle = materialize(_unused(history, self._watched), folder=self._folder)
+
     def after_load(self, tables: Release, added: DataFrame) -> DataFrame:
-        """The findings of all history, given the operations added since the call before."""
+        """The findings of all history, given the operations that the latest load added."""
         if self._watched is None:
-            self._watched, added = self._watch(tables), tables.read(TRANSACTIONS)
-        found = _breaches(added, self._watched, any_rule)
-        self._breaches.append(materialize(found, folder=self._folder))
-        both = reduce(DataFrame.union, self._breaches), self._watched
-        return _both_reports(*(with_listing(tables, each.drop("listed_since")) for each in both))
+            self._link_history(tables)
+        found = _breaches(added, self._watched, any_rule, self._screen)
+        materialize(found, folder=self._open_folder)
+        breaches = tables.spark.read.schema(found.schema).parquet(f"{self._open_folder}/*")
+        both = (with_listing(tables, each.drop("listed_since")) for each in (breaches, self._idle))
+        return self._settled.union(_both_reports(*both))

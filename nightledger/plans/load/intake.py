@@ -47,15 +47,20 @@ class RejectedFiles(UserWarning):
     """Files of a feed could not be loaded. They stay in the drop, and the others were loaded."""
 
 
-def waiting_files(release: Release, rows: DataFrame, ledger: Table = LOAD_LEDGER) -> DataFrame:
-    """The inventory of loadable files that the ledger doesn't list, with ``is_repeat``."""
+def waiting_files(
+    release: Release, rows: DataFrame, ledger: Table = LOAD_LEDGER, files: DataFrame | None = None
+) -> DataFrame:
+    """The inventory of loadable files that the ledger doesn't list, with ``is_repeat``.
+
+    ``files`` is the inventory of ``rows``, if the caller has taken it already.
+    """
+    files = inventory(rows) if files is None else files
     entry = F.struct(F.zeroifnull("content_hash").alias("hash"), "arrived_at")
     consumed = release.read(ledger).groupBy("file_name").agg(F.collect_list(entry).alias("entries"))
     same_content = "entry.hash = content_hash"
     same_delivery = "entry.arrived_at = arrived_at AND entry.hash IN (content_hash, 0)"
     return (
-        inventory(rows)
-        .where("loadable")
+        files.where("loadable")
         .join(consumed, "file_name", "left")
         .where(f"exists(entries, entry -> file_size IS NULL OR {same_delivery}) IS NOT TRUE")
         .withColumn("is_repeat", F.expr(f"exists(entries, entry -> {same_content}) IS TRUE"))
@@ -75,15 +80,20 @@ def report_rejects(draft: Draft, rows: DataFrame) -> None:
 
 
 def claim(
-    draft: Draft, rows: DataFrame, wanted: Column | None = None, ledger: Table = LOAD_LEDGER
+    draft: Draft,
+    rows: DataFrame,
+    wanted: Column | None = None,
+    ledger: Table = LOAD_LEDGER,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Enter the waiting files in the draft's ledger, and return the rows of all but repeats.
 
-    ``wanted`` is a condition on the inventory that narrows the choice.
+    ``wanted`` is a condition on the inventory that narrows the choice. ``files`` is the inventory
+    of ``rows``, if the caller has taken it already.
     """
     sweep = draft.notes[ledger.name] = draft.notes.get(ledger.name, 0) + 1
-    files = waiting_files(draft, rows, ledger).withColumn("sweep", F.lit(sweep))
-    claimed = draft.append(ledger, files if wanted is None else files.where(wanted))
+    waiting = waiting_files(draft, rows, ledger, files).withColumn("sweep", F.lit(sweep))
+    claimed = draft.append(ledger, waiting if wanted is None else waiting.where(wanted))
     fresh = claimed.where("NOT is_repeat").select("file_name")
     return lookup_join(rows, fresh, "file_name", "left_semi")
 

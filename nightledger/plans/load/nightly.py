@@ -33,14 +33,16 @@ from nightledger.schemas import (
 from nightledger.session import small_frame, together
 from nightledger.site import Site, blank_warehouse, rehearsal
 from nightledger.sources.bank import Bank
+from nightledger.sources.drop import of_day
 from nightledger.sources.feeds import (
     blacklist_rows,
-    is_of_day,
+    inventory,
     malformed,
     transaction_lines,
     well_formed,
 )
 from nightledger.storage.incremental import days_of
+from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, PublishConflict, Release, Warehouse
 
 CONTENT_TABLES = (TRANSACTIONS, BLACKLIST, *(each.table for each in DIMENSIONS), FRAUD_MART)
@@ -50,7 +52,7 @@ BACKFILL_LOG = Table(
     "terminals_mark timestamp_ntz, n_findings bigint, n_mart bigint",
 )
 # The tables of which a backfill keeps what it has learnt from one day to the next.
-_CARRIED_FORWARD = (TRANSACTIONS.name, FRAUD_MART.name, *(d.table.name for d in BANK_DIMENSIONS))
+_CARRIED_FORWARD = tuple(table.name for table in CONTENT_TABLES if table != TERMINALS.table)
 # The release note that is set from a run's publication until its files are archived.
 _UNFINISHED = "nightly_unfinished"
 
@@ -86,9 +88,11 @@ def report_loaded_days(draft: Draft) -> DataFrame:
     return draft.read(FRAUD_MART, days)
 
 
-def _append_facts(draft: Draft, offered: DataFrame, strict: bool) -> DataFrame:
+def _append_facts(
+    draft: Draft, offered: DataFrame, files: DataFrame | None, strict: bool
+) -> DataFrame:
     """Claim the waiting files and append their facts; returns the rows of those files."""
-    rows = claim(draft, offered)
+    rows = claim(draft, offered, files=files)
     if strict and (bad_lines := malformed(stage_lines(draft, rows)).count()):
         raise MalformedInput(bad_lines)
     append = partial(append_transactions, draft, rows, is_staged=strict)
@@ -97,12 +101,17 @@ def _append_facts(draft: Draft, offered: DataFrame, strict: bool) -> DataFrame:
 
 
 def _write_night(
-    draft: Draft, offered: DataFrame, bank: Bank | None, report: Report, strict: bool = False
+    draft: Draft,
+    offered: DataFrame,
+    bank: Bank | None,
+    report: Report,
+    strict: bool = False,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Write the night's facts, dimensions, marks and report; returns what the report returns.
 
     Without a ``bank`` only the files are loaded. Tables load side by side, and the terminals and
-    marks, which no rule reads, alongside the report.
+    marks, which no rule reads, alongside the report. ``files`` is as for ``claim``.
     """
     if not draft.has(MARKS):
         raise LookupError("the warehouse has no marks: create it, or adopt existing tables, first")
@@ -110,7 +119,8 @@ def _write_night(
     marks = read_marks(draft.read(MARKS))
     sourced = BANK_DIMENSIONS if bank else ()
     merges = (partial(merge_source, draft, bank, each, marks[each]) for each in sourced)
-    rows, *merged = together(draft.spark, [partial(_append_facts, draft, offered, strict), *merges])
+    append = partial(_append_facts, draft, offered, files, strict)
+    rows, *merged = together(draft.spark, [append, *merges])
     staged = dict(zip(sourced, merged))
 
     def finish_dimensions() -> None:
@@ -119,12 +129,12 @@ def _write_night(
     return together(draft.spark, [partial(report, draft), finish_dimensions])[0]
 
 
-def _finish(site: Site) -> bool:
+def _finish(site: Site, file_date: date | None = None) -> bool:
     """Archive the files of a run that has published; tells whether there was such a run."""
     published = site.warehouse.current()
     if not published.notes.get(_UNFINISHED):
         return False
-    site.drop.archive(published.read(LOAD_LEDGER))
+    site.drop.archive(published.read(LOAD_LEDGER), file_date)
     site.warehouse.note(_UNFINISHED, 0)
     return True
 
@@ -175,14 +185,16 @@ def run_backfill(site: Site) -> None:
     the files of published days no longer wait.
 
     The stored facts are searched and counted once, however many days wait. So no other job may
-    change the facts or the bank's dimensions meanwhile: that stops the backfill.
+    change the facts, the blacklist or the bank's dimensions meanwhile: that stops the backfill.
     """
     _finish(site)
     delivered, known = site.drop.rows(), site.warehouse.current()
-    waiting = waiting_files(known, delivered).dropna(subset="file_date")
+    files = materialize(inventory(delivered))
+    waiting = waiting_files(known, delivered, files=files).dropna(subset="file_date")
     if not (days := sorted(days_of(waiting, "file_date"))):
         return
-    running = RunningFindings(well_formed(transaction_lines(delivered)), blacklist_rows(delivered))
+    operations = well_formed(transaction_lines(delivered))
+    running = RunningFindings(known, operations, blacklist_rows(delivered))
     counts = {
         "n_transactions": known.read(TRANSACTIONS).count(),
         "n_mart": known.read(FRAUD_MART).count(),
@@ -194,18 +206,19 @@ def run_backfill(site: Site) -> None:
         return append_findings(draft, partial(running.after_load, added=added))
 
     for day in days:
-        offered = delivered if day == days[-1] else delivered.where(is_of_day(day))
+        only = None if day == days[-1] else day
+        offered, listed = of_day(delivered, only), of_day(files, only)
         bank = site.bank if day == days[0] else None
         with site.warehouse.change() as draft:
             if any(draft.tables.get(name) != known.tables.get(name) for name in _CARRIED_FORWARD):
                 raise PublishConflict("another job changed the warehouse during the backfill")
             if bank:
                 report_rejects(draft, delivered)
-            counts["n_findings"] = _write_night(draft, offered, bank, report).count()
+            counts["n_findings"] = _write_night(draft, offered, bank, report, files=listed).count()
             counts["n_mart"] += counts["n_findings"]
             draft.append(BACKFILL_LOG, _log_entry(draft, day, counts))
         known = draft
-        _finish(site)
+        _finish(site, only)
 
 
 def describe(release: Release) -> DataFrame:

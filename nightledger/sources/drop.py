@@ -10,6 +10,7 @@ from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass, replace
+from datetime import date
 from itertools import count, islice
 from typing import Protocol
 
@@ -19,7 +20,13 @@ from pyspark.sql import functions as F
 from nightledger.operators.skew import lookup_join
 from nightledger.schemas import DROP_ROWS, Table
 from nightledger.session import small_frame
-from nightledger.sources.feeds import BACKUP_SUFFIX, BLACKLIST_FEED, TERMINAL_FEED, inventory
+from nightledger.sources.feeds import (
+    BACKUP_SUFFIX,
+    BLACKLIST_FEED,
+    TERMINAL_FEED,
+    inventory,
+    is_of_day,
+)
 from nightledger.sources.workbooks import sheet_rows
 from nightledger.storage.files import Files
 from nightledger.storage.scratch import materialize
@@ -41,8 +48,8 @@ class Drop(Protocol):
     def rows(self) -> DataFrame:
         """The drop rows of the delivered files."""
 
-    def archive(self, consumed: DataFrame) -> None:
-        """Archive each file of a ledger that is not archived yet."""
+    def archive(self, consumed: DataFrame, file_date: date | None = None) -> None:
+        """Archive each file of a ledger, or each of one date, that is not archived yet."""
 
     def archived(self, files: DataFrame) -> DataFrame:
         """The drop rows of all backups of each ``file_name``, under their backup names."""
@@ -53,6 +60,11 @@ def delivered_name(stored_name: Column | str) -> Column:
     return F.regexp_replace(stored_name, rf"(\.[0-9]+)?\{BACKUP_SUFFIX}\z", "")
 
 
+def of_day(rows: DataFrame, file_date: date | None) -> DataFrame:
+    """The rows of the files or backups of one date, or else all."""
+    return rows if file_date is None else rows.where(is_of_day(file_date))
+
+
 def versions(rows: DataFrame) -> DataFrame:
     """Each ``VERSION`` among files and backups, and the ``stored_name`` of one copy of it."""
     stored = inventory(rows).withColumnRenamed("file_name", "stored_name")
@@ -92,7 +104,7 @@ class DropFolder:
         names = [row.file_name for row in files.select("file_name").distinct().collect()]
         return replace(self, path=self.archive_path)._read(delivered_name("file_name").isin(names))
 
-    def archive(self, consumed: DataFrame) -> None:
+    def archive(self, consumed: DataFrame, file_date: date | None = None) -> None:
         """Move files to the archive as ``<name>.backup``, or ``<name>.2.backup`` and so on.
 
         No backup is overwritten, and a file that was replaced since it was consumed stays.
@@ -107,6 +119,7 @@ class DropFolder:
                     return files.move(f"{self.path}/{name}", f"{self.archive_path}/{backup}")
 
         delivery = ["file_name", "arrived_at", "file_size"]
+        consumed = of_day(consumed, file_date)
         leaving = self._files().join(consumed, delivery, "left_semi").select("file_name")
         names = (row.file_name for row in materialize(leaving).toLocalIterator())
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
@@ -198,13 +211,13 @@ class LandedDrop:
     def rows(self) -> DataFrame:
         return self.landed
 
-    def archive(self, consumed: DataFrame) -> None:
+    def archive(self, consumed: DataFrame, file_date: date | None = None) -> None:
         """Copy the files' rows to the archive's table, under their backup names."""
         backup_name = F.concat("file_name", F.lit(BACKUP_SUFFIX)).alias("file_name")
         with Warehouse(self.landed.sparkSession, self.archive_path).change() as archive:
-            archived = archive.read(ARCHIVED_ROWS).select("file_name").distinct()
+            archived = of_day(archive.read(ARCHIVED_ROWS), file_date).select("file_name").distinct()
             leaving = consumed.select(backup_name).join(archived, "file_name", "left_anti")
-            renamed = self.landed.withColumn("file_name", backup_name)
+            renamed = of_day(self.landed, file_date).withColumn("file_name", backup_name)
             archive.append(ARCHIVED_ROWS, lookup_join(renamed, leaving, "file_name", "left_semi"))
 
     def archived(self, files: DataFrame) -> DataFrame:
