@@ -106,7 +106,8 @@ def _search(
     """The holdings at risk and their breaches, stored so that the facts are joined only once."""
     until = datetime.combine(max(days), time.max) if days else time_bound(tables)
     watched = materialize(_watched(tables, screened_clients(tables), until, rule))
-    return watched, materialize(_breaches(tables.read(TRANSACTIONS, days), watched, rule))
+    found = _breaches(tables.read(TRANSACTIONS, days), watched, rule, _card_screen(watched))
+    return watched, materialize(found)
 
 
 def _unused(breaches: DataFrame, watched: DataFrame) -> DataFrame:

@@ -3,17 +3,29 @@
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from hashlib import sha1
 
 import pytest
 
+from nightledger.operators.skew import PROBE_SETTING
 from nightledger.plans.fraud.rules import findings
+from nightledger.plans.load import fraud_mart_delta
 from nightledger.plans.load.nightly import run_backfill
 from nightledger.schemas import BLACKLIST, DROP_ROWS, FRAUD_MART
 from nightledger.session import small_frame
 from nightledger.site import rehearsal
 from nightledger.sources.drop import LandedDrop
 from nightledger.storage.warehouse import PublishConflict
-from tests.support import bag, client, payment, sheet_file, text_file, write_location, write_table
+from tests.support import (
+    bag,
+    client,
+    payment,
+    sheet_file,
+    stated,
+    text_file,
+    write_location,
+    write_table,
+)
 
 MARCH = [date(2024, 3, day) for day in (1, 2, 3)]
 
@@ -119,3 +131,25 @@ def test_backfill_stops_if_another_job_changes_the_blacklist(spark, eventful, mo
     monkeypatch.setattr(LandedDrop, "archive", list_another)
     with pytest.raises(PublishConflict):
         run_backfill(site)
+
+
+def test_search_screens_the_facts_once_if_the_cards_at_risk_exceed_a_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    session.conf.set(PROBE_SETTING, "1.0")
+    cards = [sha1(str(n).encode()).hexdigest() for n in range(2_000)]
+    used = [*cards[:500], *[cards[0]] * 4_000, *[None] * 500, *map(str, range(15_000))]
+    stored = [payment(n // 2, "2024-02-01", card) for n, card in enumerate(used)]
+    lines = line(0, "2024-02-01", cards[0]), line(1, MARCH[0], cards[-1]), line(2, MARCH[0], "")
+    location = write_location(
+        tmp_path,
+        fact_transactions=stored,
+        fact_blacklist=[("P1", date(2024, 1, 1))],
+        drop_rows=text_file("transactions_01032024.txt", *lines),
+        **holdings_of([client("k1")], [("a1", date(2024, 1, 1), "k1")], [(c, "a1") for c in cards]),
+    )
+    with rows_read(session) as counts:
+        changes = bag(fraud_mart_delta(session, location))
+    assert changes and changes == stated(location, "fraud_mart_delta")
+    # Before and after the load: one column for the latest time, and the payments.
+    assert sum(count >= len(stored) for count in counts) == 4
