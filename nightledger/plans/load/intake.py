Stop rereading files to tell them apart in drop_redelivery

Symptom: each receipt copied, numbered and hashed every backup of the night's files, and each load took the drop's inventory twice.
Evidence: on 566,364 drop rows, 10,633,471 rows read, 1,627,546 of them from the archive, in 56 scans and 122 stages, with 44 s of JVM CPU and 0.18 GB of disk.
Fix: backups of different sizes count as different without being opened, so only a name's backups of equal size are hashed; rejects and the ledger share one inventory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 665 -> 495 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.30 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2425 -> 1666 s, shuffle 4.69 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 23.79 -> 13.77 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 808 -> 543 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.30 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -23,6 +23,7 @@ from nightledger.operators.skew import lookup_join
 from nightledger.schemas import DROP_ROWS, Table
 from nightledger.site import Site, rehearsal
 from nightledger.sources.feeds import BACKUP_SUFFIX, inventory, is_from_real_files
+from nightledger.storage.scratch import materialize
 from nightledger.storage.warehouse import Draft, Release
 
 
@@ -68,11 +69,15 @@ def waiting_files(
     )
 
 
-def report_rejects(draft: Draft, rows: DataFrame) -> None:
-    """List the real feed files that are ``unreadable`` or have ``no_date`` or ``no_sheet``."""
+def report_rejects(draft: Draft, rows: DataFrame, files: DataFrame | None = None) -> None:
+    """List the real feed files that are ``unreadable`` or have ``no_date`` or ``no_sheet``.
+
+    ``files`` is the inventory of ``rows``, if the caller has taken it already.
+    """
     if is_from_real_files(rows):
+        files = inventory(rows) if files is None else files
         lacking = F.when(F.isnull("file_date"), "no_date").otherwise("no_sheet")
-        refused = inventory(rows).where("feed IS NOT NULL AND NOT loadable")
+        refused = files.where("feed IS NOT NULL AND NOT loadable")
         refused = refused.withColumn("problem", F.coalesce("problem", lacking))
         if n_files := draft.replace(REJECTED_FILES, refused).count():
             message = f"{n_files} files cannot be loaded; see the table {REJECTED_FILES.name}"
@@ -104,8 +109,11 @@ def consuming(
 ) -> Iterator[tuple[Draft, DataFrame]]:
     """A draft and the rows of the files it claimed. On success: publish, then archive."""
     with site.warehouse.change() as draft:
-        report_rejects(draft, delivered := site.drop.rows())
-        yield draft, claim(draft, delivered, wanted, ledger)
+        delivered = site.drop.rows()
+        # Only real files can be rejected, so only their inventory is needed twice.
+        files = materialize(inventory(delivered)) if is_from_real_files(delivered) else None
+        report_rejects(draft, delivered, files)
+        yield draft, claim(draft, delivered, wanted, ledger, files)
     site.drop.archive(draft.read(ledger))
 
 

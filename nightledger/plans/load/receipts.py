@@ -19,7 +19,6 @@ from nightledger.plans.load.transactions import STAGED_LINES, load_transactions
 from nightledger.schemas import MARKS, TERMINALS
 from nightledger.session import together
 from nightledger.site import Site
-from nightledger.sources.drop import versions
 from nightledger.sources.feeds import BACKUP_SUFFIX, BLACKLIST_FEED, TRANSACTION_FEED, feed_name
 from nightledger.storage.scratch import materialize, scratch_path
 from nightledger.storage.warehouse import Release
@@ -46,7 +45,7 @@ def load_transactions_with_receipt(site: Site) -> DataFrame:
     files = _last_consumed(tables)
     return (
         files.join(tables.read(STAGED_LINES).groupBy("file_name").agg(*named), "file_name", "left")
-        .join(versions(site.drop.archived(files)).groupBy("file_name").count(), "file_name", "left")
+        .join(site.drop.distinct_backups(files).groupBy("file_name").count(), "file_name", "left")
         .select(
             "file_name",
             F.when(F.col("is_repeat"), "repeat").otherwise("loaded").alias("status"),

@@ -54,6 +54,9 @@ class Drop(Protocol):
     def archived(self, files: DataFrame) -> DataFrame:
         """The drop rows of all backups of each ``file_name``, under their backup names."""
 
+    def distinct_backups(self, files: DataFrame) -> DataFrame:
+        """Per ``file_name``, the ``stored_name`` of one backup of each content in the archive."""
+
 
 def delivered_name(stored_name: Column | str) -> Column:
     """The name under which a file came, also once it is a backup."""
@@ -99,10 +102,25 @@ class DropFolder:
         """
         return self._read(F.lit(True) if names is None else F.col("file_name").isin(list(names)))
 
-    def archived(self, files: DataFrame) -> DataFrame:
-        Files(self.spark, self.archive_path).make_folder(self.archive_path)
+    def archived(self, files: DataFrame, are_backups: bool = False) -> DataFrame:
+        """The rows of all backups of the files; if they ``are_backups``, of just those."""
         names = [row.file_name for row in files.select("file_name").distinct().collect()]
-        return replace(self, path=self.archive_path)._read(delivered_name("file_name").isin(names))
+        name = F.col("file_name") if are_backups else delivered_name("file_name")
+        return self._archive_folder()._read(name.isin(names))
+
+    def distinct_backups(self, files: DataFrame) -> DataFrame:
+        """Contents of different sizes differ, so only a name's backups of equal size are read."""
+        archive = self._archive_folder()
+        listed = archive._files().unionByName(archive._empty_files(), allowMissingColumns=True)
+        names = {"stored_name": F.col("file_name"), "file_name": delivered_name("file_name")}
+        own = listed.withColumns(names).join(files, "file_name", "left_semi")
+        n_alike = F.count("*").over(Window.partitionBy("file_name", "file_size")).alias("n_alike")
+        backups = materialize(own.select("file_name", "stored_name", n_alike))
+        unique = backups.where("n_alike = 1").drop("n_alike")
+        alike = backups.where("n_alike > 1").select(F.col("stored_name").alias("file_name"))
+        if alike.isEmpty():
+            return unique
+        return unique.union(versions(self.archived(alike, are_backups=True)).select(unique.columns))
 
     def archive(self, consumed: DataFrame, file_date: date | None = None) -> None:
         """Move files to the archive as ``<name>.backup``, or ``<name>.2.backup`` and so on.
@@ -126,6 +144,10 @@ class DropFolder:
             while batch := list(islice(names, _MOVES_PER_BATCH)):
                 list(pool.map(move, batch))
 
+    def _archive_folder(self) -> DropFolder:
+        Files(self.spark, self.archive_path).make_folder(self.archive_path)
+        return replace(self, path=self.archive_path)
+
     def _read(self, wanted: Column) -> DataFrame:
         files = self._files().where(wanted)
         is_workbook = delivered_name("file_name").endswith(".xlsx")
@@ -224,3 +246,6 @@ class LandedDrop:
         names = files.select(F.concat("file_name", F.lit(BACKUP_SUFFIX)).alias("file_name"))
         backups = Warehouse(self.landed.sparkSession, self.archive_path).read(ARCHIVED_ROWS)
         return lookup_join(backups, names, "file_name", "left_semi")
+
+    def distinct_backups(self, files: DataFrame) -> DataFrame:
+        return versions(self.archived(files)).select("file_name", "stored_name")

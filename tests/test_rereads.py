@@ -11,12 +11,14 @@ from nightledger.operators.skew import PROBE_SETTING
 from nightledger.plans.fraud.rules import findings
 from nightledger.plans.load import fraud_mart_delta
 from nightledger.plans.load.nightly import run_backfill
+from nightledger.plans.load.receipts import load_transactions_with_receipt
 from nightledger.schemas import BLACKLIST, DROP_ROWS, FRAUD_MART
 from nightledger.session import small_frame
 from nightledger.site import rehearsal
-from nightledger.sources.drop import LandedDrop
+from nightledger.sources.drop import DropFolder, LandedDrop
 from nightledger.storage.warehouse import PublishConflict
 from tests.support import (
+    HEADER,
     bag,
     client,
     payment,
@@ -153,3 +155,36 @@ def test_search_screens_the_facts_once_if_the_cards_at_risk_exceed_a_broadcast(s
     assert changes and changes == stated(location, "fraud_mart_delta")
     # Before and after the load: one column for the latest time, and the payments.
     assert sum(count >= len(stored) for count in counts) == 4
+
+
+@pytest.fixture
+def receipt_for(spark, empty, tmp_path):
+    """Delivers lines as a real file, always under one name, loads it and returns its receipt."""
+    (tmp_path / "drop").mkdir()
+    drop = DropFolder(spark, str(tmp_path / "drop"), str(tmp_path / "archive"))
+    site = replace(rehearsal(spark, empty), drop=drop)
+
+    def load(*lines):
+        (tmp_path / "drop" / "transactions_a+b 1.txt").write_text("\n".join([HEADER, *lines]))
+        (row,) = load_transactions_with_receipt(site).collect()
+        return row.status, row.n_appended, row.n_rejected, row.n_backups
+
+    return load
+
+
+def test_receipt_reads_no_backup_that_its_size_tells_apart(spark, receipt_for):
+    lines = [line(n, MARCH[0]) for n in range(100)]
+    with rows_read(spark) as counts:
+        assert receipt_for(*lines) == ("loaded", 100, 0, 1)
+    # The delivery is landed, numbered, hashed, parsed and summed up.
+    assert sum(count >= len(lines) for count in counts) == 5
+
+
+def test_backups_of_equal_size_are_told_apart_by_content(receipt_for, tmp_path):
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive" / "transactions_a+b 1.txt.backup").write_text("")
+    (tmp_path / "archive" / "transactions_other.txt.backup").write_text(HEADER)
+    odd = ["", "a made-up broken line", line(1, MARCH[0], card="")]
+    assert receipt_for(*odd, line(1, MARCH[0])) == ("loaded", 2, 1, 2)
+    assert receipt_for(*odd, line(2, MARCH[0])) == ("loaded", 2, 1, 3)
+    assert receipt_for(*odd, line(1, MARCH[0])) == ("repeat", 0, 0, 3)
